@@ -16,7 +16,7 @@ PRICE_CATEGORIES = {"Budget": 50, "Mid-range": 150, "Premium": 500, "Luxury": ma
 RATING_CATEGORIES = {"Excellent": 4.5, "Good": 3.5, "Average": 2.5}
 POOR = "Poor"
 
-LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
+LOWEST_RATING, NEUTRAL_RATING, HIGHEST_RATING = 1.0, 3.0, 5.0
 
 
 def _band(value: Column, upper_bounds: Mapping[str, float]) -> Column:

@@ -46,3 +46,9 @@ def normalize_email(email: Column) -> Column:
 def phone_digits(phone: Column) -> Column:
     """The ASCII digits of a phone number, which are what its spellings have in common."""
     return F.regexp_replace(phone, "[^0-9]+", "")
+
+
+def words(text: Column) -> Column:
+    """The runs of letters and the single symbols, such as emoji, of a text in any script, without case."""
+    # Going through upper case also unites spellings like 'ß' and 'SS'.
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}]++|\p{So}"), 0)

@@ -1,4 +1,4 @@
-"""Counting which products occur together, exactly, in baskets of any size."""
+"""Counting which items occur together, exactly, in baskets of any size."""
 
 from __future__ import annotations
 
@@ -9,29 +9,29 @@ from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.versions import top_rows
 from cartlake.session import checkpoint
 
-# A basket with more products than this is large, and is only ever handled in chunks of about this size.
+# A basket with more items than this is large, and is only ever handled in chunks of about this size.
 CHUNK_SIZE = 256
 
-_PAIR = ["product_a", "product_b"]
+_PAIR = ["item_a", "item_b"]
 
 
-def basket_items(lines: DataFrame, basket: str = "order_id") -> DataFrame:
-    """The distinct, non-null `basket` and `product_id` of the lines, computed once for reuse."""
-    return checkpoint(lines.select(F.col(basket).alias("basket"), "product_id").dropna().distinct())
+def basket_items(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """The distinct, non-null values of two columns as `basket` and `item`, computed once for reuse."""
+    return checkpoint(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
 
 
 def basket_counts(items: DataFrame) -> DataFrame:
-    """The number of `baskets` that hold each product."""
-    return items.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    """The number of `baskets` that hold each item."""
+    return items.groupBy("item").agg(F.count("*").alias("baskets"))
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Each `product_a < product_b` with the number of baskets they have `shared`, if at least `min_baskets`.
+    """Each `item_a < item_b` with the number of baskets they have `shared`, if at least `min_baskets`.
 
     Pairing up a whole basket is quadratic in its size, so candidates are pruned first, without loss:
 
-    * a product that is in too few baskets cannot be in a frequent pair;
-    * a product is held back from its `min_baskets - 1` largest baskets, as far as those are large. A
+    * an item that is in too few baskets cannot be in a frequent pair;
+    * an item is held back from its `min_baskets - 1` largest baskets, as far as those are large. A
       frequent pair still meets in the smallest basket it shares (prefix filtering, Chaudhuri et al., 2006),
       and the held-back baskets are only probed for the pairs found that way. So an order that holds the
       whole catalogue proposes no pair at all.
@@ -39,15 +39,15 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     frequent = basket_counts(items).where(F.col("baskets") >= min_baskets)
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large_baskets = checkpoint(sizes.where(F.col("size") > chunk_size))
-    items = lookup(items, frequent, "product_id", "left_semi")
+    items = lookup(items, frequent, "item", "left_semi")
     if large_baskets.isEmpty():
         return _count_pairs(_whole_baskets(items)).where(F.col("shared") >= min_baskets)
 
     in_large = checkpoint(lookup(items, large_baskets, "basket", "inner"))
-    held_back = top_rows(in_large, ["product_id"], [F.desc("size"), "basket"], min_baskets - 1, "place")
-    held_back = checkpoint(held_back.select("basket", "product_id"))
+    held_back = top_rows(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place")
+    held_back = checkpoint(held_back.select("basket", "item"))
     tiles = _whole_baskets(lookup(items, large_baskets, "basket", "left_anti")).unionByName(
-        _chunk_against_chunk(lookup(in_large, held_back, ["basket", "product_id"], "left_anti"), chunk_size)
+        _chunk_against_chunk(lookup(in_large, held_back, ["basket", "item"], "left_anti"), chunk_size)
     )
     candidates = checkpoint(_count_pairs(tiles))
     return (
@@ -60,15 +60,15 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
 
 def _whole_baskets(items: DataFrame) -> DataFrame:
     """One tile per basket, for baskets that are known to be small."""
-    return items.groupBy("basket").agg(F.collect_list("product_id").alias("left")).select("left", F.col("left").alias("right"))
+    return items.groupBy("basket").agg(F.collect_list("item").alias("left")).select("left", F.col("left").alias("right"))
 
 
 def _chunk_against_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
     """One tile per two chunks of a large basket, spread evenly over the cluster."""
     chunks = (
         items.withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .groupBy("basket", "chunks", F.pmod(F.xxhash64("product_id"), "chunks").alias("chunk"))
-        .agg(F.collect_list("product_id").alias("right"))
+        .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
+        .agg(F.collect_list("item").alias("right"))
     )
     left = chunks.select(
         "basket",
@@ -83,20 +83,20 @@ def _chunk_against_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     """Candidates are counted inside the task that proposes them, and only the counts are shuffled."""
     return (
-        tiles.select(F.explode("left").alias("product_a"), "right")
-        .select("product_a", F.explode("right").alias("product_b"))
-        .where(F.col("product_a") < F.col("product_b"))
+        tiles.select(F.explode("left").alias("item_a"), "right")
+        .select("item_a", F.explode("right").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared"))
     )
 
 
 def _missed_meetings(candidates: DataFrame, held_back: DataFrame, in_large: DataFrame) -> DataFrame:
-    """One row per candidate pair and shared basket from which either product was held back."""
+    """One row per candidate pair and shared basket from which either item was held back."""
 
     def probe(held: str, other: str) -> DataFrame:
-        asked = lookup(candidates, held_back.withColumnRenamed("product_id", held), held, "inner")
-        found = lookup(asked, in_large.withColumnRenamed("product_id", other), ["basket", other], "left_semi")
+        asked = lookup(candidates, held_back.withColumnRenamed("item", held), held, "inner")
+        found = lookup(asked, in_large.withColumnRenamed("item", other), ["basket", other], "left_semi")
         return found.select(*_PAIR, "basket")
 
     meetings = union_all([probe(*_PAIR), probe(*reversed(_PAIR))]).distinct()

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset, Kind
+from cartlake.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import InvalidDataError
 from cartlake.functions.bands import age_group, price_category, rating_category
 from cartlake.functions.dates import age_years, is_bad_date, parse_datetime
@@ -28,26 +29,20 @@ def _format_of(column: str, date_format: DateFormat) -> str | None:
     return date_format.get(column) if isinstance(date_format, Mapping) else date_format
 
 
-def _from_text(name: str, dataset: Dataset, date_format: DateFormat) -> Column:
-    text = column_named(name)
-    match dataset.columns.get(name):
-        case Kind.ID:
-            return whole_number(text)
+# Columns are immutable, and building one takes many calls into the JVM, so each is built only once.
+@cache
+def _parsed(dataset: str, name: str, dtype: str, date_format: str | None) -> Column:
+    raw, is_text = column_named(name), dtype == "string"
+    match DATASETS[dataset].columns.get(name):
+        case Kind.ID if is_text:
+            value = whole_number(raw)
         case Kind.NUMBER:
-            return coerce_numeric(text)
+            value = coerce_numeric(raw) if is_text else nan_as_null(raw.cast("double"))
         case Kind.DATE:
-            return parse_datetime(text, _format_of(name, date_format), f"{dataset.name}.{name}")
-    return missing_as_null(text)
-
-
-def _from_typed(name: str, dataset: Dataset) -> Column:
-    value = column_named(name)
-    match dataset.columns.get(name):
-        case Kind.NUMBER:
-            return nan_as_null(value.cast("double"))
-        case Kind.DATE:
-            return value.cast("timestamp_ntz")
-    return value
+            value = parse_datetime(raw, date_format, f"{dataset}.{name}") if is_text else raw.cast("timestamp_ntz")
+        case _:
+            value = missing_as_null(raw) if is_text else raw
+    return value.alias(name)
 
 
 def require_columns(raw: DataFrame, dataset: Dataset) -> None:
@@ -76,12 +71,7 @@ def parse_values(raw: DataFrame, dataset: Dataset, date_format: DateFormat = Non
     An absent required column fails at once. A bad date fails any job that goes on to use its column.
     """
     require_columns(raw, dataset)
-    return raw.select(
-        *(
-            (_from_text(name, dataset, date_format) if dtype == "string" else _from_typed(name, dataset)).alias(name)
-            for name, dtype in raw.dtypes
-        )
-    )
+    return raw.select(*(_parsed(dataset.name, name, dtype, _format_of(name, date_format)) for name, dtype in raw.dtypes))
 
 
 def clean_customers(raw: DataFrame, as_of: date | None = None, date_format: DateFormat = None) -> DataFrame:

@@ -15,17 +15,21 @@ from cartlake.session import checkpoint
 from cartlake.sources.snapshot import Snapshot
 
 
+def _ordered_products(spark: SparkSession, folder: str) -> DataFrame:
+    return basket_items(Snapshot(spark, folder).order_items(), "order_id", "product_id")
+
+
 def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
-    items = basket_items(Snapshot(spark, folder).order_items())
+    items = _ordered_products(spark, folder)
     all_baskets = items.agg(F.count_distinct("basket")).scalar()
     pairs = frequent_pairs(items, min_baskets)
     for side in "ab":
-        pairs = lookup(pairs, basket_counts(items).toDF(f"product_{side}", f"orders_{side}"), f"product_{side}", "inner")
+        pairs = lookup(pairs, basket_counts(items).toDF(f"item_{side}", f"orders_{side}"), f"item_{side}", "inner")
     both, orders_a, orders_b = (F.col(name).cast("double") for name in ("shared", "orders_a", "orders_b"))
     return pairs.select(
-        "product_a",
-        "product_b",
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
         F.col("shared").alias("pair_orders"),
         "orders_a",
         "orders_b",
@@ -37,8 +41,8 @@ def products_bought_together(spark: SparkSession, folder: str, min_baskets: int
 
 def product_copurchase_rank(spark: SparkSession, folder: str, min_baskets: int = 2, iterations: int = 20) -> DataFrame:
     """How central each product is among products bought together: PageRank, weighted by shared baskets."""
-    pairs = frequent_pairs(basket_items(Snapshot(spark, folder).order_items()), min_baskets)
-    edges = both_ways(pairs.withColumnRenamed("shared", "weight"), "product_a", "product_b", "weight")
+    pairs = frequent_pairs(_ordered_products(spark, folder), min_baskets)
+    edges = both_ways(pairs.withColumnRenamed("shared", "weight"), "item_a", "item_b", "weight")
     return page_rank(edges, iterations).withColumnRenamed("node", "product_id")
 
 
@@ -48,14 +52,14 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 5
     Only products that are frequent by themselves are gathered into baskets. There can be no more of those
     than `one_in` times the mean basket size, which bounds even the largest basket.
     """
-    items = basket_items(Snapshot(spark, folder).order_items())
+    items = _ordered_products(spark, folder)
     all_baskets = items.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
     frequent = basket_counts(items).where(F.col("baskets") >= needed)
     baskets = checkpoint(
-        lookup(items, frequent, "product_id", "left_semi")
+        lookup(items, frequent, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.collect_list("item").alias("items"))
         .drop("basket")
     )
     # FP-Growth rounds share * baskets up; half a basket of slack keeps rounding error from adding one.
