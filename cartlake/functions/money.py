@@ -2,50 +2,64 @@
 
 Adding doubles depends on their order, which flips rounded cents and rankings between runs. Decimal columns
 cure that, but double the cost of an aggregation and cannot hold infinities. So amounts stay doubles, and
-are added as two integers, whole units and millionths. An amount that has no such form (it is infinite, or
-has more than six decimals) is added in floating point instead of being cut short.
+are added as two whole numbers, units and millionths, which doubles add without error. Digits beyond the
+sixth decimal are not cut off; they are added in ordinary floating point.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import nan_as_null
+from cartlake.functions.numbers import is_finite, nan_as_null
 
 _MILLION = 1e6
-_LARGEST_EXACT_INTEGER = 2.0**53
-# Relative error that parsing two decimals and multiplying them can leave in a double.
-_ROUNDING_NOISE = 2.0**-50
+# The relative error that parsing two decimals and multiplying or adding them can leave in a double.
+_NOISE = 2.0**-50
+# Scaling by a power of two loses no digits, and keeps the largest amounts from overflowing as millionths.
+_HEADROOM = 2.0**-20
 
 
-def _split(amount: Column) -> tuple[Column, Column]:
+# Columns are immutable, and building one takes many calls into the JVM, so each is built only once.
+@cache
+def _units_and_millionths(column: str) -> tuple[Column, Column]:
+    amount = F.col(column)
     units = F.rint(amount)
     fraction = (amount - units) * _MILLION
-    millionths = F.rint(fraction)
-    is_decimal = F.abs(fraction - millionths) <= F.abs(amount) * (_MILLION * _ROUNDING_NOISE)
-    return F.when(is_decimal, units).otherwise(amount), F.when(is_decimal, millionths).otherwise(0).cast("bigint")
-
+    is_whole = F.abs(fraction - F.rint(fraction)) <= F.abs(amount) * (_MILLION * _NOISE)
+    return units, F.when(is_whole, F.rint(fraction)).otherwise(fraction)
 
-def _join(units: Column, millionths: Column) -> Column:
-    scaled = units * _MILLION + millionths
-    total = F.when(F.abs(scaled) < _LARGEST_EXACT_INTEGER, scaled / _MILLION)
-    return nan_as_null(total.otherwise(units + millionths / _MILLION))
 
-
-def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """The decimal sum of a group or window frame, as a double.
+def exact_sum(column: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """The decimal sum of a column over a group or a window frame, as a double.
 
     Nulls are skipped and the sum of nothing is 0. Infinities carry through; opposite ones give null.
     """
-    sums = [F.sum(part) for part in _split(F.col(amount) if isinstance(amount, str) else amount)]
-    return _join(*(F.coalesce(total if over is None else total.over(over), F.lit(0)) for total in sums))
+    zero = F.lit(0.0)
+    sums = [F.sum(part if where is None else F.when(where, part)) for part in _units_and_millionths(column)]
+    units, millionths = (F.coalesce(total if over is None else total.over(over), zero) for total in sums)
+    scale = _MILLION * _HEADROOM
+    return nan_as_null((units * scale + F.nanvl(millionths, zero) * _HEADROOM) / scale)
+
+
+def finite_sum(column: str, where: Column | None = None) -> Column:
+    """The same as `exact_sum`, leaving out infinite amounts."""
+    counts = is_finite(F.col(column))
+    return exact_sum(column, counts if where is None else counts & where)
 
 
 def exact_add(left: Column, right: Column) -> Column:
     """The decimal sum of two amounts, as a double; null if either is null."""
-    (left_units, left_millionths), (right_units, right_millionths) = _split(left), _split(right)
-    return _join(left_units + right_units, left_millionths + right_millionths)
+    total = left + right
+    decimal = F.rint(total * _MILLION) / _MILLION
+    return F.when(F.abs(total - decimal) <= (F.abs(left) + F.abs(right)) * _NOISE, decimal).otherwise(total)
+
+
+def exceeds(amount: Column, limit: Column) -> Column:
+    """Whether an amount is above a limit by more than the rounding error of a multiplication."""
+    return amount - limit > F.abs(limit) * _NOISE
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 # Spark's cast alone is too lenient: it also reads '1d', '5f', '0x1p3' and 'NaN'.
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
-_WHOLE = r"\A\s*+[+-]?\d++\s*+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -30,13 +30,14 @@ def nan_as_null(number: Column) -> Column:
 def coerce_numeric(text: Column) -> Column:
     """Read a decimal number or a spelled-out infinity as a double. Other text and overflow give null."""
     number = text.try_cast("double")
-    well_formed = F.when(is_finite(number), text.rlike(_DECIMAL)).otherwise(text.rlike(_INFINITY))
-    return F.when(well_formed, number)
+    # Nearly all values are a few digits and a point, which is much cheaper to see than the full pattern.
+    is_simple = ~text.rlike("[^0-9.]") & (F.octet_length(text) <= sys.float_info.max_10_exp)
+    return F.when(is_simple | text.rlike(_INFINITY) | (text.rlike(_DECIMAL) & is_finite(number)), number)
 
 
 def whole_number(text: Column) -> Column:
     """Read a signed 64-bit integer without losing digits. Other text gives null."""
-    return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
+    return F.when(~text.rlike(r"[^0-9+\-\s]"), text.try_cast("bigint"))
 
 
 def ratio(part: Column, base: Column) -> Column:

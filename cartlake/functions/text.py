@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,14 +25,19 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@cache
+def _markers() -> Column:
+    return F.lit(list(MISSING_MARKERS))
+
+
 def is_missing(text: Column) -> Column:
     """True for null and for the missing-value markers; never null itself."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    return text.isNull() | F.array_contains(_markers(), text)
 
 
 def missing_as_null(text: Column) -> Column:
     """The text unchanged, or null if it is a missing-value marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(_markers(), text), text)
 
 
 def strip_text(text: Column) -> Column:
@@ -50,5 +57,5 @@ def phone_digits(phone: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of letters and the single symbols, such as emoji, of a text in any script, without case."""
-    # Going through upper case also unites spellings like 'ß' and 'SS'.
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}]++|\p{So}"), 0)
+    # Upper case unites spellings like 'ß' and 'SS'. Spark would skip it if `lower` followed directly.
+    return F.regexp_extract_all(F.lower(F.trim(F.upper(text))), F.lit(r"[\p{L}\p{M}]++|\p{So}"), 0)

@@ -44,8 +44,9 @@ def product_demand_forecast(
     shop = Snapshot(spark, folder)
     quantity, month, units = F.col("quantity"), F.col("month"), F.col("units")
     first_month = F.lit(cutoff.replace(day=1))
+    lines = shop.order_items("order_id", "product_id", "quantity").where((quantity > 0) & is_finite(quantity))
     sales = checkpoint(
-        with_order(shop.order_items().where((quantity > 0) & is_finite(quantity)), shop.orders(), "order_date")
+        with_order(lines, shop.orders(), "order_date")
         .dropna(subset="product_id")
         .groupBy("product_id", months_apart(first_month, "order_date").alias("month"))
         .agg(exact_sum("quantity").alias("units"))

@@ -6,11 +6,12 @@ what followed. That day is a year before the cutoff where the history allows, so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import DAYS_PER_YEAR, days_until, moment
@@ -24,62 +25,53 @@ from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 # With fewer customers than this a year before the cutoff, the models learn from the latest period instead.
 MIN_SEASONAL_EXAMPLES = 200
 
-# Counts of orders in which an order loses half of its weight every so many days.
-_HALF_LIVES = {"recent_orders": 90, "steady_orders": 365}
-_ACTIVITY = ("past_orders", "days_idle", "days_known", *_HALF_LIVES)
+# Orders and spend are also summed with weights that halve every so many days.
+_HALF_LIVES = {"recent": 90, "steady": 365}
 _RIDGE_PENALTY = 1e-3
 
 
 def _customers_at(orders: DataFrame, day: date, horizon: timedelta) -> DataFrame:
     """Everyone who ordered before `day`: their activity until then, and their orders in the time after."""
-    is_past, age, amount = F.col("age") > 0, F.col("age"), F.col("total_amount")
+    is_past = F.col("age") > 0
+    past_age = F.when(is_past, F.col("age"))
+    weights = {name: F.pow(0.5, past_age / days) for name, days in _HALF_LIVES.items()}
     return (
         orders.where(F.col("order_date") < moment(day + horizon))
         .withColumn("age", days_until("order_date", day))
-        .withColumns({"past_amount": F.when(is_past, amount), "later_amount": F.when(~is_past, amount)})
-        .withColumn("past_age", F.when(is_past, age))
         .groupBy("customer_id")
         .agg(
-            F.count("past_age").alias("past_orders"),
-            F.min("past_age").alias("days_idle"),
-            F.max("past_age").alias("days_known"),
-            *(F.sum(F.pow(0.5, F.col("past_age") / days)).alias(name) for name, days in _HALF_LIVES.items()),
-            F.exp(F.avg(F.ln("past_amount"))).alias("usual_amount"),
-            exact_sum("past_amount").alias("past_spend"),
+            F.count(past_age).alias("past_orders"),
+            F.min(past_age).alias("days_idle"),
+            F.max(past_age).alias("days_known"),
+            *(F.sum(weight).alias(f"{name}_orders") for name, weight in weights.items()),
+            *(F.sum(weight * F.col("total_amount")).alias(f"{name}_spend") for name, weight in weights.items()),
+            exact_sum("total_amount", is_past).alias("past_spend"),
             F.bool_or(~is_past).alias("ordered_again"),
-            exact_sum("later_amount").alias("actual_spend"),
+            exact_sum("total_amount", ~is_past).alias("actual_spend"),
         )
         .where(F.col("past_orders") > 0)
     )
 
 
-def _predict(
-    lake: Lake,
-    name: str,
-    learner: GeneralizedLinearRegression,
-    orders: DataFrame,
-    measures: tuple[str, ...],
-    outcome: str,
-    cutoff: date,
-    until: date,
-) -> DataFrame:
-    """Fit and save a model of the outcome, and add its `prediction` to the customers as of the cutoff."""
+def _rehearsal(orders: DataFrame, features: Sequence[Column], outcome: str, cutoff: date, until: date) -> DataFrame:
+    """Examples of `features`, `label` and `past_orders`, whose outcomes were all known by the cutoff."""
     horizon = until - cutoff
-    logs = F.array(*(F.log1p(measure) for measure in measures))
-
-    def examples_at(day: date) -> DataFrame:
-        rehearsal = _customers_at(orders, day, horizon)
-        return checkpoint(rehearsal.select(logs.alias("logs"), F.col(outcome).cast("double").alias("label")))
-
-    examples = examples_at(cutoff - max(horizon, timedelta(DAYS_PER_YEAR)))
-    if examples.count() < MIN_SEASONAL_EXAMPLES:
-        examples = examples_at(cutoff - horizon)
-    # One neutral example of each kind keeps the fit defined when all real ones have the same outcome.
-    centre = examples.agg(F.array(*(F.zeroifnull(F.avg(F.col("logs")[i])) for i in range(len(measures)))).alias("logs"))
-    neutral = centre.withColumn("label", F.explode(F.lit([0.0, 1.0])))
-    training = examples.unionByName(neutral).withColumn("features", array_to_vector(F.col("logs")))
-    model = save_and_reload(lake, name, learner.fit(training))
-    return model.transform(_customers_at(orders, cutoff, horizon).withColumn("features", array_to_vector(logs)))
+    columns = F.array(*features).alias("values"), F.col(outcome).cast("double").alias("label"), "past_orders"
+    for lead in (max(horizon, timedelta(DAYS_PER_YEAR)), horizon):
+        examples = checkpoint(_customers_at(orders, cutoff - lead, horizon).select(*columns))
+        if examples.count() >= MIN_SEASONAL_EXAMPLES:
+            break
+    # Two average customers with different outcomes keep a fit defined even if all real ones agree.
+    average = F.array(*(F.zeroifnull(F.avg(F.col("values")[i])) for i in range(len(features))))
+    neutral = examples.agg(average.alias("values")).selectExpr("values", "explode(array(0D, 1D))", "1L")
+    return examples.union(neutral).withColumn("features", array_to_vector(F.col("values")))
+
+
+def _score(
+    model: GeneralizedLinearRegressionModel, orders: DataFrame, features: Sequence[Column], cutoff: date, until: date
+) -> DataFrame:
+    customers = _customers_at(orders, cutoff, until - cutoff)
+    return model.transform(customers.withColumn("features", array_to_vector(F.array(*features))))
 
 
 def repeat_purchase_model(
@@ -90,11 +82,14 @@ def repeat_purchase_model(
     as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """Each earlier customer's probability of ordering between the cutoff and `as_of`, by logistic regression."""
-    orders = Snapshot(spark, folder).orders().dropna(subset="customer_id")
+    orders = Snapshot(spark, folder).sales().dropna(subset="customer_id")
+    features = [F.log1p(name) for name in ("past_orders", "days_idle", "days_known", "recent_orders", "steady_orders")]
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY)
-    lake = Lake.at(spark, lake_root)
-    scored = _predict(lake, "repeat_purchase", learner, orders, _ACTIVITY, "ordered_again", cutoff, as_of)
-    return scored.select("customer_id", "past_orders", F.round("prediction", 6).alias("probability"), "ordered_again")
+    fitted = learner.fit(_rehearsal(orders, features, "ordered_again", cutoff, as_of))
+    model = save_and_reload(Lake.at(spark, lake_root), "repeat_purchase", fitted)
+    return _score(model, orders, features, cutoff, as_of).select(
+        "customer_id", "past_orders", F.round("prediction", 6).alias("probability"), "ordered_again"
+    )
 
 
 def customer_value_forecast(
@@ -104,13 +99,15 @@ def customer_value_forecast(
     cutoff: date = date(2024, 7, 1),
     as_of: date = REPORT_DATE,
 ) -> DataFrame:
-    """Each earlier buyer's expected spend between the cutoff and `as_of`.
+    """Each earlier buyer's expected spend between the cutoff and `as_of`, by weighted least squares.
 
-    A Tweedie regression suits an amount that is zero for many customers and heavy-tailed for the rest.
+    The spend of frequent buyers varies more, so they get less weight, and no single account decides the fit.
     """
-    orders = paid_orders(Snapshot(spark, folder).orders(), as_of)
-    learner = GeneralizedLinearRegression(family="tweedie", variancePower=1.5, linkPower=0, regParam=_RIDGE_PENALTY)
-    lake, measures = Lake.at(spark, lake_root), (*_ACTIVITY, "usual_amount")
-    scored = _predict(lake, "customer_value", learner, orders, measures, "actual_spend", cutoff, as_of)
-    predicted = round_metric(F.col("prediction")).alias("predicted_spend")
-    return scored.select("customer_id", "past_spend", predicted, "actual_spend")
+    orders = paid_orders(Snapshot(spark, folder).sales(), as_of)
+    features = [F.col(name) for name in ("recent_orders", "steady_orders", "recent_spend", "steady_spend")]
+    examples = _rehearsal(orders, features, "actual_spend", cutoff, as_of)
+    learner = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY)
+    fitted = learner.fit(examples.withColumn("weight", 1 / F.col("past_orders")))
+    model = save_and_reload(Lake.at(spark, lake_root), "customer_value", fitted)
+    predicted = round_metric(F.greatest("prediction", F.lit(0.0))).alias("predicted_spend")
+    return _score(model, orders, features, cutoff, as_of).select("customer_id", "past_spend", predicted, "actual_spend")

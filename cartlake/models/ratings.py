@@ -56,8 +56,9 @@ def rating_prediction(
     spark: SparkSession, folder: str, lake_root: str | None = None, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Learn from the valid ratings before the cutoff, and predict each later one from its product and customer."""
-    reviews = Snapshot(spark, folder).reviews().where(valid_rating(F.col("rating")).isNotNull())
+    reviews = Snapshot(spark, folder).reviews("review_id", "product_id", "customer_id", "review_date", "rating")
+    reviews = reviews.where(valid_rating(F.col("rating")).isNotNull())
     is_earlier = F.col("review_date") < moment(cutoff)
     path = Lake.at(spark, lake_root).path(MODEL_ZONE, "rating_offsets")
     fit_rating_offsets(reviews.where(is_earlier), path)
-    return predict_ratings(reviews.where(~is_earlier).select("review_id", "product_id", "customer_id", "rating"), path)
+    return predict_ratings(reviews.where(~is_earlier).drop("review_date"), path)

@@ -18,7 +18,7 @@ from cartlake.operators.enrichment import purchases
 from cartlake.operators.groups import LargeGroups, running_count
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import top_rows
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, spread
 from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import Snapshot
 
@@ -99,7 +99,7 @@ def best_unowned(bought: DataFrame, customers: DataFrame, scores: DataFrame, cou
     depth, start = F.col("owns") + count, F.col("start")
     places = (
         customers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
-        .repartition(bought.sparkSession.sparkContext.defaultParallelism, "customer_id", "start")
+        .transform(spread, "customer_id", "start")
         .withColumn("place", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))))
     )
     candidates = lookup(places, ranking, ["taste", "place"], "inner")

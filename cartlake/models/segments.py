@@ -29,7 +29,7 @@ def customer_segments(
 
     The three measures are heavy-tailed and in different units, so their logarithms are standardized first.
     """
-    buyers = checkpoint(recency_frequency_spend(Snapshot(spark, folder).orders(), as_of))
+    buyers = checkpoint(recency_frequency_spend(Snapshot(spark, folder).sales(), as_of))
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
     logs = F.array(*(F.log1p(name) for name in ("recency_days", "frequency", "spend")))

@@ -35,7 +35,8 @@ def review_sentiment_model(
     spark: SparkSession, folder: str, lake_root: str | None = None, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Fit a ridge regression to the validly rated texts before the cutoff, and rate every other text with it."""
-    reviews = Snapshot(spark, folder).reviews().dropna(subset="review_text").withColumn("rating", valid_rating(F.col("rating")))
+    reviews = Snapshot(spark, folder).reviews("review_id", "review_date", "rating", "review_text")
+    reviews = reviews.dropna(subset="review_text").withColumn("rating", valid_rating(F.col("rating")))
     is_example = F.coalesce(F.col("rating").isNotNull() & (F.col("review_date") < moment(cutoff)), F.lit(False))
     # One wordless, neutral review keeps the fit defined for a shop that has no rated text yet.
     neutral = spark.range(1, numPartitions=1).select(F.lit("").alias("review_text"), F.lit(NEUTRAL_RATING).alias("rating"))

@@ -25,6 +25,7 @@ MAX_SENTENCE_SHARE = 0.1
 TERMS_SHOWN = 8
 
 _SENTENCE_END = r"[.!?。\n]+"
+# Themes are numbered from 1, and every review also counts under this number.
 _WHOLE_CATEGORY = 0
 
 
@@ -67,17 +68,14 @@ def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     `concern_rank` orders a category's themes by it. `rating_gap` is the difference in mean rating.
     """
     shop = Snapshot(spark, folder)
-    reviews = shop.reviews().dropna(subset="review_text")
+    reviews = shop.reviews("product_id", "rating", "rating_category", "review_text").dropna(subset="review_text")
     themes = find_themes(reviews)
-
-    def mentioned(topic: int, theme: list[str]) -> Column:
-        return F.when(F.exists("words", lambda word: word.isin(theme)), topic)
-
-    topics = F.array(F.lit(_WHOLE_CATEGORY), *(mentioned(*numbered) for numbered in enumerate(themes, 1)))
+    mentions = [F.arrays_overlap("words", F.split(F.lit(" ".join(theme)), " ")) for theme in themes]
     rated = reviews.where(valid_rating(F.col("rating")).isNotNull()).withColumn("words", words(F.col("review_text")))
     figures = (
-        with_category(rated.withColumn("topics", F.array_compact(topics)), shop.products())
-        .withColumn("topic", F.explode("topics"))
+        with_category(rated, shop.products())
+        .select("*", F.posexplode(F.array(F.lit(True), *mentions)).alias("topic", "is_mentioned"))
+        .where("is_mentioned")
         .groupBy("category", "topic")
         .agg(
             F.count("*").alias("reviews"),

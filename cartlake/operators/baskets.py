@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.versions import top_rows
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, spread
 
 # A basket with more items than this is large, and is only ever handled in chunks of about this size.
 CHUNK_SIZE = 256
@@ -76,8 +76,7 @@ def _chunk_against_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
         F.col("right").alias("left"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
     )
-    tasks = items.sparkSession.sparkContext.defaultParallelism
-    return left.join(chunks, ["basket", "chunk"]).repartition(tasks, "basket", "own_chunk", "chunk").select("left", "right")
+    return spread(left.join(chunks, ["basket", "chunk"]), "basket", "own_chunk", "chunk").select("left", "right")
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:

@@ -13,20 +13,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset, Kind
+from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import InvalidDataError
 from cartlake.functions.bands import age_group, price_category, rating_category
 from cartlake.functions.dates import age_years, is_bad_date, parse_datetime
 from cartlake.functions.money import line_total
 from cartlake.functions.numbers import coerce_numeric, nan_as_null, whole_number
 from cartlake.functions.text import column_named, missing_as_null, normalize_email, strip_text
+from cartlake.operators.date_formats import infer_date_formats
 
-# A Spark datetime pattern for all date columns, or one per column name. None stands for ISO dates.
+# A Spark datetime pattern for all date columns, one per column name, or `INFER`. None stands for ISO dates.
 DateFormat = str | Mapping[str, str | None] | None
+INFER = "infer"
 
 
-def _format_of(column: str, date_format: DateFormat) -> str | None:
-    return date_format.get(column) if isinstance(date_format, Mapping) else date_format
+def formats_by_column(raw: DataFrame, dataset: Dataset, date_format: DateFormat) -> dict[str, str | None]:
+    """The pattern of each date column that is still text. `INFER` reads the columns, so it needs a batch."""
+    dates = [name for name in dataset.columns_of(Kind.DATE) if (name, "string") in raw.dtypes]
+    if date_format == INFER and dates:
+        return infer_date_formats(raw, dates)
+    return {name: date_format.get(name) if isinstance(date_format, Mapping) else date_format for name in dates}
 
 
 # Columns are immutable, and building one takes many calls into the JVM, so each is built only once.
@@ -53,16 +59,15 @@ def require_columns(raw: DataFrame, dataset: Dataset) -> None:
 
 def require_valid_dates(raw: DataFrame, dataset: Dataset, date_format: DateFormat = None) -> None:
     """Fail now, reading only the date columns, where cleaning would fail halfway through a write."""
-    dates = [name for name in dataset.columns_of(Kind.DATE) if (name, "string") in raw.dtypes]
-    if not dates:
-        return
     complaints = [
-        F.when(is_bad_date(F.col(name), _format_of(name, date_format)), F.concat(F.lit(f"{name}: "), name))
-        for name in dates
+        F.when(is_bad_date(F.col(name), pattern), F.concat(F.lit(f"{name}: "), name))
+        for name, pattern in formats_by_column(raw, dataset, date_format).items()
     ]
-    found = raw.select(F.coalesce(*complaints)).dropna().first()
+    if not complaints:
+        return
+    found = raw.select(F.coalesce(*complaints).alias("complaint")).dropna().first()
     if found:
-        raise InvalidDataError(f"bad date in {dataset.name}.{found[0]}")
+        raise InvalidDataError(f"bad date in {dataset.name}.{found.complaint}")
 
 
 def parse_values(raw: DataFrame, dataset: Dataset, date_format: DateFormat = None) -> DataFrame:
@@ -71,7 +76,8 @@ def parse_values(raw: DataFrame, dataset: Dataset, date_format: DateFormat = Non
     An absent required column fails at once. A bad date fails any job that goes on to use its column.
     """
     require_columns(raw, dataset)
-    return raw.select(*(_parsed(dataset.name, name, dtype, _format_of(name, date_format)) for name, dtype in raw.dtypes))
+    formats = formats_by_column(raw, dataset, date_format)
+    return raw.select(*(_parsed(dataset.name, name, dtype, formats.get(name)) for name, dtype in raw.dtypes))
 
 
 def clean_customers(raw: DataFrame, as_of: date | None = None, date_format: DateFormat = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.bands import age_group
 from cartlake.functions.dates import age_years, days_until, moment
-from cartlake.functions.money import exact_sum
+from cartlake.functions.money import exact_sum, finite_sum
 from cartlake.functions.numbers import finite, is_finite
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import least_values
@@ -34,19 +34,17 @@ def accounts(customers: DataFrame, as_of: date, *attributes: str) -> DataFrame:
 
 def customer_spend(orders: DataFrame) -> DataFrame:
     """The sum (`total_spent`) and number (`order_count`) of finite amounts, per customer who has any."""
-    amounts = orders.select("customer_id", finite(F.col("total_amount")).alias("amount"))
     return (
-        amounts.dropna(subset="customer_id")
+        orders.dropna(subset="customer_id")
         .groupBy("customer_id")
-        .agg(exact_sum("amount").alias("total_spent"), F.count("amount").alias("order_count"))
+        .agg(finite_sum("total_amount").alias("total_spent"), F.count(finite(F.col("total_amount"))).alias("order_count"))
         .where(F.col("order_count") > 0)
     )
 
 
 def product_revenue(lines: DataFrame) -> DataFrame:
     """The sum of finite line values as `revenue`, per product that has lines."""
-    revenue = exact_sum(finite(F.col("total_price")))
-    return lines.dropna(subset="product_id").groupBy("product_id").agg(revenue.alias("revenue"))
+    return lines.dropna(subset="product_id").groupBy("product_id").agg(finite_sum("total_price").alias("revenue"))
 
 
 def paid_orders(orders: DataFrame, before: date) -> DataFrame:

@@ -34,7 +34,7 @@ class WindowFunction:
 
     local: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
+    carry: Callable[[str, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
@@ -62,12 +62,12 @@ def group_count(weight: Column | str) -> WindowFunction:
     )
 
 
-def running_amount(amount: Column | str) -> WindowFunction:
+def running_amount(amount: str) -> WindowFunction:
     """The exact sum of an amount over this row and those before."""
     return WindowFunction(
-        local=lambda window: exact_sum(amount, _through(window)),
+        local=lambda window: exact_sum(amount, over=_through(window)),
         summary=lambda _: exact_sum(amount),
-        carry=lambda summary, window: exact_sum(summary, _through(window, -1)),
+        carry=lambda summary, window: exact_sum(summary, over=_through(window, -1)),
         merge=lambda local, carry: exact_add(local, F.zeroifnull(carry)),
     )
 
@@ -140,7 +140,7 @@ class LargeGroups:
             *(function.summary(position).alias(name) for name, function in functions.items())
         )
         group = Window.partitionBy(*self.keys)
-        carried = [function.carry(F.col(name), group.orderBy(_SLICE)).alias(name) for name, function in functions.items()]
+        carried = [function.carry(name, group.orderBy(_SLICE)).alias(name) for name, function in functions.items()]
         # Each border cuts at most one group, so this has at most two rows per slice and can be broadcast.
         carries = (
             summaries.select(place, F.struct(*carried).alias("_carry"), F.count("*").over(group).alias("_parts"))

@@ -6,6 +6,7 @@ the time it is shuffled. The `*_totals` halves and `monthly_sales` also accept s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -43,12 +44,12 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 def add_customer_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine two results of `customer_totals` into the result for all their orders together."""
     # A null total is an undefined one (opposite infinities), and has to stay so instead of being skipped.
-    spent = F.coalesce("total_spent", F.lit(float("nan")))
     return (
         earlier.unionByName(later)
+        .fillna({"total_spent": math.nan})
         .groupBy("customer_id")
         .agg(
-            exact_sum(spent).alias("total_spent"),
+            exact_sum("total_spent").alias("total_spent"),
             F.sum("order_count").alias("order_count"),
             F.min("first_order").alias("first_order"),
             F.max("last_order").alias("last_order"),
@@ -95,7 +96,7 @@ def product_metrics(order_items: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_totals(orders: DataFrame) -> DataFrame:
     """Unrounded revenue per calendar month that has orders. `order_count` counts rows that have an id."""
     return (
-        orders.dropna(subset="order_date")
+        orders.dropna(subset="order_year")
         .groupBy("order_year", "order_month")
         .agg(exact_sum("total_amount").alias("total_revenue"), F.count("order_id").alias("order_count"))
     )

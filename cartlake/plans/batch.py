@@ -14,7 +14,8 @@ from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS
 from cartlake.errors import InvalidDataError, NoInputError
@@ -22,9 +23,9 @@ from cartlake.operators.cleaning import DateFormat, clean
 from cartlake.operators.metrics import available_metrics
 from cartlake.plans.retries import StageRetries, describe
 from cartlake.session import side_by_side
+from cartlake.sources import storage
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw_files import scan_raw_files
-from cartlake.sources.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +101,7 @@ class BatchJob:
 
     def load(self) -> dict[str, DataFrame]:
         """The data sets that have a readable file in the raw zone."""
-        scratch = self._held.enter_context(scratch_folder(self.spark))
-        files = scan_raw_files(self.spark, self.lake.raw_zone, scratch=scratch)
+        files = scan_raw_files(self.spark, self.lake.raw_zone, scratch=self._scratch())
         if not files.record_counts:
             raise NoInputError(f"no data set could be loaded from {self.lake.raw_zone}")
         for name in DATASETS:
@@ -132,13 +132,21 @@ class BatchJob:
     def write(self, name: str, table: DataFrame) -> None:
         self.lake.publish(name, table)
 
-    def _compute(self, stage: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Evaluate all columns of the tables, and keep them until the run ends."""
-        for table in tables.values():
-            self._held.callback(table.persist().unpersist)
-        for name, records in side_by_side(self.spark, lambda name: tables[name].count(), tables).items():
-            self._report.count(stage, name, records)
-        return tables
+    def _scratch(self) -> str:
+        """A new folder that lasts until the run ends."""
+        return self._held.enter_context(storage.scratch_folder(self.spark))
+
+    def _compute(self, stage: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Evaluate the tables into Parquet, from which later stages and retries read just what they need."""
+        scratch = self._scratch()
+
+        def compute(name: str) -> DataFrame:
+            counter = Observation()
+            staged = storage.stage(tables[name].observe(counter, F.count("*").alias("records")), f"{scratch}/{name}")
+            self._report.count(stage, name, counter.get["records"])
+            return staged
+
+        return side_by_side(self.spark, compute, tables)
 
     def _write_all(self, tables: Mapping[str, DataFrame], records: Mapping[str, int]) -> None:
         def attempt(name: str) -> str | None:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from time import sleep
 from typing import TypeVar
 
 from cartlake.errors import InvalidDataError
@@ -31,7 +31,7 @@ class Retry:
                 raise
             except Exception as error:
                 log.warning("%s failed, trying again in %g s: %s", label, self.delay_seconds, describe(error))
-                time.sleep(self.delay_seconds)
+                sleep(self.delay_seconds)
         return action()
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS
 from cartlake.functions.dates import month_label
-from cartlake.functions.money import exact_sum
-from cartlake.functions.numbers import finite
+from cartlake.functions.money import finite_sum
 from cartlake.operators.cleaning import clean
 from cartlake.operators.joins import union_all
 from cartlake.operators.metrics import available_metrics
@@ -20,8 +19,7 @@ from cartlake.sources.snapshot import Snapshot
 
 
 def _control_figures(name: str) -> list[Column]:
-    measure = finite(F.col(OUTPUTS[name].measure).cast("double"))
-    return [F.count("*").alias("row_count"), exact_sum(measure).alias("control_total")]
+    return [F.count("*").alias("row_count"), finite_sum(OUTPUTS[name].measure).alias("control_total")]
 
 
 def audit_outputs(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
+from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS
 from cartlake.functions.text import column_named
 from cartlake.operators.joins import union_all
 from cartlake.sources.snapshot import Snapshot

@@ -10,7 +10,6 @@ from cartlake.functions.dates import try_parse_datetime
 from cartlake.functions.numbers import coerce_numeric, whole_number
 from cartlake.functions.text import missing_as_null
 from cartlake.operators.joins import union_all
-from cartlake.sources.csv_records import unquote
 from cartlake.sources.raw_files import RawFiles, scan_file_table
 from cartlake.sources.snapshot import Snapshot
 
@@ -61,15 +60,15 @@ def column_types(files: RawFiles) -> DataFrame:
     """
     value = F.col("value")
     counts = (
-        files.fields()
+        files.rows_of(files.readable)
         .select("file_path", F.posexplode("fields").alias("position", "field"))
-        .withColumn("field", unquote(F.col("field")))
         .withColumn("value", missing_as_null(F.col("field")))
+        .withColumn("number", coerce_numeric(value))
         .groupBy("file_path", "position")
         .agg(
             F.count(value).alias("present"),
-            F.count(coerce_numeric(value)).alias("numbers"),
-            F.count(whole_number(value)).alias("integers"),
+            F.count("number").alias("numbers"),
+            F.count(whole_number(F.when(F.col("number").isNotNull(), value))).alias("integers"),
         )
     )
     columns = files.readable.select("file_path", "records", F.posexplode("header").alias("position", "column_name"))

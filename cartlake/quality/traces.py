@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset
+from cartlake.datasets import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset
 from cartlake.functions.money import round_metric
 from cartlake.operators.cleaning import clean
 from cartlake.operators.metrics import customer_totals, in_cents, product_totals

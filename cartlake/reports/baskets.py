@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.baskets import basket_counts, basket_items, frequent_pairs
 from cartlake.operators.graphs import both_ways, page_rank
 from cartlake.operators.joins import lookup
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, spread
 from cartlake.sources.snapshot import Snapshot
 
 
@@ -57,15 +57,14 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 5
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
     frequent = basket_counts(items).where(F.col("baskets") >= needed)
     baskets = checkpoint(
-        lookup(items, frequent, "item", "left_semi")
+        spread(lookup(items, frequent, "item", "left_semi"), "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .drop("basket")
     )
     # FP-Growth rounds share * baskets up; half a basket of slack keeps rounding error from adding one.
     share = (needed - 0.5) / max(baskets.count(), needed)
-    miner = FPGrowth(minSupport=share, numPartitions=spark.sparkContext.defaultParallelism)
-    return miner.fit(baskets).freqItemsets.select(
+    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.select(
         F.sort_array("items").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import days_until, moment, month_of
-from cartlake.functions.money import exact_add, exact_sum
+from cartlake.functions.money import exact_add, exact_sum, exceeds
 from cartlake.functions.numbers import is_finite, ratio
 from cartlake.operators.enrichment import product_revenue, with_category, with_order
 from cartlake.operators.groups import LargeGroups, running_amount, running_count
@@ -23,7 +23,7 @@ CLASS_B_PERCENT = 95
 
 def _product_sales(shop: Snapshot, period: Column) -> DataFrame:
     """Lines, units and revenue per product and period of the order date, with the product's category."""
-    lines = shop.order_items().where(is_finite(F.col("total_price")))
+    lines = shop.order_items("order_id", "product_id", "quantity", "total_price").where(is_finite(F.col("total_price")))
     sales = (
         with_order(lines, shop.orders(), "order_date")
         .groupBy("product_id", period)
@@ -72,16 +72,16 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all products that earned something, and class them A, B or C by cumulative share of revenue."""
     revenue = F.col("revenue")
     earners = checkpoint(product_revenue(Snapshot(spark, folder).order_items()).where(revenue > 0))
-    (total,) = earners.agg(exact_sum(revenue)).first()
+    (total,) = earners.agg(exact_sum("revenue")).first()
     ranked = LargeGroups(keys=[]).windows(
         earners.withColumn("descending", -revenue),
         ["descending", "product_id"],
         sales_rank=running_count(F.lit(1)),
-        cumulative=running_amount(revenue),
+        cumulative=running_amount("revenue"),
     )
 
     def better_hold_less_than(percent: int) -> Column:
-        return exact_add(100 * F.col("better"), F.lit(-percent * total)) < 0
+        return exceeds(F.lit(percent * total), 100 * F.col("better"))
 
     abc_class = (
         F.when(better_hold_less_than(CLASS_A_PERCENT), "A")
@@ -125,13 +125,14 @@ def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     shop = Snapshot(spark, folder)
     quantity, price = F.col("quantity"), F.col("unit_price")
     per_product = (
-        shop.order_items()
+        shop.order_items("product_id", "quantity", "unit_price")
         .where((quantity > 0) & is_finite(quantity) & (price > 0) & is_finite(price))
+        .withColumns({"x": F.ln(price), "y": F.ln(quantity)})
         .groupBy("product_id")
         .agg(
             F.count("*").alias("lines"),
-            F.regr_sxy(F.ln(quantity), F.ln(price)).alias("sxy"),
-            F.regr_sxx(F.ln(quantity), F.ln(price)).alias("sxx"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
             (F.min(price) < F.max(price)).alias("price_varies"),
         )
     )

@@ -19,16 +19,16 @@ def product_review_scorecard(spark: SparkSession, folder: str, prior_reviews: in
     `adjusted_rating` adds `prior_reviews` ratings at the shop's mean, so that a few cannot top the list.
     """
     shop = Snapshot(spark, folder)
-    rating = valid_rating(F.col("rating"))
     counts = {
         "review_count": F.count("*"),
         **{f"{name.lower()}_count": F.count_if(F.col("rating_category") == name) for name in (*RATING_CATEGORIES, POOR)},
-        "rated_count": F.count(rating),
+        "rated_count": F.count("valid_rating"),
     }
     ratings = checkpoint(
         shop.reviews()
+        .withColumn("valid_rating", valid_rating(F.col("rating")))
         .groupBy("product_id")
-        .agg(*(count.alias(name) for name, count in counts.items()), exact_sum(rating).alias("points"))
+        .agg(*(count.alias(name) for name, count in counts.items()), exact_sum("valid_rating").alias("points"))
     )
     shop_mean = ratings.agg(F.try_divide(exact_sum("points"), F.sum("rated_count"))).scalar()
     adjusted = F.try_divide(F.col("points") + prior_reviews * shop_mean, F.col("rated_count") + prior_reviews)
@@ -53,7 +53,7 @@ def product_review_scorecard(spark: SparkSession, folder: str, prior_reviews: in
 def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every review with its author's latest purchase of the product up to then; `verified` if there is one."""
     shop = Snapshot(spark, folder)
-    reviews = shop.reviews().select("review_id", "product_id", "customer_id", "review_date")
+    reviews = shop.reviews("review_id", "product_id", "customer_id", "review_date")
     bought = purchases(shop.order_items(), shop.orders())
     matched = as_of_join(reviews, bought, ["customer_id", "product_id"], "review_date", "order_date")
     return matched.select(*reviews.columns, F.col("order_id").isNotNull().alias("verified"), "order_id", "order_date")

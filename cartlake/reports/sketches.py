@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import day_of, month_label, month_of
 from cartlake.functions.numbers import is_finite
 from cartlake.operators.enrichment import with_category, with_order
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, spread
 from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import Snapshot
 
@@ -47,7 +47,7 @@ def roll_up_customer_sketches(days: DataFrame) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
     """Store one customer sketch per day, and estimate the distinct buyers of every period from those."""
-    sketches = daily_customer_sketches(Snapshot(spark, folder).orders())
+    sketches = daily_customer_sketches(Snapshot(spark, folder).orders("customer_id", "order_date"))
     return roll_up_customer_sketches(Lake.at(spark, lake_root).store("daily_customer_sketches", sketches))
 
 
@@ -58,7 +58,7 @@ def approx_order_value_quantiles(
     estimates = F.percentile_approx("total_amount", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return (
         Snapshot(spark, folder)
-        .orders()
+        .sales()
         .where(is_finite(F.col("total_amount")))
         .select(month_of("order_date").alias("month"), "total_amount")
         .dropna(subset="month")
@@ -79,13 +79,14 @@ def approx_best_sellers(spark: SparkSession, folder: str, one_in: int = 1000) ->
     A frequent-items summary with `2 * one_in` counters yields candidates, and misses no such product in any
     row order. A second pass counts just those, so the figures reported are exact.
     """
-    product = F.col("product_id")
-    lines = Snapshot(spark, folder).order_items().select(product).dropna()
-    (candidates,) = lines.freqItems(["product_id"], 1 / (2 * one_in)).first()
-    counts = checkpoint(lines.groupBy(F.when(product.isin(candidates), product).alias("product_id")).count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(product.isNotNull() & (F.col("count") * one_in >= total)).select(
-        product, F.col("count").alias("estimated_lines"), F.lit(total).cast("bigint").alias("total_lines")
+    lines = Snapshot(spark, folder).order_items().select("product_id").dropna()
+    candidates = lines.freqItems(["product_id"], 1 / (2 * one_in)).select(F.explode("product_id_freqItems").alias("candidate"))
+    is_candidate = F.col("product_id") == F.col("candidate")
+    counts = lines.join(F.broadcast(candidates), is_candidate, "left").groupBy("candidate").count()
+    return (
+        counts.select("*", F.sum("count").over(Window.partitionBy()))
+        .toDF("product_id", "estimated_lines", "total_lines")
+        .where(F.col("product_id").isNotNull() & (F.col("estimated_lines") * one_in >= F.col("total_lines")))
     )
 
 
@@ -104,7 +105,7 @@ def approx_category_buyer_overlap(spark: SparkSession, folder: str) -> DataFrame
     earlier_names = F.collect_list("category").over(Window.orderBy("category").rowsBetween(Window.unboundedPreceding, -1))
     pairs = sketches.select(earlier_names.alias("earlier"), F.col("category").alias("category_b"))
     pairs = pairs.select(F.explode("earlier").alias("category_a"), "category_b")
-    pairs = pairs.repartition(spark.sparkContext.defaultParallelism, "category_a")
+    pairs = spread(pairs, "category_a")
     for side in "ab":
         pairs = pairs.join(sketches.toDF(f"category_{side}", f"sketch_{side}"), f"category_{side}")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE_LOG2))

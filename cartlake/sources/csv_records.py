@@ -5,15 +5,19 @@ each file to a single task, and it accepts a quote that is never closed without
 be both huge and truncated, so their record boundaries are found here:
 
 * a small file is cut by one regular expression;
-* a large file is read line by line, in as many blocks as Spark likes. Unless some line ends inside quotes,
-  those lines are the records and nothing is shuffled;
+* a large file is read line by line, in as many blocks as Spark likes. Usually it is plain: each line is a
+  record, and nothing needs to be shuffled;
 * otherwise windows work out which lines end inside quotes, first within each block and then across the
   blocks of the file, and such lines are joined to the next.
+
+Records are rows of `file`, `is_header` and `text`. Lines are rows of `file`, `block` and `text` that come
+straight from a text scan, where `block` is the byte offset of the file's split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,90 +25,128 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import lookup, union_all
 from cartlake.sources.storage import stage
 
-QUOTE = '"'
+_QUOTE = '"'
 
 # A quote has a meaning only at the start of a field. Possessive quantifiers keep matching linear.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _FIELD_IN_FILE = rf'(?:"{_IN_QUOTES}"?+)?+[^,\n]*+'
-_RECORD_IN_FILE = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\r?\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
+_RECORD_IN_FILE = rf"\G(?:\A\x{{FEFF}})?+(?:\r*+\n)*+(?!\r*+\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_STARTS_WITH_DIGIT = r'(?:\A|,)"?[0-9]'
 
-_BLOCK = ["file_path", "block"]
-_RECORD_COLUMNS = ["file_path", "is_header", "text"]
+_BLOCK = ["file", "block"]
+_RECORD = ["file", "is_header", "text"]
 
 
-def ends_in_quotes(text: Column) -> Column:
+def _ends_in_quotes(text: Column) -> Column:
     """Whether text that starts a record stops in the middle of a quoted field."""
-    return text.contains(QUOTE) & ~text.rlike(_CLOSED_RECORD)
+    return text.contains(_QUOTE) & ~text.rlike(_CLOSED_RECORD)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+def _split(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains(_QUOTE), quoted).otherwise(F.split(record, ","))
+
 
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+    unescaped = F.concat(F.replace(quoted, F.lit(_QUOTE * 2), F.lit(_QUOTE)), rest)
+    return F.when(~field.startswith(_QUOTE), field).when(~inner.contains(_QUOTE), inner).otherwise(unescaped)
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf'\A"({_IN_QUOTES})"', "$1"), F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(field.startswith(QUOTE), inner).otherwise(field)
 
+@cache
+def fields_of(column: str) -> Column:
+    """The unquoted fields of the record in a column."""
+    record = F.col(column)
+    return F.when(record.contains(_QUOTE), F.transform(_split(record), _unquote)).otherwise(F.split(record, ","))
 
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where(F.col("text") != "")
+
+def without_line_ends(rows: DataFrame) -> DataFrame:
+    """Take the carriage return off each `text`, and drop the rows that are then empty."""
+    text = F.col("text")
+    return rows.withColumn("text", F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)).where(text != "")
 
 
-def records_of_texts(files: DataFrame, scratch: str) -> DataFrame:
-    """The records (`file_path`, `is_header`, `text`) of small files, given as `file_path` and whole `text`."""
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """The records of small files, given as `file` and its whole `text`."""
     found = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD_IN_FILE))).alias("position", "text")
-    records = files.select("file_path", found).withColumn("is_header", F.col("position") == 0)
-    return stage(_without_line_ends(records.select(_RECORD_COLUMNS)), f"{scratch}/records")
+    records = files.select("file", found).withColumn("is_header", F.col("position") == 0)
+    return without_line_ends(records.select(_RECORD))
+
+
+def _tally() -> list[Column]:
+    text = F.col("text")
+    return [
+        F.count("*").alias("rows"),
+        F.max(F.size(_split(text))).alias("widest"),
+        F.max(_ends_in_quotes(text)).alias("unclosed"),
+    ]
+
 
+def _total_tally() -> list[Column]:
+    return [(F.sum("rows") - 1).alias("records"), F.max("widest").alias("widest"), F.max("unclosed").alias("unclosed")]
 
-def records_of_lines(lines: DataFrame, scratch: str) -> DataFrame:
-    """The records (`file_path`, `is_header`, `text`) of large files.
 
-    `lines` comes straight from a text scan and has `file_path`, the `block`'s byte offset and `text`.
+def describe_records(records: DataFrame) -> DataFrame:
+    """Each file's `header_text`, number of `records`, fields of the `widest`, and whether a quote is `unclosed`."""
+    # Grouping by the header's text, instead of aggregating it, keeps the pass over the data a hash aggregation.
+    parts = records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header_text")).agg(*_tally())
+    return parts.groupBy("file").agg(F.max("header_text").alias("header_text"), *_total_tally())
+
+
+def describe_lines(lines: DataFrame) -> DataFrame:
+    """The same as `describe_records`, taking each line for a record, and whether the file `is_plain` so that is right.
+
+    In a plain file the header can also be told by its text alone. To know that after one pass, the lines that
+    look like a header, because none of their fields starts with a digit, are counted by their text.
     """
     text = F.col("text")
-    numbered = lines.withColumns({"line": F.monotonically_increasing_id(), "opens": ends_in_quotes(text)})
-    lines = stage(numbered, f"{scratch}/lines")
-    files = stage(
-        lines.where(~text.isin("", "\r"))
-        .groupBy(_BLOCK)
-        .agg(F.min("line").alias("line"), F.max("opens").alias("opens"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "block").alias("header_line"), F.max("opens").alias("has_breaks")),
-        f"{scratch}/line-files",
+    position = F.struct("block", "line")
+    return (
+        without_line_ends(lines)
+        .withColumn("line", F.monotonically_increasing_id())
+        .groupBy(*_BLOCK, F.when(~text.rlike(_FIELD_STARTS_WITH_DIGIT), text).alias("candidate"))
+        .agg(F.min("line").alias("line"), *_tally())
+        .groupBy("file", "candidate")
+        .agg(F.min(position).alias("position"), F.sum("rows").alias("rows"), *_total_tally()[1:])
+        .groupBy("file")
+        .agg(F.min_by(F.struct("candidate", "rows"), "position").alias("first"), *_total_tally())
+        .withColumn("header_text", F.col("first.candidate"))
+        .withColumn("is_plain", ~F.col("unclosed") & F.col("header_text").isNotNull() & (F.col("first.rows") == 1))
+        .drop("first")
     )
 
-    def lines_of(chosen: Column) -> DataFrame:
-        selected = lookup(lines, files.where(chosen), "file_path", "inner")
-        return selected.withColumn("is_header", F.col("line") == F.col("header_line"))
 
-    parts = [lines_of(~F.col("has_breaks"))]
-    if not files.where("has_breaks").isEmpty():
-        parts += _rejoin_lines(lines_of(F.col("has_breaks")), scratch)
-    return _without_line_ends(union_all(part.select(_RECORD_COLUMNS) for part in parts))
-
-
-def _rejoin_lines(lines: DataFrame, scratch: str) -> list[DataFrame]:
-    lines = lines.withColumn("stays_open", ends_in_quotes(F.concat(F.lit(QUOTE), "text")))
+def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:
+    """The records of the given files, however their lines fall. Intermediate tables are kept under `scratch`."""
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    quoting = {
+        "opens": _ends_in_quotes(F.col("text")),
+        "stays_open": _ends_in_quotes(F.concat(F.lit(_QUOTE), "text")),
+        "is_blank": ~F.col("text").rlike(r"[^\r]"),
+    }
+    lines = stage(lookup(numbered, files, "file", "left_semi").withColumns(quoting), f"{scratch}/lines")
     lines = _accumulate_quoting(lines, _BLOCK, "line")
     blocks = stage(_block_borders(lines), f"{scratch}/blocks")
 
-    placed = lines.join(blocks.where(~F.col("unclosed")), _BLOCK)
-    placed = placed.withColumn("ends_open", F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens")))
     after_open_line = F.lag("ends_open").over(Window.partitionBy(_BLOCK).orderBy("line"))
-    placed = placed.withColumn("starts_open", F.coalesce(after_open_line, "starts_open"))
+    placed = (
+        lines.join(blocks.where(~F.col("unclosed")), _BLOCK)
+        .withColumn("is_header", F.col("line") == F.col("header_line"))
+        .withColumn("ends_open", F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens")))
+        .withColumn("starts_open", F.coalesce(after_open_line, "starts_open"))
+    )
     pieces = stage(_join_open_ends(placed, _BLOCK, "line"), f"{scratch}/pieces")
 
     # At most the first and the last piece of each block are parts of a longer record.
     is_cut = F.col("starts_open") | F.col("ends_open")
     cut = pieces.where(is_cut).withColumn("position", F.struct("block", "line"))
     # An unclosed quote would swallow the rest of its file. A lone quote stands in for that record.
-    unclosed = blocks.where("unclosed").withColumns({"is_header": F.lit(False), "text": F.lit(QUOTE)})
-    return [pieces.where(~is_cut), _join_open_ends(cut, ["file_path"], "position"), unclosed]
+    unclosed = blocks.where("unclosed").withColumns({"is_header": F.lit(False), "text": F.lit(_QUOTE)})
+    parts = pieces.where(~is_cut), _join_open_ends(cut, ["file"], "position"), unclosed
+    return without_line_ends(union_all(part.select(_RECORD) for part in parts))
 
 
 def _accumulate_quoting(rows: DataFrame, within: Sequence[str], order: str) -> DataFrame:
@@ -125,13 +167,19 @@ def _accumulate_quoting(rows: DataFrame, within: Sequence[str], order: str) -> D
 
 
 def _block_borders(lines: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and whether its file ends inside quotes."""
-    blocks = lines.groupBy(_BLOCK).agg(*(F.max_by(name, "line").alias(name) for name in ("opens", "stays_open")))
-    in_file = Window.partitionBy("file_path")
-    return _accumulate_quoting(blocks, ["file_path"], "block").select(
+    """For each block, whether it starts inside quotes, whether its file ends so, and its file's first line."""
+    blocks = lines.groupBy(_BLOCK).agg(
+        F.max_by("opens", "line").alias("opens"),
+        F.max_by("stays_open", "line").alias("stays_open"),
+        F.min(F.when(~F.col("is_blank"), F.col("line"))).alias("first_line"),
+    )
+    in_file = Window.partitionBy("file")
+    has_text = F.when(F.col("first_line").isNotNull(), F.col("block"))
+    return _accumulate_quoting(blocks, ["file"], "block").select(
         *_BLOCK,
         F.lag("opens", default=False).over(in_file.orderBy("block")).alias("starts_open"),
         F.max_by("opens", "block").over(in_file).alias("unclosed"),
+        F.min_by("first_line", has_text).over(in_file).alias("header_line"),
     )
 
 

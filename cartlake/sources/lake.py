@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset, Kind
+from cartlake.datasets import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import NoInputError
 from cartlake.session import new_folder
 from cartlake.sources import storage
@@ -132,7 +132,8 @@ class Lake:
         if not self.is_published(name):
             raise NoInputError(f"{name} is not published in {self.root}")
         table = read_csv(self.spark, self.output_path(name), verbatim=verbatim)
-        return table.withColumns({column: table[column].cast(to) for column, to in OUTPUTS[name].types.items()})
+        types = OUTPUTS[name].types
+        return table.withColumns({column: table[column].cast(types[column]) for column in types.keys() & table.columns})
 
     def store(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table for analysts and other jobs, and return it as stored."""

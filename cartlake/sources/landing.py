@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import LandingError, NoInputError
 from cartlake.operators.joins import union_all
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, spread
 from cartlake.sources import storage
 from cartlake.sources.file_tasks import PARTIAL_COPY_SUFFIX, copy_files, list_entries
 from cartlake.sources.lake import RAW_ZONE, Lake
@@ -30,15 +30,10 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     root = storage.qualified(spark, folder)
     levels = [checkpoint(list_entries(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), root))]
     while recursive and not (below := levels[-1].where("is_folder")).isEmpty():
-        levels.append(checkpoint(list_entries(_spread(below), root)))
+        levels.append(checkpoint(list_entries(spread(below, "path"), root)))
     return union_all(levels).where(~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)).drop("is_folder")
 
 
-def _spread(entries: DataFrame) -> DataFrame:
-    """Each row stands for much work, so the number of tasks must not follow the size of the rows."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def land_files(spark: SparkSession, source_folder: str, lake_root: str) -> DataFrame:
     """Copy every `*.csv` directly in the source folder to the raw zone, unchanged and under its own name.
 
@@ -52,7 +47,7 @@ def land_files(spark: SparkSession, source_folder: str, lake_root: str) -> DataF
         raise NoInputError(f"there is no CSV file in {source_folder}")
     storage.make_folder(spark, zone)
     source, target = storage.qualified(spark, source_folder), storage.qualified(spark, zone)
-    copies = checkpoint(copy_files(_spread(exports), source, target))
+    copies = checkpoint(copy_files(spread(exports, "path"), source, target))
 
     listed = list_files(spark, zone).withColumnRenamed("size_bytes", "listed_bytes")
     wrong_size = F.when(~F.col("size_bytes").eqNullSafe(F.col("listed_bytes")), "not listed at its full size")

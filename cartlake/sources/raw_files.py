@@ -3,20 +3,22 @@
 A data file lies directly in the zone and is named `<data set>.csv` or `<data set>-<anything>.csv`. A folder
 of that name that holds `part-*.csv` files, as Spark writes it, counts too. Every file has its own header,
 and columns are matched by name. A file is unreadable, and gives no rows at all, if it has no header, an
-unclosed quote, or a record with more fields than the header.
+unclosed quote, or a record with more fields than the header. So files are read twice: once to inspect them,
+and once for their rows. They must not be replaced in between.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-import uuid
+from collections import Counter
 from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote as unescape
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS, Dataset, Kind
@@ -25,35 +27,51 @@ from cartlake.functions.numbers import whole_number
 from cartlake.functions.text import missing_as_null
 from cartlake.operators.joins import lookup
 from cartlake.session import new_folder
-from cartlake.sources import storage
-from cartlake.sources.csv_records import ends_in_quotes, records_of_lines, records_of_texts, split_fields, unquote
+from cartlake.sources import csv_records, storage
 
 log = logging.getLogger(__name__)
 
 # Files up to this size are read in one piece; larger ones are split over tasks.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
+# Paths and headers up to this total size are broadcast, which covers some 400,000 files. Beyond it the
+# records are shuffled to them instead.
+BROADCAST_LISTING_BYTES = 128 * 1024 * 1024
+
+_DATA_FILE = rf"\A(?:{'|'.join(DATASETS)})(?:[-.][^/]*)?\.csv(?:/part-[^/]*\.csv)?\z"
 
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The data files of a raw zone as they were when it was scanned.
+    """The inspected data files of a raw zone.
 
-    `files` has one row per file: `file_path`, `dataset`, `header`, `records` and `error`. `columns` and
-    `record_counts` have an entry for each data set that has a readable file.
+    `files` has one row per file, with its `file_path`, `dataset`, `header`, number of `records` and `error`.
+    `columns` and `record_counts` have an entry for each data set that has a readable file. In `files` and
+    `records`, `file` is `prefix` followed by the escaped path.
     """
 
     files: DataFrame
     records: DataFrame
+    prefix: str
     columns: dict[str, list[str]]
     record_counts: dict[str, int]
+    listing_bytes: int
 
     @property
     def readable(self) -> DataFrame:
         return self.files.where(F.col("error").isNull())
 
-    def fields(self) -> DataFrame:
-        """`file_path` and the still quoted `fields` of every record below a header, readable or not."""
-        return self.records.where(~F.col("is_header")).select("file_path", split_fields(F.col("text")).alias("fields"))
+    def rows_of(self, files: DataFrame, name_start: str = "") -> DataFrame:
+        """One row per record of some of the `files`, with their columns and the record's unquoted `fields`.
+
+        Files whose names do not begin with `name_start` are not even opened.
+        """
+        records = self.records.where(F.col("file").startswith(self.prefix + name_start))
+        # The lines of a plain file are not marked; its header is the only one with that text.
+        is_header = F.coalesce("is_header", F.col("text") == F.col("header_text"))
+        if self.listing_bytes <= BROADCAST_LISTING_BYTES:
+            files = F.broadcast(files)
+        rows = lookup(records, files, "file", "inner").where(~is_header)
+        return rows.select(*files.columns, csv_records.fields_of("text").alias("fields"))
 
     def table(self, dataset: Dataset, columns: Sequence[str] | None = None, with_path: bool = False) -> DataFrame:
         """The records of a data set's readable files, with ids as numbers and all else as text.
@@ -62,22 +80,16 @@ class RawFiles:
         record lacks, is null.
         """
         columns = self.columns[dataset.name] if columns is None else columns
-        places = [F.array_position("header", name).cast("int") - 1 for name in columns]
-        layouts = self.readable.where(F.col("dataset") == dataset.name).select(
-            "file_path", F.array(*places).alias("places")
-        )
-        # The prefix lets the scan skip the row groups of other data sets.
-        rows = lookup(self.fields().where(F.col("file_path").startswith(dataset.name)), layouts, "file_path", "inner")
-        texts = [unquote(F.get("fields", F.col("places")[i])).alias(f"field_{i}") for i in range(len(columns))]
+        places = F.array(*(F.array_position("header", name) for name in columns)).cast("array<int>")
+        layouts = self.readable.where(F.col("dataset") == dataset.name).withColumn("places", places)
+        picked = [f"get(fields, places[{i}] - 1) AS field_{i}" for i in range(len(columns))]
 
         kept = ["file_path"] if with_path else []
         ids = dataset.columns_of(Kind.ID)
         labels = _distinct_labels(columns, known=dataset.columns, taken=kept)
-        values = [
-            (whole_number if name in ids else missing_as_null)(F.col(f"field_{i}")).alias(labels[name])
-            for i, name in enumerate(columns)
-        ]
-        return rows.select("file_path", *texts).select(*kept, *values)
+        values = [(whole_number if name in ids else missing_as_null)(F.col(f"field_{i}")) for i, name in enumerate(columns)]
+        rows = self.rows_of(layouts, dataset.name).selectExpr("file_path", *picked)
+        return rows.select(*kept, *values).toDF(*kept, *(labels[name] for name in columns))
 
     def tables(self) -> dict[str, DataFrame]:
         """One table per data set that has a readable file."""
@@ -105,112 +117,90 @@ def scan_raw_files(
     scratch: str | None = None,
     small_file_bytes: int = SMALL_FILE_BYTES,
 ) -> RawFiles:
-    """Read the data files in `folder` once, and log those that are unreadable.
+    """Inspect the data files in `folder`, and log those that are unreadable.
 
-    The records are kept under `scratch`, so a file that is replaced later cannot change a running job.
+    The result depends on what is written to the new folder `scratch`, by default one in the shared folder.
     """
     if not storage.exists(spark, folder):
         raise NoInputError(f"there is no raw zone at {folder}")
-    scratch = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "raw-scan")
-    zone = _Zone(spark, folder, rf"{_data_file_name(datasets)}(?:/part-[^/]*\.csv)?$")
+    scratch = scratch or new_folder(spark, "raw-scan")
+    prefix = f"{storage.uri(spark, folder)}/"
+    is_wanted = reduce(or_, (F.col("file").startswith(prefix + name) for name in datasets))
 
-    is_small = F.col("_metadata.file_size") <= small_file_bytes
-    records = records_of_texts(zone.read(is_small, wholetext=True), scratch)
-    lines = zone.read(~is_small, wholetext=False)
+    def scan(wholetext: bool) -> DataFrame:
+        texts = spark.read.text(folder, wholetext, "\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+        is_small = F.col("_metadata.file_size") <= small_file_bytes
+        return (
+            texts.where(is_small if wholetext else ~is_small)
+            .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
+            .where(is_wanted)
+        )
+
+    records, lines = csv_records.records_of_texts(scan(wholetext=True)), scan(wholetext=False)
+    described = csv_records.describe_records(records)
     if not lines.isEmpty():
-        records = records.unionByName(records_of_lines(lines, scratch))
-    return _inspect(records, zone.paths(), scratch)
+        large_records, large_described = _read_large_files(lines, scratch)
+        records = records.unionByName(large_records, allowMissingColumns=True)
+        described = described.unionByName(large_described)
+
+    # Spark's file listing also knows the empty files, which no scan visits.
+    uris = pa.array([re.sub("^([^:/]+):///", r"\1:/", uri) for uri in lines.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file": uris})).where(is_wanted)
+    escaped = F.replace(F.regexp_replace("file", rf"\A\Q{prefix}\E", ""), F.lit("+"), F.lit("%2B"))
+    return _inspect(listed.withColumn("file_path", F.url_decode(escaped)), described, records, prefix, scratch)
 
 
 def scan_file_table(files: DataFrame) -> RawFiles:
     """The same as `scan_raw_files`, for small files that are kept as rows of `file_path` and `file_text`."""
+    texts = files.selectExpr("file_path AS file", "file_path", "file_text AS text")
+    records = csv_records.records_of_texts(texts)
     scratch = new_folder(files.sparkSession, "raw-scan")
-    data_files = files.where(F.col("file_path").rlike(rf"{_data_file_name(DATASETS)}\z"))
-    records = records_of_texts(data_files.withColumnRenamed("file_text", "text"), scratch)
-    return _inspect(records, data_files.select("file_path"), scratch)
-
-
-def _data_file_name(datasets: Iterable[str]) -> str:
-    return rf"^(?:{'|'.join(datasets)})(?:[-.][^/]*)?\.csv"
+    return _inspect(texts.drop("text"), csv_records.describe_records(records), records, "", scratch)
+
+
+def _read_large_files(lines: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The records and the descriptions of the files that are read line by line."""
+    files = storage.stage(csv_records.describe_lines(lines), f"{scratch}/large-files")
+    plain, others = files.where("is_plain").drop("is_plain"), files.where(~F.col("is_plain"))
+    plain_records = csv_records.without_line_ends(lines).drop("block")
+    first, last = others.agg(F.min("file"), F.max("file")).first()
+    if first is None:
+        return plain_records, plain
+    rejoined = csv_records.records_of_lines(lines.where(F.col("file").between(first, last)), others, scratch)
+    return (
+        lookup(plain_records, plain, "file", "left_semi").unionByName(rejoined, allowMissingColumns=True),
+        plain.unionByName(csv_records.describe_records(rejoined)),
+    )
 
 
-def _inspect(records: DataFrame, paths: DataFrame, scratch: str) -> RawFiles:
-    files = storage.stage(_describe_files(records, paths), f"{scratch}/files")
-    # One row per distinct header of a data set, and one with a null header for its unreadable files.
-    layouts = (
-        files.groupBy("dataset", F.when(F.col("error").isNull(), F.col("header")).alias("header"))
-        .agg(F.sum("records").alias("records"))
-        .collect()
+def _inspect(listed: DataFrame, described: DataFrame, records: DataFrame, prefix: str, scratch: str) -> RawFiles:
+    error = (
+        F.when(F.col("unclosed"), "a quote is never closed")
+        .when(F.col("header").isNull(), "there is no header")
+        .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
+    files = storage.stage(
+        listed.where(F.col("file_path").rlike(_DATA_FILE))
+        .join(described, "file", "left")
+        .withColumn("header", csv_records.fields_of("header_text"))
+        .withColumns({"dataset": F.regexp_extract("file_path", r"\A[^-.]*", 0), "error": error}),
+        f"{scratch}/files",
+    )
+    # One row per distinct header of a data set, and one with a null header for its unreadable files.
+    usable_header = F.when(F.col("error").isNull(), F.col("header")).alias("header")
+    size = F.sum(F.octet_length(F.concat_ws("", "file", "file_path", "header_text", "header"))).alias("bytes")
+    layouts = files.groupBy("dataset", usable_header).agg(F.sum("records").alias("records"), size).collect()
     if any(layout.header is None for layout in layouts):
         for failed in files.dropna(subset="error").select("file_path", "error").toLocalIterator():
             log.warning("skipping %s: %s", failed.file_path, failed.error)
 
     columns: dict[str, list[str]] = {}
-    counts: dict[str, int] = {}
+    counts: Counter[str] = Counter()
     # The layout with the most records decides the order of a data set's columns.
-    for dataset, header, count in sorted((row for row in layouts if row.header), key=lambda r: (-r.records, r.header)):
-        columns[dataset] = list(dict.fromkeys(columns.get(dataset, []) + header))
-        counts[dataset] = counts.get(dataset, 0) + count
-    return RawFiles(files, records, columns, counts)
-
-
-class _Zone:
-    """The files below a folder whose relative paths match a pattern."""
-
-    _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
-
-    def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.pattern = pattern
-        depth = re.sub(self._SCHEME_AND_HOST, "", storage.qualified(spark, folder)).rstrip("/").count("/")
-        self.prefix = rf"{self._SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
-
-    def _scan(self, wholetext: bool) -> DataFrame:
-        return self.spark.read.text(self.folder, wholetext, lineSep="\n", recursiveFileLookup=True)
-
-    def read(self, chosen: Column, wholetext: bool) -> DataFrame:
-        """`file_path`, `block` and `text` of whole files or of lines. Other files are never opened."""
-        escaped = F.regexp_replace("_metadata.file_path", self.prefix, "")
-        return (
-            self._scan(wholetext)
-            .where(chosen & escaped.rlike(self.pattern))
-            .select(
-                F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("text"),
-            )
-        )
-
-    def paths(self) -> DataFrame:
-        """`file_path` from Spark's file listing, which also knows the empty files that no scan visits."""
-        relative = (re.sub(self.prefix, "", uri) for uri in self._scan(False).inputFiles())
-        paths = [unescape(path) for path in relative if re.match(self.pattern, path)]
-        return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-
-
-def _describe_files(records: DataFrame, paths: DataFrame) -> DataFrame:
-    text = F.col("text")
-    # Grouping by the header's text, instead of aggregating it, keeps this pass a hash aggregation.
-    parts = records.groupBy("file_path", F.when(F.col("is_header"), text).alias("header")).agg(
-        F.count_if(~F.col("is_header")).alias("records"),
-        F.max(F.size(split_fields(text))).alias("widest"),
-        F.max(ends_in_quotes(text)).alias("unclosed"),
-    )
-    files = (
-        parts.unionByName(paths, allowMissingColumns=True)
-        .groupBy("file_path")
-        .agg(*(F.max(name).alias(name) for name in ("header", "records", "widest", "unclosed")))
-        .withColumn("header", F.transform(split_fields(F.col("header")), unquote))
-    )
-    error = (
-        F.when(F.col("unclosed"), "a quote is never closed")
-        .when(F.col("header").isNull(), "there is no header")
-        .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
-    )
-    dataset = F.regexp_extract("file_path", r"^[^-.]*", 0)
-    return files.select("file_path", dataset.alias("dataset"), "header", "records", error.alias("error"))
+    for layout in sorted((row for row in layouts if row.header), key=lambda row: (-row.records, row.header)):
+        columns[layout.dataset] = list(dict.fromkeys(columns.get(layout.dataset, []) + layout.header))
+        counts[layout.dataset] += layout.records
+    return RawFiles(files, records, prefix, columns, dict(counts), sum(layout.bytes for layout in layouts))
 
 
 def _distinct_labels(names: Sequence[str], known: Container[str], taken: Sequence[str]) -> dict[str, str]:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlake.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, Dataset
+from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.operators.cleaning import clean
 
 # The day as of which reports count ages and recency, unless they are given another.
@@ -31,24 +32,38 @@ class Snapshot:
     def incoming(self, dataset: Dataset) -> DataFrame:
         return self.table(f"incoming_{dataset.name}")
 
-    def cleaned(self, dataset: Dataset) -> DataFrame:
-        """The history of a data set, cleaned. Only the columns that a job uses are read and parsed."""
-        return clean(self.raw(dataset), dataset, self.as_of)
+    def cleaned(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """The history of a data set, cleaned. Only the columns that a job uses are read and parsed.
+
+        A job that filters on parsed values should name its `columns`. Spark would otherwise move the filter
+        ahead of the parsing, and parse a value again for every time that the filter mentions it.
+        """
+        table = clean(self.raw(dataset), dataset, self.as_of)
+        if not columns:
+            return table
+        ids = [name for name in columns if dataset.columns.get(name) is Kind.ID]
+        parsed = [name for name in columns if name not in ids]
+        # Filters do not pass a generator, except those on ids, which still reach the Parquet scan.
+        return table.select(*ids, F.inline(F.array(F.struct(*parsed)))).select(*columns)
 
     def all_cleaned(self) -> dict[str, DataFrame]:
         return {dataset.clean_name: self.cleaned(dataset) for dataset in DATASETS.values()}
 
-    def customers(self) -> DataFrame:
-        return self.cleaned(CUSTOMERS)
+    def customers(self, *columns: str) -> DataFrame:
+        return self.cleaned(CUSTOMERS, *columns)
+
+    def products(self, *columns: str) -> DataFrame:
+        return self.cleaned(PRODUCTS, *columns)
 
-    def products(self) -> DataFrame:
-        return self.cleaned(PRODUCTS)
+    def orders(self, *columns: str) -> DataFrame:
+        return self.cleaned(ORDERS, *columns)
 
-    def orders(self) -> DataFrame:
-        return self.cleaned(ORDERS)
+    def order_items(self, *columns: str) -> DataFrame:
+        return self.cleaned(ORDER_ITEMS, *columns)
 
-    def order_items(self) -> DataFrame:
-        return self.cleaned(ORDER_ITEMS)
+    def reviews(self, *columns: str) -> DataFrame:
+        return self.cleaned(REVIEWS, *columns)
 
-    def reviews(self) -> DataFrame:
-        return self.cleaned(REVIEWS)
+    def sales(self) -> DataFrame:
+        """Each order's id, customer, date and amount, which is all that most reports need."""
+        return self.orders("order_id", "customer_id", "order_date", "total_amount")

@@ -26,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute, escaped form of a path, as Spark's `_metadata.file_path` shows it."""
+    return _resolve(spark, qualified(spark, path))[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

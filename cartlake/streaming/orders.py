@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.datasets import ORDER_ITEMS, ORDERS, Dataset, Kind
+from cartlake.datasets import ORDERS, ORDER_ITEMS, Dataset, Kind
 from cartlake.functions.dates import EPOCH, day_of, moment
-from cartlake.functions.money import exact_sum
-from cartlake.functions.numbers import finite
+from cartlake.functions.money import finite_sum
 from cartlake.operators.cleaning import clean_order_items, clean_orders
 from cartlake.sources.csv_tables import write_csv
 from cartlake.streaming.feeds import Feeds
@@ -48,12 +47,11 @@ def track_daily_sales(feeds: Feeds) -> list[StreamingQuery]:
     """
     orders = clean_orders(feeds.stream(ORDERS)).dropna(subset="order_date")
     is_late = F.col("landed_at") > F.col("order_date") + F.lit(ALLOWED_DELAY)
-    amount = finite(F.col("total_amount"))
     days = orders.groupBy(day_of("order_date").alias("sales_day")).agg(
         F.count_if(~is_late).alias("on_time_rows"),
-        exact_sum(F.when(~is_late, amount)).alias("on_time_revenue"),
+        finite_sum("total_amount", ~is_late).alias("on_time_revenue"),
         F.count_if(is_late).alias("late_rows"),
-        exact_sum(F.when(is_late, amount)).alias("late_revenue"),
+        finite_sum("total_amount", is_late).alias("late_revenue"),
         F.max("landed_at").alias("last_landed"),
     )
 
@@ -84,11 +82,13 @@ def match_order_lines(feeds: Feeds, lanes: int = 2) -> list[StreamingQuery]:
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("bigint")))
     orders = _with_watermark(feeds, orders).withColumn("lane", every_lane).alias("order")
 
-    line_time, window = F.col("line.event_time"), F.lit(MATCH_WINDOW)
+    # Times are compared as seconds, because adding an interval would follow the session's daylight saving.
+    line_time, order_time = (F.col(f"{side}.event_time").cast("double") for side in ("line", "order"))
+    window = MATCH_WINDOW.total_seconds()
     matches = (
         (F.col("line.order_id") == F.col("order.order_id"))
         & (F.col("line.lane") == F.col("order.lane"))
-        & F.col("order.event_time").between(line_time - window, line_time + window)
+        & order_time.between(line_time - window, line_time + window)
     )
     matched = lines.join(orders, matches, "left").select(
         "line.order_id",

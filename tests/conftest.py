@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from cartlake.sources.lake import Lake
-from tests.support import start_session, write_awkward_snapshot, write_snapshot
+from tests.support import sample_snapshot, start_session, write_awkward_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +26,11 @@ def awkward_snapshot(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def snapshot(request):
+    """Each kind of snapshot in turn."""
+    if request.param == "sample":
+        return sample_snapshot("sf0.01")
+    return request.getfixturevalue(f"{request.param}_snapshot")

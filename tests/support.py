@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartlake.crosscheck import expand
 from cartlake.datasets import DATASETS, ORDERS, PRODUCTS, Dataset
 from cartlake.session import build_session
 
@@ -32,18 +35,40 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 
 def start_session(shared_folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
-    settings = {
+    for_tests = {
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", for_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def read_csv_parts(folder: str) -> list[dict]:
+    """A folder of CSV parts, in the order of their names, as Python's own reader sees it."""
+    rows = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def sample_snapshot(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -136,6 +161,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the parsed tables and rules of the cross-check statements."""
+    return duck(folder).sql(expand(query)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.8e}" if isinstance(value, float) else "" for value in row]
