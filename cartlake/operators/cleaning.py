@@ -20,7 +20,7 @@ from cartlake.functions.dates import age_years, is_bad_date, parse_datetime
 from cartlake.functions.money import line_total
 from cartlake.functions.numbers import coerce_numeric, nan_as_null, whole_number
 from cartlake.functions.text import column_named, missing_as_null, normalize_email, strip_text
-from cartlake.operators.date_formats import infer_date_formats
+from cartlake.operators.date_formats import infer_date_format
 
 # A Spark datetime pattern for all date columns, one per column name, or `INFER`. None stands for ISO dates.
 DateFormat = str | Mapping[str, str | None] | None
@@ -30,8 +30,8 @@ INFER = "infer"
 def formats_by_column(raw: DataFrame, dataset: Dataset, date_format: DateFormat) -> dict[str, str | None]:
     """The pattern of each date column that is still text. `INFER` reads the columns, so it needs a batch."""
     dates = [name for name in dataset.columns_of(Kind.DATE) if (name, "string") in raw.dtypes]
-    if date_format == INFER and dates:
-        return infer_date_formats(raw, dates)
+    if date_format == INFER:
+        return {name: infer_date_format(raw, name) for name in dates}
     return {name: date_format.get(name) if isinstance(date_format, Mapping) else date_format for name in dates}
 
 

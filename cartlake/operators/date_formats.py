@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.errors import InvalidDataError
@@ -26,58 +25,41 @@ TIME_FORMATS = ("", " H:mm:ss", " H:mm", "'T'H:mm:ss", " H:mm:ss.SSSSSS", "'T'H:
 KNOWN_FORMATS = tuple(day + time for day in DAY_FORMATS for time in TIME_FORMATS)
 
 
-def _shape_of_text(text: Column) -> Column:
+def _shape_of_text(text: str) -> str:
     """The text with each run of letters as `a` and each run of digits as `9`."""
-    return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-9]+", "9")
+    return re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", text))
 
 
 def _shape_of_format(pattern: str) -> str:
     return re.sub("[yMdHhmsS]+", "9", re.sub("MMM+|'T'", "a", pattern))
 
 
-def infer_date_formats(raw: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """For each column, the first known format that fits all of its values; None if it has no value.
+def infer_date_format(raw: DataFrame, column: str) -> str | None:
+    """The first known format that fits all values of a column; None if it has no value.
 
-    Every value has a say, so a single `31/01/2024` settles that the day comes first. One pass counts the
-    shapes of the values, and a second tries only the formats of each column's commonest shape. If no format
-    fits all values, `InvalidDataError` shows one that breaks the format which fits most.
+    The shape of one value leaves a few candidates. Every value then has a say, so a single `31/01/2024`
+    settles that the day comes first. A wrong candidate is given up at its first misfit, and only the right one
+    costs a full pass. If none is right, `InvalidDataError` shows a misfit for each.
     """
-    shapes = sorted({_shape_of_format(pattern) for pattern in KNOWN_FORMATS})
-    values = raw.unpivot([], list(columns), "column", "text").where(~is_missing(F.col("text")))
-    known_shape = F.when(F.col("shape").isin(shapes), F.col("shape"))
-    seen: dict[str, Counter] = {name: Counter() for name in columns}
-    shaped = values.withColumn("shape", _shape_of_text(F.col("text")))
-    for name, shape, count in shaped.groupBy("column", known_shape).count().collect():
-        seen[name][shape] = count
-
-    candidates = {}
-    for name, counts in seen.items():
-        if counts:
-            shape = max(shapes, key=counts.__getitem__)
-            if not counts[shape]:
-                raise InvalidDataError(f"{name} is in no known date format")
-            candidates[name] = [pattern for pattern in KNOWN_FORMATS if _shape_of_format(pattern) == shape]
-
-    formats: dict[str, str | None] = dict.fromkeys(columns)
-    trials = [(name, pattern) for name, patterns in candidates.items() for pattern in patterns]
-    if not trials:
-        return formats
-    fitting = raw.agg(*(F.count(try_parse_datetime(F.col(name), pattern)) for name, pattern in trials)).first()
-    fits = dict(zip(trials, fitting))
-    for name, patterns in candidates.items():
-        best = max(patterns, key=lambda pattern: fits[name, pattern])
-        if broken := seen[name].total() - fits[name, best]:
-            unread = try_parse_datetime(F.col("text"), best).isNull()
-            example = values.where((F.col("column") == name) & unread).first().text
-            raise InvalidDataError(f"{broken} values of {name} break its format {best}, such as {example!r}")
-        if sum(fits[name, pattern] == fits[name, best] for pattern in patterns) > 1:
-            log.warning("%s fits more than one date format; reading it as %s", name, best)
-        formats[name] = best
-    return formats
+    text = F.col(column)
+    values = raw.select(text).where(~is_missing(text))
+    example = values.first()
+    if example is None:
+        return None
+    complaints = []
+    for pattern in KNOWN_FORMATS:
+        if _shape_of_format(pattern) == _shape_of_text(example[0]):
+            misfit = values.where(try_parse_datetime(text, pattern).isNull()).first()
+            if misfit is None:
+                log.info("reading %s as %s", column, pattern)
+                return pattern
+            complaints.append(f"{misfit[0]!r} is not {pattern}")
+    raise InvalidDataError(f"{column} is in no known date format: {', '.join(complaints) or repr(example[0])}")
 
 
 def parse_undeclared_dates(raw: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value: the `keep` columns, `column_name`, `raw_text`, its column's `date_format`, `parsed`."""
+    formats = {name: infer_date_format(raw, name) for name in columns}
     readings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -85,6 +67,6 @@ def parse_undeclared_dates(raw: DataFrame, columns: Sequence[str], keep: Sequenc
             F.lit(pattern).cast("string").alias("date_format"),
             parse_datetime(F.col(name), pattern, name).alias("parsed"),
         )
-        for name, pattern in infer_date_formats(raw, columns).items()
+        for name, pattern in formats.items()
     ]
     return raw.select(*keep, F.inline(F.array(*readings)))

@@ -22,7 +22,9 @@ MATCH_WINDOW = timedelta(hours=24)
 # How far a drop's rows may lie behind those of earlier drops without being missed by the match.
 DROP_DISORDER = timedelta(hours=1)
 
-_HEARTBEATS = Dataset("heartbeats", {"landed_at": Kind.ARRIVAL}, required=("landed_at",))
+# Rows that only tell the time. They need an order id, or the join would discard them ahead of the watermark.
+# It is read from their file: from a literal, Spark would infer that the other side needs no other id.
+_HEARTBEATS = Dataset("heartbeats", {"order_id": Kind.ID, "landed_at": Kind.ARRIVAL}, required=())
 
 
 def deduplicate_orders(feeds: Feeds) -> list[StreamingQuery]:
@@ -108,7 +110,7 @@ def declare_landed(feeds: Feeds, until: datetime) -> None:
     Time moves on only when rows arrive, so this is what releases the last waiting lines when a feed is idle.
     """
     beat = moment(until + DROP_DISORDER + timedelta(seconds=1))
-    heartbeat = feeds.lake.spark.range(1, numPartitions=1).select(beat.alias("landed_at"))
+    heartbeat = feeds.lake.spark.range(1, numPartitions=1).select("id", beat).toDF(*_HEARTBEATS.columns)
     write_csv(heartbeat, feeds.folder(_HEARTBEATS), mode="append")
 
 
@@ -119,9 +121,8 @@ def _instant(time: Column) -> Column:
 
 def _with_watermark(feeds: Feeds, rows: DataFrame) -> DataFrame:
     """Add an `event_time` whose watermark follows the rows and the heartbeats."""
-    # Heartbeats must get as far as the watermark. So they carry an order id, which the join demands of its
-    # input, and the filter that removes them mentions the event time, which keeps it from moving up front.
-    heartbeats = feeds.stream(_HEARTBEATS).withColumns({"order_id": F.lit(0), "is_heartbeat": F.lit(True)})
+    heartbeats = feeds.stream(_HEARTBEATS).withColumn("is_heartbeat", F.lit(True))
+    # The filter mentions the event time so that Spark cannot move it ahead of the watermark.
     return (
         rows.unionByName(heartbeats, allowMissingColumns=True)
         .withColumn("event_time", _instant(F.col("landed_at")))

@@ -13,7 +13,7 @@ from cartlake.errors import InvalidDataError
 from cartlake.operators import groups
 from cartlake.operators.as_of import as_of_join
 from cartlake.operators.baskets import frequent_pairs
-from cartlake.operators.date_formats import infer_date_formats, parse_undeclared_dates
+from cartlake.operators.date_formats import infer_date_format, parse_undeclared_dates
 from cartlake.operators.graphs import both_ways, connected_components, page_rank
 from cartlake.plans.changes import account_versions
 from cartlake.reports.customers import order_amount_outliers
@@ -147,11 +147,11 @@ def test_each_column_gets_the_format_that_fits_all_its_values(spark):
 @pytest.mark.parametrize(
     ("values", "complaint"),
     [
-        (["31/01/2024", "30/01/2024", "01/31/2024"], "such as '01/31/2024'"),
-        (["2024.01.05", "2024.01.06", "pending"], "such as 'pending'"),
+        (["31/01/2024", "30/01/2024", "01/31/2024"], "'01/31/2024' is not d/M/yyyy"),
+        (["2024.01.05", "2024.01.06", "pending"], "'pending' is not yyyy.M.d"),
         (["soon", "later"], "no known date format"),
     ],
 )
 def test_a_value_that_breaks_its_columns_format_fails(spark, values, complaint):
     with pytest.raises(InvalidDataError, match=complaint):
-        infer_date_formats(texts(spark, day=values), ["day"])
+        infer_date_format(texts(spark, day=values), "day")
