@@ -32,14 +32,14 @@ def fit_rating_offsets(reviews: DataFrame, path: str) -> None:
     for key, prior in PRIOR_REVIEWS.items():
         offset = exact_sum("rest") / (F.count("*") + prior)
         rest.dropna(subset=key).groupBy(key).agg(offset.alias("offset")).write.parquet(f"{path}/{key}", "overwrite")
-        rest = _with_offset(rest, path, key).withColumn("rest", F.col("rest") - F.col("offset")).drop("offset")
+        rest = _with_offset(rest, path, key).withColumn("rest", F.col("rest") - F.col("offset"))
 
 
 def predict_ratings(pairs: DataFrame, path: str) -> DataFrame:
     """Add `predicted_rating` from the saved offsets. A null or unseen id has no offset."""
     scored = pairs.withColumn("estimate", F.lit(_saved_mean(pairs.sparkSession, path)))
     for key in PRIOR_REVIEWS:
-        scored = _with_offset(scored, path, key).withColumn("estimate", F.col("estimate") + F.col("offset")).drop("offset")
+        scored = _with_offset(scored, path, key).withColumn("estimate", F.col("estimate") + F.col("offset"))
     return scored.select(*pairs.columns, onto_rating_scale(F.col("estimate")).alias("predicted_rating"))
 
 
@@ -49,7 +49,7 @@ def _saved_mean(spark: SparkSession, path: str) -> float:
 
 def _with_offset(rows: DataFrame, path: str, key: str) -> DataFrame:
     offsets = rows.sparkSession.read.schema(f"{key} bigint, offset double").parquet(f"{path}/{key}")
-    return lookup(rows, offsets, key).fillna({"offset": 0})
+    return lookup(rows.drop("offset"), offsets, key).fillna({"offset": 0})
 
 
 def rating_prediction(

@@ -23,7 +23,7 @@ from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import Snapshot
 
 TASTES = 24
-ITERATIONS = 3
+ITERATIONS = 2
 # Every taste starts with this many purchases at the shop's overall shares, so no product is impossible.
 PRIOR_PURCHASES = 200
 

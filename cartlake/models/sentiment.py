@@ -25,7 +25,8 @@ _ITERATIONS = 15
 
 def with_text_features(reviews: DataFrame) -> DataFrame:
     """Add `features`: the words of the whole text and their adjacent pairs, which catch a `not`, at unit length."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(reviews.withColumn("words", words(F.col("review_text"))))
+    split = reviews.withColumn("words", words(F.col("review_text")))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
     terms = paired.withColumn("terms", F.concat("words", "pairs"))
     counts = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="counts").transform(terms)
     return Normalizer(inputCol="counts", outputCol="features").transform(counts).select(*reviews.columns, "features")
@@ -39,7 +40,7 @@ def review_sentiment_model(
     reviews = reviews.dropna(subset="review_text").withColumn("rating", valid_rating(F.col("rating")))
     is_example = F.coalesce(F.col("rating").isNotNull() & (F.col("review_date") < moment(cutoff)), F.lit(False))
     # One wordless, neutral review keeps the fit defined for a shop that has no rated text yet.
-    neutral = spark.range(1, numPartitions=1).select(F.lit("").alias("review_text"), F.lit(NEUTRAL_RATING).alias("rating"))
+    neutral = spark.sql("SELECT '' AS review_text, :rating AS rating", {"rating": NEUTRAL_RATING})
     examples = with_text_features(reviews.where(is_example).select(neutral.columns).unionByName(neutral))
     learner = LinearRegression(labelCol="rating", regParam=_RIDGE_PENALTY, maxIter=_ITERATIONS)
     fitted = learner.fit(checkpoint(examples.drop("review_text")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, union_all
 from cartlake.operators.versions import top_rows
-from cartlake.session import checkpoint, spread
+from cartlake.session import checkpoint, spread, stage
 
 # A basket with more items than this is large, and is only ever handled in chunks of about this size.
 CHUNK_SIZE = 256
@@ -17,7 +17,7 @@ _PAIR = ["item_a", "item_b"]
 
 def basket_items(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct, non-null values of two columns as `basket` and `item`, computed once for reuse."""
-    return checkpoint(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
+    return stage(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
 
 
 def basket_counts(items: DataFrame) -> DataFrame:
@@ -38,18 +38,18 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     """
     frequent = basket_counts(items).where(F.col("baskets") >= min_baskets)
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = checkpoint(sizes.where(F.col("size") > chunk_size))
+    large_baskets = stage(sizes.where(F.col("size") > chunk_size))
     items = lookup(items, frequent, "item", "left_semi")
     if large_baskets.isEmpty():
         return _count_pairs(_whole_baskets(items)).where(F.col("shared") >= min_baskets)
 
-    in_large = checkpoint(lookup(items, large_baskets, "basket", "inner"))
+    in_large = stage(lookup(items, large_baskets, "basket", "inner"))
     held_back = top_rows(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "place")
-    held_back = checkpoint(held_back.select("basket", "item"))
+    held_back = stage(held_back.select("basket", "item"))
     tiles = _whole_baskets(lookup(items, large_baskets, "basket", "left_anti")).unionByName(
         _chunk_against_chunk(lookup(in_large, held_back, ["basket", "item"], "left_anti"), chunk_size)
     )
-    candidates = checkpoint(_count_pairs(tiles))
+    candidates = stage(_count_pairs(tiles))
     return (
         candidates.unionByName(_missed_meetings(candidates, held_back, in_large))
         .groupBy(_PAIR)
@@ -60,7 +60,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
 
 def _whole_baskets(items: DataFrame) -> DataFrame:
     """One tile per basket, for baskets that are known to be small."""
-    return items.groupBy("basket").agg(F.collect_list("item").alias("left")).select("left", F.col("left").alias("right"))
+    return items.groupBy("basket").agg(F.collect_list("item").alias("left")).selectExpr("left", "left AS right")
 
 
 def _chunk_against_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
@@ -100,3 +100,41 @@ def _missed_meetings(candidates: DataFrame, held_back: DataFrame, in_large: Data
 
     meetings = union_all([probe(*_PAIR), probe(*reversed(_PAIR))]).distinct()
     return meetings.select(*_PAIR, F.lit(1).alias("shared"))
+
+
+def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Every set of `items`, of any size, with the number of `baskets` that hold it, if at least `min_baskets`.
+
+    Sets grow by one item per step, rarest first, and only frequent sets are grown. Beside each set lies what is
+    left of its baskets: the later items that still give a frequent set. Equal leftovers are merged. A leftover
+    cannot be longer than the number of frequent items, so `min_baskets` should grow with the data.
+
+    MLlib's FP-Growth is not used because its recursive tree overflows the stack on a very large basket.
+    """
+    singles = stage(basket_counts(items).where(F.col("baskets") >= min_baskets))
+    levels = [singles.select(F.array("item").alias("items"), "baskets")]
+    rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
+    leftovers = (
+        lookup(items, singles, "item", "inner")
+        .groupBy("basket")
+        .agg(rarest_first.alias("rest"))
+        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
+    )
+    grown = F.array_append("items", F.col("item")).alias("items")
+    total = F.sum("baskets").alias("baskets")
+    while True:
+        leftovers = checkpoint(
+            leftovers.select("*", F.posexplode("rest").alias("position", "item"))
+            .where(F.col("position") < F.size("rest") - 1)
+            .groupBy(grown, F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"))
+            .agg(total)
+        )
+        counts = leftovers.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(total)
+        extensions = stage(counts.where(F.col("baskets") >= min_baskets))
+        if extensions.isEmpty():
+            return union_all(levels).withColumn("items", F.sort_array("items"))
+        levels.append(extensions.select(grown, "baskets"))
+        allowed = extensions.groupBy("items").agg(F.collect_list("item").alias("allowed"))
+        leftovers = lookup(leftovers, allowed, "items", "inner").select(
+            "items", F.array_intersect("rest", "allowed").alias("rest"), "baskets"
+        )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.bands import age_group
 from cartlake.functions.dates import age_years, days_until, moment
 from cartlake.functions.money import exact_sum, finite_sum
-from cartlake.functions.numbers import finite, is_finite
+from cartlake.functions.numbers import is_finite
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import least_values
 
@@ -37,7 +37,10 @@ def customer_spend(orders: DataFrame) -> DataFrame:
     return (
         orders.dropna(subset="customer_id")
         .groupBy("customer_id")
-        .agg(finite_sum("total_amount").alias("total_spent"), F.count(finite(F.col("total_amount"))).alias("order_count"))
+        .agg(
+            finite_sum("total_amount").alias("total_spent"),
+            F.count_if(is_finite(F.col("total_amount"))).alias("order_count"),
+        )
         .where(F.col("order_count") > 0)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, stage
 
 # The edges that leave one node are spread over as many lanes as it takes to stay below this.
 EDGES_PER_LANE = 100_000
@@ -33,13 +33,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """
     remaining = edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
     renamings = []
+    # A checkpoint would inherit the size estimates of its joins, which multiply until planning stalls.
     for step in count():
-        remaining = checkpoint(remaining.where(F.col("a") != F.col("b")).distinct())
+        remaining = stage(remaining.where(F.col("a") != F.col("b")).distinct())
         if remaining.isEmpty():
             break
         neighbours = both_ways(remaining, "a", "b").withColumn("candidate", F.explode(F.array("node", "neighbour")))
         least = F.min_by("candidate", F.xxhash64(F.lit(step), "candidate"))
-        names = checkpoint(neighbours.groupBy("node").agg(least.alias("component")))
+        names = stage(neighbours.groupBy("node").agg(least.alias("component")))
         renamings.append(names)
         remaining = _rename(_rename(remaining, "a", names), "b", names).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

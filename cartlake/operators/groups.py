@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.money import exact_add, exact_sum
 from cartlake.operators.joins import lookup
-from cartlake.session import checkpoint
+from cartlake.session import checkpoint, stage
 
 # The most rows of one group that are left to a single task.
 MAX_GROUP_ROWS = 100_000
@@ -131,42 +131,42 @@ class LargeGroups:
     def windows(self, rows: DataFrame, order: Sequence[str], **functions: WindowFunction) -> DataFrame:
         """Add one column per function. `order` is ascending and must be unique within a group."""
         count = [self.slices] if self.slices else []
+        in_ranges = rows.repartitionByRange(*count, *self.keys, *order)
         # Range borders come from a sample. The checkpoint makes both passes below see the same ones.
-        sliced = checkpoint(rows.repartitionByRange(*count, *self.keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        place = F.struct(_SLICE, *self.keys).alias("_place")
-
-        position = F.struct(*order)
+        sliced = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
+        local = SmallGroups([_SLICE, *self.keys]).windows(sliced, order, **functions)
+        # Each border cuts at most one group, so there are at most two carries per slice to broadcast.
+        carries = F.broadcast(self._carries(sliced, order, functions))
+        merged = {name: function.merge(F.col(name), F.col("_carry")[name]) for name, function in functions.items()}
+        joined = local.select("*", self._place()).join(carries, "_place", "left")
+        return joined.withColumns(merged).select(*rows.columns, *functions)
+
+    def _place(self) -> Column:
+        """Slice and group as one join key, in which null keys match."""
+        return F.struct(_SLICE, *self.keys).alias("_place")
+
+    def _carries(self, sliced: DataFrame, order: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
+        """For each part of a group that was cut, what every function needs to know of the other parts."""
         summaries = sliced.groupBy(_SLICE, *self.keys).agg(
-            *(function.summary(position).alias(name) for name, function in functions.items())
+            *(function.summary(F.struct(*order)).alias(name) for name, function in functions.items())
         )
         group = Window.partitionBy(*self.keys)
-        carried = [function.carry(name, group.orderBy(_SLICE)).alias(name) for name, function in functions.items()]
-        # Each border cuts at most one group, so this has at most two rows per slice and can be broadcast.
-        carries = (
-            summaries.select(place, F.struct(*carried).alias("_carry"), F.count("*").over(group).alias("_parts"))
-            .where(F.col("_parts") > 1)
-        )
-        return (
-            SmallGroups([_SLICE, *self.keys])
-            .windows(sliced, order, **functions)
-            .select("*", place)
-            .join(F.broadcast(carries), "_place", "left")
-            .select(
-                *rows.columns,
-                *(function.merge(F.col(name), F.col("_carry")[name]).alias(name) for name, function in functions.items()),
-            )
-        )
+        in_order = group.orderBy(_SLICE)
+        carry = F.struct(*(function.carry(name, in_order).alias(name) for name, function in functions.items()))
+        is_cut = F.count("*").over(group) > 1
+        return summaries.select(self._place(), carry.alias("_carry"), is_cut.alias("_is_cut")).where("_is_cut")
 
     def quantiles(self, rows: DataFrame, value: str, **shares: float) -> DataFrame:
         """One row per group that has values: its `value_count` and exact, linearly interpolated quantiles."""
         histogram = rows.dropna(subset=value).groupBy(*self.keys, value).agg(F.count("*").alias("_rows"))
         ranked = self.windows(histogram, [value], _through=running_count("_rows"), _total=group_count("_rows"))
 
+        def value_at(index: Column) -> Column:
+            return F.min(F.when(F.col("_through") > index, F.col(value)))
+
         def quantile(share: float) -> Column:
             position = (F.col("_total") - 1) * share
-            lower, upper = (
-                F.min(F.when(F.col("_through") > index, F.col(value))) for index in (F.floor(position), F.ceil(position))
-            )
+            lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
             weight = F.max(position - F.floor(position))
             return F.when(lower == upper, lower).otherwise(exact_add(lower * (1 - weight), upper * weight))
 
@@ -193,7 +193,7 @@ def per_group(
 
     Finding the large groups costs one pass over the key columns. Where there are none, that is all it costs.
     """
-    large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys))
+    large = stage(rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys))
     if large.isEmpty():
         return compute(rows, SmallGroups(keys))
     small_part = compute(lookup(rows, large, keys, "left_anti"), SmallGroups(keys))

@@ -22,7 +22,7 @@ from cartlake.errors import InvalidDataError, NoInputError
 from cartlake.operators.cleaning import DateFormat, clean
 from cartlake.operators.metrics import available_metrics
 from cartlake.plans.retries import StageRetries, describe
-from cartlake.session import side_by_side
+from cartlake.session import side_by_side, stage
 from cartlake.sources import storage
 from cartlake.sources.lake import Lake
 from cartlake.sources.raw_files import scan_raw_files
@@ -46,9 +46,10 @@ class RunReport:
     def ok(self) -> bool:
         return self.error is None and not self.write_errors
 
-    def count(self, stage: str, table: str, records: int) -> None:
-        log.info("%s %s: %d records", stage, table, records)
-        self.counts.setdefault(stage, {})[table] = records
+    def count(self, label: str, table: str, records: int) -> None:
+        """Log and keep the size of a table at the stage with this label."""
+        log.info("%s %s: %d records", label, table, records)
+        self.counts.setdefault(label, {})[table] = records
 
     def writes(self, spark: SparkSession) -> DataFrame:
         """One row per output that the run tried to write."""
@@ -136,14 +137,14 @@ class BatchJob:
         """A new folder that lasts until the run ends."""
         return self._held.enter_context(storage.scratch_folder(self.spark))
 
-    def _compute(self, stage: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def _compute(self, label: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Evaluate the tables into Parquet, from which later stages and retries read just what they need."""
         scratch = self._scratch()
 
         def compute(name: str) -> DataFrame:
             counter = Observation()
-            staged = storage.stage(tables[name].observe(counter, F.count("*").alias("records")), f"{scratch}/{name}")
-            self._report.count(stage, name, counter.get["records"])
+            staged = stage(tables[name].observe(counter, F.count("*").alias("records")), f"{scratch}/{name}")
+            self._report.count(label, name, counter.get["records"])
             return staged
 
         return side_by_side(self.spark, compute, tables)

@@ -1,6 +1,7 @@
 WITH cells (table_name, column_name, cell, parsed) AS (
     SELECT 'raw_customers', 'date_of_birth', date_of_birth, epoch({time date_of_birth}) FROM raw_customers
-    UNION ALL SELECT 'raw_customers', 'registration_date', registration_date, epoch({time registration_date}) FROM raw_customers
+    UNION ALL SELECT 'raw_customers', 'registration_date', registration_date, epoch({time registration_date})
+        FROM raw_customers
     UNION ALL SELECT 'raw_products', 'price', price, {number price} FROM raw_products
     UNION ALL SELECT 'raw_orders', 'order_date', order_date, epoch({time order_date}) FROM raw_orders
     UNION ALL SELECT 'raw_orders', 'total_amount', total_amount, {number total_amount} FROM raw_orders

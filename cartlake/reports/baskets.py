@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.baskets import basket_counts, basket_items, frequent_pairs
+from cartlake.operators.baskets import basket_counts, basket_items, frequent_pairs, frequent_sets
 from cartlake.operators.graphs import both_ways, page_rank
 from cartlake.operators.joins import lookup
-from cartlake.session import checkpoint, spread
 from cartlake.sources.snapshot import Snapshot
 
 
@@ -54,19 +52,9 @@ def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 5
     """
     items = _ordered_products(spark, folder)
     all_baskets = items.select("basket").distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets / one_in))
-    frequent = basket_counts(items).where(F.col("baskets") >= needed)
-    baskets = checkpoint(
-        spread(lookup(items, frequent, "item", "left_semi"), "basket")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .drop("basket")
-    )
-    # FP-Growth rounds share * baskets up; half a basket of slack keeps rounding error from adding one.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("product_ids"),
+    return frequent_sets(items, max(min_baskets, math.ceil(all_baskets / one_in))).select(
+        F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )

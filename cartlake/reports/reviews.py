@@ -19,9 +19,10 @@ def product_review_scorecard(spark: SparkSession, folder: str, prior_reviews: in
     `adjusted_rating` adds `prior_reviews` ratings at the shop's mean, so that a few cannot top the list.
     """
     shop = Snapshot(spark, folder)
+    category = F.col("rating_category")
     counts = {
         "review_count": F.count("*"),
-        **{f"{name.lower()}_count": F.count_if(F.col("rating_category") == name) for name in (*RATING_CATEGORIES, POOR)},
+        **{f"{name.lower()}_count": F.count_if(category == name) for name in (*RATING_CATEGORIES, POOR)},
         "rated_count": F.count("valid_rating"),
     }
     ratings = checkpoint(

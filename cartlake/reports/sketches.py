@@ -41,7 +41,10 @@ def roll_up_customer_sketches(days: DataFrame) -> DataFrame:
     return (
         days.select(F.inline(F.array(*memberships)), "order_rows", "sketch")
         .groupBy("grain", "period")
-        .agg(F.sum("order_rows").alias("order_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+        .agg(
+            F.sum("order_rows").alias("order_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        )
     )
 
 
@@ -80,7 +83,8 @@ def approx_best_sellers(spark: SparkSession, folder: str, one_in: int = 1000) ->
     row order. A second pass counts just those, so the figures reported are exact.
     """
     lines = Snapshot(spark, folder).order_items().select("product_id").dropna()
-    candidates = lines.freqItems(["product_id"], 1 / (2 * one_in)).select(F.explode("product_id_freqItems").alias("candidate"))
+    summary = lines.freqItems(["product_id"], 1 / (2 * one_in))
+    candidates = summary.select(F.explode("product_id_freqItems").alias("candidate"))
     is_candidate = F.col("product_id") == F.col("candidate")
     counts = lines.join(F.broadcast(candidates), is_candidate, "left").groupBy("candidate").count()
     return (
@@ -102,12 +106,12 @@ def approx_category_buyer_overlap(spark: SparkSession, folder: str) -> DataFrame
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_SIZE_LOG2).alias("sketch"))
     )
-    earlier_names = F.collect_list("category").over(Window.orderBy("category").rowsBetween(Window.unboundedPreceding, -1))
-    pairs = sketches.select(earlier_names.alias("earlier"), F.col("category").alias("category_b"))
-    pairs = pairs.select(F.explode("earlier").alias("category_a"), "category_b")
-    pairs = spread(pairs, "category_a")
+    numbers = sketches.select("category", F.row_number().over(Window.orderBy("category")).alias("number"))
+    numbered = sketches.join(numbers, "category")
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
+    pairs = spread(numbers.where(F.col("number") > 1), "number").select(earlier, "number").toDF("a", "b")
     for side in "ab":
-        pairs = pairs.join(sketches.toDF(f"category_{side}", f"sketch_{side}"), f"category_{side}")
+        pairs = pairs.join(numbered.toDF(f"category_{side}", f"sketch_{side}", side), side)
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE_LOG2))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.withColumn("either_buyers", either).select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -49,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="cartlake-")
         if context.getCheckpointDir() is None:
@@ -68,6 +67,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a new Parquet folder, by default in the shared folder.
+
+    Spark then reads only the columns it needs, and plans joins by the true size instead of an inherited guess.
+    """
+    path = path or new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for rows that stand for much more work than their size suggests."""
     spark = rows.sparkSession

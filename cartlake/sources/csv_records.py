@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, union_all
-from cartlake.sources.storage import stage
+from cartlake.session import stage
 
 _QUOTE = '"'
 
@@ -66,7 +66,8 @@ def fields_of(column: str) -> Column:
 def without_line_ends(rows: DataFrame) -> DataFrame:
     """Take the carriage return off each `text`, and drop the rows that are then empty."""
     text = F.col("text")
-    return rows.withColumn("text", F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)).where(text != "")
+    trimmed = F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
+    return rows.withColumn("text", trimmed).where(text != "")
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.functions.text import column_named, missing_as_null
+from cartlake.sources import storage
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -17,7 +18,13 @@ def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV parts from which any standard reader gets the values back unchanged."""
     # A cast shows fractions of a second only where there are any; a format would show them always or never.
     times = {name: column_named(name).cast("string") for name, dtype in table.dtypes if dtype == "timestamp_ntz"}
-    table.withColumns(times).write.csv(path, mode=mode, lineSep="\n", **DIALECT)
+    writer = table.withColumns(times).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.csv(path, mode=mode, lineSep="\n", **DIALECT)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last `write_csv` to this folder ran to its end."""
+    return storage.exists(spark, f"{path}/_SUCCESS")
 
 
 def read_csv(

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.datasets import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import NoInputError
 from cartlake.session import new_folder
-from cartlake.sources import storage
-from cartlake.sources.csv_tables import read_csv, write_csv
+from cartlake.sources.csv_tables import is_complete, read_csv, write_csv
 from cartlake.sources.stored_table import write_partitioned
 
 RAW_ZONE = "raw-data"
@@ -121,11 +121,12 @@ class Lake:
     def publish(self, name: str, table: DataFrame) -> None:
         """Replace an output. The parts of a metric, taken in the order of their names, are sorted by key."""
         keys = OUTPUTS[name].sorted_by
-        write_csv(table.orderBy(*keys) if keys else table, self.output_path(name))
+        # The second sort key lets the rows of an id that is listed very often be spread over several parts.
+        write_csv(table.orderBy(*keys, F.spark_partition_id()) if keys else table, self.output_path(name))
 
     def is_published(self, name: str) -> bool:
         """Whether an output is there in full. One whose write was cut short does not count."""
-        return storage.is_complete(self.spark, self.output_path(name))
+        return is_complete(self.spark, self.output_path(name))
 
     def read(self, name: str, verbatim: bool = False) -> DataFrame:
         """A published output with its types restored. Columns that only passed through are text."""

@@ -26,7 +26,7 @@ from cartlake.errors import NoInputError
 from cartlake.functions.numbers import whole_number
 from cartlake.functions.text import missing_as_null
 from cartlake.operators.joins import lookup
-from cartlake.session import new_folder
+from cartlake.session import new_folder, stage
 from cartlake.sources import csv_records, storage
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,8 @@ class RawFiles:
         kept = ["file_path"] if with_path else []
         ids = dataset.columns_of(Kind.ID)
         labels = _distinct_labels(columns, known=dataset.columns, taken=kept)
-        values = [(whole_number if name in ids else missing_as_null)(F.col(f"field_{i}")) for i, name in enumerate(columns)]
+        fields = {name: F.col(f"field_{i}") for i, name in enumerate(columns)}
+        values = [whole_number(field) if name in ids else missing_as_null(field) for name, field in fields.items()]
         rows = self.rows_of(layouts, dataset.name).selectExpr("file_path", *picked)
         return rows.select(*kept, *values).toDF(*kept, *(labels[name] for name in columns))
 
@@ -152,7 +153,8 @@ def scan_raw_files(
 
 def scan_file_table(files: DataFrame) -> RawFiles:
     """The same as `scan_raw_files`, for small files that are kept as rows of `file_path` and `file_text`."""
-    texts = files.selectExpr("file_path AS file", "file_path", "file_text AS text")
+    top_level = files.where(~F.col("file_path").contains("/"))
+    texts = top_level.selectExpr("file_path AS file", "file_path", "file_text AS text")
     records = csv_records.records_of_texts(texts)
     scratch = new_folder(files.sparkSession, "raw-scan")
     return _inspect(texts.drop("text"), csv_records.describe_records(records), records, "", scratch)
@@ -160,7 +162,7 @@ def scan_file_table(files: DataFrame) -> RawFiles:
 
 def _read_large_files(lines: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     """The records and the descriptions of the files that are read line by line."""
-    files = storage.stage(csv_records.describe_lines(lines), f"{scratch}/large-files")
+    files = stage(csv_records.describe_lines(lines), f"{scratch}/large-files")
     plain, others = files.where("is_plain").drop("is_plain"), files.where(~F.col("is_plain"))
     plain_records = csv_records.without_line_ends(lines).drop("block")
     first, last = others.agg(F.min("file"), F.max("file")).first()
@@ -179,7 +181,7 @@ def _inspect(listed: DataFrame, described: DataFrame, records: DataFrame, prefix
         .when(F.col("header").isNull(), "there is no header")
         .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
-    files = storage.stage(
+    files = stage(
         listed.where(F.col("file_path").rlike(_DATA_FILE))
         .join(described, "file", "left")
         .withColumn("header", csv_records.fields_of("header_text"))

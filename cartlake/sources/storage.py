@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cartlake.session import shared_folder
 
@@ -36,11 +36,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote this folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, location = _resolve(spark, folder)
     filesystem.mkdirs(location)
@@ -74,9 +69,3 @@ def scratch_folder(spark: SparkSession, parent: str | None = None, keep_on_error
     finally:
         if not keep:
             filesystem.delete(location, True)
-
-
-def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and read them from there, with column pruning and a known size."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

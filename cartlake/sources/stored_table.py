@@ -56,7 +56,8 @@ class StoredTable:
     partition_by: Sequence[str]
 
     def exists(self) -> bool:
-        return storage.is_complete(self.spark, self.path)
+        """Whether the table was built in full."""
+        return storage.exists(self.spark, self._journal("created"))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -64,8 +65,10 @@ class StoredTable:
     def create(self, rows: DataFrame) -> None:
         """Build the table anew, forgetting which changes it had taken."""
         write_partitioned(rows, self.path, self.partition_by)
+        storage.write_text(self.spark, self._journal("created"), "")
 
     def has_taken(self, change_id: str) -> bool:
+        """Whether a replacement with this id was applied."""
         self.recover()
         return storage.exists(self.spark, self._receipt(change_id))
 

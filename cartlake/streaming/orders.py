@@ -30,15 +30,20 @@ _HEARTBEATS = Dataset("heartbeats", {"order_id": Kind.ID, "landed_at": Kind.ARRI
 def deduplicate_orders(feeds: Feeds) -> list[StreamingQuery]:
     """Append each distinct export of an order to `distinct_orders` once. Rows without an id all stay.
 
-    A repeat may come at any time, so the state remembers every export. It is keyed by all their values, and
-    an order that is sent over and over takes one entry.
+    A repeat may come at any time, so the state remembers every export. It is kept by an aggregation, which
+    unlike `dropDuplicates` merges copies before the shuffle: a feed that loops on one row floods no task.
     """
-    # The state compares bytes, and adding zero gives 0.0 and -0.0 the same ones.
-    amount = (F.col("total_amount") + 0.0).alias("total_amount")
-    exports = clean_orders(feeds.stream(ORDERS)).select("order_id", "customer_id", "order_date", amount, "order_status")
+    values = ["order_id", "customer_id", "order_date", "total_amount", "order_status"]
+    exports = clean_orders(feeds.stream(ORDERS)).select(values)
     has_id = F.col("order_id").isNotNull()
-    unseen = exports.where(has_id).dropDuplicates().unionByName(exports.where(~has_id))
-    return [feeds.append_to_table("distinct_orders", unseen)]
+    unseen = (
+        exports.where(has_id)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(values)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+    )
+    return [feeds.append_updates("distinct_orders", unseen.select(values).unionByName(exports.where(~has_id)))]
 
 
 def track_daily_sales(feeds: Feeds) -> list[StreamingQuery]:
@@ -68,7 +73,7 @@ def track_daily_sales(feeds: Feeds) -> list[StreamingQuery]:
     ]
 
 
-def match_order_lines(feeds: Feeds, lanes: int = 2) -> list[StreamingQuery]:
+def match_order_lines(feeds: Feeds, lanes: int = 4) -> list[StreamingQuery]:
     """Append to `matched_order_lines` each line with every row of its order that landed within a day of it.
 
     A line without such a row is appended alone once both streams have moved past its window. Both must

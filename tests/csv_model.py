@@ -61,7 +61,8 @@ def load(files: dict[str, str], dataset: str) -> list[dict]:
         header, *records = (dataset_of(path) == dataset and parse(text)) or [[]]
         for record in records:
             values = {name: value_at(record, header.index(name)) for name in header}
-            rows.append({name: as_id(value) if name.endswith("_id") else value for name, value in values.items()} | {"file_path": path})
+            ids = {name: as_id(value) for name, value in values.items() if name.endswith("_id")}
+            rows.append({"file_path": path} | values | ids)
     return rows
 
 

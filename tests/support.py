@@ -73,6 +73,10 @@ def sample_snapshot(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def rows_in(snapshot: str, table: str) -> list[dict]:
+    return pq.read_table(f"{snapshot}/{table}.parquet").to_pylist()
+
+
 def _arrow_table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([{"landed_at": LANDED, "modified_at": LANDED, **row} for row in rows], schema)
 
@@ -109,10 +113,12 @@ def write_awkward_snapshot(folder: Path, seed: int = 7) -> str:
     arrivals = [datetime(2024, 3, 10, 2, 30) + timedelta(minutes=late) for late in (0, 2, 1440, 1442, 2880, 90_000)]
     emails = [None, " ", "NA", "nobody", *["shared@shop.example"] * 6, "\tÄNN@shop.example\xa0", "änn@shop.example"]
     emails += [f"user{number}@shop.example" for number in range(120)]
-    texts = [None, "", " ", "None", " NA ", 'a "b", c', "x\\", "one\n\ntwo\r\n", "\u3000Mug\t", "mug", "좋아요 👍", "\uffee"]
+    texts = [None, "", " ", "None", " NA ", 'a "b", c', "x\\", "one\n\ntwo\r\n"]
+    texts += ["\u3000Mug\t", "mug", "좋아요 👍", "\uffee"]
 
     def draw(count: int, **choices: Sequence) -> list[dict]:
-        rows = [{"landed_at": pick(arrivals), **{name: pick(pool) for name, pool in choices.items()}} for _ in range(count)]
+        pools = {"landed_at": arrivals, **choices}
+        rows = [{name: pick(pool) for name, pool in pools.items()} for _ in range(count)]
         return rows + rows[: count // 10]
 
     def catalogue() -> list[dict]:
@@ -122,7 +128,9 @@ def write_awkward_snapshot(folder: Path, seed: int = 7) -> str:
     def order_rows(count: int, dates: Sequence) -> list[dict]:
         statuses = [None, "NULL", "placed", "Placed"]
         buyers = customers + [0] * 20
-        return draw(count, order_id=orders, customer_id=buyers, order_date=dates, total_amount=amounts, order_status=statuses)
+        return draw(
+            count, order_id=orders, customer_id=buyers, order_date=dates, total_amount=amounts, order_status=statuses
+        )
 
     return write_snapshot(
         folder,

@@ -14,7 +14,9 @@ from tests.support import assert_rows, fetch, sample_snapshot
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def larger_snapshot(request):
     """The sample has more customers than a sketch has entries, so that estimates really are estimates."""
-    return sample_snapshot("sf0.1") if request.param == "sample" else request.getfixturevalue(f"{request.param}_snapshot")
+    if request.param == "sample":
+        return sample_snapshot("sf0.1")
+    return request.getfixturevalue(f"{request.param}_snapshot")
 
 
 def baskets_in(snapshot):
@@ -57,7 +59,8 @@ def test_quantiles_are_within_a_thousandth_of_the_ranks(spark, larger_snapshot):
     estimates = sketches.approx_order_value_quantiles(spark, larger_snapshot).collect()
     assert_rows([row[:2] for row in estimates], [(period, pct) for period in amounts for pct in (25, 50, 75, 90, 99)])
     for period, pct, count, amount in estimates:
-        first, last, slack = bisect_left(amounts[period], amount) + 1, bisect_right(amounts[period], amount), count / 1000 + 1
+        first, last = bisect_left(amounts[period], amount) + 1, bisect_right(amounts[period], amount)
+        slack = count / 1000 + 1
         assert count == len(amounts[period]) and first <= last
         assert first - slack <= count * pct / 100 <= last + slack
 

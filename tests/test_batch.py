@@ -14,9 +14,10 @@ from cartlake.session import shared_folder
 from tests.csv_model import write_files
 from tests.support import assert_rows
 
+CUSTOMERS_HEADER = "email,customer_id,date_of_birth,registration_date,tier\n"
 ORDERS_HEADER = "order_id,customer_id,order_date,total_amount\n"
 FILES = {
-    "customers.csv": "email,customer_id,date_of_birth,registration_date,tier\n A@x.example,1,1990-01-01,2020-01-01,gold\n",
+    "customers.csv": CUSTOMERS_HEADER + " A@x.example,1,1990-01-01,2020-01-01,gold\n",
     "products.csv": 'product_id,product_name,category,price\n7," Mug\n",Home,inf\n',
     "orders-1.csv": ORDERS_HEADER + "1,1,2024-01-05,10.005\n2,2,2024-02-01,5\n",
     "orders-2.csv": "order_date,order_id,customer_id\n2024-02-02,3,1\n",
@@ -138,7 +139,13 @@ def test_a_stage_that_fails_once_is_retried(lake, monkeypatch, stage):
 
 @pytest.mark.parametrize(
     ("stage", "error", "waits"),
-    [("load", OSError, [30, 30]), ("clean", OSError, [0]), ("metrics", OSError, [0]), ("write", OSError, [45, 45]), ("load", InvalidDataError, [])],
+    [
+        ("load", OSError, [30, 30]),
+        ("clean", OSError, [0]),
+        ("metrics", OSError, [0]),
+        ("write", OSError, [45, 45]),
+        ("load", InvalidDataError, []),
+    ],
 )
 def test_retries_wait_and_run_out(monkeypatch, stage, error, waits):
     waited = []

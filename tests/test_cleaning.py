@@ -21,7 +21,8 @@ def test_an_absent_required_column_fails_at_once(spark, dataset):
 
 
 def test_unknown_columns_pass_through_in_place(spark):
-    raw = spark.sql("SELECT ' web ' AS `sales.channel`, '2' AS quantity, 'NA' AS note, '7' AS order_id, 1L AS product_id, 1.5D AS unit_price")
+    columns = ["sales.channel", "quantity", "note", "order_id", "product_id", "unit_price"]
+    raw = spark.sql("SELECT ' web ', '2', 'NA', '7', 1L, 1.5D").toDF(*columns)
     cleaned = cleaning.clean_order_items(raw)
     assert cleaned.columns == [*raw.columns, "total_price"]
     assert_rows(cleaned, [(" web ", 2.0, None, 7, 1, 1.5, 3.0)])
@@ -45,12 +46,16 @@ def test_customer_metrics_count_amounts_and_repeat_with_listings(spark):
             ],
         )
     )
-    listed = [{"customer_id": 1, "date_of_birth": "1990-01-01"}, {"customer_id": 1}, {"customer_id": 2}, {"customer_id": 3}]
+    listed = [{"customer_id": 1, "date_of_birth": "1990-01-01"}, *({"customer_id": n} for n in (1, 2, 3))]
     customers = cleaning.clean_customers(raw_frame(spark, CUSTOMERS, listed), AS_OF)
     fifth, sixth = datetime(2024, 1, 5), datetime(2024, 1, 6)
     assert_rows(
         metrics.customer_metrics(orders, customers),
-        [(1, 0.25, 2, 0.12, fifth, fifth, "26-35"), (1, 0.25, 2, 0.12, fifth, fifth, None), (2, 0.0, 0, None, sixth, sixth, None)],
+        [
+            (1, 0.25, 2, 0.12, fifth, fifth, "26-35"),
+            (1, 0.25, 2, 0.12, fifth, fifth, None),
+            (2, 0.0, 0, None, sixth, sixth, None),
+        ],
     )
     assert_rows(metrics.monthly_sales(orders), [(2024, 1, 0.1, 2), (2024, 3, 4.0, 0)])
 

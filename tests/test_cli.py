@@ -24,13 +24,15 @@ def test_landing_and_running_with_undeclared_dates(lake, tmp_path, capsys, caplo
 
 def test_a_job_takes_the_options_it_knows(spark, lake, awkward_snapshot, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["job", "clean_customers", awkward_snapshot, "--lake", lake.root, "--as-of", "1901-01-01", "--output", output]) == 0
+    options = ["--lake", lake.root, "--as-of", "1901-01-01", "--output", output]
+    assert main(["job", "clean_customers", awkward_snapshot, *options]) == 0
     assert spark.read.parquet(output).agg({"age": "max"}).first()[0] == 1
     assert lake.is_published("customers_clean")
 
 
 def test_a_stream_runs_once(lake):
-    drop = "order_id,customer_id,order_date,total_amount,order_status,landed_at\r\n1,1,2024-01-05,2,,2024-01-05 10:00:00\r\n"
+    header = "order_id,customer_id,order_date,total_amount,order_status,landed_at\r\n"
+    drop = header + "1,1,2024-01-05,2,,2024-01-05 10:00:00\r\n"
     write_files(lake.path("drops/orders"), {"first.csv": drop})
     assert main(["stream", "refresh_monthly_sales", "--once", "--lake", lake.root]) == 0
     assert_rows(lake.read("monthly_sales"), [(2024, 1, 2.0, 1)])

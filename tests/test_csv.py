@@ -16,7 +16,7 @@ from tests.support import assert_rows, executed_plan, read_csv_parts, sample_sna
 
 AWKWARD_FILES = {
     "reviews.csv": 'review_id,rating,review_text\n1,5,"a ""b"", c"\n2,NA,"one\n\ntwo\r\n"\n3,"",x\\\n',
-    "reviews-bom (copy)+%20.csv": '\ufeff\r\n"review_text",review_id\r\n  6" nail ,9223372036854775807\r\n\r\n \r\nx,1.5',
+    "reviews- (2)+%20.csv": '\ufeff\r\n"review_text",review_id\r\n  6" nail ,9223372036854775807\r\n\r\n \r\nx,1.5',
     "reviews-twice.csv": "rating,rating,channel\n1,2,web\nrating,rating,channel\n3\n",
     "reviews-digits.csv": "2nd,rating\n1e3,inf\n 4 ,-1\n",
     "reviews-header-only.csv": "review_date,rating\n",
@@ -67,7 +67,7 @@ def test_records_are_found_wherever_block_borders_fall(spark, tmp_path, lines_pe
     ]
     table = spark.createDataFrame(lines, "file string, block bigint, text string")
     records = records_of_lines(table, table.select("file"), str(tmp_path))
-    expected = [(path, n == 0, fields) for path, text in files.items() for n, fields in enumerate(csv_model.parse(text))]
+    expected = [(path, n == 0, fields) for path in files for n, fields in enumerate(csv_model.parse(files[path]))]
     assert_rows(records.select("file", "is_header", fields_of("text")), expected)
 
 
@@ -128,7 +128,8 @@ def test_an_absent_zone_fails_and_an_empty_one_has_no_tables(spark, tmp_path):
 
 
 def test_published_text_survives_both_readers(spark, tmp_path):
-    texts = [" padded\t", 'a "b", c', '"', "\\", 'x\\"y', "one\n\ntwo\r\n", "\r", "#note", "좋아요 👍", "x" * 50_000, "NA", "", None]
+    texts = [" padded\t", 'a "b", c', '"', "\\", 'x\\"y', "one\n\ntwo\r\n", "\r", "#note"]
+    texts += ["좋아요 👍", "x" * 50_000, "NA", "", None]
     rows = [(2**63 - 1 - n, text, float("-inf"), datetime(2024, 3, 10, 2, 30, 0, n)) for n, text in enumerate(texts)]
     table = spark.createDataFrame([*rows, (None,) * 4], "id bigint, text string, amount double, time timestamp_ntz")
     path = str(tmp_path / "table")

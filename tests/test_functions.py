@@ -57,8 +57,9 @@ def test_ids_keep_all_their_digits(check):
 
 def test_only_real_iso_times_are_dates(check):
     real = {"2024-02-29": datetime(2024, 2, 29), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
-    unreal = ("2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01T10:00:00", "2024-01-01 24:00:00", "2024-01-01\n", "2024")
-    check(dates.try_parse_datetime, real | dict.fromkeys(unreal))
+    unreal = ("2023-02-29", "0000-01-01", "2024-01-01 24:00:00")
+    misspelled = ("2024-1-1", "2024-01-01T10:00:00", "2024-01-01\n", "2024")
+    check(dates.try_parse_datetime, real | dict.fromkeys(unreal + misspelled))
 
 
 def test_another_date_format_ignores_daylight_saving(check):

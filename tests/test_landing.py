@@ -10,15 +10,21 @@ from cartlake.sources.landing import land_files, raw_inventory
 from tests.csv_model import write_files
 from tests.support import assert_rows
 
-LANDED = {"orders-1 (copy)%20.csv": '\ufeffa,b\r\n"unclosed', "empty.csv": "", "_coupons.csv": "é\n", "big.csv": "x" * 5_000_000}
-LEFT_BEHIND = {"orders.CSV": "a", "orders.csv.tmp": "a", "archive/deep/orders.csv": "abc", "folder.csv/inner.csv.gz": "a"}
+LANDED = {
+    "orders-1 (copy)%20.csv": '\ufeffa,b\r\n"unclosed',
+    "empty.csv": "",
+    "_coupons.csv": "é\n",
+    "big.csv": "x" * 5_000_000,
+}
+LEFT_BEHIND = dict.fromkeys(["orders.CSV", "orders.csv.tmp", "archive/deep/orders.csv", "folder.csv/inner.csv.gz"], "a")
 
 
 def test_csv_files_land_byte_for_byte_and_replace_earlier_ones(spark, tmp_path):
     source = write_files(tmp_path / "my exports", LANDED | LEFT_BEHIND)
     zone = Path(write_files(tmp_path / "my lake" / "raw-data", {"empty.csv": "an earlier export"}))
     expected = [
-        (f"raw-data/{name}", len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for name, text in LANDED.items()
+        (f"raw-data/{name}", len(text.encode()), hashlib.sha256(text.encode()).hexdigest())
+        for name, text in LANDED.items()
     ]
     for _ in range(2):
         assert_rows(land_files(spark, source, str(zone.parent)), expected)

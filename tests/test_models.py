@@ -5,7 +5,6 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from cartlake.models.demand import product_demand_forecast
@@ -15,7 +14,7 @@ from cartlake.models.recommendations import product_recommendations
 from cartlake.models.segments import customer_segments
 from cartlake.models.sentiment import review_sentiment_model
 from cartlake.models.topics import review_topics
-from tests.support import assert_rows, fetch, sample_snapshot, write_snapshot
+from tests.support import assert_rows, fetch, rows_in, sample_snapshot, write_snapshot
 
 PURCHASES = """SELECT customer_id, list(DISTINCT product_id) FROM parsed_lines JOIN one_order USING (order_id)
     WHERE quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL AND order_date %s '2024-10-01'
@@ -113,7 +112,7 @@ def test_every_row_gets_a_prediction_in_range(fitted, snapshot, model):
     ids=["repeat", "value", "demand"],
 )
 def test_removing_later_orders_changes_no_prediction(fitted, sample, tmp_path, model, cutoff, outcomes):
-    orders, lines = (pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("raw_orders", "raw_order_items"))
+    orders, lines = rows_in(sample, "raw_orders"), rows_in(sample, "raw_order_items")
     earlier = [order for order in orders if (order["order_date"] or "") < cutoff]
     past = write_snapshot(tmp_path, raw_orders=earlier, raw_order_items=lines)
     assert_rows(*(rows_of(fitted(model, folder).drop_columns(outcomes)) for folder in (past, sample)))
@@ -154,19 +153,20 @@ def test_demand_beats_repeating_september(fitted, sample):
     assert list(totals.predicted_units) == pytest.approx(list(totals.actual_units), rel=0.35)
 
 
-@pytest.mark.parametrize(("model", "share"), [(rating_prediction, 0.93), (review_sentiment_model, 0.85)], ids=["ids", "text"])
+@pytest.mark.parametrize(("model", "share"), [(rating_prediction, 0.93), (review_sentiment_model, 0.85)])
 def test_ratings_beat_the_mean(fitted, sample, model, share):
     result = fitted(model, sample).to_pandas().dropna(subset="rating")
-    [(mean,)] = fetch(sample, "SELECT avg(rating) FROM parsed_reviews WHERE rating BETWEEN 1 AND 5 AND review_date < '2024-07-01'")
+    query = "SELECT avg(rating) FROM parsed_reviews WHERE rating BETWEEN 1 AND 5 AND review_date < '2024-07-01'"
+    [(mean,)] = fetch(sample, query)
     assert error_of(result[KNOWN_COLUMNS[model][0]], result.rating) <= share**2 * error_of(mean, result.rating)
 
 
 def test_sentiment_reads_whole_texts_without_case_and_is_saved(spark, lake, tmp_path):
     # The reviews are made up.
-    examples = {"not late": "5", "late": "1", "not good": "1", "good": "5"}
+    examples = [("not late", "5"), ("late", "1"), ("not good", "1"), ("good", "5")] * 9
     filler = "so " * 5000
     questions = ["good", "\u3000GOOD\n", "not good", filler + "good", filler + "late"]
-    reviews = [{"review_date": "2024-01-01", "review_text": text, "rating": rating} for text, rating in examples.items()] * 9
+    reviews = [{"review_date": "2024-01-01", "review_text": text, "rating": rating} for text, rating in examples]
     reviews += [{"review_id": number, "review_text": text} for number, text in enumerate(questions)]
     result = review_sentiment_model(spark, write_snapshot(tmp_path / "shop", raw_reviews=reviews), lake.root)
     good, shouted, negated, ends_well, ends_badly = (row.text_rating for row in result.orderBy("review_id").collect())
@@ -187,7 +187,8 @@ def test_everyone_is_offered_ten_products_they_lack(fitted, snapshot):
     offers = offers_in(fitted(product_recommendations, snapshot))
     assert offers.keys() == {customer for customer in owned if sold - owned[customer]}
     for customer, rows in offers.items():
-        products, scores, lacking = {row["product_id"] for row in rows}, [row["score"] for row in rows], sold - owned[customer]
+        products, scores = {row["product_id"] for row in rows}, [row["score"] for row in rows]
+        lacking = sold - owned[customer]
         assert products <= lacking and len(products) == min(10, len(lacking))
         assert [row["rec_rank"] for row in rows] == list(range(1, len(products) + 1))
         assert scores == sorted(scores, reverse=True)
@@ -210,11 +211,12 @@ def test_planted_themes_are_found_and_the_poor_one_ranks_first(spark, tmp_path):
     # The reviews are made up: each uses three words of one theme, and only the first theme is rated poorly.
     themes = [[f"{theme}x{word}" for word in "abcdef"] for theme in "pqrstuv"]
     reviews = [
-        {"product_id": 1, "rating": "1" if theme is themes[0] else "5", "review_text": f"Honestly, the {' '.join(chosen)}."}
+        {"product_id": 1, "rating": "1" if theme is themes[0] else "5", "review_text": f"Well, the {' '.join(chosen)}."}
         for theme in themes
         for chosen in combinations(theme, 3)
     ]
-    folder = write_snapshot(tmp_path, raw_reviews=[*reviews, {}], raw_products=[{"product_id": 1, "category": "Toys"}] * 2)
+    listings = [{"product_id": 1, "category": "Toys"}] * 2
+    folder = write_snapshot(tmp_path, raw_reviews=[*reviews, {}], raw_products=listings)
     result = review_topics(spark, folder).orderBy("concern_rank").collect()
     assert [row.top_terms.split(", ") for row in result] == themes
     assert (result[0].reviews, result[0].poor_share) == (20, 1)

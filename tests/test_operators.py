@@ -2,7 +2,7 @@
 
 import random
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from cartlake.crosscheck import statement
 from cartlake.errors import InvalidDataError
 from cartlake.operators import groups
 from cartlake.operators.as_of import as_of_join
-from cartlake.operators.baskets import frequent_pairs
+from cartlake.operators.baskets import frequent_pairs, frequent_sets
 from cartlake.operators.date_formats import infer_date_format, parse_undeclared_dates
 from cartlake.operators.graphs import both_ways, connected_components, page_rank
 from cartlake.plans.changes import account_versions
@@ -22,7 +22,7 @@ from tests.brute_force import count_pairs, iterate_page_rank
 from tests.support import assert_matches_sql, assert_rows, settings
 
 
-@pytest.mark.parametrize("strategy", [groups.SmallGroups(["key"]), groups.LargeGroups(["key"], slices=17)], ids=["small", "large"])
+@pytest.mark.parametrize("strategy", [groups.SmallGroups(["key"]), groups.LargeGroups(["key"], slices=17)], ids=str)
 def test_window_functions(spark, strategy):
     pick = random.Random(1).choice
     rows = [(pick([None, "hot", "hot", "hot", "b", "c"]), n, pick([None] * 20 + [1, 2, 3])) for n in range(200)]
@@ -48,7 +48,12 @@ def test_window_functions(spark, strategy):
 
 def test_quantiles_of_split_groups_are_exact(spark):
     draw = random.Random(2).randrange
-    values = {None: [1.5], "pair": [0.1, 0.2], "ties": [draw(4) / 1 for _ in range(99)], "wide": [draw(9999) / 100 for _ in range(300)]}
+    values = {
+        None: [1.5],
+        "pair": [0.1, 0.2],
+        "ties": [float(draw(4)) for _ in range(99)],
+        "wide": [draw(9999) / 100 for _ in range(300)],
+    }
     rows = [(key, value) for key, group in values.items() for value in [*group, None]]
     table = spark.createDataFrame(rows, "key string, value double")
     result = groups.LargeGroups(["key"], slices=9).quantiles(table, "value", low=0.0, median=0.5, p90=0.9, high=1.0)
@@ -86,13 +91,17 @@ def test_as_of_join(spark, max_group_rows):
     assert_rows(result, [(*row, *latest(*row)) for row in rows])
 
 
+def items_of(spark, baskets):
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return spark.createDataFrame(rows, "basket int, item int")
+
+
 @pytest.mark.parametrize(("min_baskets", "chunk_size"), [(1, 4), (2, 4), (3, 4), (3, 1000)])
 def test_pair_counts_are_exact_with_large_baskets(spark, min_baskets, chunk_size):
     draw = random.Random(4)
     baskets = [draw.sample(range(-5, 55), size) for size in [60, 30, 30, 12, 9, 5, 5, *[1, 2, 3, 4] * 15]]
-    items = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
     expected = [(*pair, count) for pair, count in count_pairs(baskets, min_baskets).items()]
-    assert_rows(frequent_pairs(items, min_baskets, chunk_size), expected)
+    assert_rows(frequent_pairs(items_of(spark, baskets), min_baskets, chunk_size), expected)
 
 
 def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
@@ -101,9 +110,17 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     assert frequent_pairs(items, min_baskets=2).count() == 100_000
 
 
+def test_frequent_sets_with_a_basket_of_thousands_of_frequent_items(spark):
+    baskets = [list(range(2400)), *(list(range(start, start + 3)) for start in range(0, 2400, 3))]
+    subsets = [subset for basket in baskets[1:] for size in (1, 2, 3) for subset in combinations(basket, size)]
+    expected = [(list(subset), 2) for subset in subsets]
+    assert_rows(frequent_sets(items_of(spark, baskets), min_baskets=2), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [(n, n + 1) for n in range(1500)], [(-1, -n) for n in range(2, 300)]
-    edges = spark.createDataFrame([*chain, *star, *star[:9], (7000, 7000), (8001, 8000), (8000, 8001)], "x bigint, y bigint")
+    loops = [(7000, 7000), (8001, 8000), (8000, 8001)]
+    edges = spark.createDataFrame([*chain, *star, *star[:9], *loops], "x bigint, y bigint")
     members = connected_components(edges, "x", "y").groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(members.drop("component"), [(0, 1500, 1501), (-299, -1, 299), (8000, 8001, 2)])
 
