@@ -41,20 +41,18 @@ def parse_datetime(text: Column, date_format: str | None = None, label: str = "a
     return F.coalesce(try_parse_datetime(text, date_format), F.when(~is_missing(text), failure))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    return (end - start).cast("bigint")
-
-
 def age_years(born: Column, as_of: date | None = None) -> Column:
     """Completed 365-day years, rounded down, so a birth in the future is negative.
 
     Without `as_of` they are counted at the start of the query, or of each batch of a stream.
     """
     until = F.localtimestamp() if as_of is None else moment(as_of)
-    return F.floor(seconds_between(born, until) / (DAYS_PER_YEAR * SECONDS_PER_DAY))
+    seconds = (until - born).cast("bigint")
+    return F.floor(seconds / (DAYS_PER_YEAR * SECONDS_PER_DAY))
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day."""
     return F.to_date(time)
 
 
@@ -73,6 +71,11 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def days_apart(earlier: Column | str, later: Column | str) -> Column:
+    """The number of calendar days from the day of one time to that of another."""
+    return F.datediff(day_of(later), day_of(earlier))
+
+
 def days_until(time: Column | str, as_of: date) -> Column:
     """Calendar days from the day of `time` to the day of `as_of`."""
-    return F.datediff(day_of(moment(as_of)), day_of(time))
+    return days_apart(time, moment(as_of))

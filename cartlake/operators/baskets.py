@@ -67,16 +67,15 @@ def _chunk_against_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
     """One tile per two chunks of a large basket, spread evenly over the cluster."""
     chunks = (
         items.withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
+        .withColumn("chunk", F.pmod(F.xxhash64("item"), "chunks"))
+        .transform(spread, "basket", "chunk")
+        .groupBy("basket", "chunks", "chunk")
         .agg(F.collect_list("item").alias("right"))
     )
-    left = chunks.select(
-        "basket",
-        F.col("chunk").alias("own_chunk"),
-        F.col("right").alias("left"),
-        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-    )
-    return spread(left.join(chunks, ["basket", "chunk"]), "basket", "own_chunk", "chunk").select("left", "right")
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    copies = spread(chunks.select("basket", F.col("right").alias("left"), every_chunk), "basket", "chunk")
+    # Spark does not count the copies when it estimates sizes, so it must not choose to broadcast them.
+    return copies.join(chunks.hint("merge"), ["basket", "chunk"]).select("left", "right")
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:

@@ -86,38 +86,48 @@ def _tally() -> list[Column]:
     ]
 
 
-def _total_tally() -> list[Column]:
-    return [(F.sum("rows") - 1).alias("records"), F.max("widest").alias("widest"), F.max("unclosed").alias("unclosed")]
+def _merged_tally() -> list[Column]:
+    return [F.sum("rows").alias("rows"), F.max("widest").alias("widest"), F.max("unclosed").alias("unclosed")]
+
+
+def _description(files: DataFrame, header_text: str, needs_rejoining: Column) -> DataFrame:
+    return files.select(
+        "file",
+        F.col(header_text).alias("header_text"),
+        (F.col("rows") - 1).alias("records"),
+        "widest",
+        "unclosed",
+        needs_rejoining.alias("needs_rejoining"),
+    )
 
 
 def describe_records(records: DataFrame) -> DataFrame:
     """Each file's `header_text`, number of `records`, fields of the `widest`, and whether a quote is `unclosed`."""
     # Grouping by the header's text, instead of aggregating it, keeps the pass over the data a hash aggregation.
-    parts = records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header_text")).agg(*_tally())
-    return parts.groupBy("file").agg(F.max("header_text").alias("header_text"), *_total_tally())
+    parts = records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header")).agg(*_tally())
+    files = parts.groupBy("file").agg(F.max("header").alias("header"), *_merged_tally())
+    return _description(files, "header", needs_rejoining=F.lit(False))
 
 
 def describe_lines(lines: DataFrame) -> DataFrame:
-    """The same as `describe_records`, taking each line for a record, and whether the file `is_plain` so that is right.
+    """The same as `describe_records`, taking each line for a record. A file that is not plain `needs_rejoining`.
 
     In a plain file the header can also be told by its text alone. To know that after one pass, the lines that
     look like a header, because none of their fields starts with a digit, are counted by their text.
     """
     text = F.col("text")
-    position = F.struct("block", "line")
-    return (
+    files = (
         without_line_ends(lines)
         .withColumn("line", F.monotonically_increasing_id())
         .groupBy(*_BLOCK, F.when(~text.rlike(_FIELD_STARTS_WITH_DIGIT), text).alias("candidate"))
         .agg(F.min("line").alias("line"), *_tally())
         .groupBy("file", "candidate")
-        .agg(F.min(position).alias("position"), F.sum("rows").alias("rows"), *_total_tally()[1:])
+        .agg(F.min(F.struct("block", "line")).alias("position"), *_merged_tally())
         .groupBy("file")
-        .agg(F.min_by(F.struct("candidate", "rows"), "position").alias("first"), *_total_tally())
-        .withColumn("header_text", F.col("first.candidate"))
-        .withColumn("is_plain", ~F.col("unclosed") & F.col("header_text").isNotNull() & (F.col("first.rows") == 1))
-        .drop("first")
+        .agg(F.min_by(F.struct("candidate", "rows"), "position").alias("first"), *_merged_tally())
     )
+    has_unique_header = F.col("first.candidate").isNotNull() & (F.col("first.rows") == 1)
+    return _description(files, "first.candidate", needs_rejoining=F.col("unclosed") | ~has_unique_header)
 
 
 def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:

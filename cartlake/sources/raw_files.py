@@ -139,16 +139,21 @@ def scan_raw_files(
 
     records, lines = csv_records.records_of_texts(scan(wholetext=True)), scan(wholetext=False)
     described = csv_records.describe_records(records)
-    if not lines.isEmpty():
-        large_records, large_described = _read_large_files(lines, scratch)
-        records = records.unionByName(large_records, allowMissingColumns=True)
-        described = described.unionByName(large_described)
-
-    # Spark's file listing also knows the empty files, which no scan visits.
-    uris = pa.array([re.sub("^([^:/]+):///", r"\1:/", uri) for uri in lines.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file": uris})).where(is_wanted)
-    escaped = F.replace(F.regexp_replace("file", rf"\A\Q{prefix}\E", ""), F.lit("+"), F.lit("%2B"))
-    return _inspect(listed.withColumn("file_path", F.url_decode(escaped)), described, records, prefix, scratch)
+    listed = _listing(lines, prefix).where(is_wanted)
+    if lines.isEmpty():
+        return _summarize(_judge(listed, described, f"{scratch}/files"), records, prefix)
+
+    files = _judge(listed, described.unionByName(csv_records.describe_lines(lines)), f"{scratch}/files")
+    plain_lines = csv_records.without_line_ends(lines).drop("block")
+    tangled = files.where("needs_rejoining").select("file")
+    first, last = tangled.agg(F.min("file"), F.max("file")).first()
+    if first is not None:
+        # The range of names spares the scan most of the plain files.
+        rejoined = csv_records.records_of_lines(lines.where(F.col("file").between(first, last)), tangled, scratch)
+        settled = files.where(~F.col("needs_rejoining")).select(described.columns)
+        files = _judge(listed, settled.unionByName(csv_records.describe_records(rejoined)), f"{scratch}/all-files")
+        records, plain_lines = records.unionByName(rejoined), lookup(plain_lines, tangled, "file", "left_anti")
+    return _summarize(files, records.unionByName(plain_lines, allowMissingColumns=True), prefix)
 
 
 def scan_file_table(files: DataFrame) -> RawFiles:
@@ -156,38 +161,34 @@ def scan_file_table(files: DataFrame) -> RawFiles:
     top_level = files.where(~F.col("file_path").contains("/"))
     texts = top_level.selectExpr("file_path AS file", "file_path", "file_text AS text")
     records = csv_records.records_of_texts(texts)
-    scratch = new_folder(files.sparkSession, "raw-scan")
-    return _inspect(texts.drop("text"), csv_records.describe_records(records), records, "", scratch)
-
-
-def _read_large_files(lines: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """The records and the descriptions of the files that are read line by line."""
-    files = stage(csv_records.describe_lines(lines), f"{scratch}/large-files")
-    plain, others = files.where("is_plain").drop("is_plain"), files.where(~F.col("is_plain"))
-    plain_records = csv_records.without_line_ends(lines).drop("block")
-    first, last = others.agg(F.min("file"), F.max("file")).first()
-    if first is None:
-        return plain_records, plain
-    rejoined = csv_records.records_of_lines(lines.where(F.col("file").between(first, last)), others, scratch)
-    return (
-        lookup(plain_records, plain, "file", "left_semi").unionByName(rejoined, allowMissingColumns=True),
-        plain.unionByName(csv_records.describe_records(rejoined)),
-    )
+    return _summarize(_judge(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
 
 
-def _inspect(listed: DataFrame, described: DataFrame, records: DataFrame, prefix: str, scratch: str) -> RawFiles:
+def _listing(scan: DataFrame, prefix: str) -> DataFrame:
+    """`file` and `file_path` from the listing that Spark holds for a scan. It includes the empty files."""
+    uris = pa.array([re.sub("^([^:/]+):///", r"\1:/", uri) for uri in scan.inputFiles()], pa.string())
+    escaped = F.replace(F.regexp_replace("file", rf"\A\Q{prefix}\E", ""), F.lit("+"), F.lit("%2B"))
+    return scan.sparkSession.createDataFrame(pa.table({"file": uris})).withColumn("file_path", F.url_decode(escaped))
+
+
+def _judge(listed: DataFrame, described: DataFrame, path: str | None = None) -> DataFrame:
+    """Store the description of each data file together with its `dataset`, `header` and `error`."""
     error = (
         F.when(F.col("unclosed"), "a quote is never closed")
         .when(F.col("header").isNull(), "there is no header")
         .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
-    files = stage(
+    files = (
         listed.where(F.col("file_path").rlike(_DATA_FILE))
         .join(described, "file", "left")
         .withColumn("header", csv_records.fields_of("header_text"))
-        .withColumns({"dataset": F.regexp_extract("file_path", r"\A[^-.]*", 0), "error": error}),
-        f"{scratch}/files",
+        .withColumns({"dataset": F.regexp_extract("file_path", r"\A[^-.]*", 0), "error": error})
     )
+    return stage(files, path)
+
+
+def _summarize(files: DataFrame, records: DataFrame, prefix: str) -> RawFiles:
+    """Log the unreadable files, and find the columns and the size of each data set."""
     # One row per distinct header of a data set, and one with a null header for its unreadable files.
     usable_header = F.when(F.col("error").isNull(), F.col("header")).alias("header")
     size = F.sum(F.octet_length(F.concat_ws("", "file", "file_path", "header_text", "header"))).alias("bytes")

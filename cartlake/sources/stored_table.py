@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from posixpath import basename
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,7 +96,7 @@ class StoredTable:
             return
         with storage.scratch_folder(self.spark, self._journal("copies"), keep_on_error=True) as copy:
             replacement.rows.write.parquet(copy)
-            entry = {"copy": copy, "partitions": list(replacement.partitions), "change_id": change_id}
+            entry = {"copy": basename(copy), "partitions": list(replacement.partitions), "change_id": change_id}
             storage.write_text(self.spark, self._journal("pending"), json.dumps(entry) + "\n")
             self.recover()
 
@@ -106,7 +107,7 @@ class StoredTable:
         if not pending.endswith("\n"):
             return
         entry = json.loads(pending)
-        rows = self.spark.read.schema(self.schema).parquet(entry["copy"])
+        rows = self.spark.read.schema(self.schema).parquet(self._journal("copies", entry["copy"]))
         write_partitioned(rows, self.path, self.partition_by, keep_others=True)
         for emptied in set(entry["partitions"]).difference(self._partitions_of(rows)):
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", "overwrite")
@@ -114,8 +115,8 @@ class StoredTable:
             storage.write_text(self.spark, self._receipt(entry["change_id"]), "")
         storage.write_text(self.spark, self._journal("pending"), "")
 
-    def _journal(self, name: str) -> str:
-        return f"{self.path}/_journal/{name}"
+    def _journal(self, *names: str) -> str:
+        return "/".join((self.path, "_journal", *names))
 
     def _receipt(self, change_id: str) -> str:
         return self._journal(f"taken-{quote(change_id, safe='')}")
