@@ -90,14 +90,14 @@ def _merged_tally() -> list[Column]:
     return [F.sum("rows").alias("rows"), F.max("widest").alias("widest"), F.max("unclosed").alias("unclosed")]
 
 
-def _description(files: DataFrame, header_text: str, needs_rejoining: Column) -> DataFrame:
+def _description(files: DataFrame, header_text: str, is_plain: Column) -> DataFrame:
     return files.select(
         "file",
         F.col(header_text).alias("header_text"),
         (F.col("rows") - 1).alias("records"),
         "widest",
         "unclosed",
-        needs_rejoining.alias("needs_rejoining"),
+        is_plain.alias("is_plain"),
     )
 
 
@@ -106,11 +106,11 @@ def describe_records(records: DataFrame) -> DataFrame:
     # Grouping by the header's text, instead of aggregating it, keeps the pass over the data a hash aggregation.
     parts = records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header")).agg(*_tally())
     files = parts.groupBy("file").agg(F.max("header").alias("header"), *_merged_tally())
-    return _description(files, "header", needs_rejoining=F.lit(False))
+    return _description(files, "header", is_plain=F.lit(None).cast("boolean"))
 
 
 def describe_lines(lines: DataFrame) -> DataFrame:
-    """The same as `describe_records`, taking each line for a record. A file that is not plain `needs_rejoining`.
+    """The same as `describe_records`, taking each line for a record, which is right if the file `is_plain`.
 
     In a plain file the header can also be told by its text alone. To know that after one pass, the lines that
     look like a header, because none of their fields starts with a digit, are counted by their text.
@@ -127,7 +127,7 @@ def describe_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct("candidate", "rows"), "position").alias("first"), *_merged_tally())
     )
     has_unique_header = F.col("first.candidate").isNotNull() & (F.col("first.rows") == 1)
-    return _description(files, "first.candidate", needs_rejoining=F.col("unclosed") | ~has_unique_header)
+    return _description(files, "first.candidate", is_plain=~F.col("unclosed") & has_unique_header)
 
 
 def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:
@@ -148,15 +148,16 @@ def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> DataFr
         .withColumn("is_header", F.col("line") == F.col("header_line"))
         .withColumn("ends_open", F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens")))
         .withColumn("starts_open", F.coalesce(after_open_line, "starts_open"))
+        .select(*_RECORD, "block", F.struct("block", "line").alias("position"), "starts_open", "ends_open")
     )
-    pieces = stage(_join_open_ends(placed, _BLOCK, "line"), f"{scratch}/pieces")
-
-    # At most the first and the last piece of each block are parts of a longer record.
+    # Lines are joined within their block first. That leaves at most two pieces per block to join across blocks.
     is_cut = F.col("starts_open") | F.col("ends_open")
-    cut = pieces.where(is_cut).withColumn("position", F.struct("block", "line"))
+    placed = stage(placed, f"{scratch}/placed")
+    pieces = stage(_join_open_ends(placed.where(is_cut), _BLOCK), f"{scratch}/pieces")
+    across_blocks = _join_open_ends(pieces.where(is_cut), ["file"])
     # An unclosed quote would swallow the rest of its file. A lone quote stands in for that record.
     unclosed = blocks.where("unclosed").withColumns({"is_header": F.lit(False), "text": F.lit(_QUOTE)})
-    parts = pieces.where(~is_cut), _join_open_ends(cut, ["file"], "position"), unclosed
+    parts = placed.where(~is_cut), pieces.where(~is_cut), across_blocks, unclosed
     return without_line_ends(union_all(part.select(_RECORD) for part in parts))
 
 
@@ -194,18 +195,18 @@ def _block_borders(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_open_ends(rows: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+def _join_open_ends(rows: DataFrame, within: Sequence[str]) -> DataFrame:
     """Append each row that starts inside quotes to the row before it."""
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+    so_far = Window.partitionBy(*within).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     return (
         rows.withColumn("record", F.count_if(~F.col("starts_open")).over(so_far))
         .groupBy(*within, "record")
         .agg(
             F.array_join(in_order, "\n").alias("text"),
             F.max("is_header").alias("is_header"),
-            F.min_by("starts_open", order).alias("starts_open"),
-            F.max_by("ends_open", order).alias("ends_open"),
-            F.min(order).alias(order),
+            F.min_by("starts_open", "position").alias("starts_open"),
+            F.max_by("ends_open", "position").alias("ends_open"),
+            F.min("position").alias("position"),
         )
     )

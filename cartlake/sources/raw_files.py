@@ -37,6 +37,14 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 # records are shuffled to them instead.
 BROADCAST_LISTING_BYTES = 128 * 1024 * 1024
 
+_SCAN_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": "*.csv",
+    "recursiveFileLookup": True,
+    # Landed files have no checksum files. Looking for them on a local disk fails for a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _DATA_FILE = rf"\A(?:{'|'.join(DATASETS)})(?:[-.][^/]*)?\.csv(?:/part-[^/]*\.csv)?\z"
 
 
@@ -63,9 +71,9 @@ class RawFiles:
     def rows_of(self, files: DataFrame, name_start: str = "") -> DataFrame:
         """One row per record of some of the `files`, with their columns and the record's unquoted `fields`.
 
-        Files whose names do not begin with `name_start` are not even opened.
+        Giving the `name_start` that they share keeps the other files from being read.
         """
-        records = self.records.where(F.col("file").startswith(self.prefix + name_start))
+        records = _only(self.records, self.prefix, [name_start])
         # The lines of a plain file are not marked; its header is the only one with that text.
         is_header = F.coalesce("is_header", F.col("text") == F.col("header_text"))
         if self.listing_bytes <= BROADCAST_LISTING_BYTES:
@@ -114,7 +122,7 @@ class RawFiles:
 def scan_raw_files(
     spark: SparkSession,
     folder: str,
-    datasets: Iterable[str] = tuple(DATASETS),
+    datasets: Sequence[str] = tuple(DATASETS),
     scratch: str | None = None,
     small_file_bytes: int = SMALL_FILE_BYTES,
 ) -> RawFiles:
@@ -126,33 +134,23 @@ def scan_raw_files(
         raise NoInputError(f"there is no raw zone at {folder}")
     scratch = scratch or new_folder(spark, "raw-scan")
     prefix = f"{storage.uri(spark, folder)}/"
-    is_wanted = reduce(or_, (F.col("file").startswith(prefix + name) for name in datasets))
-
-    def scan(wholetext: bool) -> DataFrame:
-        texts = spark.read.text(folder, wholetext, "\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-        is_small = F.col("_metadata.file_size") <= small_file_bytes
-        return (
-            texts.where(is_small if wholetext else ~is_small)
-            .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
-            .where(is_wanted)
-        )
-
-    records, lines = csv_records.records_of_texts(scan(wholetext=True)), scan(wholetext=False)
+    texts, lines = (_only(_scan(spark, folder, whole, small_file_bytes), prefix, datasets) for whole in (True, False))
+    listed = _only(_listing(lines, prefix), prefix, datasets)
+    records = csv_records.records_of_texts(texts)
     described = csv_records.describe_records(records)
-    listed = _listing(lines, prefix).where(is_wanted)
     if lines.isEmpty():
         return _summarize(_judge(listed, described, f"{scratch}/files"), records, prefix)
 
     files = _judge(listed, described.unionByName(csv_records.describe_lines(lines)), f"{scratch}/files")
-    plain_lines = csv_records.without_line_ends(lines).drop("block")
-    tangled = files.where("needs_rejoining").select("file")
-    first, last = tangled.agg(F.min("file"), F.max("file")).first()
-    if first is not None:
-        # The range of names spares the scan most of the plain files.
-        rejoined = csv_records.records_of_lines(lines.where(F.col("file").between(first, last)), tangled, scratch)
-        settled = files.where(~F.col("needs_rejoining")).select(described.columns)
+    kinds = files.dropna(subset="is_plain").select("dataset", "is_plain").distinct().collect()
+    with_plain, with_others = ([name for name, is_plain in kinds if is_plain == kind] for kind in (True, False))
+    plain_lines = csv_records.without_line_ends(_only(lines, prefix, with_plain)).drop("block")
+    if with_others:
+        others = files.where(~F.col("is_plain")).select("file")
+        rejoined = csv_records.records_of_lines(_only(lines, prefix, with_others), others, scratch)
+        settled = files.join(others, "file", "left_anti").select(described.columns)
         files = _judge(listed, settled.unionByName(csv_records.describe_records(rejoined)), f"{scratch}/all-files")
-        records, plain_lines = records.unionByName(rejoined), lookup(plain_lines, tangled, "file", "left_anti")
+        records, plain_lines = records.unionByName(rejoined), lookup(plain_lines, others, "file", "left_anti")
     return _summarize(files, records.unionByName(plain_lines, allowMissingColumns=True), prefix)
 
 
@@ -164,6 +162,22 @@ def scan_file_table(files: DataFrame) -> RawFiles:
     return _summarize(_judge(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
 
 
+def _scan(spark: SparkSession, folder: str, whole: bool, small_file_bytes: int) -> DataFrame:
+    """`file`, `block` and `text` of each small file as a whole, or else of each line of the large files."""
+    is_small = F.col("_metadata.file_size") <= small_file_bytes
+    return (
+        spark.read.options(**_SCAN_OPTIONS)
+        .text(folder, wholetext=whole)
+        .where(is_small if whole else ~is_small)
+        .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
+    )
+
+
+def _only(rows: DataFrame, prefix: str, name_starts: Iterable[str]) -> DataFrame:
+    """The rows of the files whose names begin in one of these ways. A scan does not even open the others."""
+    return rows.where(reduce(or_, (F.col("file").startswith(prefix + start) for start in name_starts), F.lit(False)))
+
+
 def _listing(scan: DataFrame, prefix: str) -> DataFrame:
     """`file` and `file_path` from the listing that Spark holds for a scan. It includes the empty files."""
     uris = pa.array([re.sub("^([^:/]+):///", r"\1:/", uri) for uri in scan.inputFiles()], pa.string())

@@ -25,6 +25,7 @@ AWKWARD_FILES = {
     "reviews-unclosed.csv": 'review_id,review_text\n1,fine\n2,"cut short\n3,more\n',
     "reviews-wide.csv": "review_id,rating\n1,5\n2,4,\n",
     "orders.2024.csv": "order_id,total_amount\n1,2\n",
+    "orders-10:30 [a]*.csv": "order_id\n2\n",
     "orders-upper.CSV": "order_id\n1\n",
     "orders-draft.csv.tmp": "order_id\n1\n",
     "orders_old.csv": "order_id\n1\n",
