@@ -27,10 +27,12 @@ class Dataset:
     required: tuple[str, ...]
 
     def columns_of(self, *kinds: Kind) -> list[str]:
+        """The names of the columns of these kinds."""
         return [name for name, kind in self.columns.items() if kind in kinds]
 
     @property
     def clean_name(self) -> str:
+        """The name under which the cleaned table is published."""
         return f"{self.name}_clean"
 
     @property

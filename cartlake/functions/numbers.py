@@ -25,6 +25,7 @@ def finite(number: Column) -> Column:
 
 
 def nan_as_null(number: Column) -> Column:
+    """Null for NaN, which Spark would otherwise rank above every number."""
     return F.nanvl(number, F.lit(None))
 
 

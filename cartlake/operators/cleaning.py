@@ -52,6 +52,7 @@ def _parsed(dataset: str, name: str, dtype: str, date_format: str | None) -> Col
 
 
 def require_columns(raw: DataFrame, dataset: Dataset) -> None:
+    """Fail unless the table has every required column under its exact name."""
     absent = sorted(set(dataset.required) - set(raw.columns))
     if absent:
         raise InvalidDataError(f"{dataset.name} lacks required columns: {', '.join(absent)}")

@@ -18,6 +18,7 @@ from cartlake.operators.joins import lookup
 
 
 def in_cents(table: DataFrame, *columns: str) -> DataFrame:
+    """The table with these columns rounded to two decimals."""
     return table.withColumns({name: round_metric(F.col(name)) for name in columns})
 
 

@@ -44,6 +44,7 @@ class RunReport:
 
     @property
     def ok(self) -> bool:
+        """Whether every output that the inputs allowed was written."""
         return self.error is None and not self.write_errors
 
     def count(self, label: str, table: str, records: int) -> None:
@@ -131,6 +132,7 @@ class BatchJob:
         return self._compute("metric", available_metrics(cleaned))
 
     def write(self, name: str, table: DataFrame) -> None:
+        """Replace one output. Several calls may run at the same time."""
         self.lake.publish(name, table)
 
     def _scratch(self) -> str:

@@ -45,6 +45,7 @@ class StageRetries:
     write: Retry = Retry(retries=2, delay_seconds=45)
 
     def without_delays(self) -> StageRetries:
+        """The same numbers of retries, without the waiting."""
         return StageRetries(**{stage: replace(retry, delay_seconds=0) for stage, retry in vars(self).items()})
 
 

@@ -39,6 +39,7 @@ class Output:
 
     @property
     def location(self) -> str:
+        """The output's folder, relative to the lake root."""
         return f"{self.zone}/{self.name}"
 
 
@@ -109,6 +110,7 @@ class Lake:
         return cls(spark, new_folder(spark, "lake") if root is None else root)
 
     def path(self, *parts: str) -> str:
+        """A path below the root."""
         return "/".join((self.root, *parts))
 
     @property
@@ -116,6 +118,7 @@ class Lake:
         return self.path(RAW_ZONE)
 
     def output_path(self, name: str) -> str:
+        """The folder of one of the `OUTPUTS`."""
         return self.path(OUTPUTS[name].location)
 
     def publish(self, name: str, table: DataFrame) -> None:

@@ -66,6 +66,7 @@ class RawFiles:
 
     @property
     def readable(self) -> DataFrame:
+        """The rows of `files` that have no error."""
         return self.files.where(F.col("error").isNull())
 
     def rows_of(self, files: DataFrame, name_start: str = "") -> DataFrame:
@@ -139,9 +140,9 @@ def scan_raw_files(
     records = csv_records.records_of_texts(texts)
     described = csv_records.describe_records(records)
     if lines.isEmpty():
-        return _summarize(_judge(listed, described, f"{scratch}/files"), records, prefix)
+        return _summarize(_assess(listed, described, f"{scratch}/files"), records, prefix)
 
-    files = _judge(listed, described.unionByName(csv_records.describe_lines(lines)), f"{scratch}/files")
+    files = _assess(listed, described.unionByName(csv_records.describe_lines(lines)), f"{scratch}/files")
     kinds = files.dropna(subset="is_plain").select("dataset", "is_plain").distinct().collect()
     with_plain, with_others = ([name for name, is_plain in kinds if is_plain == kind] for kind in (True, False))
     plain_lines = csv_records.without_line_ends(_only(lines, prefix, with_plain)).drop("block")
@@ -149,7 +150,7 @@ def scan_raw_files(
         others = files.where(~F.col("is_plain")).select("file")
         rejoined = csv_records.records_of_lines(_only(lines, prefix, with_others), others, scratch)
         settled = files.join(others, "file", "left_anti").select(described.columns)
-        files = _judge(listed, settled.unionByName(csv_records.describe_records(rejoined)), f"{scratch}/all-files")
+        files = _assess(listed, settled.unionByName(csv_records.describe_records(rejoined)), f"{scratch}/all-files")
         records, plain_lines = records.unionByName(rejoined), lookup(plain_lines, others, "file", "left_anti")
     return _summarize(files, records.unionByName(plain_lines, allowMissingColumns=True), prefix)
 
@@ -159,7 +160,7 @@ def scan_file_table(files: DataFrame) -> RawFiles:
     top_level = files.where(~F.col("file_path").contains("/"))
     texts = top_level.selectExpr("file_path AS file", "file_path", "file_text AS text")
     records = csv_records.records_of_texts(texts)
-    return _summarize(_judge(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
+    return _summarize(_assess(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
 
 
 def _scan(spark: SparkSession, folder: str, whole: bool, small_file_bytes: int) -> DataFrame:
@@ -185,7 +186,7 @@ def _listing(scan: DataFrame, prefix: str) -> DataFrame:
     return scan.sparkSession.createDataFrame(pa.table({"file": uris})).withColumn("file_path", F.url_decode(escaped))
 
 
-def _judge(listed: DataFrame, described: DataFrame, path: str | None = None) -> DataFrame:
+def _assess(listed: DataFrame, described: DataFrame, path: str | None = None) -> DataFrame:
     """Store the description of each data file together with its `dataset`, `header` and `error`."""
     error = (
         F.when(F.col("unclosed"), "a quote is never closed")

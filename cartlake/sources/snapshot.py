@@ -24,12 +24,15 @@ class Snapshot:
     as_of: date = REPORT_DATE
 
     def table(self, name: str) -> DataFrame:
+        """Any of the folder's tables, as it is stored."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def raw(self, dataset: Dataset) -> DataFrame:
+        """The history of a data set, as it was delivered."""
         return self.table(f"raw_{dataset.name}")
 
     def incoming(self, dataset: Dataset) -> DataFrame:
+        """The next delivery of a data set, not yet checked."""
         return self.table(f"incoming_{dataset.name}")
 
     def cleaned(self, dataset: Dataset, *columns: str) -> DataFrame:
@@ -47,6 +50,7 @@ class Snapshot:
         return table.select(*ids, F.inline(F.array(F.struct(*parsed)))).select(*columns)
 
     def all_cleaned(self) -> dict[str, DataFrame]:
+        """All five cleaned tables, under their published names."""
         return {dataset.clean_name: self.cleaned(dataset) for dataset in DATASETS.values()}
 
     def customers(self, *columns: str) -> DataFrame:

@@ -61,6 +61,7 @@ class StoredTable:
         return storage.exists(self.spark, self._journal("created"))
 
     def read(self) -> DataFrame:
+        """The rows as they are now. The result does not outlast the next update."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def create(self, rows: DataFrame) -> None:
