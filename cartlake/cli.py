@@ -71,7 +71,7 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep tables current from the files that arrive in the lake's drop zone."""
-    feeds = Feeds(Lake(spark, arguments.lake), None if arguments.once else arguments.every)
+    feeds = Feeds(Lake(spark, arguments.lake), None if arguments.once else arguments.every, arguments.max_files)
     starters = [STREAMS[name] for name in arguments.names]
     await_all(query for start in starters for query in start(feeds, **_given_options(start, as_of=arguments.as_of)))
 
@@ -79,7 +79,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report, check, model or table job on a folder of Parquet exports."""
     job = SNAPSHOT_JOBS[arguments.name]
-    options = _given_options(job, lake_root=arguments.lake, as_of=arguments.as_of)
+    options = _given_options(job, lake_root=arguments.lake, as_of=arguments.as_of, cutoff=arguments.cutoff)
     _deliver(job(spark, arguments.snapshot, **options), arguments)
 
 
@@ -115,11 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("names", nargs="+", choices=STREAMS, metavar="name", help="one of the streams below")
     stream.add_argument("--every", type=int, default=REFRESH_SECONDS, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+    stream.add_argument("--max-files", type=int, help="the most files of a data set that one batch takes")
 
     job = command("job", _job, dated, shown)
     job.add_argument("name", choices=SNAPSHOT_JOBS, metavar="name", help="one of the jobs below")
     job.add_argument("snapshot", help="the folder of Parquet exports")
     job.add_argument("--lake", help="where the job keeps its tables and models; by default a new folder")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="the day before which a model learns")
     for listing, jobs in ((stream, STREAMS), (job, SNAPSHOT_JOBS)):
         listing.epilog, listing.formatter_class = _describe(jobs), argparse.RawDescriptionHelpFormatter
     return parser

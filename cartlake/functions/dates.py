@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def shift_months(day: date, months: int) -> date:
+    """The same day some months later or earlier, or the last day of that month if it is too short."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def try_parse_datetime(text: Column, date_format: str | None = None) -> Column:
     """Read `YYYY-MM-DD[ HH:MM:SS]`, or the given Spark datetime pattern. Anything else gives null."""
     if date_format is None:
@@ -61,6 +68,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def date_parts(time: Column | str, prefix: str) -> dict[str, Column]:
+    """The number of the month and the year, as the columns `<prefix>_month` and `<prefix>_year`."""
+    return {f"{prefix}_month": F.month(time), f"{prefix}_year": F.year(time)}
+
+
 def month_label(time: Column | str) -> Column:
     """The month as `YYYY-MM`."""
     return F.substring(day_of(time).cast("string"), 1, 7)

@@ -1,5 +1,6 @@
 """Models that are fitted on a snapshot's past and scored on what followed.
 
-Each learns only from rows before its cutoff, and returns its predictions beside the actual outcomes so that
-every run doubles as a backtest. Fitted models are saved under `models/` in the lake, and scored from there.
+A predictive model learns only from rows before its `cutoff`. By default that lies a few months before `as_of`,
+so predictions can be set beside what really happened and every run is a backtest. Pass the snapshot's last day
+as the cutoff to predict the future. Fitted models are saved under `models/` in the lake.
 """

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import months_apart
+from cartlake.functions.dates import months_apart, shift_months
 from cartlake.functions.money import exact_sum
 from cartlake.functions.numbers import is_finite
 from cartlake.operators.enrichment import with_order
 from cartlake.session import checkpoint
-from cartlake.sources.snapshot import Snapshot
+from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
 # A month's sales count half as much towards a product's share as those this many months later.
 HALF_LIFE_MONTHS = 4
@@ -34,7 +34,7 @@ def _expected_total(totals: Mapping[int, float], month: int) -> float:
 
 
 def product_demand_forecast(
-    spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), months: int = 3
+    spark: SparkSession, folder: str, as_of: date = REPORT_DATE, cutoff: date | None = None, months: int = 3
 ) -> DataFrame:
     """Forecast and actual units of every product sold before the cutoff's month, for that and the next months.
 
@@ -43,6 +43,7 @@ def product_demand_forecast(
     """
     shop = Snapshot(spark, folder)
     quantity, month, units = F.col("quantity"), F.col("month"), F.col("units")
+    cutoff = cutoff or shift_months(as_of, -months)
     first_month = F.lit(cutoff.replace(day=1))
     lines = shop.order_items("order_id", "product_id", "quantity").where((quantity > 0) & is_finite(quantity))
     sales = checkpoint(

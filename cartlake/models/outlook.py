@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import DAYS_PER_YEAR, days_until, moment
+from cartlake.functions.dates import DAYS_PER_YEAR, days_until, moment, shift_months
 from cartlake.functions.money import exact_sum, round_metric
 from cartlake.models.saving import save_and_reload
 from cartlake.operators.enrichment import paid_orders
@@ -30,6 +30,10 @@ _HALF_LIVES = {"recent": 90, "steady": 365}
 _RIDGE_PENALTY = 1e-3
 
 
+def _forecast_period(as_of: date, cutoff: date | None, months: int) -> tuple[date, date]:
+    return (shift_months(as_of, -months), as_of) if cutoff is None else (cutoff, shift_months(cutoff, months))
+
+
 def _customers_at(orders: DataFrame, day: date, horizon: timedelta) -> DataFrame:
     """Everyone who ordered before `day`: their activity until then, and their orders in the time after."""
     is_past = F.col("age") > 0
@@ -78,16 +82,18 @@ def repeat_purchase_model(
     spark: SparkSession,
     folder: str,
     lake_root: str | None = None,
-    cutoff: date = date(2024, 10, 1),
     as_of: date = REPORT_DATE,
+    cutoff: date | None = None,
+    months: int = 3,
 ) -> DataFrame:
-    """Each earlier customer's probability of ordering between the cutoff and `as_of`, by logistic regression."""
+    """Each earlier customer's probability of ordering in the `months` after the cutoff, by logistic regression."""
+    cutoff, until = _forecast_period(as_of, cutoff, months)
     orders = Snapshot(spark, folder).sales().dropna(subset="customer_id")
     features = [F.log1p(name) for name in ("past_orders", "days_idle", "days_known", "recent_orders", "steady_orders")]
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY)
-    fitted = learner.fit(_rehearsal(orders, features, "ordered_again", cutoff, as_of))
+    fitted = learner.fit(_rehearsal(orders, features, "ordered_again", cutoff, until))
     model = save_and_reload(Lake.at(spark, lake_root), "repeat_purchase", fitted)
-    return _score(model, orders, features, cutoff, as_of).select(
+    return _score(model, orders, features, cutoff, until).select(
         "customer_id", "past_orders", F.round("prediction", 6).alias("probability"), "ordered_again"
     )
 
@@ -96,18 +102,20 @@ def customer_value_forecast(
     spark: SparkSession,
     folder: str,
     lake_root: str | None = None,
-    cutoff: date = date(2024, 7, 1),
     as_of: date = REPORT_DATE,
+    cutoff: date | None = None,
+    months: int = 6,
 ) -> DataFrame:
-    """Each earlier buyer's expected spend between the cutoff and `as_of`, by weighted least squares.
+    """Each earlier buyer's expected spend in the `months` after the cutoff, by weighted least squares.
 
     The spend of frequent buyers varies more, so they get less weight, and no single account decides the fit.
     """
-    orders = paid_orders(Snapshot(spark, folder).sales(), as_of)
+    cutoff, until = _forecast_period(as_of, cutoff, months)
+    orders = paid_orders(Snapshot(spark, folder).sales(), until)
     features = [F.col(name) for name in ("recent_orders", "steady_orders", "recent_spend", "steady_spend")]
-    examples = _rehearsal(orders, features, "actual_spend", cutoff, as_of)
+    examples = _rehearsal(orders, features, "actual_spend", cutoff, until)
     learner = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY)
     fitted = learner.fit(examples.withColumn("weight", 1 / F.col("past_orders")))
     model = save_and_reload(Lake.at(spark, lake_root), "customer_value", fitted)
     predicted = round_metric(F.greatest("prediction", F.lit(0.0))).alias("predicted_spend")
-    return _score(model, orders, features, cutoff, as_of).select("customer_id", "past_spend", predicted, "actual_spend")
+    return _score(model, orders, features, cutoff, until).select("customer_id", "past_spend", predicted, "actual_spend")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.bands import NEUTRAL_RATING, onto_rating_scale, valid_rating
-from cartlake.functions.dates import moment
+from cartlake.functions.dates import moment, shift_months
 from cartlake.functions.money import exact_sum
 from cartlake.operators.joins import lookup
 from cartlake.session import checkpoint
 from cartlake.sources.lake import MODEL_ZONE, Lake
-from cartlake.sources.snapshot import Snapshot
+from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
+BACKTEST_MONTHS = 6
 # How many reviews at the expected rating each product and customer is assumed to have beforehand.
 PRIOR_REVIEWS = {"product_id": 2, "customer_id": 3}
 
@@ -53,9 +54,14 @@ def _with_offset(rows: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def rating_prediction(
-    spark: SparkSession, folder: str, lake_root: str | None = None, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    folder: str,
+    lake_root: str | None = None,
+    as_of: date = REPORT_DATE,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Learn from the valid ratings before the cutoff, and predict each later one from its product and customer."""
+    cutoff = cutoff or shift_months(as_of, -BACKTEST_MONTHS)
     reviews = Snapshot(spark, folder).reviews("review_id", "product_id", "customer_id", "review_date", "rating")
     reviews = reviews.where(valid_rating(F.col("rating")).isNotNull())
     is_earlier = F.col("review_date") < moment(cutoff)

@@ -13,15 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import moment
+from cartlake.functions.dates import moment, shift_months
 from cartlake.operators.enrichment import purchases
 from cartlake.operators.groups import LargeGroups, running_count
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import top_rows
 from cartlake.session import checkpoint, spread
 from cartlake.sources.lake import Lake
-from cartlake.sources.snapshot import Snapshot
+from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
+BACKTEST_MONTHS = 3
 TASTES = 24
 ITERATIONS = 2
 # Every taste starts with this many purchases at the shop's overall shares, so no product is impossible.
@@ -109,9 +110,15 @@ def best_unowned(bought: DataFrame, customers: DataFrame, scores: DataFrame, cou
 
 
 def product_recommendations(
-    spark: SparkSession, folder: str, lake_root: str | None = None, cutoff: date = date(2024, 10, 1), count: int = 10
+    spark: SparkSession,
+    folder: str,
+    lake_root: str | None = None,
+    as_of: date = REPORT_DATE,
+    cutoff: date | None = None,
+    count: int = 10,
 ) -> DataFrame:
     """Store and return, for everyone who bought before the cutoff, the products to offer them next."""
+    cutoff = cutoff or shift_months(as_of, -BACKTEST_MONTHS)
     shop = Snapshot(spark, folder)
     earlier = purchases(shop.order_items(), shop.orders()).where(F.col("order_date") < moment(cutoff))
     bought = checkpoint(earlier.select("customer_id", "product_id").distinct())

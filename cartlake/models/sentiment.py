@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.bands import NEUTRAL_RATING, onto_rating_scale, valid_rating
-from cartlake.functions.dates import moment
+from cartlake.functions.dates import moment, shift_months
 from cartlake.functions.text import words
 from cartlake.models.saving import save_and_reload
 from cartlake.session import checkpoint
 from cartlake.sources.lake import Lake
-from cartlake.sources.snapshot import Snapshot
+from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
+BACKTEST_MONTHS = 6
 # Terms are hashed into this many weights, so the model's size does not grow with the vocabulary.
 HASHED_TERMS = 2**16
 _RIDGE_PENALTY = 0.05
@@ -33,9 +34,14 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 
 
 def review_sentiment_model(
-    spark: SparkSession, folder: str, lake_root: str | None = None, cutoff: date = date(2024, 7, 1)
+    spark: SparkSession,
+    folder: str,
+    lake_root: str | None = None,
+    as_of: date = REPORT_DATE,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Fit a ridge regression to the validly rated texts before the cutoff, and rate every other text with it."""
+    cutoff = cutoff or shift_months(as_of, -BACKTEST_MONTHS)
     reviews = Snapshot(spark, folder).reviews("review_id", "review_date", "rating", "review_text")
     reviews = reviews.dropna(subset="review_text").withColumn("rating", valid_rating(F.col("rating")))
     is_example = F.coalesce(F.col("rating").isNotNull() & (F.col("review_date") < moment(cutoff)), F.lit(False))

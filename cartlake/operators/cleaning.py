@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import InvalidDataError
 from cartlake.functions.bands import age_group, price_category, rating_category
-from cartlake.functions.dates import age_years, is_bad_date, parse_datetime
+from cartlake.functions.dates import age_years, date_parts, is_bad_date, parse_datetime
 from cartlake.functions.money import line_total
 from cartlake.functions.numbers import coerce_numeric, nan_as_null, whole_number
 from cartlake.functions.text import column_named, missing_as_null, normalize_email, strip_text
@@ -100,9 +100,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame, date_format: DateFormat = None) -> DataFrame:
     """Add `order_month` and `order_year`."""
-    return parse_values(raw, ORDERS, date_format).withColumns(
-        {"order_month": F.month("order_date"), "order_year": F.year("order_date")}
-    )
+    return parse_values(raw, ORDERS, date_format).withColumns(date_parts("order_date", "order"))
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.dates import date_parts
 from cartlake.operators.enrichment import accounts
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import least_values
@@ -26,7 +27,6 @@ def order_line_facts(
     # Customers are joined to the orders, which are far fewer than their lines.
     orders = lookup(orders, accounts(shop.customers(), as_of), "customer_id")
     products = least_values(shop.products(), "product_id", "category", "price")
-    month = {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
     facts = lookup(lookup(shop.order_items(), orders, "order_id"), products, "product_id").select(
         "order_id",
         "product_id",
@@ -39,4 +39,5 @@ def order_line_facts(
         "category",
         F.col("price").alias("list_price"),
     )
-    return Lake.at(spark, lake_root).store("order_line_facts", facts.withColumns(month), list(month)).drop(*month)
+    dated, month = facts.withColumns(date_parts("order_date", "order")), ["order_year", "order_month"]
+    return Lake.at(spark, lake_root).store("order_line_facts", dated, partition_by=month).drop(*month)

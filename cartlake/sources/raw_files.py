@@ -10,15 +10,13 @@ and once for their rows. They must not be replaced in between.
 from __future__ import annotations
 
 import logging
-import re
 from collections import Counter
 from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS, Dataset, Kind
@@ -136,7 +134,7 @@ def scan_raw_files(
     scratch = scratch or new_folder(spark, "raw-scan")
     prefix = f"{storage.uri(spark, folder)}/"
     texts, lines = (_only(_scan(spark, folder, whole, small_file_bytes), prefix, datasets) for whole in (True, False))
-    listed = _only(_listing(lines, prefix), prefix, datasets)
+    listed = _only(storage.files_behind(lines), prefix, datasets).withColumn("file_path", _relative_path(prefix))
     records = csv_records.records_of_texts(texts)
     described = csv_records.describe_records(records)
     if lines.isEmpty():
@@ -179,11 +177,10 @@ def _only(rows: DataFrame, prefix: str, name_starts: Iterable[str]) -> DataFrame
     return rows.where(reduce(or_, (F.col("file").startswith(prefix + start) for start in name_starts), F.lit(False)))
 
 
-def _listing(scan: DataFrame, prefix: str) -> DataFrame:
-    """`file` and `file_path` from the listing that Spark holds for a scan. It includes the empty files."""
-    uris = pa.array([re.sub("^([^:/]+):///", r"\1:/", uri) for uri in scan.inputFiles()], pa.string())
-    escaped = F.replace(F.regexp_replace("file", rf"\A\Q{prefix}\E", ""), F.lit("+"), F.lit("%2B"))
-    return scan.sparkSession.createDataFrame(pa.table({"file": uris})).withColumn("file_path", F.url_decode(escaped))
+def _relative_path(prefix: str) -> Column:
+    """The unescaped path of `file` below the zone. A plus sign in it stands for itself."""
+    escaped = F.regexp_replace("file", rf"\A\Q{prefix}\E", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def _assess(listed: DataFrame, described: DataFrame, path: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.session import shared_folder
 
@@ -31,6 +32,15 @@ def uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, qualified(spark, path))[1].toUri().toString()
 
 
+def files_behind(scan: DataFrame) -> DataFrame:
+    """The `uri` of each `file` that Spark has listed for a scan, including the empty ones that it never visits."""
+    spark = scan.sparkSession
+    # `DataFrame.inputFiles` would fetch the names into Python one by one.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

@@ -78,6 +78,11 @@ def test_age_counts_years_of_365_days_and_rounds_down(check):
     check(lambda born: dates.age_years(born, date(2025, 1, 1)), expected, "timestamp_ntz")
 
 
+def test_shifting_months_stays_within_the_month():
+    assert dates.shift_months(date(2025, 1, 1), -3) == date(2024, 10, 1)
+    assert dates.shift_months(date(2023, 11, 30), 3) == date(2024, 2, 29)
+
+
 def test_bands_include_their_upper_bound(check):
     ages = {0: None, 1: "18-25", 25: "18-25", 26: "26-35", 50: "36-50", 65: "51-65", 66: "65+", 100: "65+", 101: None}
     check(bands.age_group, ages | {None: None}, "bigint")

@@ -14,6 +14,7 @@ from cartlake.models.recommendations import product_recommendations
 from cartlake.models.segments import customer_segments
 from cartlake.models.sentiment import review_sentiment_model
 from cartlake.models.topics import review_topics
+from cartlake.sources.snapshot import REPORT_DATE
 from tests.support import assert_rows, fetch, rows_in, sample_snapshot, write_snapshot
 
 PURCHASES = """SELECT customer_id, list(DISTINCT product_id) FROM parsed_lines JOIN one_order USING (order_id)
@@ -118,6 +119,11 @@ def test_removing_later_orders_changes_no_prediction(fitted, sample, tmp_path, m
     assert_rows(*(rows_of(fitted(model, folder).drop_columns(outcomes)) for folder in (past, sample)))
 
 
+def test_a_cutoff_at_the_end_of_the_data_forecasts_the_future(spark, sample):
+    result = customer_value_forecast(spark, sample, cutoff=REPORT_DATE, months=3).toPandas()
+    assert result.actual_spend.sum() == 0 < result.predicted_spend.sum()
+
+
 def test_segments_are_compact(fitted, sample):
     result = fitted(customer_segments, sample).to_pandas()
     points = np.log1p(result[["recency_days", "frequency", "spend"]].to_numpy(float))
