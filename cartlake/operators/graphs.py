@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.session import checkpoint, stage
+from cartlake.session import checkpoint, spread, stage
 
 # The edges that leave one node are spread over as many lanes as it takes to stay below this.
 EDGES_PER_LANE = 100_000
@@ -82,7 +82,7 @@ def page_rank(
             "its_neighbours",
             (F.col("weight") / F.col("strength")).alias("share"),
         )
-        .repartition("node", "lane")
+        .transform(spread, "node", "lane")
         .sortWithinPartitions("node", "lane")
         .persist()
     )

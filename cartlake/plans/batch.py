@@ -121,11 +121,15 @@ class BatchJob:
             for name, table in raw.items()
         }
         try:
-            return self._compute("clean", cleaned)
+            cleaned = self._compute("clean", cleaned)
         except PySparkException as error:
             if error.getCondition() == "USER_RAISED_EXCEPTION":
                 raise InvalidDataError(error.getMessageParameters()["errorMessage"]) from error
             raise
+        for name, inspected in self._report.counts.get("load", {}).items():
+            if self._report.counts["clean"].get(DATASETS[name].clean_name, inspected) != inspected:
+                raise InvalidDataError(f"the files of {name} changed while they were being read")
+        return cleaned
 
     def measure(self, cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """The metrics whose inputs are present."""

@@ -90,6 +90,17 @@ def test_bad_input_stops_a_run_before_any_write_and_good_input_replaces(lake):
     assert_rows(lake.read("monthly_sales"), [(2023, 7, 1.0, 1)])
 
 
+def test_a_file_that_shrinks_during_a_run_publishes_nothing(lake):
+    class Overtaken(BatchJob):
+        def load(self):
+            tables = super().load()
+            write_files(lake.raw_zone, {"orders.csv": ORDERS_HEADER})
+            return tables
+
+    assert "changed while they were being read" in run(lake, ONLY_ORDERS, Overtaken).error
+    assert not published_bytes(lake)
+
+
 def test_a_failed_write_is_retried_reported_and_stops_no_other(spark, lake, caplog):
     attempts = []
 
