@@ -12,7 +12,7 @@ from cartlake.functions.dates import month_label
 from cartlake.functions.money import finite_sum
 from cartlake.operators.cleaning import clean
 from cartlake.operators.joins import union_all
-from cartlake.operators.metrics import available_metrics
+from cartlake.operators.metrics import METRICS, available_metrics
 from cartlake.session import side_by_side
 from cartlake.sources.lake import OUTPUTS, Lake
 from cartlake.sources.snapshot import Snapshot
@@ -91,6 +91,15 @@ def stack_metrics(metrics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def published_metrics(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Read back whichever metrics are published, and stack their rows."""
+    lake = Lake(spark, lake_root)
+    metrics = {name: lake.read(name) for name in METRICS if lake.is_published(name)}
+    if not metrics:
+        return spark.createDataFrame([], "metric string, metric_key bigint, revenue double, order_count bigint")
+    return stack_metrics(metrics)
+
+
 def metrics_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Build all three metrics and stack their rows, without publishing anything."""
     return stack_metrics(available_metrics(Snapshot(spark, folder).all_cleaned()))

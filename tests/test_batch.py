@@ -9,7 +9,7 @@ from cartlake.errors import InvalidDataError, NoInputError
 from cartlake.plans import retries
 from cartlake.plans.batch import BatchJob
 from cartlake.plans.retries import StageRetries
-from cartlake.quality.audits import audit_outputs
+from cartlake.quality.audits import audit_outputs, published_metrics
 from cartlake.session import shared_folder
 from tests.csv_model import write_files
 from tests.support import assert_rows
@@ -67,12 +67,15 @@ def test_missing_inputs_are_skipped_and_their_outputs_left_alone(lake):
     assert report.ok
     assert report.counts["write"] == {"products_clean": 0, "orders_clean": 2, "monthly_sales": 2}
     assert lake.read("products_clean").isEmpty()
+    months = [("monthly_sales", 202401, 10.01, 1), ("monthly_sales", 202402, 5.0, 1)]
+    assert_rows(published_metrics(lake.spark, lake.root), months)
     assert earlier.read_text() == "earlier"
 
 
 def test_a_run_needs_a_root_and_an_input(spark, lake):
     with pytest.raises(ValueError):
         BatchJob(spark, "")
+    assert published_metrics(spark, lake.root).isEmpty()
     assert "no raw zone" in run(lake).error
     assert "no data set could be loaded" in run(lake, {"orders.csv": ""}).error
 

@@ -109,8 +109,9 @@ def test_every_row_gets_a_prediction_in_range(fitted, snapshot, model):
         (repeat_purchase_model, "2024-10-01", ["ordered_again"]),
         (customer_value_forecast, "2024-07-01", ["actual_spend"]),
         (product_demand_forecast, "2024-10-01", ["actual_units"]),
+        (product_recommendations, "2024-10-01", []),
     ],
-    ids=["repeat", "value", "demand"],
+    ids=["repeat", "value", "demand", "recommendations"],
 )
 def test_removing_later_orders_changes_no_prediction(fitted, sample, tmp_path, model, cutoff, outcomes):
     orders, lines = rows_in(sample, "raw_orders"), rows_in(sample, "raw_order_items")
@@ -119,6 +120,16 @@ def test_removing_later_orders_changes_no_prediction(fitted, sample, tmp_path, m
     assert_rows(*(rows_of(fitted(model, folder).drop_columns(outcomes)) for folder in (past, sample)))
 
 
+@pytest.mark.parametrize("model", [rating_prediction, review_sentiment_model])
+def test_later_ratings_change_no_estimate(fitted, sample, tmp_path, model):
+    reviews = rows_in(sample, "raw_reviews")
+    for review in reviews:
+        if review["rating"] == "5" and (review["review_date"] or "") >= "2024-07-01":
+            review["rating"] = "1"
+    soured = write_snapshot(tmp_path, raw_reviews=reviews)
+    assert_rows(*(rows_of(fitted(model, folder).drop_columns("rating")) for folder in (soured, sample)))
+
+
 def test_a_cutoff_at_the_end_of_the_data_forecasts_the_future(spark, sample):
     result = customer_value_forecast(spark, sample, cutoff=REPORT_DATE, months=3).toPandas()
     assert result.actual_spend.sum() == 0 < result.predicted_spend.sum()
