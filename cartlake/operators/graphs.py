@@ -28,8 +28,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """Every `node` that has an edge to another, with a `component` label that is one of its members.
 
     This is randomised contraction (Bögeholz et al., 2020): each node is renamed to the least of itself and
-    its neighbours, by a hash that changes with every step. A constant share of the nodes disappears each
+    its neighbours, by a hash that changes every other step. A constant share of the nodes disappears each
     time, so even a long chain takes a logarithmic number of steps, each on a smaller graph than the last.
+    Using a hash twice ends a star of any size in two steps.
     """
     remaining = edges.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
     renamings = []
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         if remaining.isEmpty():
             break
         neighbours = both_ways(remaining, "a", "b").withColumn("candidate", F.explode(F.array("node", "neighbour")))
-        least = F.min_by("candidate", F.xxhash64(F.lit(step), "candidate"))
+        least = F.min_by("candidate", F.xxhash64(F.lit(step // 2), "candidate"))
         names = stage(neighbours.groupBy("node").agg(least.alias("component")))
         renamings.append(names)
         remaining = _rename(_rename(remaining, "a", names), "b", names).select(
