@@ -11,11 +11,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Where it is set, intermediate tables go to this part of the shared folder.
+RUN_FOLDER_SETTING = "spark.cartlake.runFolder"
 
 # No result depends on these settings; they speed jobs up and keep long ones within memory and disk.
 RECOMMENDED_SETTINGS = {
@@ -41,7 +44,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(RUN_FOLDER_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -82,14 +85,23 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _task_count(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster that scales with its load may have far fewer cores now than it can get.
+    return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for rows that stand for much more work than their size suggests."""
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _is_one_machine(spark):
-        # A cluster that scales with its load may have far fewer cores now than it can get.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
+
+
+def deal_by_size(rows: DataFrame, size: str) -> DataFrame:
+    """Deal rows to all cores in turn, largest first, so that each task gets about the same total `size`."""
+    tasks = _task_count(rows.sparkSession)
+    turn = ((F.monotonically_increasing_id() + F.spark_partition_id()) % tasks).cast("int")
+    in_order = rows.sortWithinPartitions(F.desc(size), *rows.columns)
+    return in_order.withColumn("_turn", turn).repartitionById(tasks, F.col("_turn")).drop("_turn")
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import LandingError, NoInputError
 from cartlake.operators.joins import union_all
-from cartlake.session import checkpoint, spread
+from cartlake.session import checkpoint, deal_by_size, spread
 from cartlake.sources import storage
 from cartlake.sources.file_tasks import PARTIAL_COPY_SUFFIX, copy_files, list_entries
 from cartlake.sources.lake import RAW_ZONE, Lake
@@ -47,7 +47,7 @@ def land_files(spark: SparkSession, source_folder: str, lake_root: str) -> DataF
         raise NoInputError(f"there is no CSV file in {source_folder}")
     storage.make_folder(spark, zone)
     source, target = storage.qualified(spark, source_folder), storage.qualified(spark, zone)
-    copies = checkpoint(copy_files(spread(exports, "path"), source, target))
+    copies = checkpoint(copy_files(deal_by_size(exports, "size_bytes"), source, target))
 
     listed = list_files(spark, zone).withColumnRenamed("size_bytes", "listed_bytes")
     wrong_size = F.when(~F.col("size_bytes").eqNullSafe(F.col("listed_bytes")), "not listed at its full size")

@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.session import shared_folder
+from cartlake.session import RUN_FOLDER_SETTING, shared_folder
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,11 +46,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything but the hidden entries that Spark's readers pass over."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return False
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, location = _resolve(spark, folder)
     filesystem.mkdirs(location)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which nothing may lie yet."""
+    filesystem, destination = _resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small bookkeeping file."""
     filesystem, location = _resolve(spark, path)
@@ -79,3 +105,14 @@ def scratch_folder(spark: SparkSession, parent: str | None = None, keep_on_error
     finally:
         if not keep:
             filesystem.delete(location, True)
+
+
+@contextmanager
+def run_folder(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the session's jobs when the block ends. Their results must be used up."""
+    with scratch_folder(spark) as folder:
+        spark.conf.set(RUN_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(RUN_FOLDER_SETTING)
