@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import NoInputError
 from cartlake.session import new_folder
+from cartlake.sources import storage
 from cartlake.sources.csv_tables import is_complete, read_csv, write_csv
 from cartlake.sources.stored_table import write_partitioned
+from cartlake.sources.swaps import readable_path, replace_folder
 
 RAW_ZONE = "raw-data"
 CLEAN_ZONE = "processed"
@@ -122,28 +124,44 @@ class Lake:
         return self.path(OUTPUTS[name].location)
 
     def publish(self, name: str, table: DataFrame) -> None:
-        """Replace an output. The parts of a metric, taken in the order of their names, are sorted by key."""
+        """Replace an output, which stays as it is until its replacement is whole.
+
+        The parts of a metric, taken in the order of their names, are sorted by key.
+        """
         keys = OUTPUTS[name].sorted_by
         # The second sort key lets the rows of an id that is listed very often be spread over several parts.
-        write_csv(table.orderBy(*keys, F.spark_partition_id()) if keys else table, self.output_path(name))
+        rows = table.orderBy(*keys, F.spark_partition_id()) if keys else table
+        replace_folder(self.spark, self.output_path(name), lambda folder: write_csv(rows, folder))
 
     def is_published(self, name: str) -> bool:
-        """Whether an output is there in full. One whose write was cut short does not count."""
-        return is_complete(self.spark, self.output_path(name))
+        """Whether an output is there in full."""
+        return is_complete(self.spark, readable_path(self.spark, self.output_path(name)))
 
     def read(self, name: str, verbatim: bool = False) -> DataFrame:
         """A published output with its types restored. Columns that only passed through are text."""
         if not self.is_published(name):
             raise NoInputError(f"{name} is not published in {self.root}")
-        table = read_csv(self.spark, self.output_path(name), verbatim=verbatim)
+        table = read_csv(self.spark, readable_path(self.spark, self.output_path(name)), verbatim=verbatim)
         types = OUTPUTS[name].types
         return table.withColumns({column: table[column].cast(types[column]) for column in types.keys() & table.columns})
 
     def store(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a Parquet table for analysts and other jobs, and return it as stored."""
+        """Replace a Parquet table for analysts and other jobs, as safely as an output, and return it as stored."""
+
+        def write(folder: str) -> None:
+            if partition_by:
+                write_partitioned(table, folder, partition_by)
+            else:
+                table.write.parquet(folder)
+
         path = self.path(STORED_ZONE, name)
-        if partition_by:
-            write_partitioned(table, path, partition_by)
-        else:
-            table.write.parquet(path, "overwrite")
+        replace_folder(self.spark, path, write)
         return self.spark.read.schema(table.schema).parquet(path)
+
+    def is_stored(self, name: str) -> bool:
+        """Whether there is a Parquet table of this name."""
+        return storage.has_data(self.spark, readable_path(self.spark, self.path(STORED_ZONE, name)))
+
+    def stored(self, name: str) -> DataFrame:
+        """A Parquet table, with every column that any of its files has."""
+        return self.spark.read.parquet(readable_path(self.spark, self.path(STORED_ZONE, name)), mergeSchema=True)
