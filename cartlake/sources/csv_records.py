@@ -7,8 +7,8 @@ be both huge and truncated, so their record boundaries are found here:
 * a small file is cut by one regular expression;
 * a large file is read line by line, in as many blocks as Spark likes. Usually it is plain: each line is a
   record, and nothing needs to be shuffled;
-* otherwise windows work out which lines end inside quotes, first within each block and then across the
-  blocks of the file, and such lines are joined to the next.
+* otherwise each block is reduced to its effect on the quoting, which tells whether the next one starts inside
+  quotes. Lines are then joined where they are read, and only records that cross a block border are shuffled.
 
 Records are rows of `file`, `is_header` and `text`. Lines are rows of `file`, `block` and `text` that come
 straight from a text scan, where `block` is the byte offset of the file's split.
@@ -16,14 +16,17 @@ straight from a text scan, where `block` is the byte offset of the file's split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup, union_all
+from cartlake.datasets import DATASETS
 from cartlake.session import stage
+from cartlake.sources.line_tasks import join_lines, summarize_blocks
+
+# The states of up to so many blocks are broadcast, which covers some 250 TB. Beyond it the lines are shuffled.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 _QUOTE = '"'
 
@@ -33,7 +36,8 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _FIELD_IN_FILE = rf'(?:"{_IN_QUOTES}"?+)?+[^,\n]*+'
 _RECORD_IN_FILE = rf"\G(?:\A\x{{FEFF}})?+(?:\r*+\n)*+(?!\r*+\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)"
 _CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_STARTS_WITH_DIGIT = r'(?:\A|,)"?[0-9]'
+_KNOWN_NAMES = "|".join(sorted({name for dataset in DATASETS.values() for name in dataset.columns}))
+_NAMES_A_COLUMN = rf'\A(?!"?[0-9])(?s:.*,)?"?(?:{_KNOWN_NAMES})"?(?:,|\z)'
 
 _BLOCK = ["file", "block"]
 _RECORD = ["file", "is_header", "text"]
@@ -101,25 +105,32 @@ def _description(files: DataFrame, header_text: str, is_plain: Column) -> DataFr
     )
 
 
-def describe_records(records: DataFrame) -> DataFrame:
-    """Each file's `header_text`, number of `records`, fields of the `widest`, and whether a quote is `unclosed`."""
+def _tallies(records: DataFrame, *keys: Column) -> DataFrame:
     # Grouping by the header's text, instead of aggregating it, keeps the pass over the data a hash aggregation.
-    parts = records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header")).agg(*_tally())
-    files = parts.groupBy("file").agg(F.max("header").alias("header"), *_merged_tally())
+    return records.groupBy("file", F.when(F.col("is_header"), F.col("text")).alias("header"), *keys).agg(*_tally())
+
+
+def _describe_tallies(tallies: DataFrame) -> DataFrame:
+    files = tallies.groupBy("file").agg(F.max("header").alias("header"), *_merged_tally())
     return _description(files, "header", is_plain=F.lit(None).cast("boolean"))
 
 
+def describe_records(records: DataFrame) -> DataFrame:
+    """Each file's `header_text`, number of `records`, fields of the `widest`, and whether a quote is `unclosed`."""
+    return _describe_tallies(_tallies(records))
+
+
 def describe_lines(lines: DataFrame) -> DataFrame:
     """The same as `describe_records`, taking each line for a record, which is right if the file `is_plain`.
 
     In a plain file the header can also be told by its text alone. To know that after one pass, the lines that
-    look like a header, because none of their fields starts with a digit, are counted by their text.
+    look like a header, because one of their fields is a known column's name, are counted by their text.
     """
     text = F.col("text")
     files = (
         without_line_ends(lines)
         .withColumn("line", F.monotonically_increasing_id())
-        .groupBy(*_BLOCK, F.when(~text.rlike(_FIELD_STARTS_WITH_DIGIT), text).alias("candidate"))
+        .groupBy(*_BLOCK, F.when(text.rlike(_NAMES_A_COLUMN), text).alias("candidate"))
         .agg(F.min("line").alias("line"), *_tally())
         .groupBy("file", "candidate")
         .agg(F.min(F.struct("block", "line")).alias("position"), *_merged_tally())
@@ -130,83 +141,77 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     return _description(files, "first.candidate", is_plain=~F.col("unclosed") & has_unique_header)
 
 
-def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:
-    """The records of the given files, however their lines fall. Intermediate tables are kept under `scratch`."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+def records_of_lines(lines: DataFrame, files: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The records of the given files, however their lines fall, and their `describe_records`.
+
+    What is kept under `scratch` is a few rows per block.
+    """
+    text = F.col("text")
     quoting = {
-        "opens": _ends_in_quotes(F.col("text")),
-        "stays_open": _ends_in_quotes(F.concat(F.lit(_QUOTE), "text")),
-        "is_blank": ~F.col("text").rlike(r"[^\r]"),
+        "opens": _ends_in_quotes(text),
+        "stays_open": ~text.contains(_QUOTE) | _ends_in_quotes(F.concat(F.lit(_QUOTE), text)),
+        "has_text": text.rlike(r"[^\r]"),
     }
-    lines = stage(lookup(numbered, files, "file", "left_semi").withColumns(quoting), f"{scratch}/lines")
-    lines = _accumulate_quoting(lines, _BLOCK, "line")
-    blocks = stage(_block_borders(lines), f"{scratch}/blocks")
-
-    after_open_line = F.lag("ends_open").over(Window.partitionBy(_BLOCK).orderBy("line"))
-    placed = (
-        lines.join(blocks.where(~F.col("unclosed")), _BLOCK)
-        .withColumn("is_header", F.col("line") == F.col("header_line"))
-        .withColumn("ends_open", F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens")))
-        .withColumn("starts_open", F.coalesce(after_open_line, "starts_open"))
-        .select(*_RECORD, "block", F.struct("block", "line").alias("position"), "starts_open", "ends_open")
-    )
-    # Lines are joined within their block first. That leaves at most two pieces per block to join across blocks.
+    lines = _with_fixed_splits(lines).withColumns(quoting)
+    blocks = stage(_block_borders(summarize_blocks(lines).join(files, "file", "left_semi")), f"{scratch}/blocks")
+    joined = join_lines(_with_block_states(lines.drop("has_text"), blocks.where(~F.col("unclosed"))))
+
+    # One pass both counts the whole records and sets aside those that a block border cuts.
     is_cut = F.col("starts_open") | F.col("ends_open")
-    placed = stage(placed, f"{scratch}/placed")
-    pieces = stage(_join_open_ends(placed.where(is_cut), _BLOCK), f"{scratch}/pieces")
-    across_blocks = _join_open_ends(pieces.where(is_cut), ["file"])
+    fragment = F.when(is_cut, F.struct("block", "starts_open", "is_header", "text")).alias("fragment")
+    tallies = stage(_tallies(joined.where(is_cut | text.rlike(r"[^\r]")), fragment), f"{scratch}/tallies")
+    across_blocks = _join_fragments(tallies.dropna(subset="fragment").select("file", "fragment.*"))
     # An unclosed quote would swallow the rest of its file. A lone quote stands in for that record.
-    unclosed = blocks.where("unclosed").withColumns({"is_header": F.lit(False), "text": F.lit(_QUOTE)})
-    parts = placed.where(~is_cut), pieces.where(~is_cut), across_blocks, unclosed
-    return without_line_ends(union_all(part.select(_RECORD) for part in parts))
+    unclosed = blocks.where("unclosed").select("file", F.lit(False).alias("is_header"), F.lit(_QUOTE).alias("text"))
+    counted = tallies.where(F.col("fragment").isNull()).drop("fragment").union(_tallies(across_blocks.union(unclosed)))
+    described = _describe_tallies(counted.withColumn("header", F.rtrim("header", F.lit("\r"))))
+    return without_line_ends(joined.where(~is_cut).select(_RECORD).union(across_blocks)), described
 
 
-def _accumulate_quoting(rows: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-    """Extend two facts about each stretch of text to everything from the start of its group through it.
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan that has the same blocks in every pass. Spark would size them anew by the cores it has at the time."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
-    `opens` says that the text ends inside quotes if it starts outside, and `stays_open` that it does if it
-    starts inside. Where the two agree the text settles the state; any other text keeps or flips it.
+
+def _block_borders(blocks: DataFrame) -> DataFrame:
+    """For each block, whether it starts inside quotes, whether it has the header, and whether its file ends so.
+
+    Where `opens` and `stays_open` agree, a block settles the state; any other block keeps or flips it.
     """
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_file = Window.partitionBy("file")
+    in_order = in_file.orderBy("block")
     opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(in_order)
     return (
-        rows.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(F.when(opens == stays_open, opens != flipped), True).over(so_far))
-        .withColumn("opens", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("stays_open", F.coalesce("settled", F.lit(True)) != flipped)
-        .drop("flipped", "settled")
+        blocks.withColumn("flipped", F.count_if(opens & ~stays_open).over(in_order) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != flipped)
+        .select(
+            *_BLOCK,
+            F.lag("ends_open", default=False).over(in_order).alias("starts_open"),
+            (F.col("has_text") & (F.count_if("has_text").over(in_order) == 1)).alias("has_header"),
+            F.max_by("ends_open", "block").over(in_file).alias("unclosed"),
+        )
     )
 
 
-def _block_borders(lines: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes, whether its file ends so, and its file's first line."""
-    blocks = lines.groupBy(_BLOCK).agg(
-        F.max_by("opens", "line").alias("opens"),
-        F.max_by("stays_open", "line").alias("stays_open"),
-        F.min(F.when(~F.col("is_blank"), F.col("line"))).alias("first_line"),
-    )
-    in_file = Window.partitionBy("file")
-    has_text = F.when(F.col("first_line").isNotNull(), F.col("block"))
-    return _accumulate_quoting(blocks, ["file"], "block").select(
-        *_BLOCK,
-        F.lag("opens", default=False).over(in_file.orderBy("block")).alias("starts_open"),
-        F.max_by("opens", "block").over(in_file).alias("unclosed"),
-        F.min_by("first_line", has_text).over(in_file).alias("header_line"),
-    )
+def _with_block_states(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of some blocks, still together and in order, with their block's `starts_open` and `has_header`."""
+    block_key = F.struct(F.xxhash64(*_BLOCK), F.hash(*_BLOCK)).alias("key")
+    states = blocks.select(block_key, "starts_open", "has_header")
+    if states.count() <= MAX_BROADCAST_BLOCKS:
+        return lines.select("*", block_key).join(F.broadcast(states), "key").drop("key")
+    numbered = lines.select("*", block_key, F.monotonically_increasing_id().alias("line"))
+    return numbered.repartition("key").join(states.hint("merge"), "key").sortWithinPartitions("key", "line").drop("key", "line")
 
 
-def _join_open_ends(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Append each row that starts inside quotes to the row before it."""
-    so_far = Window.partitionBy(*within).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+def _join_fragments(fragments: DataFrame) -> DataFrame:
+    """Append each fragment that starts inside quotes to the one before it."""
+    in_order = Window.partitionBy("file").orderBy("block", F.desc("starts_open"))
+    texts = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     return (
-        rows.withColumn("record", F.count_if(~F.col("starts_open")).over(so_far))
-        .groupBy(*within, "record")
-        .agg(
-            F.array_join(in_order, "\n").alias("text"),
-            F.max("is_header").alias("is_header"),
-            F.min_by("starts_open", "position").alias("starts_open"),
-            F.max_by("ends_open", "position").alias("ends_open"),
-            F.min("position").alias("position"),
-        )
+        fragments.withColumn("record", F.count_if(~F.col("starts_open")).over(in_order))
+        .groupBy("file", "record")
+        .agg(F.max("is_header").alias("is_header"), F.array_join(texts, "\n").alias("text"))
+        .select(_RECORD)
     )

@@ -23,7 +23,7 @@ from cartlake.datasets import DATASETS, Dataset, Kind
 from cartlake.errors import NoInputError
 from cartlake.functions.numbers import whole_number
 from cartlake.functions.text import missing_as_null
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, union_all
 from cartlake.session import new_folder, stage
 from cartlake.sources import csv_records, storage
 
@@ -35,15 +35,19 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 # records are shuffled to them instead.
 BROADCAST_LISTING_BYTES = 128 * 1024 * 1024
 
-_SCAN_OPTIONS = {
-    "lineSep": "\n",
+LISTING_OPTIONS = {
     "pathGlobFilter": "*.csv",
     "recursiveFileLookup": True,
     # Landed files have no checksum files. Looking for them on a local disk fails for a name with a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
-_DATA_FILE = rf"\A(?:{'|'.join(DATASETS)})(?:[-.][^/]*)?\.csv(?:/part-[^/]*\.csv)?\z"
+# Paths are taken literally, even if they hold characters such as `*`.
+_SCAN_OPTIONS = {**LISTING_OPTIONS, "lineSep": "\n", "__globPaths__": False}
+
+# The paths of data files below a zone: named after their data set, or anywhere in a folder of its name.
+NAMED_FILES = rf"\A(?:{'|'.join(DATASETS)})(?:[-.][^/]*)?\.csv(?:/part-[^/]*\.csv)?\z"
+FILES_IN_FOLDERS = rf"\A(?:{'|'.join(DATASETS)})/"
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,13 @@ class RawFiles:
 
     `files` has one row per file, with its `file_path`, `dataset`, `header`, number of `records` and `error`.
     `columns` and `record_counts` have an entry for each data set that has a readable file. In `files` and
-    `records`, `file` is `prefix` followed by the escaped path.
+    `records`, `file` is `prefix` followed by the escaped path. The records of large files with quoted line breaks
+    are kept apart by data set, as `rejoined`, because no later filter could keep those files from being read.
     """
 
     files: DataFrame
     records: DataFrame
+    rejoined: dict[str, DataFrame]
     prefix: str
     columns: dict[str, list[str]]
     record_counts: dict[str, int]
@@ -72,7 +78,8 @@ class RawFiles:
 
         Giving the `name_start` that they share keeps the other files from being read.
         """
-        records = _only(self.records, self.prefix, [name_start])
+        rejoined = (records for name, records in self.rejoined.items() if name.startswith(name_start))
+        records = union_all([_only(self.records, self.prefix, [name_start]), *rejoined])
         # The lines of a plain file are not marked; its header is the only one with that text.
         is_header = F.coalesce("is_header", F.col("text") == F.col("header_text"))
         if self.listing_bytes <= BROADCAST_LISTING_BYTES:
@@ -84,19 +91,25 @@ class RawFiles:
         """The records of a data set's readable files, with ids as numbers and all else as text.
 
         By default it has every column that some file has. A value that is missing, or that its file or
-        record lacks, is null.
+        record lacks, is null. If the files have a `modified_at`, the time of arrival is typed and defaults to that.
         """
         columns = self.columns[dataset.name] if columns is None else columns
         places = F.array(*(F.array_position("header", name) for name in columns)).cast("array<int>")
         layouts = self.readable.where(F.col("dataset") == dataset.name).withColumn("places", places)
         picked = [f"get(fields, places[{i}] - 1) AS field_{i}" for i in range(len(columns))]
 
+        def value(name: str, field: Column) -> Column:
+            match dataset.columns.get(name):
+                case Kind.ID:
+                    return whole_number(field)
+                case Kind.ARRIVAL if "modified_at" in self.files.columns:
+                    return F.coalesce(field.try_cast("timestamp_ntz"), "modified_at")
+            return missing_as_null(field)
+
         kept = ["file_path"] if with_path else []
-        ids = dataset.columns_of(Kind.ID)
         labels = _distinct_labels(columns, known=dataset.columns, taken=kept)
-        fields = {name: F.col(f"field_{i}") for i, name in enumerate(columns)}
-        values = [whole_number(field) if name in ids else missing_as_null(field) for name, field in fields.items()]
-        rows = self.rows_of(layouts, dataset.name).selectExpr("file_path", *picked)
+        values = [value(name, F.col(f"field_{i}")) for i, name in enumerate(columns)]
+        rows = self.rows_of(layouts, dataset.name).selectExpr("*", *picked)
         return rows.select(*kept, *values).toDF(*kept, *(labels[name] for name in columns))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -131,10 +144,38 @@ def scan_raw_files(
     """
     if not storage.exists(spark, folder):
         raise NoInputError(f"there is no raw zone at {folder}")
-    scratch = scratch or new_folder(spark, "raw-scan")
     prefix = f"{storage.uri(spark, folder)}/"
-    texts, lines = (_only(_scan(spark, folder, whole, small_file_bytes), prefix, datasets) for whole in (True, False))
-    listed = _only(storage.files_behind(lines), prefix, datasets).withColumn("file_path", _relative_path(prefix))
+    texts, lines = (_only(_scan(spark, [folder], whole, small_file_bytes), prefix, datasets) for whole in (True, False))
+    listed = data_files(_only(storage.files_behind(lines), prefix, datasets), prefix, NAMED_FILES)
+    return _inspect(listed, texts, lines, prefix, scratch or new_folder(spark, "raw-scan"))
+
+
+def scan_dataset_folder(spark: SparkSession, zone: str, dataset: Dataset, scratch: str) -> RawFiles:
+    """The same as `scan_raw_files`, for all CSV files in or below the zone's folder of one data set."""
+    prefix = f"{storage.uri(spark, zone)}/"
+    texts, lines = (_scan(spark, [f"{zone}/{dataset.name}"], whole, SMALL_FILE_BYTES) for whole in (True, False))
+    return _inspect(data_files(storage.files_behind(lines), prefix, FILES_IN_FOLDERS), texts, lines, prefix, scratch)
+
+
+def scan_listed_files(listed: DataFrame, prefix: str, scratch: str) -> RawFiles:
+    """The same as `scan_raw_files`, for a bounded number of `data_files` with their `path` and `length`."""
+    spark, lengths = listed.sparkSession, dict(listed.select("path", "length").collect())
+    small = [path for path, length in lengths.items() if length <= SMALL_FILE_BYTES]
+    large = [path for path, length in lengths.items() if length > SMALL_FILE_BYTES]
+    texts, lines = _scan(spark, small, True, SMALL_FILE_BYTES), _scan(spark, large, False, SMALL_FILE_BYTES)
+    return _inspect(listed.drop("path", "length"), texts, lines, prefix, scratch)
+
+
+def data_files(files: DataFrame, prefix: str, pattern: str) -> DataFrame:
+    """Each `file` whose unescaped path below `prefix` fits the pattern, with that `file_path`."""
+    escaped = F.regexp_replace("file", rf"\A\Q{prefix}\E", "")
+    # A plus sign in a path stands for itself.
+    relative = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return files.withColumn("file_path", relative).where(F.col("file_path").rlike(pattern))
+
+
+def _inspect(listed: DataFrame, texts: DataFrame, lines: DataFrame, prefix: str, scratch: str) -> RawFiles:
+    """Describe the listed files, given the whole `texts` of the small ones and the `lines` of the others."""
     records = csv_records.records_of_texts(texts)
     described = csv_records.describe_records(records)
     if lines.isEmpty():
@@ -144,29 +185,32 @@ def scan_raw_files(
     kinds = files.dropna(subset="is_plain").select("dataset", "is_plain").distinct().collect()
     with_plain, with_others = ([name for name, is_plain in kinds if is_plain == kind] for kind in (True, False))
     plain_lines = csv_records.without_line_ends(_only(lines, prefix, with_plain)).drop("block")
+    rejoined = {}
     if with_others:
         others = files.where(~F.col("is_plain")).select("file")
-        rejoined = csv_records.records_of_lines(_only(lines, prefix, with_others), others, scratch)
-        settled = files.join(others, "file", "left_anti").select(described.columns)
-        files = _assess(listed, settled.unionByName(csv_records.describe_records(rejoined)), f"{scratch}/all-files")
-        records, plain_lines = records.unionByName(rejoined), lookup(plain_lines, others, "file", "left_anti")
-    return _summarize(files, records.unionByName(plain_lines, allowMissingColumns=True), prefix)
+        described = files.join(others, "file", "left_anti").select(described.columns)
+        for name in with_others:
+            rejoined[name], more = csv_records.records_of_lines(_only(lines, prefix, [name]), others, f"{scratch}/{name}")
+            described = described.unionByName(more)
+        files = _assess(listed, described, f"{scratch}/all-files")
+        plain_lines = lookup(plain_lines, others, "file", "left_anti")
+    return _summarize(files, records.unionByName(plain_lines, allowMissingColumns=True), prefix, rejoined)
 
 
 def scan_file_table(files: DataFrame) -> RawFiles:
     """The same as `scan_raw_files`, for small files that are kept as rows of `file_path` and `file_text`."""
-    top_level = files.where(~F.col("file_path").contains("/"))
+    top_level = files.where(~F.col("file_path").contains("/") & F.col("file_path").rlike(NAMED_FILES))
     texts = top_level.selectExpr("file_path AS file", "file_path", "file_text AS text")
     records = csv_records.records_of_texts(texts)
     return _summarize(_assess(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
 
 
-def _scan(spark: SparkSession, folder: str, whole: bool, small_file_bytes: int) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], whole: bool, small_file_bytes: int) -> DataFrame:
     """`file`, `block` and `text` of each small file as a whole, or else of each line of the large files."""
     is_small = F.col("_metadata.file_size") <= small_file_bytes
     return (
         spark.read.options(**_SCAN_OPTIONS)
-        .text(folder, wholetext=whole)
+        .text(paths, wholetext=whole)
         .where(is_small if whole else ~is_small)
         .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
     )
@@ -177,12 +221,6 @@ def _only(rows: DataFrame, prefix: str, name_starts: Iterable[str]) -> DataFrame
     return rows.where(reduce(or_, (F.col("file").startswith(prefix + start) for start in name_starts), F.lit(False)))
 
 
-def _relative_path(prefix: str) -> Column:
-    """The unescaped path of `file` below the zone. A plus sign in it stands for itself."""
-    escaped = F.regexp_replace("file", rf"\A\Q{prefix}\E", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-
 def _assess(listed: DataFrame, described: DataFrame, path: str | None = None) -> DataFrame:
     """Store the description of each data file together with its `dataset`, `header` and `error`."""
     error = (
@@ -191,15 +229,16 @@ def _assess(listed: DataFrame, described: DataFrame, path: str | None = None) ->
         .when(F.col("widest") > F.size("header"), "a record has more fields than the header")
     )
     files = (
-        listed.where(F.col("file_path").rlike(_DATA_FILE))
-        .join(described, "file", "left")
+        listed.join(described, "file", "left")
         .withColumn("header", csv_records.fields_of("header_text"))
-        .withColumns({"dataset": F.regexp_extract("file_path", r"\A[^-.]*", 0), "error": error})
+        .withColumns({"dataset": F.regexp_extract("file_path", r"\A[^-./]*", 0), "error": error})
     )
     return stage(files, path)
 
 
-def _summarize(files: DataFrame, records: DataFrame, prefix: str) -> RawFiles:
+def _summarize(
+    files: DataFrame, records: DataFrame, prefix: str, rejoined: dict[str, DataFrame] | None = None
+) -> RawFiles:
     """Log the unreadable files, and find the columns and the size of each data set."""
     # One row per distinct header of a data set, and one with a null header for its unreadable files.
     usable_header = F.when(F.col("error").isNull(), F.col("header")).alias("header")
@@ -215,7 +254,8 @@ def _summarize(files: DataFrame, records: DataFrame, prefix: str) -> RawFiles:
     for layout in sorted((row for row in layouts if row.header), key=lambda row: (-row.records, row.header)):
         columns[layout.dataset] = list(dict.fromkeys(columns.get(layout.dataset, []) + layout.header))
         counts[layout.dataset] += layout.records
-    return RawFiles(files, records, prefix, columns, dict(counts), sum(layout.bytes for layout in layouts))
+    listing_bytes = sum(layout.bytes for layout in layouts)
+    return RawFiles(files, records, rejoined or {}, prefix, columns, dict(counts), listing_bytes)
 
 
 def _distinct_labels(names: Sequence[str], known: Container[str], taken: Sequence[str]) -> dict[str, str]:

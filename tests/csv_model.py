@@ -75,23 +75,48 @@ def load_report(files: dict[str, str]) -> list[tuple]:
     return report
 
 
+def type_of(values: list[str | None]) -> str:
+    if not values or not all(value is None or is_number(value) for value in values):
+        return "string"
+    return "bigint" if all(as_id(value) is not None for value in values) else "double"
+
+
 def column_types(files: dict[str, str]) -> list[tuple]:
     types = []
     for path in filter(dataset_of, files):
         header, *records = parse(files[path]) or [[]]
         for position, name in enumerate(header):
             values = [value_at(record, position) for record in records]
-            present = [value for value in values if value is not None]
-            if not records or not all(map(is_number, present)):
-                inferred = "string"
-            else:
-                inferred = "bigint" if all(as_id(value) is not None for value in values) else "double"
-            types.append((path, position + 1, name, inferred, len(present), len(values) - len(present)))
+            missing = values.count(None)
+            types.append((path, position + 1, name, type_of(values), len(values) - missing, missing))
     return types
 
 
-def drop_files(snapshot: str) -> dict[str, str]:
-    return {row["file_path"]: row["file_text"] for row in pq.read_table(f"{snapshot}/drop_files.parquet").to_pylist()}
+def column_drift(earlier: dict[str, str], later: dict[str, str]) -> list[tuple]:
+    def type_in(tables: list, name: str) -> str | None:
+        values = [
+            value_at(record, header.index(name)) if name in header else None
+            for header, *records in tables
+            for record in records
+        ]
+        return type_of(values) if any(name in table[0] for table in tables) else None
+
+    report = []
+    for dataset, known in DATASETS.items():
+        old, new = (
+            [table for path in files if dataset_of(path) == dataset and (table := parse(files[path]))]
+            for files in (earlier, later)
+        )
+        for name in {name for table in old + new for name in table[0]}:
+            before, after, lacking = type_in(old, name), type_in(new, name), sum(name not in table[0] for table in new)
+            change = "added" if not before else "removed" if not after else "same" if before == after else "retyped"
+            warning = name in known.required and (change in ("removed", "retyped") or lacking > 0)
+            report.append((dataset, name, before, after, change, lacking, warning))
+    return report
+
+
+def drop_files(snapshot: str, table: str = "drop_files") -> dict[str, str]:
+    return {row["file_path"]: row["file_text"] for row in pq.read_table(f"{snapshot}/{table}.parquet").to_pylist()}
 
 
 def write_files(folder: Path | str, files: dict[str, str]) -> str:

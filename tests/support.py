@@ -206,3 +206,10 @@ def executed_plan(table: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session's tasks have written for shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

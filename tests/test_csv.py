@@ -1,5 +1,6 @@
 """Reading raw CSV files and writing published ones. The files are made up, and the broken ones on purpose."""
 
+import csv
 import random
 from datetime import datetime
 
@@ -8,11 +9,12 @@ import pytest
 from cartlake.datasets import DATASETS, ORDERS, REVIEWS
 from cartlake.errors import NoInputError
 from cartlake.quality.profiles import column_types, csv_type_inference
+from cartlake.sources import csv_records
 from cartlake.sources.csv_records import fields_of, records_of_lines
 from cartlake.sources.csv_tables import read_csv, write_csv
-from cartlake.sources.raw_files import scan_raw_files
+from cartlake.sources.raw_files import SMALL_FILE_BYTES, scan_raw_files
 from tests import csv_model
-from tests.support import assert_rows, executed_plan, read_csv_parts, sample_snapshot, settings
+from tests.support import assert_rows, executed_plan, read_csv_parts, sample_snapshot, settings, shuffled_bytes
 
 AWKWARD_FILES = {
     "reviews.csv": 'review_id,rating,review_text\n1,5,"a ""b"", c"\n2,NA,"one\n\ntwo\r\n"\n3,"",x\\\n',
@@ -58,18 +60,35 @@ def test_files_load_the_same_whole_and_by_line(spark, tmp_path, files, small_fil
     assert_loaded_like_the_model(scan_raw_files(spark, folder, small_file_bytes=small_file_bytes), files)
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 2, 5])
-def test_records_are_found_wherever_block_borders_fall(spark, tmp_path, lines_per_block):
+@pytest.mark.parametrize(("lines_per_block", "broadcast_blocks"), [(1, 10**6), (2, 0), (5, 10**6), (40, 10**6)])
+def test_records_are_found_wherever_borders_fall(spark, tmp_path, monkeypatch, lines_per_block, broadcast_blocks):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
     files = {path: text for path, text in (AWKWARD_FILES | random_files(600)).items() if csv_model.parse(text)}
     lines = [
         (path, number // lines_per_block, line)
         for path, text in files.items()
         for number, line in enumerate(text.removeprefix("\ufeff").split("\n"))
     ]
-    table = spark.createDataFrame(lines, "file string, block bigint, text string")
-    records = records_of_lines(table, table.select("file"), str(tmp_path))
+    table = spark.createDataFrame(lines, "file string, block bigint, text string").coalesce(1)
     expected = [(path, n == 0, fields) for path in files for n, fields in enumerate(csv_model.parse(files[path]))]
-    assert_rows(records.select("file", "is_header", fields_of("text")), expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        records, described = records_of_lines(table, table.select("file"), str(tmp_path))
+        assert_rows(records.select("file", "is_header", fields_of("text")), expected)
+    assert_rows(described.select("file", "records"), [(path, len(csv_model.parse(files[path])) - 1) for path in files])
+
+
+def test_a_large_multi_line_file_is_neither_copied_nor_shuffled(spark, tmp_path):
+    draw, file = random.Random(5), tmp_path / "zone" / "reviews.csv"
+    rows = [(n, "\n".join(f'"{draw.randbytes(30).hex()}",' for _ in range(1 + n % 6))) for n in range(45_000)]
+    file.parent.mkdir()
+    with file.open("w", newline="") as lines:
+        csv.writer(lines).writerows([("review_id", "review_text"), *rows])
+    size, before = file.stat().st_size, shuffled_bytes(spark)
+    assert size > SMALL_FILE_BYTES
+    table = scan_raw_files(spark, str(file.parent), scratch=str(tmp_path / "scratch")).table(REVIEWS)
+    assert sorted(table.collect()) == rows
+    assert shuffled_bytes(spark) - before < size / 100
+    assert sum(kept.stat().st_size for kept in (tmp_path / "scratch").rglob("*")) < size / 100
 
 
 def test_small_plain_and_split_multi_line_files_load_together(spark, tmp_path):
