@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlake.functions.date_spellings import DAY_FORMATS, day_text, read_day, time_since_midnight
 from cartlake.functions.text import is_missing
 
 SECONDS_PER_DAY = 86_400
@@ -28,13 +29,19 @@ def shift_months(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as the time that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+
+
 def try_parse_datetime(text: Column, date_format: str | None = None) -> Column:
-    """Read `YYYY-MM-DD[ HH:MM:SS]`, or the given Spark datetime pattern. Anything else gives null."""
+    """Read `YYYY-MM-DD[ HH:MM:SS]`, one of the `DAY_FORMATS`, or a Spark datetime pattern. Other text gives null."""
     if date_format is None:
         return F.when(text.rlike(_ISO_DAY_OR_TIME), text.try_cast("timestamp_ntz"))
+    if date_format in DAY_FORMATS:
+        return read_day(day_text(text), date_format) + time_since_midnight(text)
     # Read as UTC, because the session's zone would shift times that fall in a daylight-saving gap.
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{date_format} Z"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+    return in_utc(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{date_format} Z")))
 
 
 def is_bad_date(text: Column, date_format: str | None = None) -> Column:

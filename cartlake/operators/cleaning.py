@@ -22,16 +22,18 @@ from cartlake.functions.numbers import coerce_numeric, nan_as_null, whole_number
 from cartlake.functions.text import column_named, missing_as_null, normalize_email, strip_text
 from cartlake.operators.date_formats import infer_date_format
 
-# A Spark datetime pattern for all date columns, one per column name, or `INFER`. None stands for ISO dates.
+# A day format such as `D/M/YYYY` or a Spark datetime pattern, for all date columns or by column name; or else
+# `INFER`, or `INFER_DAY_FIRST` where ambiguous columns have the day first. None stands for ISO dates.
 DateFormat = str | Mapping[str, str | None] | None
 INFER = "infer"
+INFER_DAY_FIRST = "infer-day-first"
 
 
 def formats_by_column(raw: DataFrame, dataset: Dataset, date_format: DateFormat) -> dict[str, str | None]:
-    """The pattern of each date column that is still text. `INFER` reads the columns, so it needs a batch."""
+    """The pattern of each date column that is still text. Inferring them reads the columns."""
     dates = [name for name in dataset.columns_of(Kind.DATE) if (name, "string") in raw.dtypes]
-    if date_format == INFER:
-        return {name: infer_date_format(raw, name) for name in dates}
+    if date_format in (INFER, INFER_DAY_FIRST):
+        return {name: infer_date_format(raw, name, date_format == INFER_DAY_FIRST) for name in dates}
     return {name: date_format.get(name) if isinstance(date_format, Mapping) else date_format for name in dates}
 
 
@@ -81,14 +83,16 @@ def parse_values(raw: DataFrame, dataset: Dataset, date_format: DateFormat = Non
     return raw.select(*(_parsed(dataset.name, name, dtype, formats.get(name)) for name, dtype in raw.dtypes))
 
 
+def with_age(customers: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Set `age` and `age_group` as they are at `as_of`, by default now."""
+    aged = customers.withColumn("age", age_years(F.col("date_of_birth"), as_of))
+    return aged.withColumn("age_group", age_group(F.col("age")))
+
+
 def clean_customers(raw: DataFrame, as_of: date | None = None, date_format: DateFormat = None) -> DataFrame:
     """Normalize `email`, and add `age` and `age_group` as they are at `as_of`, by default now."""
-    age = age_years(F.col("date_of_birth"), as_of)
-    return (
-        parse_values(raw, CUSTOMERS, date_format)
-        .withColumns({"email": normalize_email(F.col("email")), "age": age})
-        .withColumn("age_group", age_group(F.col("age")))
-    )
+    parsed = parse_values(raw, CUSTOMERS, date_format)
+    return with_age(parsed.withColumn("email", normalize_email(F.col("email"))), as_of)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

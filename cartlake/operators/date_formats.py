@@ -1,72 +1,112 @@
-"""Finding out in which format a date column was exported."""
+"""Finding out in which format a date column was exported. Every value has a say, in one pass."""
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.errors import InvalidDataError
-from cartlake.functions.dates import parse_datetime, try_parse_datetime
-from cartlake.functions.text import is_missing
+from cartlake.functions.date_spellings import DAY_FORMATS, day_text, read_day, time_since_midnight
+from cartlake.functions.dates import parse_datetime
+from cartlake.functions.text import column_named, is_missing
+from cartlake.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
-# Spark datetime patterns in order of preference: where both readings fit, the month comes before the day.
-DAY_FORMATS = (
-    "yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyyMMdd", "yyyy년 M월 d일",
-    "M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "M.d.yyyy", "d.M.yyyy",
-    "d MMM yyyy", "d-MMM-yyyy", "MMM d, yyyy", "d MMMM yyyy", "MMMM d, yyyy",
-)
-TIME_FORMATS = ("", " H:mm:ss", " H:mm", "'T'H:mm:ss", " H:mm:ss.SSSSSS", "'T'H:mm:ss.SSSSSS", " h:mm:ss a", " h:mm a")
-KNOWN_FORMATS = tuple(day + time for day in DAY_FORMATS for time in TIME_FORMATS)
 
+# Columns are immutable, and building one takes many calls into the JVM, so this is built only once.
+@cache
+def _readings() -> Column:
+    every = (F.struct(F.lit(name), read_day(F.col("_day"), name) + F.col("_time")) for name in DAY_FORMATS)
+    return F.map_from_entries(F.filter(F.array(*every), lambda reading: reading["col2"].isNotNull()))
 
-def _shape_of_text(text: str) -> str:
-    """The text with each run of letters as `a` and each run of digits as `9`."""
-    return re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", text))
 
+def with_readings(rows: DataFrame, column: str) -> DataFrame:
+    """Add `readings`, a map from each format that the column's text fits to the time that it then means."""
+    text = column_named(column)
+    parts = rows.withColumns({"_day": day_text(text), "_time": time_since_midnight(text)})
+    return parts.withColumn("readings", _readings()).drop("_day", "_time")
 
-def _shape_of_format(pattern: str) -> str:
-    return re.sub("[yMdHhmsS]+", "9", re.sub("MMM+|'T'", "a", pattern))
 
+def judge_formats(rows: DataFrame, column: str, by: Sequence[str] = (), day_first: bool = False) -> DataFrame:
+    """For each group that has a value, the format that fits most of its `present_values`.
 
-def infer_date_format(raw: DataFrame, column: str) -> str | None:
-    """The first known format that fits all values of a column; None if it has no value.
+    That is the `closest_format`, and it is the `date_format` if there are no `misfits`; so a single `31/01/2024`
+    settles that the day comes first. Where two formats fit everything, the month comes first unless `day_first`,
+    and the group is `ambiguous` if the choice changes any value.
+    """
+    readings = F.col("readings")
+    values = with_readings(rows.select(*by, column_named(column)).where(~is_missing(column_named(column))), column)
+    differs = (F.size(F.array_distinct(F.map_values(readings))) > 1).alias("differs")
+    kinds = values.groupBy(*by, F.map_keys(readings).alias("formats"), differs).count()
+
+    preferred = sorted(DAY_FORMATS, key=lambda name: day_first and name.startswith("M"))
+    fits = ", ".join(f"sum(if(array_contains(formats, '{name}'), count, 0))" for name in preferred)
+    groups = kinds.groupBy(*by).agg(
+        F.sum("count").alias("present_values"), F.expr(f"array({fits})").alias("fits"), F.max("differs").alias("differs")
+    )
+    most = F.array_max("fits")
+    closest = F.when(most > 0, F.element_at(F.lit(preferred), F.array_position("fits", most).cast("int")))
+    fits_all = most == F.col("present_values")
+    return groups.where(F.col("present_values") > 0).select(
+        *by,
+        F.when(fits_all, closest).alias("date_format"),
+        (fits_all & F.col("differs") & (F.size(F.filter("fits", lambda count: count == most)) > 1)).alias("ambiguous"),
+        closest.alias("closest_format"),
+        "present_values",
+        (F.col("present_values") - most).alias("misfits"),
+    )
+
+
+def _settle(raw: DataFrame, column: str, day_first: bool) -> tuple[str | None, bool]:
+    verdict = judge_formats(raw, column, day_first=day_first).first()
+    if verdict is None:
+        return None, False
+    if verdict.misfits:
+        fits = F.map_contains_key("readings", verdict.closest_format or "")
+        values = with_readings(raw.select(column_named(column)).where(~is_missing(column_named(column))), column)
+        raise InvalidDataError(
+            f"{column} is in no known date format: {values.where(~fits).first()[0]!r} is not"
+            f" {verdict.closest_format or 'a date'} ({verdict.misfits} of {verdict.present_values} values)"
+        )
+    if verdict.ambiguous:
+        log.warning("reading %s as %s, but day and month could be the other way round", column, verdict.date_format)
+    else:
+        log.info("reading %s as %s", column, verdict.date_format)
+    return verdict.date_format, verdict.ambiguous
+
+
+def infer_date_format(raw: DataFrame, column: str, day_first: bool = False) -> str | None:
+    """The format that fits all values of a column, by `judge_formats`; None if it has no value.
 
-    The shape of one value leaves a few candidates. Every value then has a say, so a single `31/01/2024`
-    settles that the day comes first. A wrong candidate is given up at its first misfit, and only the right one
-    costs a full pass. If none is right, `InvalidDataError` shows a misfit for each.
+    An ambiguous column is logged as a warning. If no format fits, `InvalidDataError` shows a misfit of the closest.
     """
-    text = F.col(column)
-    values = raw.select(text).where(~is_missing(text))
-    example = values.first()
-    if example is None:
-        return None
-    complaints = []
-    for pattern in KNOWN_FORMATS:
-        if _shape_of_format(pattern) == _shape_of_text(example[0]):
-            misfit = values.where(try_parse_datetime(text, pattern).isNull()).first()
-            if misfit is None:
-                log.info("reading %s as %s", column, pattern)
-                return pattern
-            complaints.append(f"{misfit[0]!r} is not {pattern}")
-    raise InvalidDataError(f"{column} is in no known date format: {', '.join(complaints) or repr(example[0])}")
-
-
-def parse_undeclared_dates(raw: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per value: the `keep` columns, `column_name`, `raw_text`, its column's `date_format`, `parsed`."""
-    formats = {name: infer_date_format(raw, name) for name in columns}
-    readings = [
-        F.struct(
+    return _settle(raw, column, day_first)[0]
+
+
+def parse_undeclared_dates(
+    raw: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), day_first: bool = False
+) -> DataFrame:
+    """One row per value: `keep`, `column_name`, `raw_text`, its column's `date_format` and `ambiguous`, `parsed`."""
+
+    def reading(name: str) -> Column:
+        date_format, ambiguous = _settle(raw, name, day_first)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("raw_text"),
-            F.lit(pattern).cast("string").alias("date_format"),
-            parse_datetime(F.col(name), pattern, name).alias("parsed"),
+            F.lit(date_format).cast("string").alias("date_format"),
+            F.lit(ambiguous).alias("ambiguous"),
+            parse_datetime(F.col(name), date_format, name).alias("parsed"),
         )
-        for name, pattern in formats.items()
-    ]
-    return raw.select(*keep, F.inline(F.array(*readings)))
+
+    return raw.select(*keep, F.inline(F.array(*map(reading, columns))))
+
+
+def parse_by_group(rows: DataFrame, column: str, formats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the `date_format` and `ambiguous` of each row's group, and the column `parsed` by it; null without one."""
+    judged = lookup(rows, formats.select(*by, "date_format", "ambiguous"), by)
+    return with_readings(judged, column).withColumn("parsed", F.try_element_at("readings", "date_format")).drop("readings")

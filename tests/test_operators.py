@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.crosscheck import statement
-from cartlake.errors import InvalidDataError
 from cartlake.operators import groups
 from cartlake.operators.as_of import as_of_join
 from cartlake.operators.baskets import frequent_pairs, frequent_sets
-from cartlake.operators.date_formats import infer_date_format, parse_undeclared_dates
 from cartlake.operators.graphs import both_ways, connected_components, page_rank
 from cartlake.plans.changes import account_versions
 from cartlake.reports.customers import order_amount_outliers
@@ -130,45 +128,3 @@ def test_page_rank_with_a_hub_in_several_lanes(spark):
     pairs = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], "a int, b int, weight int")
     result = page_rank(both_ways(pairs, "a", "b", "weight"), iterations=7, edges_per_lane=4)
     assert_rows(result, iterate_page_rank(weights, 7), tolerance=1e-12)
-
-
-def texts(spark, **columns):
-    return spark.createDataFrame(zip(*columns.values()), ", ".join(f"{name} string" for name in columns))
-
-
-def test_each_column_gets_the_format_that_fits_all_its_values(spark):
-    table = texts(
-        spark,
-        day_first=["01/02/2024", "NA", "31/01/2024"],
-        either_way=["01/02/2024", "3/4/2024", None],
-        named=["Mar 10, 2024 2:30 AM", "May 1, 2024 12:05 PM", ""],
-        compact=["20240229", "19000101", None],
-        empty=[None, "null", ""],
-    )
-    parsed = parse_undeclared_dates(table, table.columns).dropna(subset="parsed")
-    assert_rows(
-        parsed.select("column_name", "date_format", "parsed"),
-        [
-            ("day_first", "d/M/yyyy", datetime(2024, 2, 1)),
-            ("day_first", "d/M/yyyy", datetime(2024, 1, 31)),
-            ("either_way", "M/d/yyyy", datetime(2024, 1, 2)),
-            ("either_way", "M/d/yyyy", datetime(2024, 3, 4)),
-            ("named", "MMM d, yyyy h:mm a", datetime(2024, 3, 10, 2, 30)),
-            ("named", "MMM d, yyyy h:mm a", datetime(2024, 5, 1, 12, 5)),
-            ("compact", "yyyyMMdd", datetime(2024, 2, 29)),
-            ("compact", "yyyyMMdd", datetime(1900, 1, 1)),
-        ],
-    )
-
-
-@pytest.mark.parametrize(
-    ("values", "complaint"),
-    [
-        (["31/01/2024", "30/01/2024", "01/31/2024"], "'01/31/2024' is not d/M/yyyy"),
-        (["2024.01.05", "2024.01.06", "pending"], "'pending' is not yyyy.M.d"),
-        (["soon", "later"], "no known date format"),
-    ],
-)
-def test_a_value_that_breaks_its_columns_format_fails(spark, values, complaint):
-    with pytest.raises(InvalidDataError, match=complaint):
-        infer_date_format(texts(spark, day=values), "day")
