@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _ROUTE = "_route"
 
+# A key is hot from about this many rows. A hundred of them turn up in the sample that looks for such keys.
+HOT_KEY_ROWS = 100_000
+_SIGHTINGS = 100
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
@@ -25,6 +29,18 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return joined.drop(_ROUTE)
 
 
+def join_totals(totals: DataFrame, listings: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The inner join of a table that was just aggregated by `key` with one that may list a key repeatedly.
+
+    A plain join reuses the aggregation's shuffle, but cannot be split. So `lookup` takes over, at the price of one
+    more shuffle, if a sample of the listings shows a hot key. The result is the same either way.
+    """
+    sampled = listings.select(key).dropna().sample(min(1.0, _SIGHTINGS / hot_key_rows), seed=0)
+    if sampled.groupBy(key).count().where(F.col("count") >= _SIGHTINGS).isEmpty():
+        return totals.join(listings, key)
+    return lookup(totals, listings, key, "inner")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), tables)

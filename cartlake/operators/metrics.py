@@ -1,7 +1,7 @@
 """The three business metrics: customer lifetime value, product performance and monthly sales.
 
 Facts are aggregated before they meet their dimension, so a hot customer or product is one row per task by
-the time it is shuffled. The `*_totals` halves and `monthly_sales` also accept streams.
+the time it is shuffled. The totals of separate deliveries can be merged, so that none is read twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import exact_sum, round_metric
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import join_totals
 
 
 def in_cents(table: DataFrame, *columns: str) -> DataFrame:
@@ -42,12 +42,15 @@ def customer_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def add_customer_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine two results of `customer_totals` into the result for all their orders together."""
-    # A null total is an undefined one (opposite infinities), and has to stay so instead of being skipped.
+def _undefined_as_nan(totals: DataFrame, *amounts: str) -> DataFrame:
+    """A null total is an undefined one (opposite infinities), which a further sum must not skip."""
+    return totals.fillna(dict.fromkeys(amounts, math.nan))
+
+
+def merge_customer_totals(totals: DataFrame) -> DataFrame:
+    """Combine the rows of several results of `customer_totals` into the result for all their orders."""
     return (
-        earlier.unionByName(later)
-        .fillna({"total_spent": math.nan})
+        _undefined_as_nan(totals, "total_spent")
         .groupBy("customer_id")
         .agg(
             exact_sum("total_spent").alias("total_spent"),
@@ -62,7 +65,7 @@ def add_customer_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def describe_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Round customer totals and add the age group: one row per listing of a customer who has ordered."""
     rounded = in_cents(totals, "total_spent", "ave_order_value")
-    return lookup(rounded, customers.select("customer_id", "age_group"), "customer_id", "inner")
+    return join_totals(rounded, customers.select("customer_id", "age_group"), "customer_id")
 
 
 def customer_metrics(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,10 +86,20 @@ def product_totals(order_items: DataFrame) -> DataFrame:
     )
 
 
+def merge_product_totals(totals: DataFrame) -> DataFrame:
+    """Combine the rows of several results of `product_totals` into the result for all their lines."""
+    amounts = "total_quantity_sold", "total_revenue"
+    return (
+        _undefined_as_nan(totals, *amounts)
+        .groupBy("product_id")
+        .agg(*(exact_sum(name).alias(name) for name in amounts), F.sum("number_of_orders").alias("number_of_orders"))
+    )
+
+
 def describe_products(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Round product totals and add the catalogue entry: one row per listing of a product that has sold."""
     listings = products.select("product_id", "product_name", "category", "price")
-    return lookup(in_cents(totals, "total_quantity_sold", "total_revenue"), listings, "product_id", "inner")
+    return join_totals(in_cents(totals, "total_quantity_sold", "total_revenue"), listings, "product_id")
 
 
 def product_metrics(order_items: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,6 +116,15 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def merge_monthly_totals(totals: DataFrame) -> DataFrame:
+    """Combine the rows of several results of `monthly_totals` into the result for all their orders."""
+    return (
+        _undefined_as_nan(totals, "total_revenue")
+        .groupBy("order_year", "order_month")
+        .agg(exact_sum("total_revenue").alias("total_revenue"), F.sum("order_count").alias("order_count"))
+    )
+
+
 def monthly_sales(orders: DataFrame) -> DataFrame:
     """Monthly totals rounded to cents, from cleaned orders."""
     return in_cents(monthly_totals(orders), "total_revenue")

@@ -11,7 +11,6 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from posixpath import basename
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +18,9 @@ from pyspark.sql import functions as F
 from cartlake.operators.joins import lookup
 from cartlake.sources import storage
 
-# The default number of partitions of a table that has no natural ones. More make small updates cheaper.
-BUCKETS = 8
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def with_bucket(rows: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
-    """Add a `bucket` to partition by. The count may change between merges: rows move as they are updated."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), buckets).cast("int"))
-
-
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False) -> None:
     """Replace a table, or with `keep_others` only the partitions that have rows.
 
@@ -49,7 +40,7 @@ class Replacement:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table whose partition columns are whole numbers with few values, such as a month or a bucket."""
+    """A table whose partition columns are whole numbers with few values, such as a year and a month."""
 
     spark: SparkSession
     path: str
@@ -65,15 +56,10 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def create(self, rows: DataFrame) -> None:
-        """Build the table anew, forgetting which changes it had taken."""
+        """Build the table anew."""
         write_partitioned(rows, self.path, self.partition_by)
         storage.write_text(self.spark, self._journal("created"), "")
 
-    def has_taken(self, change_id: str) -> bool:
-        """Whether a replacement with this id was applied."""
-        self.recover()
-        return storage.exists(self.spark, self._receipt(change_id))
-
     def plan_merge(
         self, changes: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Replacement:
@@ -90,14 +76,14 @@ class StoredTable:
         merged = combine(lookup(stored, keys, key, "left_semi"), changes)
         return Replacement(lookup(stored, keys, key, "left_anti").unionByName(merged), touched)
 
-    def replace(self, replacement: Replacement, change_id: str | None = None) -> None:
-        """Give partitions their new content, and remember `change_id` together with that."""
+    def replace(self, replacement: Replacement) -> None:
+        """Give partitions their new content."""
         self.recover()
         if not replacement.partitions:
             return
         with storage.scratch_folder(self.spark, self._journal("copies"), keep_on_error=True) as copy:
             replacement.rows.write.parquet(copy)
-            entry = {"copy": basename(copy), "partitions": list(replacement.partitions), "change_id": change_id}
+            entry = {"copy": basename(copy), "partitions": list(replacement.partitions)}
             storage.write_text(self.spark, self._journal("pending"), json.dumps(entry) + "\n")
             self.recover()
 
@@ -112,16 +98,11 @@ class StoredTable:
         write_partitioned(rows, self.path, self.partition_by, keep_others=True)
         for emptied in set(entry["partitions"]).difference(self._partitions_of(rows)):
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", "overwrite")
-        if entry["change_id"]:
-            storage.write_text(self.spark, self._receipt(entry["change_id"]), "")
         storage.write_text(self.spark, self._journal("pending"), "")
 
     def _journal(self, *names: str) -> str:
         return "/".join((self.path, "_journal", *names))
 
-    def _receipt(self, change_id: str) -> str:
-        return self._journal(f"taken-{quote(change_id, safe='')}")
-
     def _folder_name(self) -> Column:
         values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by]
         return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)

@@ -6,39 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.datasets import CUSTOMERS
-from cartlake.operators.cleaning import clean_customers
-from cartlake.operators.joins import union_all
 from cartlake.operators.versions import greatest_row
 from cartlake.sources.lake import STORED_ZONE, Lake
-from cartlake.sources.stored_table import BUCKETS, StoredTable, with_bucket
-from cartlake.streaming.feeds import Feeds
+from cartlake.sources.layered_table import LayeredTable
+from cartlake.streaming.feeds import Batch, Feeds
 
 # The export that landed last is current. The other columns break ties, so arrival order never matters.
 _PRECEDENCE = ("landed_at", "email", "date_of_birth", "registration_date", "full_name", "phone", "city")
 
 
-def current_customers(lake: Lake) -> StoredTable:
+def _current_versions(exports: DataFrame) -> DataFrame:
+    return greatest_row(exports, ["customer_id"], _PRECEDENCE)
+
+
+def current_customers(lake: Lake) -> LayeredTable:
     """One cleaned row per customer id."""
     schema = (
         "customer_id bigint, email string, date_of_birth timestamp_ntz, registration_date timestamp_ntz,"
-        " full_name string, phone string, city string, landed_at timestamp_ntz, bucket int"
+        " full_name string, phone string, city string, landed_at timestamp_ntz"
     )
-    return StoredTable(lake.spark, lake.path(STORED_ZONE, "current_customers"), schema, ["bucket"])
-
-
-def _current_versions(*versions: DataFrame) -> DataFrame:
-    return greatest_row(union_all(versions), ["customer_id"], _PRECEDENCE)
+    return LayeredTable(lake.spark, lake.path(STORED_ZONE, "current_customers"), schema, _current_versions)
 
 
-def upsert_customers(feeds: Feeds, buckets: int = BUCKETS) -> list[StreamingQuery]:
+def upsert_customers(feeds: Feeds) -> list[StreamingQuery]:
     """Merge each batch of account exports into the current customers. Old and replayed ones change nothing."""
-    table = current_customers(feeds.lake)
 
-    def merge(exports: DataFrame) -> None:
-        if table.exists():
-            table.replace(table.plan_merge(exports, "customer_id", _current_versions))
-        else:
-            table.create(_current_versions(exports))
+    def merge(batch: Batch) -> None:
+        exports = batch.cleaned(CUSTOMERS).select(*CUSTOMERS.columns).dropna(subset="customer_id")
+        current_customers(feeds.lake).add(f"batch {batch.number}", _current_versions(exports))
 
-    exports = clean_customers(feeds.stream(CUSTOMERS)).select(*CUSTOMERS.columns).dropna(subset="customer_id")
-    return [feeds.for_each_batch("current_customers", with_bucket(exports, "customer_id", buckets), merge)]
+    return [feeds.on_drops("current_customers", [CUSTOMERS], merge)]

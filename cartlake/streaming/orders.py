@@ -2,48 +2,74 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.datasets import ORDERS, ORDER_ITEMS, Dataset, Kind
-from cartlake.functions.dates import EPOCH, day_of, moment
+from cartlake.datasets import ORDERS, ORDER_ITEMS
+from cartlake.functions.dates import day_of
 from cartlake.functions.money import finite_sum
-from cartlake.operators.cleaning import clean_order_items, clean_orders
-from cartlake.sources.csv_tables import write_csv
-from cartlake.streaming.feeds import Feeds
+from cartlake.operators.joins import lookup, union_all
+from cartlake.session import side_by_side
+from cartlake.streaming.feeds import ANY_FILE_AGE, Batch, Feeds, await_all
 
 # An order that lands more than this after it was placed is late.
 ALLOWED_DELAY = timedelta(hours=24)
 # A line belongs to the rows of its order that land at most this long before or after it.
 MATCH_WINDOW = timedelta(hours=24)
-# How far a drop's rows may lie behind those of earlier drops without being missed by the match.
-DROP_DISORDER = timedelta(hours=1)
 
-# Rows that only tell the time. They need an order id, or the join would discard them ahead of the watermark.
-# It is read from their file: from a literal, Spark would infer that the other side needs no other id.
-_HEARTBEATS = Dataset("heartbeats", {"order_id": Kind.ID, "landed_at": Kind.ARRIVAL}, required=())
+_EXPORT = {
+    "order_id": "bigint",
+    "customer_id": "bigint",
+    "order_date": "timestamp_ntz",
+    "total_amount": "double",
+    "order_status": "string",
+}
 
 
 def deduplicate_orders(feeds: Feeds) -> list[StreamingQuery]:
     """Append each distinct export of an order to `distinct_orders` once. Rows without an id all stay.
 
-    A repeat may come at any time, so the state remembers every export. It is kept by an aggregation, which
-    unlike `dropDuplicates` merges copies before the shuffle: a feed that loops on one row floods no task.
+    One stream loads the drops, and a second remembers every export, since a repeat may come at any time. Its state
+    is kept by an aggregation, which unlike `dropDuplicates` merges copies before the shuffle: a feed that loops on
+    one row floods no task.
     """
-    values = ["order_id", "customer_id", "order_date", "total_amount", "order_status"]
-    exports = clean_orders(feeds.stream(ORDERS)).select(values)
+    loading = feeds.on_drops(
+        "order_exports", [ORDERS], lambda batch: batch.append("order_exports", batch.cleaned(ORDERS).select(*_EXPORT))
+    )
+    if feeds.refresh_seconds is None:
+        await_all([loading])
+
+    reader = feeds.lake.spark.readStream.schema(", ".join(map(" ".join, _EXPORT.items()))).options(**ANY_FILE_AGE)
+    exports = reader.parquet(feeds.batch_path("order_exports", "*"))
     has_id = F.col("order_id").isNotNull()
     unseen = (
         exports.where(has_id)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(values)
+        .groupBy(*_EXPORT)
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
         .where(F.col("first_seen") == F.col("last_seen"))
     )
-    return [feeds.append_updates("distinct_orders", unseen.select(values).unionByName(exports.where(~has_id)))]
+
+    def write(rows: DataFrame, number: int) -> None:
+        # A replayed batch has to be computed again, because that is what updates the state.
+        rows.write.parquet(feeds.batch_path("distinct_orders", number), "overwrite")
+
+    distinct = unseen.select(*_EXPORT).unionByName(exports.where(~has_id))
+    return [feeds.start("distinct_orders", distinct.writeStream.outputMode("update").foreachBatch(write)), loading]
+
+
+def _by_day(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("sales_day").agg(
+        F.sum("on_time_rows").alias("on_time_rows"),
+        finite_sum("on_time_revenue").alias("on_time_revenue"),
+        F.sum("late_rows").alias("late_rows"),
+        finite_sum("late_revenue").alias("late_revenue"),
+        F.max("last_landed").alias("last_landed"),
+    )
 
 
 def track_daily_sales(feeds: Feeds) -> list[StreamingQuery]:
@@ -52,86 +78,82 @@ def track_daily_sales(feeds: Feeds) -> list[StreamingQuery]:
     Lateness is a property of the row, not of the batch in which it comes, so nothing is dropped and batch
     borders do not matter. `on_time_final` marks the days for which any further order would be late.
     """
-    orders = clean_orders(feeds.stream(ORDERS)).dropna(subset="order_date")
-    is_late = F.col("landed_at") > F.col("order_date") + F.lit(ALLOWED_DELAY)
-    days = orders.groupBy(day_of("order_date").alias("sales_day")).agg(
-        F.count_if(~is_late).alias("on_time_rows"),
-        finite_sum("total_amount", ~is_late).alias("on_time_revenue"),
-        F.count_if(is_late).alias("late_rows"),
-        finite_sum("total_amount", is_late).alias("late_revenue"),
-        F.max("landed_at").alias("last_landed"),
-    )
 
-    def publish(figures: DataFrame) -> None:
+    def publish(batch: Batch) -> None:
+        orders = batch.cleaned(ORDERS).dropna(subset="order_date")
+        is_late = F.col("landed_at") > F.col("order_date") + F.lit(ALLOWED_DELAY)
+        figures = orders.select(
+            day_of("order_date").alias("sales_day"),
+            (~is_late).cast("int").alias("on_time_rows"),
+            F.when(~is_late, F.col("total_amount")).alias("on_time_revenue"),
+            is_late.cast("int").alias("late_rows"),
+            F.when(is_late, F.col("total_amount")).alias("late_revenue"),
+            F.col("landed_at").alias("last_landed"),
+        )
+        days = batch.accumulate("days", _by_day(figures), _by_day)
+        batch.append("late_orders", orders.where(is_late))
         deadline = F.date_add("sales_day", 1).cast("timestamp_ntz") + F.lit(ALLOWED_DELAY)
         is_final = F.max("last_landed").over(Window.partitionBy()) >= deadline
-        feeds.lake.store("daily_sales", figures.withColumn("on_time_final", is_final).drop("last_landed"))
+        feeds.lake.store("daily_sales", days.withColumn("on_time_final", is_final).drop("last_landed"))
 
-    return [
-        feeds.for_each_batch("daily_sales", days, publish, "complete"),
-        feeds.append_to_table("late_orders", orders.where(is_late)),
-    ]
+    return [feeds.on_drops("daily_sales", [ORDERS], publish)]
 
 
-def match_order_lines(feeds: Feeds, lanes: int = 4) -> list[StreamingQuery]:
-    """Append to `matched_order_lines` each line with every row of its order that landed within a day of it.
+def _pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    apart = F.abs(F.col("line_landed_at") - F.col("order_landed_at"))
+    return lookup(lines, orders, "order_id", "inner").where(apart <= F.lit(MATCH_WINDOW))
 
-    A line without such a row is appended alone once both streams have moved past its window. Both must
-    arrive in the order of `landed_at`; then only rows whose window is still open are held in state. The lines
-    of one order are spread over `lanes` tasks, at the price of holding each order row that many times.
-    """
-    lines = clean_order_items(feeds.stream(ORDER_ITEMS)).select("order_id", "product_id", "total_price", "landed_at")
-    orders = clean_orders(feeds.stream(ORDERS)).select("order_id", "customer_id", "order_date", "landed_at")
-    line_hash = F.xxhash64("product_id", "total_price", "landed_at")
-    # Lines without an order can match nothing, so they may go to any task.
-    lane = F.when(F.col("order_id").isNull(), line_hash).otherwise(F.pmod(line_hash, lanes))
-    lines = _with_watermark(feeds, lines).withColumn("lane", lane).alias("line")
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1).cast("bigint")))
-    orders = _with_watermark(feeds, orders).withColumn("lane", every_lane).alias("order")
-
-    # Times are compared as seconds, because adding an interval would follow the session's daylight saving.
-    line_time, order_time = (F.col(f"{side}.event_time").cast("double") for side in ("line", "order"))
-    window = MATCH_WINDOW.total_seconds()
-    matches = (
-        (F.col("line.order_id") == F.col("order.order_id"))
-        & (F.col("line.lane") == F.col("order.lane"))
-        & order_time.between(line_time - window, line_time + window)
-    )
-    matched = lines.join(orders, matches, "left").select(
-        "line.order_id",
-        "product_id",
-        "total_price",
-        F.col("line.landed_at").alias("line_landed_at"),
-        "customer_id",
-        "order_date",
-        F.col("order.landed_at").alias("order_landed_at"),
-    )
-    return [feeds.append_to_table("matched_order_lines", matched)]
+
+def _batches_in_reach(batch: Batch, *landings: DataFrame) -> list[int]:
+    """The earlier batches with a row that landed near one of these times. There is one number per refresh."""
+    days = union_all(times.toDF("time") for times in landings).select(day_of("time").alias("day")).distinct()
+    index = batch.accumulate("days", days.withColumn("batch", F.lit(batch.number)), lambda rows: rows.distinct())
+    reach = math.ceil(MATCH_WINDOW / timedelta(days=1))
+    near = F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach))).alias("day")
+    wanted = index.where(F.col("batch") == batch.number).select(near)
+    earlier = index.where(F.col("batch") < batch.number).join(wanted, "day", "left_semi")
+    return [number for (number,) in earlier.select("batch").distinct().collect()]
 
 
-def declare_landed(feeds: Feeds, until: datetime) -> None:
-    """Tell `match_order_lines` that all orders and lines which landed up to `until` have been dropped.
+def match_order_lines(feeds: Feeds) -> list[StreamingQuery]:
+    """Pair each line with every row of its order that landed within a day of it; see `matched_order_lines`.
 
-    Time moves on only when rows arrive, so this is what releases the last waiting lines when a feed is idle.
+    Arrivals are stored by batch, with an index of the days on which each batch's rows landed. New rows meet only
+    the batches within their window. So a batch costs no more as the history grows, yet unlike a join behind a
+    watermark this loses no row that comes out of order, and Spark can split a hot order over tasks.
     """
-    beat = moment(until + DROP_DISORDER + timedelta(seconds=1))
-    heartbeat = feeds.lake.spark.range(1, numPartitions=1).select("id", beat).toDF(*_HEARTBEATS.columns)
-    write_csv(heartbeat, feeds.folder(_HEARTBEATS), mode="append")
-
-
-def _instant(time: Column) -> Column:
-    """A zoneless time read as UTC, because watermarks need instants."""
-    return F.timestamp_seconds((time - moment(EPOCH)).cast("decimal(20,6)"))
-
-
-def _with_watermark(feeds: Feeds, rows: DataFrame) -> DataFrame:
-    """Add an `event_time` whose watermark follows the rows and the heartbeats."""
-    heartbeats = feeds.stream(_HEARTBEATS).withColumn("is_heartbeat", F.lit(True))
-    # The filter mentions the event time so that Spark cannot move it ahead of the watermark.
-    return (
-        rows.unionByName(heartbeats, allowMissingColumns=True)
-        .withColumn("event_time", _instant(F.col("landed_at")))
-        .withWatermark("event_time", f"{DROP_DISORDER.total_seconds():.0f} seconds")
-        .where(F.col("is_heartbeat").isNull() | F.col("event_time").isNull())
-        .drop("is_heartbeat")
-    )
+
+    def match(batch: Batch) -> None:
+        line_id = F.struct(F.lit(batch.number).alias("batch"), F.monotonically_increasing_id().alias("row"))
+        arrivals = {
+            "arrived_lines": batch.cleaned(ORDER_ITEMS)
+            .select("order_id", "product_id", "total_price", F.col("landed_at").alias("line_landed_at"))
+            .withColumn("line_id", line_id),
+            "arrived_orders": batch.cleaned(ORDERS).select(
+                "order_id", "customer_id", "order_date", F.col("landed_at").alias("order_landed_at")
+            ),
+        }
+        lines, orders = side_by_side(feeds.lake.spark, lambda name: batch.append(name, arrivals[name]), arrivals).values()
+        in_reach = _batches_in_reach(batch, lines.select("line_landed_at"), orders.select("order_landed_at"))
+        earlier_lines, earlier_orders = (
+            feeds.lake.spark.read.schema(rows.schema).parquet(*(feeds.batch_path(name, number) for number in in_reach))
+            for name, rows in arrivals.items()
+        )
+        of_new_lines = _pairs(lines, orders.unionByName(earlier_orders))
+        waiting = lines.join(of_new_lines.select("line_id"), "line_id", "left_anti")
+        pairs = of_new_lines.unionByName(_pairs(earlier_lines, orders))
+        batch.append("matched_order_lines", pairs.unionByName(waiting, allowMissingColumns=True))
+
+    return [feeds.on_drops("matched_order_lines", [ORDER_ITEMS, ORDERS], match)]
+
+
+def matched_order_lines(feeds: Feeds) -> DataFrame:
+    """One row per pair so far, and one with a null `order_landed_at` per line that is still waiting.
+
+    A line without an order is stored at once. Should one turn up, their pair supersedes that row.
+    """
+    stored = feeds.lake.stored("matched_order_lines")
+    is_pair = F.col("order_landed_at").isNotNull()
+    matched_later = stored.where(F.col("batch") > F.col("line_id.batch")).select("line_id")
+    waiting = stored.where(~is_pair).join(matched_later, "line_id", "left_anti")
+    return stored.where(is_pair).unionByName(waiting).drop("line_id", "batch")

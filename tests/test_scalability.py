@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cartlake.operators import metrics
 from cartlake.operators.groups import LargeGroups, running_count
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import join_totals, lookup
 from cartlake.reports import customers, products
-from cartlake.session import shared_folder
+from cartlake.session import deal_by_size, shared_folder
 from cartlake.sources.snapshot import Snapshot
 from tests.support import executed_plan, settings
 
@@ -60,6 +60,25 @@ def test_metrics_prune_columns_and_aggregate_before_the_join(spark, awkward_snap
     assert "Python" not in plan
 
 
+def test_a_joined_metric_shuffles_each_side_once(spark, awkward_snapshot):
+    cleaned = Snapshot(spark, awkward_snapshot).all_cleaned()
+    with settings(spark, LIKE_LARGE_DATA):
+        plans = [executed_plan(metric) for metric in metrics.available_metrics(cleaned).values()]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2, 1]
+
+
+def test_a_key_that_is_listed_very_often_is_still_split(spark, skewed):
+    totals = spark.range(4000).groupBy((F.col("id") % 4000).alias("key")).count()
+    with settings(spark, LIKE_LARGE_DATA):
+        assert "skew=true" in executed_plan(join_totals(totals, skewed, "key", hot_key_rows=5000))
+
+
+def test_tasks_get_even_shares_of_skewed_sizes(spark):
+    sizes = spark.range(2000, numPartitions=1).select(F.when(F.col("id") % 8 == 0, 1000).otherwise(1).alias("size"))
+    shares = [total for _, total in deal_by_size(sizes, "size").groupBy(F.spark_partition_id()).sum("size").collect()]
+    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) - min(shares) <= 1000
+
+
 def test_filters_parse_nothing_twice_and_still_reach_the_scan(spark, awkward_snapshot):
     sales = Snapshot(spark, awkward_snapshot).sales().where("customer_id = 1 AND total_amount BETWEEN 1 AND 9")
     plan = executed_plan(sales)
