@@ -20,17 +20,21 @@ HALF_LIFE_MONTHS = 4
 
 
 def _expected_total(totals: Mapping[int, float], month: int) -> float:
-    """The shop's units in a coming month: those of a year earlier, grown as the last twelve months have.
+    """The shop's units in a coming month: its level, times its growth, times that month's seasonal factor.
 
-    Months are numbered from the cutoff, so `totals` has negative keys. Without a year of history there is no
-    season to go by, and the mean of the last three months with sales stands in.
+    Months are numbered from the cutoff, so `totals` has negative keys. The level is the mean of the last twelve
+    months with sales. Growth compares those with the same months a year before, and the factor compares the month
+    a year before with the level. Each of the two is 1 if there is nothing to compare.
     """
-    comparable = [past for past in range(-12, 0) if past - 12 in totals]
-    if month - 12 in totals and comparable:
-        growth = sum(totals.get(past, 0) for past in comparable) / sum(totals[past - 12] for past in comparable)
-        return totals[month - 12] * growth
-    latest = sorted(totals)[-3:]
-    return sum(totals[past] for past in latest) / max(len(latest), 1)
+    latest = sorted(totals)[-12:]
+    level = sum(totals[past] for past in latest) / max(len(latest), 1)
+    comparable = [past for past in latest if past - 12 in totals]
+    growth = _factor(sum(totals[past] for past in comparable), sum(totals[past - 12] for past in comparable))
+    return level * growth * _factor(totals.get(month % 12 - 12, level), level)
+
+
+def _factor(value: float, base: float) -> float:
+    return value / base if base else 1.0
 
 
 def product_demand_forecast(

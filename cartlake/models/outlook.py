@@ -1,30 +1,31 @@
 """Whether customers will order again, and how much they will spend.
 
 Both models rehearse their forecast in the past: they describe each customer as of an earlier day, and learn
-what followed. That day is a year before the cutoff where the history allows, so the season is the same.
+what followed. They always rehearse twice, on the same season a year earlier and on the latest period, and one
+feature tells the two apart, so that the forecast is made for the right season.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import DAYS_PER_YEAR, days_until, moment, shift_months
 from cartlake.functions.money import exact_sum, round_metric
-from cartlake.models.saving import save_and_reload
+from cartlake.models.saving import fit_or_constant, save_and_reload
 from cartlake.operators.enrichment import paid_orders
+from cartlake.operators.joins import union_all
 from cartlake.session import checkpoint
 from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
-# With fewer customers than this a year before the cutoff, the models learn from the latest period instead.
-MIN_SEASONAL_EXAMPLES = 200
-
 # Orders and spend are also summed with weights that halve every so many days.
 _HALF_LIVES = {"recent": 90, "steady": 365}
 _RIDGE_PENALTY = 1e-3
@@ -57,25 +58,26 @@ def _customers_at(orders: DataFrame, day: date, horizon: timedelta) -> DataFrame
     )
 
 
+def _feature_vector(features: Sequence[Column], off_season: bool) -> Column:
+    return array_to_vector(F.array(*features, F.lit(float(off_season)))).alias("features")
+
+
 def _rehearsal(orders: DataFrame, features: Sequence[Column], outcome: str, cutoff: date, until: date) -> DataFrame:
     """Examples of `features`, `label` and `past_orders`, whose outcomes were all known by the cutoff."""
     horizon = until - cutoff
-    columns = F.array(*features).alias("values"), F.col(outcome).cast("double").alias("label"), "past_orders"
-    for lead in (max(horizon, timedelta(DAYS_PER_YEAR)), horizon):
-        examples = checkpoint(_customers_at(orders, cutoff - lead, horizon).select(*columns))
-        if examples.count() >= MIN_SEASONAL_EXAMPLES:
-            break
-    # Two average customers with different outcomes keep a fit defined even if all real ones agree.
-    average = F.array(*(F.zeroifnull(F.avg(F.col("values")[i])) for i in range(len(features))))
-    neutral = examples.agg(average.alias("values")).selectExpr("values", "explode(array(0D, 1D))", "1L")
-    return examples.union(neutral).withColumn("features", array_to_vector(F.col("values")))
-
-
-def _score(
-    model: GeneralizedLinearRegressionModel, orders: DataFrame, features: Sequence[Column], cutoff: date, until: date
-) -> DataFrame:
+    same_season = timedelta(DAYS_PER_YEAR * math.ceil(horizon.days / DAYS_PER_YEAR))
+    label = F.col(outcome).cast("double").alias("label")
+
+    def examples(lead: timedelta) -> DataFrame:
+        customers = _customers_at(orders, cutoff - lead, horizon)
+        return customers.select(_feature_vector(features, lead != same_season), label, "past_orders")
+
+    return checkpoint(union_all(map(examples, sorted({same_season, horizon}))))
+
+
+def _score(model: Transformer, orders: DataFrame, features: Sequence[Column], cutoff: date, until: date) -> DataFrame:
     customers = _customers_at(orders, cutoff, until - cutoff)
-    return model.transform(customers.withColumn("features", array_to_vector(F.array(*features))))
+    return model.transform(customers.select("*", _feature_vector(features, off_season=False)))
 
 
 def repeat_purchase_model(
@@ -91,7 +93,7 @@ def repeat_purchase_model(
     orders = Snapshot(spark, folder).sales().dropna(subset="customer_id")
     features = [F.log1p(name) for name in ("past_orders", "days_idle", "days_known", "recent_orders", "steady_orders")]
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE_PENALTY)
-    fitted = learner.fit(_rehearsal(orders, features, "ordered_again", cutoff, until))
+    fitted = fit_or_constant(learner, _rehearsal(orders, features, "ordered_again", cutoff, until), default=0.5)
     model = save_and_reload(Lake.at(spark, lake_root), "repeat_purchase", fitted)
     return _score(model, orders, features, cutoff, until).select(
         "customer_id", "past_orders", F.round("prediction", 6).alias("probability"), "ordered_again"
@@ -115,7 +117,7 @@ def customer_value_forecast(
     features = [F.col(name) for name in ("recent_orders", "steady_orders", "recent_spend", "steady_spend")]
     examples = _rehearsal(orders, features, "actual_spend", cutoff, until)
     learner = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE_PENALTY)
-    fitted = learner.fit(examples.withColumn("weight", 1 / F.col("past_orders")))
+    fitted = fit_or_constant(learner, examples.withColumn("weight", 1 / F.col("past_orders")), default=0.0)
     model = save_and_reload(Lake.at(spark, lake_root), "customer_value", fitted)
     predicted = round_metric(F.greatest("prediction", F.lit(0.0))).alias("predicted_spend")
     return _score(model, orders, features, cutoff, until).select("customer_id", "past_spend", predicted, "actual_spend")

@@ -1,14 +1,27 @@
-"""Keeping fitted models in the lake."""
+"""Fitting models, and keeping them in the lake."""
 
 from __future__ import annotations
 
 from typing import TypeVar
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.sources.lake import MODEL_ZONE, Lake
 
-Fitted = TypeVar("Fitted", bound=Model)
+Fitted = TypeVar("Fitted", bound=Transformer)
+
+
+def fit_or_constant(learner: Estimator, examples: DataFrame, default: float) -> Transformer:
+    """Fit a predictor. No fit is defined unless labels differ: then it predicts the one label, or `default`."""
+    label = learner.getOrDefault("labelCol")
+    least, greatest = examples.agg(F.min(label), F.max(label)).first()
+    if least != greatest:
+        return learner.fit(examples)
+    constant = default if least is None else least
+    return SQLTransformer(statement=f"SELECT *, double('{constant!r}') AS prediction FROM __THIS__")
 
 
 def save_and_reload(lake: Lake, name: str, model: Fitted) -> Fitted:

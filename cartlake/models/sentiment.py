@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.bands import NEUTRAL_RATING, onto_rating_scale, valid_rating
 from cartlake.functions.dates import moment, shift_months
 from cartlake.functions.text import words
-from cartlake.models.saving import save_and_reload
+from cartlake.models.saving import fit_or_constant, save_and_reload
 from cartlake.session import checkpoint
 from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import REPORT_DATE, Snapshot
@@ -45,11 +45,9 @@ def review_sentiment_model(
     reviews = Snapshot(spark, folder).reviews("review_id", "review_date", "rating", "review_text")
     reviews = reviews.dropna(subset="review_text").withColumn("rating", valid_rating(F.col("rating")))
     is_example = F.coalesce(F.col("rating").isNotNull() & (F.col("review_date") < moment(cutoff)), F.lit(False))
-    # One wordless, neutral review keeps the fit defined for a shop that has no rated text yet.
-    neutral = spark.sql("SELECT '' AS review_text, :rating AS rating", {"rating": NEUTRAL_RATING})
-    examples = with_text_features(reviews.where(is_example).select(neutral.columns).unionByName(neutral))
+    examples = with_text_features(reviews.where(is_example).select("review_text", "rating"))
     learner = LinearRegression(labelCol="rating", regParam=_RIDGE_PENALTY, maxIter=_ITERATIONS)
-    fitted = learner.fit(checkpoint(examples.drop("review_text")))
+    fitted = fit_or_constant(learner, checkpoint(examples.drop("review_text")), default=NEUTRAL_RATING)
     model = save_and_reload(Lake.at(spark, lake_root), "review_sentiment", fitted)
     return model.transform(with_text_features(reviews.where(~is_example))).select(
         "review_id", "review_date", "rating", onto_rating_scale(F.round("prediction", 4)).alias("text_rating")

@@ -1,12 +1,12 @@
 """The themes of review texts, and which of them go with poor ratings in each category.
 
 Reviews are too short for topic models that learn from one document at a time. So a theme is found as a
-community in the graph of words that share sentences.
+community in the graph of words that share sentences. All words of all sentences take part, and the graph stays
+distributed.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,51 +14,73 @@ from pyspark.sql import functions as F
 from cartlake.functions.bands import POOR, valid_rating
 from cartlake.functions.money import exact_sum
 from cartlake.functions.text import words
-from cartlake.operators.baskets import basket_counts, basket_items, frequent_pairs
+from cartlake.operators.baskets import basket_counts, frequent_pairs
 from cartlake.operators.enrichment import with_category
+from cartlake.operators.graphs import both_ways, communities
+from cartlake.operators.joins import lookup
+from cartlake.operators.versions import top_rows
+from cartlake.session import stage
 from cartlake.sources.snapshot import Snapshot
 
-# The size of the word graph, and so of all that is gathered in one place, however many reviews there are.
-VOCABULARY_SIZE = 1000
-# A word in a greater share of the sentences than this belongs to no theme in particular.
-MAX_SENTENCE_SHARE = 0.1
+# Two words are linked if they meet this much more often than chance would have it, by two standard deviations.
+MIN_LIFT = 1.25
+# A word whose links explain less than this share of its sentences goes with anything, like "honestly".
+MIN_COMPANY = 1 / 3
+# Words that are on average correlated more strongly than this hardly occur apart: they are a stock phrase.
+MAX_CORRELATION = 0.7
 TERMS_SHOWN = 8
 
 _SENTENCE_END = r"[.!?。\n]+"
-# Themes are numbered from 1, and every review also counts under this number.
-_WHOLE_CATEGORY = 0
-
-
-def _communities(weights: np.ndarray) -> list[list[int]]:
-    """Merge the nodes of a small graph for as long as that raises modularity (Newman, 2004)."""
-    shares = weights / max(weights.sum(), 1)
-    gain = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    np.fill_diagonal(gain, -np.inf)
-    members = {node: [node] for node in range(len(weights))}
-    while gain.size and gain.max() > 0:
-        kept, merged = np.unravel_index(gain.argmax(), gain.shape)
-        gain[kept, :] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged, :] = gain[:, merged] = -np.inf
-        members[kept] += members.pop(merged)
-    return sorted(sorted(nodes) for nodes in members.values() if len(nodes) > 1)
-
-
-def find_themes(reviews: DataFrame) -> list[list[str]]:
-    """The words of each theme, commonest first. A sentence counts once, so stock phrases form no theme."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    sentences = reviews.select(F.explode(F.split("review_text", _SENTENCE_END)).alias("sentence")).distinct()
-    terms = sentences.select(words(F.col("sentence")).alias("words"))
-    terms = terms.select(F.xxhash64("words").alias("sentence"), F.explode("words").alias("word"))
-    items = basket_items(terms.where(~F.col("word").isin(stop_words)), "sentence", "word")
-
-    most_sentences = MAX_SENTENCE_SHARE * items.select("basket").distinct().count()
-    usable = basket_counts(items).where(F.col("baskets").between(2, most_sentences))
-    vocabulary = [word for word, _ in usable.orderBy(F.desc("baskets"), "item").take(VOCABULARY_SIZE)]
-    number = {word: position for position, word in enumerate(vocabulary)}
-    weights = np.zeros((len(vocabulary), len(vocabulary)))
-    for one, other, shared in frequent_pairs(items.where(F.col("item").isin(vocabulary)), min_baskets=2).collect():
-        weights[number[one], number[other]] = weights[number[other], number[one]] = shared
-    return [[vocabulary[node] for node in nodes] for nodes in _communities(weights)]
+
+
+def _word_links(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links (`node`, `neighbour`, `weight`) in both directions, and each `node` with its `sentences`.
+
+    The weight is the correlation of the two words over sentences, so being common earns a word nothing.
+    """
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    sentences = reviews.select(F.explode(F.split("review_text", _SENTENCE_END)).alias("sentence"))
+    terms = sentences.withColumn("basket", F.monotonically_increasing_id()).select(
+        "basket", F.posexplode(F.array_except(words(F.col("sentence")), stop_words)).alias("position", "item")
+    )
+    terms = stage(terms)
+    total, items = terms.where(F.col("position") == 0).count(), terms.drop("position")
+    counts = stage(basket_counts(items).toDF("node", "sentences"))
+
+    pairs = both_ways(frequent_pairs(items, min_baskets=2), "item_a", "item_b", "shared")
+    pairs = lookup(lookup(pairs, counts, "node"), counts.toDF("neighbour", "its_sentences"), "neighbour")
+    one, other = F.col("sentences") / max(total, 1), F.col("its_sentences") / max(total, 1)
+    expected = one * other * total
+    correlation = (F.col("shared") - expected) / total / F.sqrt((one * (1 - one)) * (other * (1 - other)))
+    linked = pairs.where(F.col("shared") >= MIN_LIFT * expected + 2 * F.sqrt(expected))
+    links = stage(linked.select("node", "neighbour", correlation.alias("weight"), "shared", "sentences"))
+
+    company = links.groupBy("node").agg(F.sum(F.col("shared") / F.col("sentences")).alias("company"))
+    choosy = company.where(F.col("company") >= MIN_COMPANY).select("node")
+    links = lookup(lookup(links, choosy, "node", "left_semi"), choosy.toDF("neighbour"), "neighbour", "left_semi")
+    return stage(links.select("node", "neighbour", "weight")), counts
+
+
+def find_themes(reviews: DataFrame) -> DataFrame:
+    """Each `word` that belongs to a theme, with its `sentences` and its `topic`: the theme's commonest word."""
+    links, counts = _word_links(reviews)
+    weight = F.col("weight")
+    strengths = links.groupBy("node").agg(F.sum(weight).alias("strength"), F.sum(weight * weight).alias("squares"))
+    members = stage(communities(links).join(strengths, "node").join(counts, "node"))
+    themes = members.groupBy("community").agg(
+        F.min(F.struct(-F.col("sentences"), "node"))["node"].alias("topic"),
+        ((F.count("*") > 1) & (F.sum("squares") / F.sum("strength") <= MAX_CORRELATION)).alias("is_varied"),
+    )
+    themed = lookup(members, themes.where("is_varied"), "community", "inner")
+    return stage(themed.select(F.col("node").alias("word"), "sentences", "topic"))
+
+
+def _figures() -> list[Column]:
+    return [
+        F.count("*").alias("reviews"),
+        (exact_sum("rating") / F.count("*")).alias("mean_rating"),
+        (F.count_if(F.col("rating_category") == POOR) / F.count("*")).alias("poor_share"),
+    ]
 
 
 def review_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,29 +92,27 @@ def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     shop = Snapshot(spark, folder)
     reviews = shop.reviews("product_id", "rating", "rating_category", "review_text").dropna(subset="review_text")
     themes = find_themes(reviews)
-    mentions = [F.arrays_overlap("words", F.split(F.lit(" ".join(theme)), " ")) for theme in themes]
-    rated = reviews.where(valid_rating(F.col("rating")).isNotNull()).withColumn("words", words(F.col("review_text")))
-    figures = (
-        with_category(rated, shop.products())
-        .select("*", F.posexplode(F.array(F.lit(True), *mentions)).alias("topic", "is_mentioned"))
-        .where("is_mentioned")
-        .groupBy("category", "topic")
-        .agg(
-            F.count("*").alias("reviews"),
-            (exact_sum("rating") / F.count("*")).alias("mean_rating"),
-            (F.count_if(F.col("rating_category") == POOR) / F.count("*")).alias("poor_share"),
-        )
-    )
+    leading = top_rows(themes, ["topic"], [F.desc("sentences"), "word"], TERMS_SHOWN, "place")
+    terms = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    labels = leading.groupBy("topic").agg(terms.alias("top_terms"))
+
+    rated = reviews.where(valid_rating(F.col("rating")).isNotNull())
+    rated = rated.withColumn("words", F.array_distinct(words(F.col("review_text")))).drop("review_text")
+    rated = stage(with_category(rated, shop.products()).drop("product_id"))
+    rated = rated.withColumn("review", F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
+    used = lookup(rated.withColumn("word", F.explode("words")), themes.select("word", "topic"), "word", "inner")
+    mentions = used.select("review", "category", "topic", "rating", "rating_category").distinct()
+    # Each category also gets a row without a topic, with which its themes are compared.
+    figures = mentions.unionByName(rated, allowMissingColumns=True).groupBy("category", "topic").agg(*_figures())
     category = Window.partitionBy("category")
 
     def above_category(name: str) -> Column:
-        return F.col(name) - F.min_by(name, "topic").over(category)
+        return F.col(name) - F.max(F.when(F.col("topic").isNull(), F.col(name))).over(category)
 
-    labels = F.lit([", ".join(theme[:TERMS_SHOWN]) for theme in themes]).cast("array<string>")
-    return (
+    ranked = (
         figures.withColumn("rating_gap", above_category("mean_rating"))
         .withColumn("excess_poor_reviews", above_category("poor_share") * F.col("reviews"))
-        .where(F.col("topic") != _WHOLE_CATEGORY)
+        .where(F.col("topic").isNotNull())
         .withColumn("concern_rank", F.row_number().over(category.orderBy(F.desc("excess_poor_reviews"), "topic")))
-        .withColumn("top_terms", F.element_at(labels, F.col("topic")))
     )
+    return ranked.join(labels, "topic").select(*ranked.columns, "top_terms")

@@ -1,4 +1,4 @@
-"""Connected components and PageRank on tables of edges."""
+"""Connected components, communities and PageRank on tables of edges."""
 
 from __future__ import annotations
 
@@ -58,6 +58,38 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
 
 
+def communities(edges: DataFrame) -> DataFrame:
+    """Every `node` with a `community` label that is one of its members, by greedy modularity (Newman, 2004).
+
+    `edges` has `node`, `neighbour` and a positive `weight`, and holds every edge in both directions. In each step,
+    every community names the neighbour with which it would gain most. Two that name each other merge, and lighter
+    ones that name either of them join in. This goes on, on an ever smaller graph, until no merge gains anything.
+    """
+    # Decimal sums do not depend on their order, so both ends of an edge always agree on its gain.
+    edges = edges.select("node", "neighbour", F.col("weight").cast("decimal(28, 9)"))
+    total = edges.agg(F.sum("weight").cast("double")).first()[0]
+    members = edges.select("node", F.col("node").alias("community")).distinct()
+    while True:
+        strengths = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
+        between = lookup(edges.where(F.col("node") != F.col("neighbour")), strengths, "node")
+        between = lookup(between, strengths.toDF("neighbour", "its_strength"), "neighbour")
+        gain = F.col("weight").cast("double") - F.col("strength") * F.col("its_strength") / total
+        is_lighter = (F.col("strength") <= F.col("its_strength")).alias("is_lighter")
+        choice = F.max(F.struct(gain, "neighbour", is_lighter)).alias("choice")
+        choices = between.where(gain > 0).groupBy("node").agg(choice)
+        choices = stage(choices.select("node", "choice.neighbour", "choice.is_lighter"))
+        if choices.isEmpty():
+            return members
+
+        mutual = choices.select("node", "neighbour").intersect(choices.select("neighbour", "node"))
+        cores = mutual.select("neighbour", F.col("node").alias("partner"), F.least("node", "neighbour").alias("component"))
+        joining = lookup(choices, cores, "neighbour", "inner").where("is_lighter OR node = partner")
+        names = stage(joining.select("node", "component"))
+        members = stage(_rename(members, "community", names))
+        renamed = _rename(_rename(edges, "node", names), "neighbour", names)
+        edges = stage(renamed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+
+
 def page_rank(
     edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_lane: int = EDGES_PER_LANE
 ) -> DataFrame:

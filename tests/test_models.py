@@ -74,6 +74,11 @@ def sample():
     return sample_snapshot("sf0.01")
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def sized_sample(request):
+    return sample_snapshot(request.param)
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     """Each model's result on a snapshot, computed once."""
@@ -135,6 +140,24 @@ def test_a_cutoff_at_the_end_of_the_data_forecasts_the_future(spark, sample):
     assert result.actual_spend.sum() == 0 < result.predicted_spend.sum()
 
 
+def test_one_more_customer_does_not_change_how_the_outlook_is_learned(spark, tmp_path):
+    def mean_probability(customers):
+        # The orders are made up. Half of the customers returned a year ago, and a tenth in the latest quarter.
+        days = {"2023-06-01": 1, "2023-11-01": 2, "2024-08-01": 10}
+        orders = [{"customer_id": n, "order_date": day} for day, step in days.items() for n in range(0, customers, step)]
+        result = repeat_purchase_model(spark, write_snapshot(tmp_path / str(customers), raw_orders=orders))
+        return result.agg({"probability": "avg"}).first()[0]
+
+    assert mean_probability(199) == pytest.approx(mean_probability(200), abs=0.01)
+
+
+def test_examples_that_all_agree_give_exactly_their_label(spark, tmp_path):
+    # The reviews are made up.
+    reviews = [{"review_date": "2024-01-01", "review_text": "good", "rating": "5"}, {"review_text": "bad"}]
+    result = review_sentiment_model(spark, write_snapshot(tmp_path, raw_reviews=reviews))
+    assert_rows(result.select("text_rating"), [(5.0,)])
+
+
 def test_segments_are_compact(fitted, sample):
     result = fitted(customer_segments, sample).to_pandas()
     points = np.log1p(result[["recency_days", "frequency", "spend"]].to_numpy(float))
@@ -146,35 +169,35 @@ def test_segments_are_compact(fitted, sample):
     assert ((points - means[result.segment]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_repeat_purchases_are_ranked_and_calibrated(fitted, sample):
-    result = fitted(repeat_purchase_model, sample).to_pandas()
+def test_repeat_purchases_are_ranked_and_calibrated(fitted, sized_sample):
+    result = fitted(repeat_purchase_model, sized_sample).to_pandas()
     again, returning = result.ordered_again, result.ordered_again.sum()
     area_under_curve = (result.probability.rank()[again].mean() - (returning + 1) / 2) / (len(result) - returning)
     assert area_under_curve >= 0.75
     assert error_of(result.probability, again) <= 0.9 * error_of(again.mean(), again)
 
 
-def test_spend_is_ranked_and_adds_up(fitted, sample):
-    result = fitted(customer_value_forecast, sample).to_pandas()
+def test_spend_is_ranked_and_adds_up(fitted, sized_sample):
+    result = fitted(customer_value_forecast, sized_sample).to_pandas()
     assert result.predicted_spend.rank().corr(result.actual_spend.rank()) >= 0.35
     assert 0.5 <= result.predicted_spend.sum() / result.actual_spend.sum() <= 2
 
 
-def test_demand_beats_repeating_september(fitted, sample):
-    result = fitted(product_demand_forecast, sample).to_pandas()
+def test_demand_beats_repeating_september(fitted, sized_sample):
+    result = fitted(product_demand_forecast, sized_sample).to_pandas()
     query = """SELECT product_id, {finite_sum quantity} FROM parsed_lines JOIN one_order USING (order_id)
         WHERE quantity > 0 AND {month order_date} = '2024-09-01' GROUP BY 1"""
-    september = result.product_id.map(dict(fetch(sample, query))).fillna(0)
+    september = result.product_id.map(dict(fetch(sized_sample, query))).fillna(0)
     assert error_of(result.predicted_units, result.actual_units) < error_of(september, result.actual_units)
     totals = result.groupby("forecast_month").sum()
     assert list(totals.predicted_units) == pytest.approx(list(totals.actual_units), rel=0.35)
 
 
 @pytest.mark.parametrize(("model", "share"), [(rating_prediction, 0.93), (review_sentiment_model, 0.85)])
-def test_ratings_beat_the_mean(fitted, sample, model, share):
-    result = fitted(model, sample).to_pandas().dropna(subset="rating")
+def test_ratings_beat_the_mean(fitted, sized_sample, model, share):
+    result = fitted(model, sized_sample).to_pandas().dropna(subset="rating")
     query = "SELECT avg(rating) FROM parsed_reviews WHERE rating BETWEEN 1 AND 5 AND review_date < '2024-07-01'"
-    [(mean,)] = fetch(sample, query)
+    [(mean,)] = fetch(sized_sample, query)
     assert error_of(result[KNOWN_COLUMNS[model][0]], result.rating) <= share**2 * error_of(mean, result.rating)
 
 
@@ -224,14 +247,15 @@ def test_recommendations_beat_the_best_sellers(fitted, sample):
     assert hits >= 1.1 * baseline
 
 
+def themed_reviews(theme, rating):
+    """Made-up reviews, one for every three words of a theme."""
+    texts = (f"Well, the {' '.join(chosen)}." for chosen in combinations(theme, 3))
+    return [{"product_id": 1, "rating": rating, "review_text": text} for text in texts]
+
+
 def test_planted_themes_are_found_and_the_poor_one_ranks_first(spark, tmp_path):
-    # The reviews are made up: each uses three words of one theme, and only the first theme is rated poorly.
     themes = [[f"{theme}x{word}" for word in "abcdef"] for theme in "pqrstuv"]
-    reviews = [
-        {"product_id": 1, "rating": "1" if theme is themes[0] else "5", "review_text": f"Well, the {' '.join(chosen)}."}
-        for theme in themes
-        for chosen in combinations(theme, 3)
-    ]
+    reviews = [review for theme in themes for review in themed_reviews(theme, "1" if theme is themes[0] else "5")]
     listings = [{"product_id": 1, "category": "Toys"}] * 2
     folder = write_snapshot(tmp_path, raw_reviews=[*reviews, {}], raw_products=listings)
     result = review_topics(spark, folder).orderBy("concern_rank").collect()
@@ -240,6 +264,24 @@ def test_planted_themes_are_found_and_the_poor_one_ranks_first(spark, tmp_path):
     assert result[0].excess_poor_reviews == pytest.approx(20 * 6 / 7)
 
 
+def test_the_rarest_and_a_dominant_theme_are_found_among_1200_words(spark, tmp_path):
+    names = [one + other for one in "abcdefghij" for other in "abcdefghijklmnopqrst"]
+    rare, dominant, *others = themes = [[f"{name}x{word}" for word in "abcdef"] for name in names]
+    reviews = themed_reviews(rare, "1") + themed_reviews(dominant, "5") * 200
+    reviews += [review for theme in others for review in themed_reviews(theme, "5") * 2]
+    folder = write_snapshot(tmp_path, raw_reviews=reviews, raw_products=[{"product_id": 1, "category": "Toys"}])
+    result = review_topics(spark, folder).orderBy("concern_rank").collect()
+    found = [row.top_terms.split(", ") for row in result]
+    assert found[0] == rare and sorted(found) == themes
+
+
+def test_the_sample_has_five_themes_and_no_stock_phrase(fitted, sized_sample):
+    themes = {frozenset(terms.split(", ")) for terms in fitted(review_topics, sized_sample)["top_terms"].to_pylist()}
+    subjects = {"material", "price", "size", "support", "delivery"}
+    assert sorted(", ".join(theme & subjects) for theme in themes) == sorted(subjects)
+    assert not {"honestly", "week", "gift", "café", "fine"} & frozenset().union(*themes)
+
+
 def test_topic_figures_are_consistent(fitted, snapshot):
     for row in fitted(review_topics, snapshot).to_pylist():
         assert row["top_terms"] and 0 <= row["poor_share"] <= 1 and abs(row["excess_poor_reviews"]) <= row["reviews"]
