@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS, Kind
@@ -52,11 +52,10 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(profiles)
 
 
-def column_types(files: RawFiles) -> DataFrame:
-    """The type that a reader without a schema would give each column of each readable file.
+def column_counts(files: RawFiles) -> DataFrame:
+    """Per header field of each readable file, how many of its `records` are `present`, `numbers` and `integers`.
 
-    A column is `bigint` if every record has a 64-bit integer in it, `double` if every value present is a
-    number, and otherwise, or if the file has no records, `string`.
+    `is_first` says that no earlier field of the header has the same `column_name`.
     """
     value = F.col("value")
     counts = (
@@ -71,23 +70,34 @@ def column_types(files: RawFiles) -> DataFrame:
             F.count(whole_number(F.when(F.col("number").isNotNull(), value))).alias("integers"),
         )
     )
-    columns = files.readable.select("file_path", "records", F.posexplode("header").alias("position", "column_name"))
-    inferred = (
+    fields = files.readable.select("*", F.posexplode("header").alias("position", "column_name"))
+    is_first = (F.array_position("header", F.col("column_name")) == F.col("position") + 1).alias("is_first")
+    columns = fields.select("dataset", "file_path", "records", "position", "column_name", is_first)
+    return columns.join(counts, ["file_path", "position"], "left").fillna(0)
+
+
+def inferred_type() -> Column:
+    """The type that a reader without a schema would give a column with these `column_counts`.
+
+    It is `bigint` if every record has a 64-bit integer in it, `double` if every value present is a number, and
+    otherwise, or if there are no records, `string`.
+    """
+    return (
         F.when((F.col("records") == 0) | (F.col("numbers") < F.col("present")), "string")
         .when(F.col("integers") == F.col("records"), "bigint")
         .otherwise("double")
     )
-    return (
-        columns.join(counts, ["file_path", "position"], "left")
-        .fillna(0)
-        .select(
-            "file_path",
-            (F.col("position") + 1).alias("column_position"),
-            "column_name",
-            inferred.alias("inferred_type"),
-            F.col("present").alias("present_values"),
-            (F.col("records") - F.col("present")).alias("missing_values"),
-        )
+
+
+def column_types(files: RawFiles) -> DataFrame:
+    """The `inferred_type` of each column of each readable file."""
+    return column_counts(files).select(
+        "file_path",
+        (F.col("position") + 1).alias("column_position"),
+        "column_name",
+        inferred_type().alias("inferred_type"),
+        F.col("present").alias("present_values"),
+        (F.col("records") - F.col("present")).alias("missing_values"),
     )
 
 
