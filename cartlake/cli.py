@@ -15,13 +15,15 @@ from cartlake.jobs import SNAPSHOT_JOBS, STREAMS
 from cartlake.plans.batch import BatchJob
 from cartlake.plans.retries import StageRetries
 from cartlake.quality.audits import audit_outputs
+from cartlake.quality.drift import column_drift
 from cartlake.quality.profiles import column_types
 from cartlake.session import build_session
+from cartlake.sources.compaction import TARGET_FILE_BYTES, compact_table
 from cartlake.sources.lake import Lake
 from cartlake.sources.landing import land_files, raw_inventory
 from cartlake.sources.raw_files import scan_raw_files
-from cartlake.sources.storage import scratch_folder
-from cartlake.streaming.feeds import REFRESH_SECONDS, Feeds, await_all
+from cartlake.sources.storage import run_folder
+from cartlake.streaming.feeds import MAX_FILES_PER_BATCH, REFRESH_SECONDS, Feeds, await_all
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +53,18 @@ def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show which raw files load, and which required columns they lack."""
-    with scratch_folder(spark) as scratch:
-        files = scan_raw_files(spark, Lake(spark, arguments.lake).raw_zone, scratch=scratch)
-        _deliver(column_types(files) if arguments.types else files.report(), arguments)
+    files = scan_raw_files(spark, Lake(spark, arguments.lake).raw_zone)
+    _deliver(column_types(files) if arguments.types else files.report(), arguments)
+
+
+def _drift(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Compare the columns and types of the raw files with those that the last such check saw."""
+    _deliver(column_drift(spark, arguments.source or Lake(spark, arguments.lake).raw_zone, arguments.lake), arguments)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the small files of a Parquet table, partition by partition."""
+    _deliver(compact_table(spark, arguments.table, arguments.target_bytes), arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -71,7 +82,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep tables current from the files that arrive in the lake's drop zone."""
-    feeds = Feeds(Lake(spark, arguments.lake), None if arguments.once else arguments.every, arguments.max_files)
+    every = None if arguments.once else arguments.every
+    feeds = Feeds(Lake(spark, arguments.lake), every, arguments.max_files, arguments.date_format)
     starters = [STREAMS[name] for name in arguments.names]
     await_all(query for start in starters for query in start(feeds, **_given_options(start, as_of=arguments.as_of)))
 
@@ -79,7 +91,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report, check, model or table job on a folder of Parquet exports."""
     job = SNAPSHOT_JOBS[arguments.name]
-    options = _given_options(job, lake_root=arguments.lake, as_of=arguments.as_of, cutoff=arguments.cutoff)
+    options = _given_options(
+        job, lake_root=arguments.lake, as_of=arguments.as_of, cutoff=arguments.cutoff, day_first=arguments.day_first
+    )
     _deliver(job(spark, arguments.snapshot, **options), arguments)
 
 
@@ -88,11 +102,14 @@ def _describe(jobs: dict[str, Callable]) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, shown, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake, shown, dated, parsing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="the root of the lake")
     shown.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead")
     dated.add_argument("--as-of", type=date.fromisoformat, help="the day at which ages and recency are counted")
+    parsing.add_argument(
+        "--date-format", help="a format such as D/M/YYYY, a Spark datetime pattern, 'infer' or 'infer-day-first'"
+    )
 
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -106,22 +123,26 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, lake, shown).add_argument("source", help="the export folder")
     command("inventory", _inventory, lake, shown)
     command("inspect", _inspect, lake, shown).add_argument("--types", action="store_true", help="show column types")
-    run = command("run", _run, lake, dated)
-    run.add_argument("--date-format", help="a Spark datetime pattern, or 'infer' to detect one per column")
+    command("drift", _drift, lake, shown).add_argument("source", nargs="?", help="a folder other than the raw zone")
+    run = command("run", _run, lake, dated, parsing)
     run.add_argument("--no-retry-delay", action="store_true", help="try failed stages again at once")
     command("audit", _audit, lake, shown)
+    compact = command("compact", _compact, shown)
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a merged file")
 
-    stream = command("stream", _stream, lake, dated)
+    stream = command("stream", _stream, lake, dated, parsing)
     stream.add_argument("names", nargs="+", choices=STREAMS, metavar="name", help="one of the streams below")
     stream.add_argument("--every", type=int, default=REFRESH_SECONDS, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="take what has arrived, then stop")
-    stream.add_argument("--max-files", type=int, help="the most files of a data set that one batch takes")
+    stream.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH, help="files of a feed per batch")
 
     job = command("job", _job, dated, shown)
     job.add_argument("name", choices=SNAPSHOT_JOBS, metavar="name", help="one of the jobs below")
     job.add_argument("snapshot", help="the folder of Parquet exports")
-    job.add_argument("--lake", help="where the job keeps its tables and models; by default a new folder")
+    job.add_argument("--lake", help="where the job keeps its tables and models; by default they are not kept")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the day before which a model learns")
+    job.add_argument("--day-first", action="store_true", help="read ambiguous dates with the day first")
     for listing, jobs in ((stream, STREAMS), (job, SNAPSHOT_JOBS)):
         listing.epilog, listing.formatter_class = _describe(jobs), argparse.RawDescriptionHelpFormatter
     return parser
@@ -132,8 +153,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        arguments.action(build_session(arguments.master), arguments)
+        with run_folder(spark):
+            arguments.action(spark, arguments)
     except LakeError as error:
         log.error("%s", error)
         return 1

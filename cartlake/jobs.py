@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from cartlake.models import demand, outlook, ratings, recommendations, segments, sentiment, topics
-from cartlake.plans import changes, deliveries, facts, publish
+from cartlake.plans import changes, deliveries, facts, partners, publish
 from cartlake.quality import audits, keys, profiles, reconciliation, traces
 from cartlake.reports import baskets, customers, identity, products, reviews, sales, sketches
 from cartlake.streaming import accounts, orders, refresh
@@ -54,6 +54,8 @@ SNAPSHOT_JOBS = _by_name(
     changes.catalog_snapshot_diff,
     changes.customer_history,
     facts.order_line_facts,
+    partners.partner_date_formats,
+    partners.partner_order_dates,
     customers.age_group_value,
     customers.top_customers_by_age_group,
     customers.customer_rfm_scores,
@@ -92,6 +94,7 @@ SNAPSHOT_JOBS = _by_name(
 
 # Each takes a lake's feeds, and returns the streaming queries that it started.
 STREAMS = _by_name(
+    refresh.refresh_from_exports,
     refresh.refresh_clean,
     refresh.refresh_customer_metrics,
     refresh.refresh_product_metrics,

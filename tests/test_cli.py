@@ -1,8 +1,11 @@
 """The command line, from a folder of made-up exports to published tables."""
 
+from pathlib import Path
+
 import pytest
 
 from cartlake.cli import main
+from cartlake.session import shared_folder
 from tests.csv_model import write_files
 from tests.support import assert_rows
 
@@ -30,6 +33,14 @@ def test_a_job_takes_the_options_it_knows(spark, lake, awkward_snapshot, tmp_pat
     assert lake.is_published("customers_clean")
 
 
+def test_commands_remove_their_intermediate_tables(spark, lake, tmp_path, capsys):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert main(["drift", write_files(tmp_path / "exports", {"orders.csv": ORDERS}), "--lake", lake.root]) == 0
+    assert "added" in capsys.readouterr().out
+    assert main(["compact", lake.path("tables/raw_columns")]) == 0
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_stream_runs_once(lake):
     header = "order_id,customer_id,order_date,total_amount,order_status,landed_at\r\n"
     drop = header + "1,1,2024-01-05,2,,2024-01-05 10:00:00\r\n"
