@@ -47,7 +47,9 @@ def judge_formats(rows: DataFrame, column: str, by: Sequence[str] = (), day_firs
     preferred = sorted(DAY_FORMATS, key=lambda name: day_first and name.startswith("M"))
     fits = ", ".join(f"sum(if(array_contains(formats, '{name}'), count, 0))" for name in preferred)
     groups = kinds.groupBy(*by).agg(
-        F.sum("count").alias("present_values"), F.expr(f"array({fits})").alias("fits"), F.max("differs").alias("differs")
+        F.sum("count").alias("present_values"),
+        F.expr(f"array({fits})").alias("fits"),
+        F.max("differs").alias("differs"),
     )
     most = F.array_max("fits")
     closest = F.when(most > 0, F.element_at(F.lit(preferred), F.array_position("fits", most).cast("int")))
@@ -108,5 +110,5 @@ def parse_undeclared_dates(
 
 def parse_by_group(rows: DataFrame, column: str, formats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the `date_format` and `ambiguous` of each row's group, and the column `parsed` by it; null without one."""
-    judged = lookup(rows, formats.select(*by, "date_format", "ambiguous"), by)
-    return with_readings(judged, column).withColumn("parsed", F.try_element_at("readings", "date_format")).drop("readings")
+    judged = with_readings(lookup(rows, formats.select(*by, "date_format", "ambiguous"), by), column)
+    return judged.withColumn("parsed", F.try_element_at("readings", "date_format")).drop("readings")

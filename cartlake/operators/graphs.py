@@ -82,7 +82,7 @@ def communities(edges: DataFrame) -> DataFrame:
             return members
 
         mutual = choices.select("node", "neighbour").intersect(choices.select("neighbour", "node"))
-        cores = mutual.select("neighbour", F.col("node").alias("partner"), F.least("node", "neighbour").alias("component"))
+        cores = mutual.selectExpr("neighbour", "node AS partner", "least(node, neighbour) AS component")
         joining = lookup(choices, cores, "neighbour", "inner").where("is_lighter OR node = partner")
         names = stage(joining.select("node", "component"))
         members = stage(_rename(members, "community", names))

@@ -202,7 +202,8 @@ def _with_block_states(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     if states.count() <= MAX_BROADCAST_BLOCKS:
         return lines.select("*", block_key).join(F.broadcast(states), "key").drop("key")
     numbered = lines.select("*", block_key, F.monotonically_increasing_id().alias("line"))
-    return numbered.repartition("key").join(states.hint("merge"), "key").sortWithinPartitions("key", "line").drop("key", "line")
+    gathered = numbered.repartition("key").join(states.hint("merge"), "key")
+    return gathered.sortWithinPartitions("key", "line").drop("key", "line")
 
 
 def _join_fragments(fragments: DataFrame) -> DataFrame:

@@ -95,4 +95,5 @@ def _join_block(runs: Batches) -> Iterator[tuple[pa.Array, int, bool, bool]]:
             unfinished = [texts[ends[-1] :]] if ends[-1] < len(texts) else []
             starts_open, lacks_header = False, lacks_header and header_at < 0
     if unfinished:
-        yield pa.array(["\n".join(pa.concat_arrays(unfinished).to_pylist())]), 0 if lacks_header else -1, starts_open, True
+        rest = "\n".join(pa.concat_arrays(unfinished).to_pylist())
+        yield pa.array([rest]), 0 if lacks_header else -1, starts_open, True

@@ -190,7 +190,8 @@ def _inspect(listed: DataFrame, texts: DataFrame, lines: DataFrame, prefix: str,
         others = files.where(~F.col("is_plain")).select("file")
         described = files.join(others, "file", "left_anti").select(described.columns)
         for name in with_others:
-            rejoined[name], more = csv_records.records_of_lines(_only(lines, prefix, [name]), others, f"{scratch}/{name}")
+            its_lines = _only(lines, prefix, [name])
+            rejoined[name], more = csv_records.records_of_lines(its_lines, others, f"{scratch}/{name}")
             described = described.unionByName(more)
         files = _assess(listed, described, f"{scratch}/all-files")
         plain_lines = lookup(plain_lines, others, "file", "left_anti")

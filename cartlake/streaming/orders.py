@@ -122,6 +122,7 @@ def match_order_lines(feeds: Feeds) -> list[StreamingQuery]:
     the batches within their window. So a batch costs no more as the history grows, yet unlike a join behind a
     watermark this loses no row that comes out of order, and Spark can split a hot order over tasks.
     """
+    spark = feeds.lake.spark
 
     def match(batch: Batch) -> None:
         line_id = F.struct(F.lit(batch.number).alias("batch"), F.monotonically_increasing_id().alias("row"))
@@ -133,10 +134,10 @@ def match_order_lines(feeds: Feeds) -> list[StreamingQuery]:
                 "order_id", "customer_id", "order_date", F.col("landed_at").alias("order_landed_at")
             ),
         }
-        lines, orders = side_by_side(feeds.lake.spark, lambda name: batch.append(name, arrivals[name]), arrivals).values()
+        lines, orders = side_by_side(spark, lambda name: batch.append(name, arrivals[name]), arrivals).values()
         in_reach = _batches_in_reach(batch, lines.select("line_landed_at"), orders.select("order_landed_at"))
         earlier_lines, earlier_orders = (
-            feeds.lake.spark.read.schema(rows.schema).parquet(*(feeds.batch_path(name, number) for number in in_reach))
+            spark.read.schema(rows.schema).parquet(*(feeds.batch_path(name, number) for number in in_reach))
             for name, rows in arrivals.items()
         )
         of_new_lines = _pairs(lines, orders.unionByName(earlier_orders))

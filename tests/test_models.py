@@ -143,8 +143,8 @@ def test_a_cutoff_at_the_end_of_the_data_forecasts_the_future(spark, sample):
 def test_one_more_customer_does_not_change_how_the_outlook_is_learned(spark, tmp_path):
     def mean_probability(customers):
         # The orders are made up. Half of the customers returned a year ago, and a tenth in the latest quarter.
-        days = {"2023-06-01": 1, "2023-11-01": 2, "2024-08-01": 10}
-        orders = [{"customer_id": n, "order_date": day} for day, step in days.items() for n in range(0, customers, step)]
+        days = [("2023-06-01", 1), ("2023-11-01", 2), ("2024-08-01", 10)]
+        orders = [{"customer_id": n, "order_date": day} for day, step in days for n in range(0, customers, step)]
         result = repeat_purchase_model(spark, write_snapshot(tmp_path / str(customers), raw_orders=orders))
         return result.agg({"probability": "avg"}).first()[0]
 
