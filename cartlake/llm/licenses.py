@@ -103,7 +103,9 @@ def _candidate_spans(texts: DataFrame, templates: DataFrame, gram_words: int, ma
     stands_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     bands = diagonals.withColumn("apart", stands_apart).withColumn("band", F.count_if("apart").over(in_order))
     spans = bands.groupBy(*pairing, "band").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first_word"), (F.max("last") + gram_words).alias("end_word")
+        F.sum("votes").alias("votes"),
+        F.min("first").alias("first_word"),
+        (F.max("last") + gram_words).alias("end_word"),
     )
     return spans.where(F.col("votes") >= F.col("needed")).select("doc_id", "template", "first_word", "end_word")
 
@@ -111,8 +113,9 @@ def _candidate_spans(texts: DataFrame, templates: DataFrame, gram_words: int, ma
 def _with_passages(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the `passage` of words that each span covers. Only documents with a span are split again."""
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("template", "first_word", "end_word")).alias("spans"))
+    concerned = only(texts, listed.select("doc_id")).join(listed, "doc_id")
     # The generator keeps Spark from moving the split into the loop over a span's words.
-    split = only(texts, listed.select("doc_id")).join(listed, "doc_id").withColumn("words", F.explode(F.array(_words())))
+    split = concerned.withColumn("words", F.explode(F.array(_words())))
 
     def with_passage(span: Column) -> Column:
         covered = F.transform(F.sequence(span["first_word"], span["end_word"] - 1), lambda at: F.col("words")[at])
@@ -134,7 +137,7 @@ def find_licenses(
     Null and empty texts have no places, and texts of any length are scanned whole. Repeated templates count once.
     Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
-    templates = templates.dropna(subset=["label", "text", "min_score"]).select("label", "min_score", _words()).distinct()
+    templates = templates.select("label", "text", "min_score").dropna().select("label", "min_score", _words()).distinct()
     templates = stage(templates.withColumn("template", F.xxhash64("label", "min_score", "words")))
     if too_short := templates.where(F.size("words") < gram_words).first():
         raise ValueError(f"a template of {too_short.label} has fewer than {gram_words} words")

@@ -47,7 +47,10 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         is_capped = weight * words_per_weight > ceiling
         words, capped, capped_words, free_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_capped), F.sum(F.when(is_capped, ceiling)), F.sum(F.when(~is_capped, weight))
+            F.sum("source_size"),
+            F.count_if(is_capped),
+            F.sum(F.when(is_capped, ceiling)),
+            F.sum(F.when(~is_capped, weight)),
         ).first()
         if capped == capped_before or not free_weight:
             return sources.withColumn("target", F.least(ceiling.cast("double"), weight * words_per_weight))
@@ -148,7 +151,8 @@ def plan_mix(
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("size")
     sizes = stage(identified(docs.select("doc_id", "text", "source")).select("doc_id", "source", _source_key(), size))
-    weights = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    weight = F.sum("weight").cast("double").alias("weight")
+    weights = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(weight)
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size")).join(weights, "key", "left")
     sources = _with_targets(stage(sources.fillna(0.0, "weight")), share, max_epochs)
     sources = sources.withColumn("quota", F.round("target").cast("bigint"))

@@ -70,7 +70,8 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, borders: np.ndarray, seeds
 
 def _scan_suffixes(order: np.ndarray, borders: np.ndarray, larger: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     slots, heads, tails = memoryview(order), memoryview(borders[:-1].copy()), memoryview(borders[1:] - 1)
-    for visited, before, free, step in ((slots, memoryview(larger), heads, 1), (slots[::-1], memoryview(smaller), tails, -1)):
+    scans = (slots, memoryview(larger), heads, 1), (slots[::-1], memoryview(smaller), tails, -1)
+    for visited, before, free, step in scans:
         for position in visited:
             if symbol := before[position]:
                 slot = free[symbol]

@@ -17,9 +17,10 @@ from tests.llm.support import odd_frame, prose, texts_in
 from tests.support import assert_rows
 
 AWKWARD = [
-    "", " ", "\r\n\t x \u00a0\u2028\x1c\x85\u180e", "It's THEY'RE 'S ''ll", "ΟΔΟΣ İstanbul ẞ ǅ K", "e\u0301 \u0301 Å 한글",
-    "a<|endoftext|>b <|ENDOFTEXT|><|startoftext|><|endoftext|>", "12 ½ ٣ Ⅷ", "👩‍👩‍👧 \x00\ufffd", "a" * 1001, "ab" * 500,
-    "." * 77, "\U00011935\U00011930 \U00010d50a \u1ac0\u0323",
+    "", " ", "\r\n\t x \u00a0\u2028\x1c\x85\u180e", "It's THEY'RE 'S ''ll", "ΟΔΟΣ İstanbul ẞ ǅ K",
+    "e\u0301 \u0301 Å 한글",
+    "a<|endoftext|>b <|ENDOFTEXT|><|startoftext|><|endoftext|>", "12 ½ ٣ Ⅷ", "👩‍👩‍👧 \x00\ufffd",
+    "a" * 1001, "ab" * 500, "." * 77, "\U00011935\U00011930 \U00010d50a \u1ac0\u0323",
 ]
 
 

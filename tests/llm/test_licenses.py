@@ -28,7 +28,8 @@ def assert_scanned(result, texts):
 
 
 def test_every_place_of_a_phrase_counts(spark, tmp_path):
-    texts = [None, "", "cc by", "CC BY-NC cc_by_nc cc by cc by nc", "Under the\nMIT license; Apache License, Version 2.0"]
+    texts = [None, "", "cc by", "CC BY-NC cc_by_nc cc by cc by nc"]
+    texts += ["Under the\nMIT license; Apache License, Version 2.0"]
     texts += ["under the MIT licenses", "under the\u00a0mit license", "under the mit x the mit license", "écc by nc"]
     texts += [f"{prose(1, 100_000)} cc by nc", "cc by nc " * 5000, "😀 cc\0by\x7fnc", "All rights reserved."]
     texts = dict(enumerate(texts))

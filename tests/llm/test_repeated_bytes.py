@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -18,7 +19,10 @@ from tests.support import assert_rows
 def by_brute_force(texts, length):
     """Count every window of the corpus."""
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    windows = {key: [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for key, text in encoded.items()}
+    windows = {
+        doc_id: [hash(text[at : at + length]) for at in range(len(text) - length + 1)]
+        for doc_id, text in encoded.items()
+    }
     counts = Counter(window for found in windows.values() for window in found)
     for doc_id, text in encoded.items():
         gone = np.zeros(len(text), bool)
@@ -47,7 +51,7 @@ def test_suffixes_and_prefixes_match_plain_sorting(monkeypatch, wide_bucket):
         text, expected = np.frombuffer(content, np.uint8), sorted(range(len(content)), key=lambda at: content[at:])
         order = suffix_arrays.suffix_array(text)
         assert order.tolist() == expected
-        shared = [0, *(len(commonprefix([content[one:], content[other:]])) for one, other in zip(expected, expected[1:]))]
+        shared = [0, *(len(commonprefix([content[one:], content[other:]])) for one, other in pairwise(expected))]
         assert suffix_arrays.permuted_prefixes(text, order)[order].tolist() == shared
 
 

@@ -54,7 +54,12 @@ def test_only_later_occurrences_go(spark):
     result = remove_repeated_spans(odd_frame(spark, texts)).collect()
     assert_rows(result, by_brute_force(texts))
     changed = {row.doc_id: row.text for row in result if row.text != texts[row.doc_id]}
-    assert changed == {5: f"{prose(5, 16)} {prose(6, 16)}", 7: "", 8: f"{prose(8, 8)} {prose(9, 8)}", 9: f"{prose(10, 40)} "}
+    assert changed == {
+        5: f"{prose(5, 16)} {prose(6, 16)}",
+        7: "",
+        8: f"{prose(8, 8)} {prose(9, 8)}",
+        9: f"{prose(10, 40)} ",
+    }
 
 
 def test_spans_of_a_fixed_number_of_sentences(spark):

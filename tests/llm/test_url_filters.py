@@ -26,11 +26,13 @@ def test_awkward_urls(spark, tmp_path):
 
 
 def test_the_sample_pages(spark, sample):
-    assert_matches_statement(url_filter(spark, sample), URL_VERDICTS_SQL, pages=pq.read_table(f"{sample}/pages.parquet"))
+    table = pq.read_table(f"{sample}/pages.parquet")
+    assert_matches_statement(url_filter(spark, sample), URL_VERDICTS_SQL, pages=table)
 
 
 def test_ties_partial_names_and_colliding_prefixes(spark):
-    rules = [("a.test", "/abc", "block"), ("b.a.test", "/a", "allow"), ("C.test", None, "allow"), ("c.test", "", "block")]
+    rules = [("a.test", "/abc", "block"), ("b.a.test", "/a", "allow")]
+    rules += [("C.test", None, "allow"), ("c.test", "", "block")]
     rules += [(None, "/", "block"), ("test", "/", None), *((f"{n}.invalid", "/", "block") for n in range(2000))]
     urls = ["x://b.a.test/abcd", "x://a.test/abcd", "x://a.test/ab", "x://c.test", "x://d.test/"]
     listed = spark.createDataFrame(rules, RULE_SCHEMA)
