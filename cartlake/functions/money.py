@@ -4,6 +4,9 @@ Adding doubles depends on their order, which flips rounded cents and rankings be
 cure that, but double the cost of an aggregation and cannot hold infinities. So amounts stay doubles, and
 are added as two whole numbers, units and millionths, which doubles add without error. Digits beyond the
 sixth decimal are not cut off; they are added in ordinary floating point.
+
+A sum is the double nearest to the true one up to 9e9. Above that it may be off in its last bit, but is the same
+in any order until the amounts add up to 9e15 in magnitude. Beyond, units are lost as in any sum of doubles.
 """
 
 from __future__ import annotations
