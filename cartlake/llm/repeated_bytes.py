@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -108,10 +108,17 @@ def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     request = F.struct("place.start", "size", "anchor", "digest", "copies")
     requests = pieces.groupBy(F.col("place.owner").alias("owner")).agg(F.collect_list(request).alias("requests"))
 
-    def answer(piece: Column) -> Column:
-        return piece.withField("text", F.substring("text", piece["start"] + 1, piece["size"]))
+    # Spark's own `substring` would copy a whole text for each of its pieces.
+    def cut_out(batch: pa.RecordBatch) -> list:
+        rows = [
+            (piece["anchor"], piece["digest"], piece["copies"], text[piece["start"] : piece["start"] + piece["size"]])
+            for text, requested in zip(batch["text"].to_pylist(), batch["requests"].to_pylist())
+            for piece in requested
+        ]
+        return as_columns(rows, 4)
 
-    return texts.join(requests, "owner").select(F.inline(F.transform("requests", answer))).drop("start", "size")
+    schema = "anchor bigint, digest binary, copies bigint, text binary"
+    return map_slices(texts.join(requests, "owner"), cut_out, schema)
 
 
 def _search_shards(pieces: DataFrame, length: int, shards: int) -> DataFrame:
