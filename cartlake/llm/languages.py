@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import GOLDEN, run_starts
+from cartlake.llm.arrays import GOLDEN
 from cartlake.llm.corpus import as_columns, identified, literal_table, map_slices, without
 
 UNDETERMINED = "und"
@@ -41,6 +42,7 @@ MIN_SCORE = 0.5
 MAX_MACHINES = 512
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
+_BLOCK_BYTES = 1 << 18
 _COST = 10.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
@@ -50,16 +52,22 @@ _SLOPE = 4.0
 Features = tuple[np.ndarray, np.ndarray]
 
 
-def features(text: str) -> Features:
-    """Indices and values of a unit vector: the roots of the hashed counts of all byte n-grams."""
-    data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+def _gram_counts(data: np.ndarray) -> np.ndarray:
+    """The counts, by hash, of the n-grams that begin in the first block of some bytes."""
     grams, hashed = np.ones(len(data) + 1, np.uint64), []
     for last in range(_LONGEST_GRAM):
         grams = (grams[:-1] + data[last:]) * GOLDEN
-        hashed.append((grams >> (64 - _FEATURE_BITS)).astype(np.int32))
-    ordered = np.sort(np.concatenate(hashed))
-    starts = run_starts(ordered)
-    return ordered[starts], np.sqrt(np.diff(starts, append=len(ordered)) / len(ordered), dtype=np.float32)
+        hashed.append(grams[:_BLOCK_BYTES] >> (64 - _FEATURE_BITS))
+    return np.bincount(np.concatenate(hashed).view(np.int64), minlength=1 << _FEATURE_BITS)
+
+
+def features(text: str) -> Features:
+    """Indices and values of a unit vector: the roots of the hashed counts of all byte n-grams."""
+    data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+    blocks = (data[start : start + _BLOCK_BYTES + _LONGEST_GRAM] for start in range(0, len(data), _BLOCK_BYTES))
+    counts = reduce(np.add, map(_gram_counts, blocks))
+    indices = np.flatnonzero(counts > 0)
+    return indices.astype(np.int32), np.sqrt(counts[indices] / counts[indices].sum(), dtype=np.float32)
 
 
 def fit_machine(examples: Sequence[Features], signs: Sequence[int]) -> np.ndarray:
