@@ -137,8 +137,8 @@ def find_licenses(
     Null and empty texts have no places, and texts of any length are scanned whole. Repeated templates count once.
     Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
-    templates = templates.select("label", "text", "min_score").dropna().select("label", "min_score", _words()).distinct()
-    templates = stage(templates.withColumn("template", F.xxhash64("label", "min_score", "words")))
+    templates = templates.select("label", "text", "min_score").dropna().select("label", "min_score", _words())
+    templates = stage(templates.distinct().withColumn("template", F.xxhash64("label", "min_score", "words")))
     if too_short := templates.where(F.size("words") < gram_words).first():
         raise ValueError(f"a template of {too_short.label} has fewer than {gram_words} words")
 
