@@ -1,5 +1,10 @@
 """The ways in which a job refuses its input."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import PySparkException
+
 
 class LakeError(Exception):
     """Base class of the errors that this library raises itself."""
@@ -15,3 +20,14 @@ class LandingError(LakeError):
 
 class InvalidDataError(LakeError):
     """The data itself is wrong, so trying again cannot help."""
+
+
+@contextmanager
+def reporting_bad_data() -> Iterator[None]:
+    """Turn the failure that a bad value causes inside a Spark task into an `InvalidDataError`."""
+    try:
+        yield
+    except PySparkException as error:
+        if error.getCondition() == "USER_RAISED_EXCEPTION":
+            raise InvalidDataError(error.getMessageParameters()["errorMessage"]) from error
+        raise

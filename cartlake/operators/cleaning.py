@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.datasets import CUSTOMERS, DATASETS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS, Dataset, Kind
 from cartlake.errors import InvalidDataError
 from cartlake.functions.bands import age_group, price_category, rating_category
-from cartlake.functions.dates import age_years, date_parts, is_bad_date, parse_datetime
+from cartlake.functions.dates import age_years, date_parts, parse_datetime
 from cartlake.functions.money import line_total
 from cartlake.functions.numbers import coerce_numeric, nan_as_null, whole_number
 from cartlake.functions.text import column_named, missing_as_null, normalize_email, strip_text
@@ -60,19 +60,6 @@ def require_columns(raw: DataFrame, dataset: Dataset) -> None:
         raise InvalidDataError(f"{dataset.name} lacks required columns: {', '.join(absent)}")
 
 
-def require_valid_dates(raw: DataFrame, dataset: Dataset, date_format: DateFormat = None) -> None:
-    """Fail now, reading only the date columns, where cleaning would fail halfway through a write."""
-    complaints = [
-        F.when(is_bad_date(F.col(name), pattern), F.concat(F.lit(f"{name}: "), name))
-        for name, pattern in formats_by_column(raw, dataset, date_format).items()
-    ]
-    if not complaints:
-        return
-    found = raw.select(F.coalesce(*complaints).alias("complaint")).dropna().first()
-    if found:
-        raise InvalidDataError(f"bad date in {dataset.name}.{found.complaint}")
-
-
 def parse_values(raw: DataFrame, dataset: Dataset, date_format: DateFormat = None) -> DataFrame:
     """Type ids, numbers and dates, and turn missing-value markers into nulls in every text column.
 

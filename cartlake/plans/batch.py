@@ -13,12 +13,11 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.datasets import DATASETS
-from cartlake.errors import InvalidDataError, NoInputError
+from cartlake.errors import InvalidDataError, NoInputError, reporting_bad_data
 from cartlake.operators.cleaning import DateFormat, clean
 from cartlake.operators.metrics import available_metrics
 from cartlake.plans.retries import StageRetries, describe
@@ -120,12 +119,8 @@ class BatchJob:
             DATASETS[name].clean_name: clean(table, DATASETS[name], as_of, self.date_format)
             for name, table in raw.items()
         }
-        try:
+        with reporting_bad_data():
             cleaned = self._compute("clean", cleaned)
-        except PySparkException as error:
-            if error.getCondition() == "USER_RAISED_EXCEPTION":
-                raise InvalidDataError(error.getMessageParameters()["errorMessage"]) from error
-            raise
         for name, inspected in self._report.counts.get("load", {}).items():
             if self._report.counts["clean"].get(DATASETS[name].clean_name, inspected) != inspected:
                 raise InvalidDataError(f"the files of {name} changed while they were being read")

@@ -1,7 +1,6 @@
 """The skew-safe operators against plain Python, with limits so low that every group is split."""
 
 import random
-from datetime import datetime
 from itertools import accumulate, combinations
 
 import numpy as np
