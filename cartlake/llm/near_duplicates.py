@@ -4,8 +4,9 @@ Only connectivity is asked for, so a bucket is never expanded into its pairs:
 
 1. Documents with the same set of shingles are represented by one of them.
 2. Each member of a bucket is compared with the bucket's hub. That settles pairs and most groups of copies.
-3. Where members of a bucket are still apart, they are compared in tiles of bounded size. A tile returns only a
-   spanning forest, and members of the bucket's largest connected part are not tiled against each other.
+3. Where members of a bucket are still apart, those with too many shingles of their own are ruled out by counting.
+4. The rest are compared in tiles of bounded size. A tile returns only a spanning forest, and members of the
+   bucket's largest connected part are not tiled against each other.
 
 The components are exactly those that comparing all pairs of every bucket would give.
 """
@@ -24,12 +25,14 @@ from cartlake.llm.corpus import as_columns, identified, map_slices, only, whole_
 from cartlake.llm.sketches import Similarity
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.session import spread, stage
+from cartlake.session import stage
 
 # A tile has two blocks of about so many documents. Longer ones count once per `_BYTES_PER_WEIGHT`.
 BLOCK_DOCUMENTS = 400
 _BYTES_PER_WEIGHT = 8192
 
+_SHAPE = ("core", "core_weight", "other_weight")
+
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> list:
@@ -46,11 +49,11 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(representatives: DataFrame) -> DataFrame:
     """The members of each `bucket` that has several, with their `standing`: most bucket mates first, then by id."""
-    entries = representatives.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
+    entries = representatives.select("doc_id", "n_shingles", "weight", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     mates = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
     standing = F.struct((-mates).alias("rank"), "doc_id").alias("standing")
-    return lookup(entries, shared, "bucket", "inner").select("bucket", "doc_id", "weight", standing)
+    return lookup(entries, shared, "bucket", "inner").select("bucket", "doc_id", "n_shingles", "weight", standing)
 
 
 def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -70,16 +73,15 @@ def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return map_slices(compared, verify, "doc_id bigint, hub struct<rank bigint, doc_id bigint>", ["text", "hub_text"])
 
 
-def _tiles(members: DataFrame, hub_links: DataFrame, block_documents: int) -> DataFrame:
-    """The members of unsettled buckets, once per tile (`bucket`, `low`, `high`) in which they take part.
-
-    Members of the same `part` are linked to the same hub. The heaviest part of a bucket is its core. The others
-    fill the blocks from 0 up and the core those below 0, and a tile pairs any block with one that is not core.
-    """
+def _with_parts(members: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """Replace `standing` by `part`. Members of one part are linked to the same hub, so they are connected."""
     best_hubs = hub_links.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    part = F.least("hub", "standing")["doc_id"].alias("part")
-    members = stage(members.join(best_hubs, "doc_id", "left").select("bucket", "doc_id", "weight", part))
+    with_hubs = members.join(best_hubs, "doc_id", "left")
+    return with_hubs.withColumn("part", F.least("hub", "standing")["doc_id"]).drop("hub", "standing")
+
 
+def _unsettled(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of buckets with several parts, with the heaviest as `core`, `core_weight` and `other_weight`."""
     parts = members.groupBy("bucket", "part").agg(
         F.count("*").alias("size"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
     )
@@ -87,25 +89,55 @@ def _tiles(members: DataFrame, hub_links: DataFrame, block_documents: int) -> Da
         F.sum("size").alias("size"),
         F.bit_xor("roster").alias("roster"),
         F.max(F.struct("weight", "part"))["part"].alias("core"),
-        F.ceil(F.max("weight") / block_documents).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_documents).alias("other_blocks"),
+        F.max("weight").alias("core_weight"),
+        (F.sum("weight") - F.max("weight")).alias("other_weight"),
     )
     # Many bands put the same documents together; one such bucket stands for all.
-    unsettled = (
-        buckets.where((F.col("size") > 2) & (F.col("other_blocks") > 0))
-        .groupBy("size", "roster", "core", "core_blocks", "other_blocks")
+    distinct = (
+        buckets.where((F.col("size") >= min_size) & (F.col("other_weight") > 0))
+        .groupBy("size", "roster", *_SHAPE)
         .agg(F.min("bucket").alias("bucket"))
     )
+    return lookup(members, distinct.select("bucket", *_SHAPE), "bucket", "inner")
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be similar to some bucket mate, given how many of their shingles no other has.
+
+    This is what keeps the buckets of a passage that very many unrelated documents share from being tiled.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        sets = [similarity.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
+        return [np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets))), np.concatenate(sets)]
+
+    concerned = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    shingles = map_slices(concerned, list_shingles, "doc_id bigint, shingle bigint")
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    private = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
+
+    size = F.col("n_shingles")
+    shareable = size - F.zeroifnull("private")
+    hopeful = stage(members.join(private, "doc_id", "left").where(similarity.is_reached(shareable, size + shareable)))
+    sized = lookup(hopeful, hopeful.groupBy("bucket").agg(F.min(size).alias("smallest")), "bucket")
+    return sized.where(similarity.is_reached(shareable, size + F.col("smallest"))).select(members.columns)
 
-    lot, block, partner = F.xxhash64("doc_id", "bucket"), F.col("block"), F.col("partner")
-    in_core = F.col("part") == F.col("core")
-    first_partner = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
+
+def _tiles(unsettled: DataFrame, block_documents: int) -> DataFrame:
+    """Each member once per tile (`bucket`, `low`, `high`) in which it takes part.
+
+    The core fills the blocks below 0 and the others those from 0 up. A tile pairs any block with one that is not
+    core, and compares all its members, so no block needs a tile with itself.
+    """
+    core_blocks, other_blocks = (F.ceil(F.col(name) / block_documents) for name in ("core_weight", "other_weight"))
+    lot, in_core = F.xxhash64("doc_id", "bucket"), F.col("part") == F.col("core")
+    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    block = F.when(in_core, -1 - F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, other_blocks))
     return (
-        lookup(members, unsettled, "bucket", "inner")
-        .withColumn("block", F.when(in_core, -1 - F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, "other_blocks")))
-        .withColumn("partner", F.explode(F.sequence(first_partner, F.col("other_blocks") - 1)))
-        .where(block != partner)
-        .select("bucket", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high"), "doc_id", "part")
+        unsettled.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.when(in_core, 0).otherwise(-core_blocks), other_blocks - 1)))
+        .where(F.col("block") != F.col("partner"))
+        .select("bucket", low, high, "doc_id", "part")
     )
 
 
@@ -116,9 +148,8 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
         ends = tile["doc_id"].to_numpy()[links]
         return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
 
-    tile = ["bucket", "low", "high"]
-    filled = spread(tiles.join(texts, "doc_id"), *tile)
-    return filled.groupBy(*tile).applyInArrow(link_tile, "doc_id bigint, other_id bigint")
+    filled = lookup(tiles, texts, "doc_id", "inner")
+    return filled.groupBy("bucket", "low", "high").applyInArrow(link_tile, "doc_id bigint, other_id bigint")
 
 
 def near_duplicates(
@@ -134,14 +165,16 @@ def near_duplicates(
     """
     texts = identified(docs.select("doc_id", "text")).withColumn("text", whole_text().cast("binary"))
     sketches = stage(_sketch(texts, similarity))
-    same_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest", "buckets")
+    same_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_digest", "n_shingles", "buckets")
     representatives = stage(same_set.agg(F.min("doc_id").alias("doc_id"), F.min_by("weight", "doc_id").alias("weight")))
 
     members = stage(_shared_buckets(representatives))
     candidates = stage(only(texts, members.select("doc_id").distinct()))
     hub_links = stage(_links_to_hubs(members, candidates, similarity))
-    tile_links = _links_in_tiles(_tiles(members, hub_links, block_documents), candidates, similarity)
-    links = tile_links.union(hub_links.select("doc_id", "hub.doc_id"))
+    # In a bucket of two, the comparison with the hub was the only one to make.
+    doubtful = stage(_unsettled(stage(_with_parts(members, hub_links)), min_size=3).drop(*_SHAPE))
+    tiles = _tiles(_unsettled(stage(_within_reach(doubtful, candidates, similarity)), min_size=2), block_documents)
+    links = _links_in_tiles(tiles, candidates, similarity).union(hub_links.select("doc_id", "hub.doc_id"))
 
     components = stage(connected_components(links, "doc_id", "other_id"))
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from cartlake.llm.arrays import GOLDEN, run_starts, scramble
 
+Count = TypeVar("Count", int, np.ndarray, Column)
+
 # A sketch entry holds the number of its pass above this many random bits, so earlier passes always win.
 _VALUE_BITS = 48
 # So many throws per bin fill a sketch in one step nine times out of ten.
@@ -49,12 +53,13 @@ class Similarity:
         placed = scramble(sketch + np.arange(len(sketch), dtype=np.uint64) * GOLDEN)
         return placed.reshape(self.bands, -1).sum(axis=1).view(np.int64)
 
-    def _reached(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def is_reached(self, shared: Count, both_sizes: Count) -> Count:
+        """Whether two sets of that total size are similar, if they share so many elements."""
         return 100 * shared >= self.percent * (both_sizes - shared)
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two sets that are not empty are similar."""
-        return self._reached(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
+        return self.is_reached(len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
 
     def spanning_links(self, sets: Sequence[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
         """Just enough similar pairs, by position, to connect all that similarity connects among some sets.
@@ -62,7 +67,7 @@ class Similarity:
         Sets with the same value in `groups` are known to be connected already.
         """
         sizes = np.array([len(members) for members in sets])
-        similar = self._reached(_overlaps(sets), sizes[:, None] + sizes)
+        similar = self.is_reached(_overlaps(sets), sizes[:, None] + sizes)
         groups = groups.copy()
         for one in np.argsort(-similar.sum(axis=1), kind="stable"):
             partners = np.flatnonzero(similar[one] & (groups != groups[one]))
