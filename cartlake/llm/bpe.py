@@ -79,7 +79,8 @@ class PairIndex:
             self.symbols[places], self.symbols[absorbed], self._next[places] = merged, _NONE, after
             self._previous[after[after != _NONE]] = places[after != _NONE]
             before = self._previous[places]
-            self._add_pairs(np.union1d(places, before[before != _NONE]))
+            changed = np.sort(np.concatenate([places, before[before != _NONE]]))
+            self._add_pairs(changed[run_starts(changed)])
 
 
 def _encode_words(vocabulary: Vocabulary, words: Sequence[str | int]) -> tuple[np.ndarray, np.ndarray]:

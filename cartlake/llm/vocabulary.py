@@ -15,10 +15,13 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from cartlake.functions.text import WHITE_SPACE
+
 NO_MERGE = -1
 
 # The pattern that a byte-level pre-tokenizer applies unless its file gives another.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ANY_GAP_BUT_ONE_SPACE = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 _BEYOND_LATIN = re.compile("[^\x00-ſ]")
 
 
@@ -54,6 +57,8 @@ def _normalizer(step: Mapping) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Tokenizers fold each character alone, so a capital sigma never becomes the word-final form.
             return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return partial(_ANY_GAP_BUT_ONE_SPACE.sub, " ")
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
             return partial(regex.sub, pattern, content.replace("\\", r"\\"))
     raise ValueError(f"unsupported normalizer: {step}")
