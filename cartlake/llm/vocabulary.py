@@ -134,7 +134,7 @@ class Vocabulary:
 
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         parts = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in parts], np.int32).reshape(-1, 3)
+        merges = np.fromiter(((ids[left], ids[right], ids[left + right]) for left, right in parts), (np.int32, 3))
         made_at = np.full(max(ids.values()) + 1, -1)
         np.maximum.at(made_at, merges[:, 2], np.arange(len(merges)))
         if (made_at[merges[:, :2]] >= np.arange(len(merges))[:, None]).any():
