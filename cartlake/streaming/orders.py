@@ -35,7 +35,7 @@ def deduplicate_orders(feeds: Feeds) -> list[StreamingQuery]:
 
     One stream loads the drops, and a second remembers every export, since a repeat may come at any time. Its state
     is kept by an aggregation, which unlike `dropDuplicates` merges copies before the shuffle: a feed that loops on
-    one row floods no task.
+    one row floods no task. The state keeps the `spark.sql.shuffle.partitions` of its first start.
     """
     loading = feeds.on_drops(
         "order_exports", [ORDERS], lambda batch: batch.append("order_exports", batch.cleaned(ORDERS).select(*_EXPORT))
