@@ -11,7 +11,7 @@ from itertools import accumulate, islice
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.errors import NoInputError
+from cartlake.errors import LakeError, NoInputError
 from cartlake.operators.joins import lookup
 from cartlake.session import stage
 from cartlake.sources import storage, swaps
@@ -22,6 +22,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # So many partitions are rewritten by one Spark job, and then swapped in.
 PARTITIONS_PER_STEP = 1000
 
+_FOLDER = "compacted_folder"
+
 
 def _data_files(spark: SparkSession, table: str) -> DataFrame:
     """`file`, `bytes` and the `partition` folder, relative to the table, of every data file."""
@@ -48,6 +50,8 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FI
         swaps.finish_swap(spark, f"{table}/{partition}")
     if not storage.exists(spark, table):
         raise NoInputError(f"there is no table at {table}")
+    if storage.exists(spark, f"{table}/_spark_metadata"):
+        raise LakeError(f"{table} is the output of a file sink, whose log would still name the old files")
 
     files = stage(_data_files(spark, table))
     needs = _partitions(files).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
@@ -87,14 +91,14 @@ def _rewrite(table: str, files: DataFrame, partitions: Sequence[Row]) -> None:
     located = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     byte = F.col("_place.start") + F.pmod(F.xxhash64("_row"), "_place.bytes")
     task = (F.col("_place.first_task") + F.floor(byte * F.col("_place.tasks_per_byte"))).cast("int")
-    dealt = lookup(located, places, "_file", "inner").withColumns({"_task": task, "number_": F.col("_place.number")})
+    dealt = lookup(located, places, "_file", "inner").withColumns({"_task": task, _FOLDER: F.col("_place.number")})
     merged = dealt.drop("_place").repartitionById(first_tasks[-1], F.col("_task"))
 
     with storage.scratch_folder(spark, swaps.staging_area(table)) as scratch:
-        in_order = merged.sortWithinPartitions("number_", "_file", "_row").drop("_task", "_file", "_row")
-        in_order.write.partitionBy("number_").parquet(scratch)
+        in_order = merged.sortWithinPartitions(_FOLDER, "_file", "_row").drop("_task", "_file", "_row")
+        in_order.write.partitionBy(_FOLDER).parquet(scratch)
         for number, folder in enumerate(folders):
-            written = f"{scratch}/number_={number}"
+            written = f"{scratch}/{_FOLDER}={number}"
             if not storage.exists(spark, written):
                 rows.limit(0).write.parquet(written)
             swaps.replace_folder(spark, folder, partial(storage.move, spark, written))

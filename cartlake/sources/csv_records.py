@@ -25,8 +25,8 @@ from cartlake.datasets import DATASETS
 from cartlake.session import stage
 from cartlake.sources.line_tasks import join_lines, summarize_blocks
 
-# The states of up to so many blocks are broadcast, which covers some 250 TB. Beyond it the lines are shuffled.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# The states of up to so many blocks are broadcast, which covers some 130 TB. Beyond it the lines are shuffled.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 _QUOTE = '"'
 

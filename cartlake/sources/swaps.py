@@ -7,6 +7,7 @@ one writer per folder, and a file system that renames folders atomically.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -20,8 +21,9 @@ Writer = Callable[[str], object]
 
 
 def _beside(folder: str, area: str, *names: str) -> str:
-    parent, name = split(folder.rstrip("/"))
-    return join(parent, area, name, *names)
+    """The areas of a partition lie beside its table, where even a reader that ignores no folder misses them."""
+    parent, name = re.fullmatch(r"(.*?)([^/]+(?:/[^/]*=[^/]*)*)", folder.rstrip("/")).groups()
+    return join(parent, area, name.replace("/", "%2F"), *names)
 
 
 def _ready(folder: str) -> str:

@@ -120,7 +120,7 @@ def test_a_stopped_compaction_can_be_run_again(spark, scattered, rename):
         compact_table(spark, scattered)
     compact_table(spark, scattered)
     assert_rows(rows_of(spark, scattered), rows)
-    assert len(data_files(scattered)) == 3
+    assert len(list(Path(scattered).rglob("*.parquet"))) == 3
 
 
 def test_a_table_without_partitions_and_an_absent_one(spark, tmp_path):
