@@ -21,9 +21,11 @@ from cartlake.llm.arrays import offsets, ranges, run_starts
 from cartlake.llm.corpus import map_slices, whole_text
 from cartlake.llm.vocabulary import NO_MERGE, Vocabulary
 
-# The text that shares one index. A rank costs about the same however many places it has, so more is faster.
-INDEXED_BYTES = 6 << 20
+# The text that shares one index. A rank costs about the same however many places it has, so more is faster,
+# but a task needs some fifteen times as much memory.
+INDEXED_BYTES = 4 << 20
 
+_DECODED_AT_ONCE = 64
 _NONE = -1
 
 
@@ -104,17 +106,23 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     numbered = [np.fromiter(map(number_of.__getitem__, vocabulary.splitter.split(t.as_py())), np.int32) for t in texts]
     tokens, starts = _encode_words(vocabulary, list(number_of))
     lengths = np.diff(starts)
-    return pa.array([tokens[ranges(starts[words], lengths[words])] for words in numbered], pa.list_(pa.int32()))
+    borders = offsets([lengths[words].sum() for words in numbered])
+    ids = np.empty(borders[-1], np.int32)
+    for words, (start, end) in zip(numbered, pairwise(borders)):
+        ids[start:end] = tokens[ranges(starts[words], lengths[words])]
+    return pa.ListArray.from_arrays(borders, ids)
 
 
 def decode_ids(vocabulary: Vocabulary, ids: pa.ListArray) -> Iterator[str]:
     """The text of each list of token ids. Broken UTF-8 becomes U+FFFD, and null or unknown ids are skipped."""
-    flat = ids.flatten().fill_null(_NONE).to_numpy()
-    borders = offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
-    unknown = np.flatnonzero((flat < 0) | (flat >= len(vocabulary.spellings)))
-    spelled = vocabulary.spellings.take(np.delete(flat, unknown)).fill_null(b"")
-    tokens = pa.ListArray.from_arrays(borders - np.searchsorted(unknown, borders), spelled)
-    return (text.as_py().decode(errors="replace") for text in pc.binary_join(tokens, vocabulary.separator))
+    for start in range(0, len(ids), _DECODED_AT_ONCE):
+        lists = ids[start : start + _DECODED_AT_ONCE]
+        flat = lists.flatten().fill_null(_NONE).to_numpy()
+        borders = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
+        unknown = np.flatnonzero((flat < 0) | (flat >= len(vocabulary.spellings)))
+        spelled = vocabulary.spellings.take(np.delete(flat, unknown)).fill_null(b"")
+        tokens = pa.ListArray.from_arrays(borders - np.searchsorted(unknown, borders), spelled)
+        yield from (text.as_py().decode(errors="replace") for text in pc.binary_join(tokens, vocabulary.separator))
 
 
 def _schema_of(rows: DataFrame, carried: Sequence[str], *added: str) -> str:

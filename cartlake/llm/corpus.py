@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlake.llm.arrays import offsets
 from cartlake.session import stage
 
 # The most rows of a few numbers each that are broadcast. Larger tables are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 
 
@@ -85,9 +88,12 @@ def map_slices(
 ) -> DataFrame:
     """Apply `work`, which returns the columns of `schema`, to runs of rows of about `slice_bytes`.
 
-    Spark sizes its batches by rows. Cutting them by the length of the columns `sized_by` bounds the memory of a
-    task by the slice and the longest single value, whatever the session's settings.
+    Cutting Spark's batches by the length of the columns `sized_by` bounds the working memory of a task by the slice
+    and the longest single value. The batches themselves are held several times outside the heap, so this also
+    lowers the session's limit on them, unless one was chosen.
     """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -96,12 +102,17 @@ def map_slices(
             return pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
         return pc.binary_length(values).fill_null(0).to_numpy()
 
+    def results(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = offsets(sum(lengths(batch[name]) for name in sized_by) + _BYTES_PER_ROW)
+        even_shares = np.linspace(0, ends[-1], 1 + max(1, round(ends[-1] / slice_bytes)))
+        for start, end in pairwise(np.unique(np.searchsorted(ends, even_shares))):
+            yield pa.record_batch(list(work(batch.slice(start, end - start))), schema=arrow_schema)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(sum(lengths(batch[name]) for name in sized_by) + _BYTES_PER_ROW, dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-            for start, end in pairwise([0, *cuts, len(batch)]):
-                yield pa.record_batch(list(work(batch.slice(start, end - start))), schema=arrow_schema)
+        yield from chain.from_iterable(map(results, batches))
+        # A Python worker outlives its task, and would otherwise keep its peak memory for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     task.__name__ = work.__name__
     return rows.mapInArrow(task, columns)

@@ -47,3 +47,9 @@ def test_slices_are_bounded_by_bytes_and_lose_no_row(spark):
     texts = spark.createDataFrame(pa.table({"text": ["x" * 100] * 200 + [None, "y" * 5000]})).coalesce(1)
     sizes = corpus.map_slices(texts, lambda batch: [[len(batch)]], "n int", slice_bytes=1000).toPandas().n
     assert sizes.sum() == 202 and sizes.max() <= 10
+
+
+def test_spark_sends_small_batches(spark):
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = corpus.map_slices(texts, lambda batch: [[batch.nbytes]], "n int", slice_bytes=10**9).toPandas().n
+    assert sizes.max() <= 1.1 * corpus.BATCH_BYTES
