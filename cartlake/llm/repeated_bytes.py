@@ -26,8 +26,9 @@ from cartlake.operators.joins import lookup
 from cartlake.session import stage
 
 MIN_LENGTH = 400
-SHARD_BYTES = 1 << 20
-
+# The arrays of a shard of this size stay in the processor's cache. One anchor may fill a few times as much.
+SHARD_BYTES = 1 << 18
+_SHARDS_PER_ANCHOR = 4
 _WINDOWS_AT_ONCE = 1 << 18
 
 
@@ -139,7 +140,7 @@ def _repeated_runs(texts: DataFrame, length: int, choices: int, shard_bytes: int
         F.count("*").alias("copies"), F.min(F.struct("owner", "start")).alias("place")
     )
     # With one choice an anchor is the hash of a whole window, so no longer one could split it.
-    is_heavy = (F.sum("size") > shard_bytes) & F.lit(choices > 1)
+    is_heavy = (F.sum("size") > _SHARDS_PER_ANCHOR * shard_bytes) & F.lit(choices > 1)
     distinct = stage(lookup(distinct, distinct.groupBy("anchor").agg(is_heavy.alias("heavy")), "anchor"))
     load = dict(distinct.groupBy("heavy").sum("size").collect())
 

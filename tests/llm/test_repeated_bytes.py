@@ -66,7 +66,7 @@ def test_the_threshold_overlaps_and_odd_rows(spark):
 def test_an_anchor_too_heavy_for_a_shard_is_split_without_loss(spark):
     passage, line = prose("passage", 30), prose("line", 10)[:50]
     texts = {n: f"{prose(n, 20, 'ab')} {(passage, line, '')[n % 3]} {prose(n % 70, 20, 'ab')}" for n in range(200)}
-    assert_like_brute_force(spark, texts, 64, shard_bytes=1000)
+    assert_like_brute_force(spark, texts, 64, shard_bytes=250)
 
 
 def test_the_sample_corpus(spark, sample):
