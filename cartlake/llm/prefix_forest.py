@@ -6,7 +6,8 @@ a bit at a time, until a vector as near as the worst of the best so far would mo
 et al., 2019). So the recall is a parameter, and the work adapts to how near the neighbours are.
 
 The rows are dealt to shards by id, so copies of one vector never pile up. Each shard is a forest of its own, which
-the queries visit in blocks.
+the queries visit in blocks, twice. The first visit only descends. Its best results over all shards are a floor for
+the second, so a shard that holds nothing near is not searched for neighbours that could not count anyway.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import ranges
 from cartlake.llm.corpus import as_columns, identified, map_slices
 from cartlake.operators.joins import lookup
+from cartlake.operators.versions import top_rows
 from cartlake.session import stage
 
 TREES = 60
-SHARD_ROWS = 8_192
-BLOCK_QUERIES = 4_096
+# A task holds one shard and one block of queries, each with about so many bytes of vectors and hash strings.
+PART_BYTES = 16 << 20
 RECALL = 0.95
 
 _BITS = 64
@@ -67,9 +69,12 @@ class Shard:
         return places, self._depth - int((beside ^ keys).min()).bit_length()
 
     def nearest(
-        self, own_id: int, vector: np.ndarray, strings: np.ndarray, count: int, recall: float
+        self, own_id: int, vector: np.ndarray, strings: np.ndarray, floor: float, count: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the `count` nearest rows found, without the row `own_id`."""
+        """The ids and cosines of the `count` nearest rows found, without the row `own_id`.
+
+        `recall` holds for those of them whose cosine is at least `floor`.
+        """
         keys, norm = self._keyed(strings), math.sqrt(np.einsum("i,i", vector, vector))
         low, deepest = self._descend(keys)
         high, unseen = low, self._ids != own_id
@@ -89,7 +94,7 @@ class Shard:
                 ids, scores = np.append(ids, self._ids[rows[contenders]]), np.append(scores, cosines[contenders])
                 best = np.lexsort((ids, -scores))[:count]
                 ids, scores = ids[best], scores[best]
-            if len(scores) == count and self._chance_met(scores[-1], depth) >= recall:
+            if len(scores) == count and self._chance_met(max(floor, scores[-1]), depth) >= recall:
                 break
         return ids, scores
 
@@ -125,41 +130,48 @@ def hash_index(rows: DataFrame, trees: int = TREES, seed: int = 0) -> DataFrame:
     return map_slices(usable.withColumn("dimension", F.size("embedding")), hash_vectors, schema, ["embedding"])
 
 
+def _search_tile(rows: pa.Table, asked: pa.Table, count: int, recall: float) -> pa.Table:
+    found = []
+    if len(rows) and len(asked):
+        shard = Shard(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), _strings(rows))
+        ids, floors = asked["vec_id"].to_pylist(), asked["floor"].to_pylist()
+        for query_id, *query in zip(ids, _matrix(asked["embedding"]), _strings(asked), floors):
+            found += [(query_id, *neighbour) for neighbour in zip(*shard.nearest(query_id, *query, count, recall))]
+    return pa.table(as_columns(found, 3), schema=_FOUND)
+
+
 def nearest_neighbours(
-    index: DataFrame,
-    queries: DataFrame,
-    count: int,
-    recall: float = RECALL,
-    shard_rows: int = SHARD_ROWS,
-    block_queries: int = BLOCK_QUERIES,
+    index: DataFrame, queries: DataFrame, count: int, recall: float = RECALL, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and exact cosine `score` of each query's `count` nearest rows found.
 
-    Both tables come from `hash_index` with the same settings, and should be stored, as they are read twice. Each
+    Both tables come from `hash_index` with the same settings, and should be stored, as they are read again. Each
     true neighbour is found with a chance of at least `recall`. Ties go to the smaller id. A query is compared with
     vectors of its own length, and never with the row of its own id; with fewer candidates it gets all, or no row.
     """
 
-    def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if len(rows) and len(asked):
-            shard = Shard(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), _strings(rows))
-            for query in zip(asked["vec_id"].to_pylist(), _matrix(asked["embedding"]), _strings(asked)):
-                found += [(query[0], *neighbour) for neighbour in zip(*shard.nearest(*query, count, recall))]
-        return pa.table(as_columns(found, 3), schema=_FOUND)
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        size = F.sum(8 * F.col("dimension") + F.length("strings"))
+        return rows.groupBy("dimension").agg(F.ceil(size / part_bytes).alias(name))
 
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias(name))
+    grid = stage(parts(index, "shards").join(parts(queries, "blocks"), "dimension"))
 
-    grid = stage(parts(index, shard_rows, "shards").join(parts(queries, block_queries, "blocks"), "dimension"))
-
-    def tiled(rows: DataFrame, own: str, visited: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, visited: str) -> GroupedData:
         dealt = lookup(rows, grid, "dimension", "inner").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
         visiting = dealt.withColumn(visited, F.explode(F.sequence(F.lit(0), F.col(f"{visited}s") - 1)))
-        columns = [*_TILE, "vec_id", "embedding", "strings"]
-        return visiting.select(*columns).toDF(*columns)
-
-    tiles = tiled(index, "shard", "block").groupBy(*_TILE).cogroup(tiled(queries, "block", "shard").groupBy(*_TILE))
-    found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+        columns = ["shard", "block", *rows.columns]
+        # Naming the columns anew lets Spark tell the sides apart when the queries are rows of the index.
+        return visiting.select(*columns).toDF(*columns).groupBy(*_TILE)
+
+    def search(asking: DataFrame, wanted_recall: float) -> DataFrame:
+        def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
+            return _search_tile(rows, asked, count, wanted_recall)
+
+        tiles = tiled(index, "shard", "block").cogroup(tiled(asking, "block", "shard"))
+        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+        return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+    deepest = search(queries.withColumn("floor", F.lit(-math.inf)), wanted_recall=0.0)
+    floors = deepest.where(F.col("rank") == count).select("query_id", "score").toDF("vec_id", "floor")
+    informed = queries.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+    return search(informed, recall).select("query_id", "rank", "vec_id", "score")

@@ -41,7 +41,7 @@ def test_recall_over_many_shards_and_blocks(spark):
     draw = np.random.default_rng(1)
     vectors = dict(enumerate((draw.normal(size=(200, 24)).repeat(20, 0) + draw.normal(size=(4000, 24)) / 2).tolist()))
     index = stage(hash_index(spark.createDataFrame(embeddings(vectors))))
-    result = nearest_neighbours(index, index.where("vec_id % 50 = 0"), 5, shard_rows=900, block_queries=30)
+    result = nearest_neighbours(index, index.where("vec_id % 50 = 0"), 5, part_bytes=50_000)
     assert recall_of(result, vectors) >= 0.95
 
 
