@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.text import column_named, missing_as_null
 from cartlake.sources import storage
+from cartlake.sources.swaps import replace_folder
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -14,12 +15,17 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 _NO_NULL_MARKER = "\uffff\ufffe"
 
 
-def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV parts from which any standard reader gets the values back unchanged."""
     # A cast shows fractions of a second only where there are any; a format would show them always or never.
     times = {name: column_named(name).cast("string") for name, dtype in table.dtypes if dtype == "timestamp_ntz"}
     writer = table.withColumns(times).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.csv(path, mode=mode, lineSep="\n", **DIALECT)
+    writer.csv(path, mode="overwrite", lineSep="\n", **DIALECT)
+
+
+def publish_csv(table: DataFrame, path: str) -> None:
+    """Like `write_csv`, but what lies at the path stays there until the new parts are all written."""
+    replace_folder(table.sparkSession, path, lambda folder: write_csv(table, folder))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

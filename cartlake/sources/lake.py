@@ -12,7 +12,7 @@ from cartlake.datasets import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, REVIEWS,
 from cartlake.errors import NoInputError
 from cartlake.session import new_folder
 from cartlake.sources import storage
-from cartlake.sources.csv_tables import is_complete, read_csv, write_csv
+from cartlake.sources.csv_tables import is_complete, publish_csv, read_csv
 from cartlake.sources.stored_table import write_partitioned
 from cartlake.sources.swaps import readable_path, replace_folder
 
@@ -130,8 +130,7 @@ class Lake:
         """
         keys = OUTPUTS[name].sorted_by
         # The second sort key lets the rows of an id that is listed very often be spread over several parts.
-        rows = table.orderBy(*keys, F.spark_partition_id()) if keys else table
-        replace_folder(self.spark, self.output_path(name), lambda folder: write_csv(rows, folder))
+        publish_csv(table.orderBy(*keys, F.spark_partition_id()) if keys else table, self.output_path(name))
 
     def is_published(self, name: str) -> bool:
         """Whether an output is there in full."""
