@@ -8,7 +8,7 @@ with the template itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import ascii_lower, broadcast_if_few, identified, only, whole_text
@@ -84,6 +84,20 @@ def _grams(rows: DataFrame, gram_words: int, position: str) -> DataFrame:
     return rows.select(*rows.drop("words").columns, F.posexplode(hashes).alias(position, "gram"))
 
 
+def _without_echoes(diagonals: DataFrame, neighbourhood: WindowSpec) -> DataFrame:
+    """Drop each diagonal whose stretch of the template is covered by a neighbour with more votes.
+
+    Such votes come from words that repeat beside a notice. Merged in, they would stretch its span until it fails.
+    """
+    start, end = F.col("first") - F.col("diagonal"), F.col("last") - F.col("diagonal")
+    neighbours = F.collect_list(F.struct("votes", start.alias("start"), end.alias("end"))).over(neighbourhood)
+
+    def covers(neighbour: Column) -> Column:
+        return (neighbour["votes"] > F.col("votes")) & (neighbour["start"] <= start) & (neighbour["end"] >= end)
+
+    return diagonals.withColumn("neighbours", neighbours).where(~F.exists("neighbours", covers)).drop("neighbours")
+
+
 def _candidate_spans(texts: DataFrame, templates: DataFrame, gram_words: int, max_drift: int) -> DataFrame:
     """`doc_id`, `template`, `first_word` and `end_word` wherever neighbouring diagonals have enough votes."""
     is_exact = F.col("min_score") >= 1
@@ -100,6 +114,7 @@ def _candidate_spans(texts: DataFrame, templates: DataFrame, gram_words: int, ma
         F.count("*").alias("votes"), F.min("position").alias("first"), F.max("position").alias("last")
     )
     in_order = Window.partitionBy(*pairing).orderBy("diagonal")
+    diagonals = _without_echoes(diagonals, in_order.rangeBetween(-max_drift, max_drift))
     stands_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     bands = diagonals.withColumn("apart", stands_apart).withColumn("band", F.count_if("apart").over(in_order))
     spans = bands.groupBy(*pairing, "band").agg(
@@ -132,7 +147,8 @@ def find_licenses(
     A template has a `label`, a `text` of at least `gram_words` words, and a `min_score`. ASCII case and punctuation
     do not count; `wording` is the template without them. Words are numbered from 0 and the end is exclusive. The
     score is 1 less the edit distance as a share of the longer side. A template with `min_score` 1 is reported at
-    every place, overlapping ones included. Others survive gaps and insertions of `max_drift` words each.
+    every place, overlapping ones included. Others survive gaps and insertions of `max_drift` words each, and a
+    word-for-word copy is found even amid repeats of its own phrases.
 
     Null and empty texts have no places, and texts of any length are scanned whole. Repeated templates count once.
     Rows without an id are left out, rows that share one count once, and other columns are ignored.

@@ -49,6 +49,20 @@ def test_edited_notices_are_found_and_scattered_words_are_not(spark):
     assert_rows(found, [(1, "gpl", 10, 39, True), (1, "gpl", 39, 68, True), (2, "gpl", 5, 33, False)])
 
 
+def test_a_notice_is_found_beside_repeats_of_its_own_words(spark):
+    notice = next(text for label, text, _ in COMMON_TEMPLATES if label == "unlicense")
+    texts = {
+        1: f"{notice} The public domain belongs to all.",
+        2: f"This is free! {notice}",
+        3: f"{notice} {'the public domain ' * 2000}{'this is free ' * 2000}{notice}",
+    }
+    places = find_licenses(odd_frame(spark, texts), literal_table(spark, COMMON_TEMPLATES, TEMPLATE_SCHEMA))
+    assert_rows(
+        places.select("doc_id", "first_word", "end_word", "score"),
+        [(1, 0, 11, 1.0), (2, 3, 14, 1.0), (3, 0, 11, 1.0), (3, 12_011, 12_022, 1.0)],
+    )
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="fewer than 3 words"):
         find_licenses(odd_frame(spark, {1: "x"}), literal_table(spark, [("mit", "MIT License", 1.0)], TEMPLATE_SCHEMA))
