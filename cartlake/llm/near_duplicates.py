@@ -3,8 +3,10 @@
 Only connectivity is asked for, so a bucket is never expanded into its pairs:
 
 1. Documents with the same set of shingles are represented by one of them.
-2. Each member of a bucket is compared with the bucket's hub. That settles pairs and most groups of copies.
-3. Where members of a bucket are still apart, those with too many shingles of their own are ruled out by counting.
+2. Each member of a bucket is compared with the bucket's hub. What these links connect is a *part*. That settles
+   pairs and most groups of copies.
+3. Where a bucket still has several parts, members that share too few shingles with other parts are ruled out by
+   counting.
 4. The rest are compared in tiles of bounded size. A tile returns only a spanning forest, and members of the
    bucket's largest connected part are not tiled against each other.
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from cartlake.llm.corpus import as_columns, identified, map_slices, only, whole_text, without
+from cartlake.llm.corpus import as_columns, broadcast_if_few, identified, map_slices, only, whole_text, without
 from cartlake.llm.sketches import Similarity
 from cartlake.operators.graphs import connected_components
 from cartlake.operators.joins import lookup
@@ -31,6 +33,9 @@ from cartlake.session import stage
 BLOCK_DOCUMENTS = 400
 _BYTES_PER_WEIGHT = 8192
 
+# What so many passes of counting leave in doubt is tiled.
+_COUNTING_PASSES = 3
+
 _SHAPE = ("core", "core_weight", "other_weight")
 
 
@@ -57,9 +62,9 @@ def _shared_buckets(representatives: DataFrame) -> DataFrame:
 
 
 def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `doc_id` with the standing of every `hub` of its buckets to which it really is similar."""
+    """Each `doc_id` with the `hub_id` of every hub of its buckets to which it really is similar."""
     hubs = members.groupBy("bucket").agg(F.min("standing").alias("hub"))
-    pairs = lookup(members, hubs, "bucket", "inner").select("doc_id", "hub", F.col("hub.doc_id").alias("hub_id"))
+    pairs = lookup(members, hubs, "bucket", "inner").select("doc_id", F.col("hub.doc_id").alias("hub_id"))
     pairs = pairs.where(F.col("doc_id") != F.col("hub_id")).distinct()
     hub_texts = texts.toDF("hub_id", "hub_text")
 
@@ -67,17 +72,16 @@ def _links_to_hubs(members: DataFrame, texts: DataFrame, similarity: Similarity)
         shingles = cache(similarity.shingles)
         both = zip(batch["text"].to_pylist(), batch["hub_text"].to_pylist())
         confirmed = [similarity.holds(shingles(text), shingles(hub_text)) for text, hub_text in both]
-        return batch.select(["doc_id", "hub"]).filter(pa.array(confirmed, pa.bool_())).columns
+        return batch.select(["doc_id", "hub_id"]).filter(pa.array(confirmed, pa.bool_())).columns
 
     compared = lookup(pairs, hub_texts, "hub_id", "inner").join(texts, "doc_id")
-    return map_slices(compared, verify, "doc_id bigint, hub struct<rank bigint, doc_id bigint>", ["text", "hub_text"])
+    return map_slices(compared, verify, "doc_id bigint, hub_id bigint", ["text", "hub_text"])
 
 
-def _with_parts(members: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """Replace `standing` by `part`. Members of one part are linked to the same hub, so they are connected."""
-    best_hubs = hub_links.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    with_hubs = members.join(best_hubs, "doc_id", "left")
-    return with_hubs.withColumn("part", F.least("hub", "standing")["doc_id"]).drop("hub", "standing")
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `doc_id` with its `part`, once all parts that the two columns of `links` connect have become one."""
+    components = stage(connected_components(links, *links.columns)).toDF("part", "component")
+    return stage(lookup(parts, components, "part").select("doc_id", F.coalesce("component", "part").alias("part")))
 
 
 def _unsettled(members: DataFrame, min_size: int) -> DataFrame:
@@ -102,27 +106,44 @@ def _unsettled(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could be similar to some bucket mate, given how many of their shingles no other has.
+    """The members that could be similar to a bucket mate of another part, given the shingles that other parts have.
 
-    This is what keeps the buckets of a passage that very many unrelated documents share from being tiled.
+    This keeps two kinds of large buckets from being tiled: those of a passage that many unrelated documents share,
+    and those in which large groups of copies meet that resemble each other, but not enough.
     """
 
     def list_shingles(batch: pa.RecordBatch) -> list:
         sets = [similarity.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
-        return [np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets))), np.concatenate(sets)]
+        sizes = list(map(len, sets))
+        return [*(np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "part")), np.concatenate(sets)]
 
-    concerned = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = map_slices(concerned, list_shingles, "doc_id bigint, shingle bigint")
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    private = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
+    concerned = texts.join(broadcast_if_few(members.select("doc_id", "part").distinct()), "doc_id")
+    shingles = map_slices(concerned, list_shingles, "doc_id bigint, part bigint, shingle bigint")
+    holders = shingles.groupBy("shingle").agg((F.min("part") != F.max("part")).alias("in_several_parts"))
+    crossing = broadcast_if_few(holders.where("in_several_parts").select("shingle"))
+    counts = lookup(shingles, crossing, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shareable"))
 
-    size = F.col("n_shingles")
-    shareable = size - F.zeroifnull("private")
-    hopeful = stage(members.join(private, "doc_id", "left").where(similarity.is_reached(shareable, size + shareable)))
+    size, shareable = F.col("n_shingles"), F.col("shareable")
+    hopeful = stage(members.join(counts, "doc_id").where(similarity.is_reached(shareable, size + shareable)))
     sized = lookup(hopeful, hopeful.groupBy("bucket").agg(F.min(size).alias("smallest")), "bucket")
     return sized.where(similarity.is_reached(shareable, size + F.col("smallest"))).select(members.columns)
 
 
+def _still_in_doubt(members: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """The unsettled members that counting cannot rule out.
+
+    Members that are ruled out no longer make the shingles of others look shared. So counting is repeated while some
+    bucket has over a block of members outside its core, as tiles grow with the square of that number.
+    """
+    # In a bucket of two, the comparison with the hub was the only one to make.
+    doubtful = stage(_unsettled(members, min_size=3))
+    for _ in range(_COUNTING_PASSES):
+        doubtful = stage(_unsettled(stage(_within_reach(doubtful.drop(*_SHAPE), texts, similarity)), min_size=2))
+        if doubtful.where(F.col("other_weight") > block_documents).isEmpty():
+            break
+    return doubtful
+
+
 def _tiles(unsettled: DataFrame, block_documents: int) -> DataFrame:
     """Each member once per tile (`bucket`, `low`, `high`) in which it takes part.
 
@@ -142,14 +163,16 @@ def _tiles(unsettled: DataFrame, block_documents: int) -> DataFrame:
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of parts that hold similar documents, just enough of them to connect what each tile connects."""
+
     def link_tile(tile: pa.Table) -> pa.Table:
         sets = [similarity.shingles(text.as_py()) for text in tile["text"]]
         links = np.array(list(similarity.spanning_links(sets, tile["part"].to_numpy())), np.int64).reshape(-1, 2)
-        ends = tile["doc_id"].to_numpy()[links]
-        return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
+        ends = tile["part"].to_numpy()[links]
+        return pa.table({"part": ends[:, 0], "other_part": ends[:, 1]})
 
     filled = lookup(tiles, texts, "doc_id", "inner")
-    return filled.groupBy("bucket", "low", "high").applyInArrow(link_tile, "doc_id bigint, other_id bigint")
+    return filled.groupBy("bucket", "low", "high").applyInArrow(link_tile, "part bigint, other_part bigint")
 
 
 def near_duplicates(
@@ -170,15 +193,13 @@ def near_duplicates(
 
     members = stage(_shared_buckets(representatives))
     candidates = stage(only(texts, members.select("doc_id").distinct()))
-    hub_links = stage(_links_to_hubs(members, candidates, similarity))
-    # In a bucket of two, the comparison with the hub was the only one to make.
-    doubtful = stage(_unsettled(stage(_with_parts(members, hub_links)), min_size=3).drop(*_SHAPE))
-    tiles = _tiles(_unsettled(stage(_within_reach(doubtful, candidates, similarity)), min_size=2), block_documents)
-    links = _links_in_tiles(tiles, candidates, similarity).union(hub_links.select("doc_id", "hub.doc_id"))
+    parts = candidates.select("doc_id", F.col("doc_id").alias("part"))
+    parts = _merged(parts, _links_to_hubs(members, candidates, similarity))
+    doubtful = _still_in_doubt(members.drop("standing").join(parts, "doc_id"), candidates, similarity, block_documents)
+    parts = _merged(parts, _links_in_tiles(_tiles(doubtful, block_documents), candidates, similarity))
 
-    components = stage(connected_components(links, "doc_id", "other_id"))
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = lookup(components, smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
+    smallest = parts.groupBy("part").agg(F.min("doc_id").alias("smallest"))
+    named = lookup(parts, smallest, "part").select("doc_id", "smallest")
     by_set = representatives.join(named, "doc_id", "left").select("set_digest", F.coalesce("smallest", "doc_id"))
     grouped = lookup(sketches, by_set.toDF("set_digest", "smallest"), "set_digest")
     result = grouped.select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))

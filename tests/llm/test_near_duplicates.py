@@ -1,11 +1,13 @@
 """Near duplicates against a comparison of all pairs. The texts are made up."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.llm import near_duplicates as steps
 from cartlake.llm.near_duplicates import near_duplicates
 from cartlake.llm.queries import minhash_dedup
 from cartlake.llm.sketches import fast_sketch
@@ -39,6 +41,24 @@ def test_components_are_those_of_all_pairs(spark, block_documents):
     assert_matches_statement(result, NEAR_DUPLICATES_SQL, documents=documents(texts))
 
 
+def rival_families(size):
+    """Two families of near copies that share 65% of their shingles, and strays too far from both to join them."""
+    common, texts = prose("common", 160).split(), []
+    for family in ("one", "other"):
+        words = common + prose(family, 40).split()
+        texts += [" ".join([*words, f"{family}{number}"]) for number in range(size)]
+        texts += [" ".join([*words, prose((family, number), 70)]) for number in range(3)]
+    return dict(enumerate(texts))
+
+
+def test_large_families_that_share_buckets_are_not_compared_member_by_member(spark):
+    texts = rival_families(100)
+    with patch.object(steps, "_links_in_tiles", wraps=steps._links_in_tiles) as compare:
+        result = near_duplicates(odd_frame(spark, texts), block_documents=10)
+    assert_matches_statement(result, NEAR_DUPLICATES_SQL, documents=documents(texts))
+    assert compare.call_args.args[0].count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 5, 100, 5000])
 def test_sketches_are_full_unbiased_and_concentrated(size):
     draw, estimates = np.random.default_rng(size), []
