@@ -1,8 +1,8 @@
 """Partitioned Parquet tables that jobs update in place, rewriting only the partitions that a change touches.
 
-The tables are plain folders that any tool can read. Replacing partitions is not atomic, so their new content
-is first saved under `_journal/`, and the next update finishes one that was stopped halfway. A table takes
-one writer at a time.
+The tables are plain folders that any tool can read. New partitions are written once, under `_journal/`, and then
+renamed into place; the old ones are kept under `_replaced/`. Several renames are not atomic, so the next update
+finishes one that was stopped halfway. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,18 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.sources import storage
+from cartlake.sources import storage, swaps
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False) -> None:
-    """Replace a table, or with `keep_others` only the partitions that have rows.
-
-    Rebalancing gives a small partition one file, and spreads a hot one over many tasks.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a new table. Rebalancing gives a small partition one file, and spreads a hot one over many tasks."""
+    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -57,7 +53,7 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> None:
         """Build the table anew."""
-        write_partitioned(rows, self.path, self.partition_by)
+        swaps.replace_folder(self.spark, self.path, lambda new: write_partitioned(rows, new, self.partition_by))
         storage.write_text(self.spark, self._journal("created"), "")
 
     def plan_merge(
@@ -82,7 +78,10 @@ class StoredTable:
         if not replacement.partitions:
             return
         with storage.scratch_folder(self.spark, self._journal("copies"), keep_on_error=True) as copy:
-            replacement.rows.write.parquet(copy)
+            write_partitioned(replacement.rows, copy, self.partition_by)
+            for partition in replacement.partitions:
+                if not storage.exists(self.spark, f"{copy}/{partition}"):
+                    replacement.rows.drop(*self.partition_by).limit(0).write.parquet(f"{copy}/{partition}")
             entry = {"copy": basename(copy), "partitions": list(replacement.partitions)}
             storage.write_text(self.spark, self._journal("pending"), json.dumps(entry) + "\n")
             self.recover()
@@ -94,10 +93,8 @@ class StoredTable:
         if not pending.endswith("\n"):
             return
         entry = json.loads(pending)
-        rows = self.spark.read.schema(self.schema).parquet(self._journal("copies", entry["copy"]))
-        write_partitioned(rows, self.path, self.partition_by, keep_others=True)
-        for emptied in set(entry["partitions"]).difference(self._partitions_of(rows)):
-            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{emptied}", "overwrite")
+        for partition in entry["partitions"]:
+            swaps.swap_in(self.spark, self._journal("copies", entry["copy"], partition), f"{self.path}/{partition}")
         storage.write_text(self.spark, self._journal("pending"), "")
 
     def _journal(self, *names: str) -> str:

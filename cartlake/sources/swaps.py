@@ -56,10 +56,15 @@ def replace_folder(spark: SparkSession, folder: str, write: Writer) -> None:
 
 def finish_swap(spark: SparkSession, folder: str) -> None:
     """Put a whole replacement in place, if one is waiting. This may be stopped and repeated at any point."""
-    if storage.exists(spark, _ready(folder)):
+    swap_in(spark, _ready(folder), folder)
+
+
+def swap_in(spark: SparkSession, replacement: str, folder: str) -> None:
+    """Retire `folder` and rename `replacement` to it. Once the replacement is gone, this does nothing."""
+    if storage.exists(spark, replacement):
         if storage.exists(spark, folder):
             retire(spark, folder)
-        storage.move(spark, _ready(folder), folder)
+        storage.move(spark, replacement, folder)
 
 
 def retire(spark: SparkSession, folder: str) -> None:
