@@ -14,6 +14,7 @@ from cartlake.operators.joins import lookup
 from cartlake.session import checkpoint
 from cartlake.sources.lake import MODEL_ZONE, Lake
 from cartlake.sources.snapshot import REPORT_DATE, Snapshot
+from cartlake.sources.swaps import replace_folder
 
 BACKTEST_MONTHS = 6
 # How many reviews at the expected rating each product and customer is assumed to have beforehand.
@@ -24,15 +25,20 @@ def fit_rating_offsets(reviews: DataFrame, path: str) -> None:
     """Save the mean rating, each product's offset from it, and each customer's offset from the sum of both.
 
     Offsets are shrunk towards zero, so an id with few reviews stays close to what is expected without it.
+    The three tables replace those of an earlier fit together, and only when all are written.
     """
+    replace_folder(reviews.sparkSession, path, lambda folder: _write_offsets(reviews, folder))
+
+
+def _write_offsets(reviews: DataFrame, path: str) -> None:
     rest = checkpoint(reviews.select(*PRIOR_REVIEWS, F.col("rating").alias("rest")))
     spark = rest.sparkSession
     mean = F.coalesce(F.try_divide(exact_sum("rest"), F.count("*")), F.lit(NEUTRAL_RATING))
-    rest.agg(F.round(mean, 6).alias("mean")).write.parquet(f"{path}/mean", "overwrite")
+    rest.agg(F.round(mean, 6).alias("mean")).write.parquet(f"{path}/mean")
     rest = rest.withColumn("rest", F.col("rest") - _saved_mean(spark, path))
     for key, prior in PRIOR_REVIEWS.items():
         offset = exact_sum("rest") / (F.count("*") + prior)
-        rest.dropna(subset=key).groupBy(key).agg(offset.alias("offset")).write.parquet(f"{path}/{key}", "overwrite")
+        rest.dropna(subset=key).groupBy(key).agg(offset.alias("offset")).write.parquet(f"{path}/{key}")
         rest = _with_offset(rest, path, key).withColumn("rest", F.col("rest") - F.col("offset"))
 
 

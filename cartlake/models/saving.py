@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.sources.lake import MODEL_ZONE, Lake
+from cartlake.sources.swaps import replace_folder
 
 Fitted = TypeVar("Fitted", bound=Transformer)
 
@@ -25,7 +26,10 @@ def fit_or_constant(learner: Estimator, examples: DataFrame, default: float) ->
 
 
 def save_and_reload(lake: Lake, name: str, model: Fitted) -> Fitted:
-    """Replace the saved model and return the saved copy, so that what is scored is what later jobs will load."""
+    """Replace the saved model and return the saved copy, so that what is scored is what later jobs will load.
+
+    The earlier model stays in place until the new one is whole.
+    """
     path = lake.path(MODEL_ZONE, name)
-    model.write().overwrite().save(path)
+    replace_folder(lake.spark, path, model.save)
     return type(model).load(path)

@@ -11,9 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.models.saving import save_and_reload
 from cartlake.operators.enrichment import recency_frequency_spend
 from cartlake.session import checkpoint
-from cartlake.sources.lake import MODEL_ZONE, Lake
+from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
 
@@ -37,5 +38,5 @@ def customer_segments(
     scaling = StandardScaler(inputCol="logs", outputCol="point", withMean=True)
     clustering = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
     model = Pipeline(stages=[scaling, clustering]).fit(points)
-    model.write().overwrite().save(Lake.at(spark, lake_root).path(MODEL_ZONE, "customer_segments"))
+    model = save_and_reload(Lake.at(spark, lake_root), "customer_segments", model)
     return model.transform(points).select(*buyers.columns, "segment")

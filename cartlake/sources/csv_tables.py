@@ -16,11 +16,11 @@ _NO_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts from which any standard reader gets the values back unchanged."""
+    """Write a new folder of CSV parts from which any standard reader gets the values back unchanged."""
     # A cast shows fractions of a second only where there are any; a format would show them always or never.
     times = {name: column_named(name).cast("string") for name, dtype in table.dtypes if dtype == "timestamp_ntz"}
     writer = table.withColumns(times).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.csv(path, mode="overwrite", lineSep="\n", **DIALECT)
+    writer.csv(path, lineSep="\n", **DIALECT)
 
 
 def publish_csv(table: DataFrame, path: str) -> None:

@@ -14,6 +14,7 @@ from cartlake.functions.dates import day_of
 from cartlake.functions.money import finite_sum
 from cartlake.operators.joins import lookup, union_all
 from cartlake.session import side_by_side
+from cartlake.sources.swaps import replace_folder
 from cartlake.streaming.feeds import ANY_FILE_AGE, Batch, Feeds, await_all
 
 # An order that lands more than this after it was placed is late.
@@ -56,7 +57,7 @@ def deduplicate_orders(feeds: Feeds) -> list[StreamingQuery]:
 
     def write(rows: DataFrame, number: int) -> None:
         # A replayed batch has to be computed again, because that is what updates the state.
-        rows.write.parquet(feeds.batch_path("distinct_orders", number), "overwrite")
+        replace_folder(feeds.lake.spark, feeds.batch_path("distinct_orders", number), rows.write.parquet)
 
     distinct = unseen.select(*_EXPORT).unionByName(exports.where(~has_id))
     return [feeds.start("distinct_orders", distinct.writeStream.outputMode("update").foreachBatch(write)), loading]

@@ -5,13 +5,14 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cartlake.datasets import DATASETS, ORDERS, REVIEWS
 from cartlake.errors import NoInputError
 from cartlake.quality.profiles import column_types, csv_type_inference
 from cartlake.sources import csv_records
 from cartlake.sources.csv_records import fields_of, records_of_lines
-from cartlake.sources.csv_tables import read_csv, write_csv
+from cartlake.sources.csv_tables import publish_csv, read_csv, write_csv
 from cartlake.sources.raw_files import SMALL_FILE_BYTES, scan_raw_files
 from tests import csv_model
 from tests.support import assert_rows, executed_plan, read_csv_parts, sample_snapshot, settings, shuffled_bytes
@@ -154,7 +155,9 @@ def test_published_text_survives_both_readers(spark, tmp_path):
     table = spark.createDataFrame([*rows, (None,) * 4], "id bigint, text string, amount double, time timestamp_ntz")
     path = str(tmp_path / "table")
     write_csv(table, path)
-    write_csv(table, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_csv(table, path)
+    publish_csv(table, path)
     assert [row["text"] for row in read_csv_parts(path)] == [text or "" for text in [*texts, None]]
     assert_rows(read_csv(spark, path, table.schema, verbatim=True), table.collect())
     assert read_csv(spark, path).dropna(subset="text").count() == len(texts) - 3

@@ -8,9 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from cartlake.errors import NoInputError
+from cartlake.models.saving import save_and_reload
 from cartlake.sources import storage
 from cartlake.sources.compaction import compact_table
 from cartlake.sources.layered_table import LayeredTable
@@ -59,6 +61,15 @@ def test_a_stop_during_the_swap_leaves_one_whole_output(spark, lake, rename, row
     assert spark.read.csv(lake.output_path("orders_clean"), header=True).count() == 9
 
 
+def test_a_stopped_save_leaves_the_earlier_model(lake):
+    earlier, later = (SQLTransformer(statement=f"SELECT {value} FROM __THIS__") for value in (1, 2))
+    save_and_reload(lake, "constant", earlier)
+    with stopped_at_rename(1):
+        save_and_reload(lake, "constant", later)
+    assert SQLTransformer.load(lake.path("models/constant")).getStatement() == earlier.getStatement()
+    assert save_and_reload(lake, "constant", later).getStatement() == later.getStatement()
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     def add_up(rows):
