@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlake.llm.arrays import offsets
-from cartlake.session import stage
+from cartlake.session import spread, stage
 
 # The most rows of a few numbers each that are broadcast. Larger tables are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -24,6 +24,7 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
+_ROWS_WORTH_SPREADING = 2_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -43,6 +44,21 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def readable_in_parallel(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet table, stored anew in more files if its own would leave most cores idle.
+
+    Spark cannot split a row group, and many writers put a whole corpus into one. Every pass over the texts would
+    then run in a single task. A table of many files is returned as it is, without running a job.
+    """
+    enough = scan.sparkSession.sparkContext.defaultParallelism // 2
+    # `DataFrame.inputFiles` would fetch the names into Python one by one.
+    if len(scan._jdf.inputFiles()) >= enough:
+        return scan
+    loads = scan.groupBy(F.spark_partition_id()).count()
+    busy_tasks, heaviest = loads.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    return scan if busy_tasks >= enough or heaviest <= _ROWS_WORTH_SPREADING else stage(spread(scan))
+
+
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     """Store a table of fixed-width columns, and mark it for broadcasting if its row count allows."""
     stored = stage(numbers)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import bpe, licenses
 from cartlake.llm.chunk_recipes import exact_duplicates
-from cartlake.llm.corpus import identified, literal_table
+from cartlake.llm.corpus import identified, literal_table, readable_in_parallel
 from cartlake.llm.languages import fit_languages, identify_languages
 from cartlake.llm.mixing import cycling_weights, plan_mix
 from cartlake.llm.near_duplicates import near_duplicates
@@ -37,10 +37,15 @@ QUERY_STRIDE = 50
 NEIGHBOURS = 5
 
 
-def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All `documents` of a folder, in a form that every core can work on."""
+    return readable_in_parallel(read_table(spark, folder, "documents"))
+
+
 def word_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
     """The tokenizer with word ends, by default from the folder that `TOKENIZER_DIR` names."""
     return Vocabulary.from_file(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -53,17 +58,17 @@ def is_held_out() -> Column:
 
 def sentence_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of sentences that occur earlier in the corpus, and how much it lost."""
-    return remove_repeated_spans(read_table(spark, folder))
+    return remove_repeated_spans(read_documents(spark, folder))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of copies, which are equal but for the case of A to Z."""
-    return exact_duplicates(read_table(spark, folder))
+    return exact_duplicates(read_documents(spark, folder))
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out from learning."""
-    docs = read_table(spark, folder)
+    docs = read_documents(spark, folder)
     predicted = identify_languages(docs, fit_languages(docs.where(~is_held_out())))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "family")
 
@@ -75,7 +80,7 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its token ids and of what they decode to."""
-    return bpe.encode(read_table(spark, folder), word_vocabulary(tokenizer_folder), round_trip=True).select(
+    return bpe.encode(read_documents(spark, folder), word_vocabulary(tokenizer_folder), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -85,13 +90,13 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
 
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, linked where they share 75% of their five-word shingles."""
-    return near_duplicates(read_table(spark, folder))
+    return near_duplicates(read_documents(spark, folder))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when all repeated strings of 400 bytes go, and a digest of what it keeps."""
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeated_bytes(read_table(spark, folder)).select(
+    return remove_repeated_bytes(read_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
@@ -108,14 +113,14 @@ def forest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of every document, with sources weighted 5, 2, 1 in turn."""
-    docs = read_table(spark, folder)
+    docs = read_documents(spark, folder)
     usage = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's places of the `BASE_PHRASES`, the labels of all its notices, and their best score or 0."""
-    docs = identified(read_table(spark, folder).select("doc_id", "text"))
+    docs = identified(read_documents(spark, folder).select("doc_id", "text"))
     templates = [*((label, phrase, 1.0) for phrase, label in BASE_PHRASES.items()), *licenses.COMMON_TEMPLATES]
     places = licenses.find_licenses(docs, literal_table(spark, templates, licenses.TEMPLATE_SCHEMA))
     is_base = F.col("wording").isin(*BASE_PHRASES)

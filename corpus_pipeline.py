@@ -15,7 +15,7 @@ from cartlake.llm.chunk_recipes import drop_exact_duplicates
 from cartlake.llm.languages import fit_languages, keep_recognized
 from cartlake.llm.mixing import cycling_weights, mix_documents
 from cartlake.llm.near_duplicates import drop_near_duplicates
-from cartlake.llm.queries import SOURCE_WEIGHTS, is_held_out, read_table, word_vocabulary
+from cartlake.llm.queries import SOURCE_WEIGHTS, is_held_out, read_documents, word_vocabulary
 from cartlake.session import stage
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs

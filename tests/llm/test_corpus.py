@@ -1,10 +1,14 @@
 """What holds for all corpus operators."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from cartlake.llm import corpus, queries
+from tests.llm.support import documents, with_odd_rows, write_table
 from tests.support import assert_rows, executed_plan, settings
 
 QUERIES = [
@@ -53,3 +57,13 @@ def test_spark_sends_small_batches(spark):
     texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
     sizes = corpus.map_slices(texts, lambda batch: [[batch.nbytes]], "n int", slice_bytes=10**9).toPandas().n
     assert sizes.max() <= 1.1 * corpus.BATCH_BYTES
+
+
+def test_a_single_row_group_is_spread_without_losing_a_row(spark, tmp_path):
+    table = with_odd_rows(documents({number: [None, "", f"text {number}"][number % 3] for number in range(3000)}))
+    with patch.object(SparkContext, "defaultParallelism", 8):
+        docs = queries.read_documents(spark, write_table(tmp_path, table))
+        assert len(docs.inputFiles()) == 8
+        assert corpus.readable_in_parallel(docs) is docs
+    assert docs.columns == table.column_names
+    assert_rows(docs, [tuple(row.values()) for row in table.to_pylist()])
