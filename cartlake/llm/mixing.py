@@ -3,7 +3,7 @@
 Each source's documents are shuffled, repeated as often as needed, and cut into blocks of equally many words. The
 van der Corput sequence, mapped through the sources' cumulative weights, says which source fills each slot of the
 mix, and a source's n-th slot gets its n-th block. So every stretch of the mix has nearly the target proportions.
-Only ids and sizes are moved, and no step holds a source, or the list of sources, in one task.
+Planning moves only ids and sizes, and no step holds a source, or the list of sources, in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ BLOCK_WORDS = 2048
 MAX_EPOCHS = 3
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_SPACE = r"[\x20\x09-\x0D]*"
 
 
 def _source_key() -> Column:
@@ -172,3 +173,29 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options: float) -> Data
     times = broadcast_if_few(usage.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")))
     packed = docs.select("doc_id", F.struct("*").alias("row")).join(times, "doc_id")
     return packed.select("row", F.explode(F.array_repeat(F.lit(0), "times"))).select("row.*")
+
+
+def mix_blocks(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:
+    """The mix of `plan_mix` as text: one row per block, to be read in the order of `slot`.
+
+    A block has its `source`, `n_words`, and the `passages` (`doc_id`, `text`) that fill it, in order. Each word
+    keeps the white space after it, so a document's passages join up to its text from the first word on. Texts are
+    split once however often they are taken, and no group is larger than a block or a document's list of blocks.
+    Nulls, repeated rows and empty tables are treated as in `plan_mix`.
+    """
+    docs = identified(docs.select("doc_id", "text", "source"))
+    wanted = F.collect_list(F.struct("slot", "position", "first_word", "n_words")).alias("stretches")
+    by_document = stage(plan_mix(docs, weights, **options).stretches.groupBy("doc_id").agg(wanted))
+    # The generator keeps Spark from moving the split into the loop over a stretch's words.
+    words = F.explode(F.array(F.regexp_extract_all("text", F.lit(_WORD + _SPACE), 0)))
+    split = docs.join(by_document, "doc_id").withColumn("words", words)
+
+    def with_text(stretch: Column) -> Column:
+        taken = F.sequence(stretch["first_word"], stretch["first_word"] + stretch["n_words"] - 1)
+        return stretch.withField("text", F.concat_ws("", F.transform(taken, lambda at: F.col("words")[at])))
+
+    passages = split.select("doc_id", "source", F.inline(F.transform("stretches", with_text)))
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct("doc_id", "text").alias("passage"))))
+    return passages.groupBy("slot", "source").agg(
+        F.sum("n_words").alias("n_words"), in_order["passage"].alias("passages")
+    )

@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartlake.llm.mixing import mix_documents, plan_mix
+from cartlake.llm.mixing import mix_blocks, mix_documents, plan_mix
 from cartlake.llm.queries import source_mix
-from tests.llm.support import documents, odd_frame, with_odd_rows, words_of, write_table
+from tests.llm.support import documents, odd_frame, prose, with_odd_rows, words_of, write_table
 from tests.support import assert_rows, rows_in
 
 WEIGHTS = "source string, weight double"
@@ -80,3 +80,18 @@ def test_documents_come_back_whole_and_repeated(spark):
     rows = mixed.collect()
     assert mixed.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
     assert sorted(Counter(row.doc_id for row in rows).values()) == [1, 1, 1, 1, 1, 3]
+
+
+def test_blocks_in_slot_order_spell_out_the_documents(spark):
+    texts = {n: " " + prose(n, 1 + 7 * n).replace(". ", ".\n\t") for n in range(12)}
+    texts |= {20: None, 21: "", 22: " \n", 23: prose("long", 20_000)}
+    weights = spark.createDataFrame([(None, 1.0)], WEIGHTS)
+    blocks = sorted(mix_blocks(odd_frame(spark, texts), weights, block_words=50).collect())
+    spelled = {}
+    for block in blocks:
+        assert block.n_words == sum(len(words_of(passage.text)) for passage in block.passages)
+        for doc_id, text in block.passages:
+            spelled[doc_id] = spelled.get(doc_id, "") + text
+    assert {block.n_words for block in blocks[:-1]} == {50}
+    assert spelled == {doc_id: text.lstrip() for doc_id, text in texts.items() if words_of(text)}
+    assert mix_blocks(odd_frame(spark, texts).limit(0), weights).collect() == []
