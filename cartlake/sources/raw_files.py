@@ -145,7 +145,7 @@ def scan_raw_files(
     if not storage.exists(spark, folder):
         raise NoInputError(f"there is no raw zone at {folder}")
     prefix = f"{storage.uri(spark, folder)}/"
-    texts, lines = (_only(_scan(spark, [folder], whole, small_file_bytes), prefix, datasets) for whole in (True, False))
+    texts, lines = (_only(rows, prefix, datasets) for rows in _scan(spark, [folder], small_file_bytes))
     listed = data_files(_only(storage.files_behind(lines), prefix, datasets), prefix, NAMED_FILES)
     return _inspect(listed, texts, lines, prefix, scratch or new_folder(spark, "raw-scan"))
 
@@ -153,17 +153,15 @@ def scan_raw_files(
 def scan_dataset_folder(spark: SparkSession, zone: str, dataset: Dataset, scratch: str) -> RawFiles:
     """The same as `scan_raw_files`, for all CSV files in or below the zone's folder of one data set."""
     prefix = f"{storage.uri(spark, zone)}/"
-    texts, lines = (_scan(spark, [f"{zone}/{dataset.name}"], whole, SMALL_FILE_BYTES) for whole in (True, False))
+    texts, lines = _scan(spark, [f"{zone}/{dataset.name}"], SMALL_FILE_BYTES)
     return _inspect(data_files(storage.files_behind(lines), prefix, FILES_IN_FOLDERS), texts, lines, prefix, scratch)
 
 
 def scan_listed_files(listed: DataFrame, prefix: str, scratch: str) -> RawFiles:
-    """The same as `scan_raw_files`, for a bounded number of `data_files` with their `path` and `length`."""
-    spark, lengths = listed.sparkSession, dict(listed.select("path", "length").collect())
-    small = [path for path, length in lengths.items() if length <= SMALL_FILE_BYTES]
-    large = [path for path, length in lengths.items() if length > SMALL_FILE_BYTES]
-    texts, lines = _scan(spark, small, True, SMALL_FILE_BYTES), _scan(spark, large, False, SMALL_FILE_BYTES)
-    return _inspect(listed.drop("path", "length"), texts, lines, prefix, scratch)
+    """The same as `scan_raw_files`, for a bounded number of `data_files` with their `path`."""
+    paths = [file.path for file in listed.select("path").collect()]
+    texts, lines = _scan(listed.sparkSession, paths, SMALL_FILE_BYTES)
+    return _inspect(listed.drop("path"), texts, lines, prefix, scratch)
 
 
 def data_files(files: DataFrame, prefix: str, pattern: str) -> DataFrame:
@@ -206,15 +204,13 @@ def scan_file_table(files: DataFrame) -> RawFiles:
     return _summarize(_assess(texts.drop("text"), csv_records.describe_records(records)), records, prefix="")
 
 
-def _scan(spark: SparkSession, paths: list[str], whole: bool, small_file_bytes: int) -> DataFrame:
-    """`file`, `block` and `text` of each small file as a whole, or else of each line of the large files."""
+def _scan(spark: SparkSession, paths: list[str], small_file_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """`file`, `block` and `text` of each small file as a whole, and of each line of the others, from one listing."""
+    lines = spark.read.options(**_SCAN_OPTIONS).text(paths)
+    texts = storage.with_option(lines, "wholetext", "true")
     is_small = F.col("_metadata.file_size") <= small_file_bytes
-    return (
-        spark.read.options(**_SCAN_OPTIONS)
-        .text(paths, wholetext=whole)
-        .where(is_small if whole else ~is_small)
-        .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text")
-    )
+    columns = ["_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS text"]
+    return texts.where(is_small).selectExpr(columns), lines.where(~is_small).selectExpr(columns)
 
 
 def _only(rows: DataFrame, prefix: str, name_starts: Iterable[str]) -> DataFrame:
@@ -237,25 +233,38 @@ def _assess(listed: DataFrame, described: DataFrame, path: str | None = None) ->
     return stage(files, path)
 
 
+def _column_names(files: DataFrame) -> DataFrame:
+    """One row per `dataset` and column `name`, and one with a null name for the data set's unreadable files.
+
+    Names sort by `place` as they stand in the header with the most records. A file's `records` and the `bytes` of
+    its description count once, under its first name.
+    """
+    usable_header = F.when(F.col("error").isNull(), F.col("header")).alias("header")
+    size = F.sum(F.octet_length(F.concat_ws("", "file", "file_path", "header_text", "header"))).alias("bytes")
+    layouts = files.groupBy("dataset", usable_header).agg(F.sum("records").alias("records"), size)
+    names = layouts.select("*", F.posexplode_outer("header").alias("position", "name"))
+    is_first = (F.zeroifnull("position") == 0).cast("int")
+    return names.groupBy("dataset", "name").agg(
+        F.min(F.struct(-F.col("records"), "header", "position")).alias("place"),
+        *(F.sum(is_first * F.col(total)).alias(total) for total in ("records", "bytes")),
+    )
+
+
 def _summarize(
     files: DataFrame, records: DataFrame, prefix: str, rejoined: dict[str, DataFrame] | None = None
 ) -> RawFiles:
     """Log the unreadable files, and find the columns and the size of each data set."""
-    # One row per distinct header of a data set, and one with a null header for its unreadable files.
-    usable_header = F.when(F.col("error").isNull(), F.col("header")).alias("header")
-    size = F.sum(F.octet_length(F.concat_ws("", "file", "file_path", "header_text", "header"))).alias("bytes")
-    layouts = files.groupBy("dataset", usable_header).agg(F.sum("records").alias("records"), size).collect()
-    if any(layout.header is None for layout in layouts):
+    names = _column_names(files).collect()
+    if any(column.name is None for column in names):
         for failed in files.dropna(subset="error").select("file_path", "error").toLocalIterator():
             log.warning("skipping %s: %s", failed.file_path, failed.error)
 
     columns: dict[str, list[str]] = {}
     counts: Counter[str] = Counter()
-    # The layout with the most records decides the order of a data set's columns.
-    for layout in sorted((row for row in layouts if row.header), key=lambda row: (-row.records, row.header)):
-        columns[layout.dataset] = list(dict.fromkeys(columns.get(layout.dataset, []) + layout.header))
-        counts[layout.dataset] += layout.records
-    listing_bytes = sum(layout.bytes for layout in layouts)
+    for column in sorted((column for column in names if column.name is not None), key=lambda column: column.place):
+        columns.setdefault(column.dataset, []).append(column.name)
+        counts[column.dataset] += column.records
+    listing_bytes = sum(column.bytes for column in names)
     return RawFiles(files, records, rejoined or {}, prefix, columns, dict(counts), listing_bytes)
 
 

@@ -41,6 +41,14 @@ def files_behind(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file"))
 
 
+def with_option(scan: DataFrame, name: str, value: str) -> DataFrame:
+    """A bare file scan with one reader option changed. It shares the listing, so both see exactly the same files."""
+    spark, files = scan.sparkSession, scan._jdf.queryExecution().analyzed().relation()
+    layout = files.location(), files.partitionSchema(), files.dataSchema(), files.bucketSpec(), files.fileFormat()
+    changed = files.copy(*layout, files.options().updated(name, value), spark._jsparkSession)
+    return DataFrame(spark._jsparkSession.baseRelationToDataFrame(changed), spark)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)

@@ -3,6 +3,7 @@
 import csv
 import random
 from datetime import datetime
+from itertools import permutations
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -142,6 +143,21 @@ def test_a_large_plain_file_is_read_in_parallel_without_a_shuffle(spark, tmp_pat
     assert_rows(table, [(n,) for n in range(5000)])
 
 
+def test_the_zone_is_listed_once(spark, tmp_path):
+    discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    files = {f"orders-{n}.csv": "order_id\n" + "1\n" * n for n in range(100)}
+    before = discovered.getCount()
+    scanned = scan_raw_files(spark, csv_model.write_files(tmp_path, files), small_file_bytes=100)
+    assert scanned.table(ORDERS).count() == sum(range(100))
+    assert len(files) <= discovered.getCount() - before < 1.5 * len(files)
+
+
+def test_the_header_with_the_most_records_orders_the_columns(spark, tmp_path):
+    files = {f"orders-{n}.csv": ",".join(names) + "\n1\n" for n, names in enumerate(permutations("abcd"))}
+    scanned = scan_raw_files(spark, csv_model.write_files(tmp_path, files | {"orders.csv": "d,b,d\n1\n2\n"}))
+    assert (scanned.columns, scanned.record_counts) == ({"orders": ["d", "b", "a", "c"]}, {"orders": 26})
+
+
 def test_an_absent_zone_fails_and_an_empty_one_has_no_tables(spark, tmp_path):
     assert scan_raw_files(spark, str(tmp_path)).tables() == {}
     with pytest.raises(NoInputError):
