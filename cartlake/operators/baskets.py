@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, union_all
@@ -101,7 +101,29 @@ def _missed_meetings(candidates: DataFrame, held_back: DataFrame, in_large: Data
     return meetings.select(*_PAIR, F.lit(1).alias("shared"))
 
 
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
+def _grown() -> Column:
+    return F.array_append("items", F.col("item")).alias("items")
+
+
+def _suffixes(leftovers: DataFrame, chunk_size: int) -> DataFrame:
+    """Each set of `items` grown by each item of its leftover but the last, with the `rest` after that item.
+
+    That is quadratic in a leftover's length, so a long one is dealt to many tasks, each of which takes a chunk.
+    """
+    length = F.size("rest")
+    chunk_starts = F.explode(F.sequence(F.lit(1), length, F.lit(chunk_size)))
+    tails = leftovers.where(length > chunk_size).withColumn("start", chunk_starts)
+    tails = spread(tails.withColumn("rest", F.slice("rest", "start", length)).drop("start"))
+    return (
+        leftovers.where(length <= chunk_size)
+        .unionByName(tails)
+        .select("*", F.posexplode(F.slice("rest", 1, chunk_size)).alias("position", "item"))
+        .where(F.col("position") < length - 1)
+        .select(_grown(), F.slice("rest", F.col("position") + 2, length).alias("rest"), "baskets")
+    )
+
+
+def frequent_sets(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Every set of `items`, of any size, with the number of `baskets` that hold it, if at least `min_baskets`.
 
     Sets grow by one item per step, rarest first, and only frequent sets are grown. Beside each set lies what is
@@ -119,20 +141,14 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         .agg(rarest_first.alias("rest"))
         .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
     )
-    grown = F.array_append("items", F.col("item")).alias("items")
     total = F.sum("baskets").alias("baskets")
     while True:
-        leftovers = checkpoint(
-            leftovers.select("*", F.posexplode("rest").alias("position", "item"))
-            .where(F.col("position") < F.size("rest") - 1)
-            .groupBy(grown, F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"))
-            .agg(total)
-        )
+        leftovers = checkpoint(_suffixes(leftovers, chunk_size).groupBy("items", "rest").agg(total))
         counts = leftovers.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(total)
         extensions = stage(counts.where(F.col("baskets") >= min_baskets))
         if extensions.isEmpty():
             return union_all(levels).withColumn("items", F.sort_array("items"))
-        levels.append(extensions.select(grown, "baskets"))
+        levels.append(extensions.select(_grown(), "baskets"))
         allowed = extensions.groupBy("items").agg(F.collect_list("item").alias("allowed"))
         leftovers = lookup(leftovers, allowed, "items", "inner").select(
             "items", F.array_intersect("rest", "allowed").alias("rest"), "baskets"

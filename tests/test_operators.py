@@ -15,7 +15,7 @@ from cartlake.operators.graphs import both_ways, connected_components, page_rank
 from cartlake.plans.changes import account_versions
 from cartlake.reports.customers import order_amount_outliers
 from cartlake.sources.snapshot import Snapshot
-from tests.brute_force import count_pairs, iterate_page_rank
+from tests.brute_force import count_pairs, count_sets, iterate_page_rank
 from tests.support import assert_matches_sql, assert_rows, settings
 
 
@@ -114,6 +114,12 @@ def test_frequent_sets_with_a_basket_of_thousands_of_frequent_items(spark):
     assert_rows(frequent_sets(items_of(spark, baskets), min_baskets=2), expected)
 
 
+def test_frequent_sets_do_not_depend_on_the_chunks(spark):
+    draw = random.Random(2)
+    baskets = [draw.sample(range(12), draw.randint(1, 9)) for _ in range(40)]
+    assert_rows(frequent_sets(items_of(spark, baskets), min_baskets=7, chunk_size=2), count_sets(baskets, 7))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [(n, n + 1) for n in range(1500)], [(-1, -n) for n in range(2, 300)]
     loops = [(7000, 7000), (8001, 8000), (8000, 8001)]
