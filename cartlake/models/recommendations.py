@@ -3,6 +3,9 @@
 A taste is a probability distribution over all products. Customers are fitted to a fixed number of tastes by
 expectation maximization, and each is offered the likeliest products of their taste that they do not own.
 The work is linear in the purchases: customers are never scored against the catalogue or each other.
+
+Customers are dealt to a few large blocks. A product's numbers, one per taste, travel to and from each block once,
+however many of its customers bought the product.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from cartlake.operators.enrichment import purchases
 from cartlake.operators.groups import LargeGroups, running_count
 from cartlake.operators.joins import lookup
 from cartlake.operators.versions import top_rows
-from cartlake.session import checkpoint, spread
+from cartlake.session import checkpoint, spread, stage
 from cartlake.sources.lake import Lake
 from cartlake.sources.snapshot import REPORT_DATE, Snapshot
 
@@ -28,13 +31,22 @@ ITERATIONS = 2
 # Every taste starts with this many purchases at the shop's overall shares, so no product is impossible.
 PRIOR_PURCHASES = 200
 
+_PURCHASES_PER_BLOCK = 5_000_000
+# So many of each taste's best products are broadcast, which is enough for all but the largest buyers.
+_SHORTLIST = 500
 _RANKS_PER_TASK = 10_000
 
 
+def _buyers_by_block(bought: DataFrame, blocks: int) -> DataFrame:
+    """The `customers` of each `block` who bought a product."""
+    dealt = bought.withColumn("block", F.pmod(F.hash("customer_id"), blocks)).repartitionById(blocks, F.col("block"))
+    return checkpoint(dealt.groupBy("block", "product_id").agg(F.collect_list("customer_id").alias("customers")))
+
+
 def _product_likelihoods(bought: DataFrame, members: DataFrame, tastes: list[str]) -> tuple[DataFrame, list[float]]:
     """Each product's probability under each taste, and the number of purchases behind each taste."""
     counts = checkpoint(
-        lookup(bought, members, "customer_id", "inner")
+        bought.join(members.hint("merge"), "customer_id")
         .groupBy("product_id")
         .agg(*(F.expr(f"sum({taste}) AS {taste}") for taste in tastes), F.count("*").alias("buyers"))
     )
@@ -45,11 +57,20 @@ def _product_likelihoods(bought: DataFrame, members: DataFrame, tastes: list[str
     return counts.selectExpr("product_id", *shares), sizes
 
 
-def _customer_evidence(bought: DataFrame, likelihoods: DataFrame, tastes: list[str], sizes: list[float]) -> DataFrame:
+def _customer_evidence(
+    buyers: DataFrame, blocks: int, likelihoods: DataFrame, tastes: list[str], sizes: list[float]
+) -> DataFrame:
     """How many products each customer `owns`, and the log-probability of those and of each taste together."""
     logs = likelihoods.selectExpr("product_id", *(f"ln({taste}) AS {taste}" for taste in tastes))
     evidence = [F.expr(f"sum({taste}) + {math.log(size)}D AS {taste}") for taste, size in zip(tastes, sizes)]
-    return lookup(bought, logs, "product_id", "inner").groupBy("customer_id").agg(*evidence, F.count("*").alias("owns"))
+    # Spark takes every list for short, and would broadcast the purchases.
+    return (
+        buyers.join(logs.hint("merge"), "product_id")
+        .repartitionById(blocks, F.col("block"))
+        .select("block", F.explode("customers").alias("customer_id"), *tastes)
+        .groupBy("block", "customer_id")
+        .agg(*evidence, F.count("*").alias("owns"))
+    )
 
 
 def _memberships(evidence: DataFrame, tastes: list[str]) -> DataFrame:
@@ -75,10 +96,13 @@ def fit_tastes(bought: DataFrame, count: int = TASTES, iterations: int = ITERATI
         F.expr(f"max(if(product_id = {product}L, {-math.log(buyers)}D, -100D)) AS {taste}")
         for taste, (product, buyers) in zip(tastes, best_sellers)
     ]
-    evidence = bought.groupBy("customer_id").agg(*hints)
+    blocks = max(bought.sparkSession.sparkContext.defaultParallelism, math.ceil(bought.count() / _PURCHASES_PER_BLOCK))
+    by_customer, by_product = bought.repartition(blocks, "customer_id"), _buyers_by_block(bought, blocks)
+    members = _memberships(by_customer.groupBy("customer_id").agg(*hints), tastes)
     for _ in range(iterations):
-        likelihoods, sizes = _product_likelihoods(bought, _memberships(evidence, tastes), tastes)
-        evidence = _customer_evidence(bought, likelihoods, tastes, sizes)
+        likelihoods, sizes = _product_likelihoods(by_customer, members, tastes)
+        evidence = _customer_evidence(by_product, blocks, likelihoods, tastes, sizes)
+        members = _memberships(evidence.repartition(blocks, "customer_id"), tastes)
 
     # Single precision drops the last digits, which vary with the order of addition and would decide ties.
     all_tastes = F.array(*tastes).cast("array<float>")
@@ -89,11 +113,30 @@ def fit_tastes(bought: DataFrame, count: int = TASTES, iterations: int = ITERATI
     )
 
 
-def best_unowned(bought: DataFrame, customers: DataFrame, scores: DataFrame, count: int) -> DataFrame:
-    """Each customer's `count` best products by the scores of their taste, leaving out what they own.
+def _from_shortlists(bought: DataFrame, customers: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """`best_unowned` for customers who cannot exhaust a shortlist. No candidate is shuffled."""
+    listed = stage(top_rows(scores, ["taste"], [F.desc("score"), "product_id"], _SHORTLIST, "place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "product_id")))["product_id"]
+    shortlists = listed.groupBy("taste").agg(in_order.alias("shortlist"))
+    owned = (
+        bought.join(F.broadcast(listed), "product_id", "left_semi")
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("owned"))
+    )
+    unowned = F.array_except(F.slice("shortlist", 1, F.col("owns") + count), F.coalesce("owned", F.array()))
+    return (
+        customers.join(owned, "customer_id", "left")
+        .join(F.broadcast(shortlists), "taste")
+        .select("customer_id", "taste", F.posexplode(unowned).alias("position", "product_id"))
+        .where(F.col("position") < count)
+        .join(F.broadcast(listed), ["taste", "product_id"])
+        .select("customer_id", (F.col("position") + 1).alias("rec_rank"), "product_id", "score")
+    )
 
-    For an owner of n products, these all lie among the taste's best n + `count`, so only those are looked at.
-    """
+
+def _from_whole_rankings(bought: DataFrame, customers: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """`best_unowned` for customers who may own most of the catalogue. Their candidates are dealt to many tasks."""
     ranking = LargeGroups(["taste"]).windows(
         scores.withColumn("descending", -F.col("score")), ["descending", "product_id"], place=running_count(F.lit(1))
     )
@@ -104,11 +147,23 @@ def best_unowned(bought: DataFrame, customers: DataFrame, scores: DataFrame, cou
         .withColumn("place", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))))
     )
     candidates = lookup(places, ranking, ["taste", "place"], "inner")
-    unowned = candidates.join(bought, ["customer_id", "product_id"], "left_anti")
+    owned = lookup(bought, customers, "customer_id", "left_semi")
+    unowned = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
     best = top_rows(unowned, ["customer_id"], ["place"], count, "rec_rank")
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
+def best_unowned(bought: DataFrame, customers: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` best products by the scores of their taste, leaving out what they own.
+
+    For an owner of n products, these all lie among the taste's best n + `count`, so only those are looked at.
+    """
+    customers, is_large = stage(customers), F.col("owns") + count > _SHORTLIST
+    offers = _from_shortlists(bought, customers.where(~is_large), scores, count)
+    large = stage(customers.where(is_large))
+    return offers if large.isEmpty() else offers.unionByName(_from_whole_rankings(bought, large, scores, count))
+
+
 def product_recommendations(
     spark: SparkSession,
     folder: str,

@@ -10,12 +10,13 @@ import pytest
 from cartlake.models.demand import product_demand_forecast
 from cartlake.models.outlook import customer_value_forecast, repeat_purchase_model
 from cartlake.models.ratings import rating_prediction
-from cartlake.models.recommendations import product_recommendations
+from cartlake.models.recommendations import best_unowned, fit_tastes, product_recommendations
 from cartlake.models.segments import customer_segments
 from cartlake.models.sentiment import review_sentiment_model
 from cartlake.models.topics import review_topics
+from cartlake.session import stage
 from cartlake.sources.snapshot import REPORT_DATE
-from tests.support import assert_rows, fetch, rows_in, sample_snapshot, write_snapshot
+from tests.support import assert_rows, fetch, rows_in, sample_snapshot, settings, shuffled_bytes, write_snapshot
 
 PURCHASES = """SELECT customer_id, list(DISTINCT product_id) FROM parsed_lines JOIN one_order USING (order_id)
     WHERE quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL AND order_date %s '2024-10-01'
@@ -247,6 +248,37 @@ def test_recommendations_beat_the_best_sellers(fitted, sample):
     assert hits >= 1.1 * baseline
 
 
+def test_tastes_are_not_shuffled_once_per_purchase(spark):
+    pairs = spark.range(10_000 * spark.sparkContext.defaultParallelism)
+    bought = stage(pairs.selectExpr("id div 40 AS customer_id", "pmod(xxhash64(id), 500) AS product_id").distinct())
+    like_large_data = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 64,
+    }
+    with settings(spark, like_large_data):
+        before = shuffled_bytes(spark)
+        purchases = sum(customer.owns for customer in fit_tastes(bought)[0].collect())
+        assert shuffled_bytes(spark) - before < 150 * purchases
+    assert purchases == bought.count()
+
+
+def test_small_and_large_buyers_get_the_best_products_they_lack(spark):
+    sizes = [1, 490, 491, 595, 600]
+    ranking = sorted(range(600), key=lambda product: (-(product % 7), product))
+    owned = {0: ranking[-1:]} | {size: ranking[:size] for size in sizes}
+    pairs = [(customer, product) for customer, products in owned.items() for product in products]
+    bought = spark.createDataFrame(pairs, "customer_id bigint, product_id bigint")
+    customers = bought.groupBy("customer_id").count().selectExpr("customer_id", "count AS owns", "0 AS taste")
+    scores = spark.range(600).selectExpr("id AS product_id", "0 AS taste", "double(id % 7) AS score")
+    expected = [
+        (customer, rank, product, float(product % 7))
+        for customer, products in owned.items()
+        for rank, product in enumerate([product for product in ranking if product not in products][:10], 1)
+    ]
+    assert_rows(best_unowned(bought, customers, scores, 10), expected)
+
+
 def themed_reviews(theme, rating):
     """Made-up reviews, one for every three words of a theme."""
     texts = (f"Well, the {' '.join(chosen)}." for chosen in combinations(theme, 3))
