@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # So many partitions are rewritten by one Spark job, and then swapped in.
 PARTITIONS_PER_STEP = 1000
+# The places of up to so many files are broadcast. Beyond it the rows are shuffled to them instead.
+MAX_BROADCAST_FILES = 400_000
 
 _FOLDER = "compacted_folder"
 
@@ -85,13 +87,17 @@ def _rewrite(table: str, files: DataFrame, partitions: Sequence[Row]) -> None:
     start = F.sum("bytes").over(Window.partitionBy("partition").orderBy("file")) - F.col("bytes")
     place = F.struct("number", "first_task", "tasks_per_byte", "bytes", start.alias("start"))
     places = files.join(F.broadcast(plan), "partition").select(F.col("file").alias("_file"), place.alias("_place"))
+    # Left to choose, Spark shuffles the rows, then broadcasts after all, and gives one task all the largest files.
+    places = places.hint("broadcast" if sum(row.files for row in partitions) <= MAX_BROADCAST_FILES else "merge")
 
     folders = [f"{table}/{row.partition}" for row in partitions]
     rows = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
     located = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     byte = F.col("_place.start") + F.pmod(F.xxhash64("_row"), "_place.bytes")
     task = (F.col("_place.first_task") + F.floor(byte * F.col("_place.tasks_per_byte"))).cast("int")
-    dealt = lookup(located, places, "_file", "inner").withColumns({"_task": task, _FOLDER: F.col("_place.number")})
+    # A file's start sorts as its path does, and is much shorter.
+    address = {"_task": task, _FOLDER: F.col("_place.number"), "_file": F.col("_place.start")}
+    dealt = lookup(located, places, "_file", "inner").withColumns(address)
     merged = dealt.drop("_place").repartitionById(first_tasks[-1], F.col("_task"))
 
     with storage.scratch_folder(spark, swaps.staging_area(table)) as scratch:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cartlake.errors import NoInputError
 from cartlake.models.saving import save_and_reload
-from cartlake.sources import storage
+from cartlake.sources import compaction, storage
 from cartlake.sources.compaction import compact_table
 from cartlake.sources.layered_table import LayeredTable
-from tests.support import assert_rows
+from tests.support import assert_rows, settings, shuffled_bytes
 
 
 @contextmanager
@@ -124,6 +124,24 @@ def test_compaction_keeps_rows_meets_the_target_and_spares_compact_partitions(sp
     assert max(data_files(scattered).values()) <= 2 * target and data_files(f"{scattered}/day=c") == compact
 
 
+def test_compaction_shuffles_rows_only_to_the_tasks_that_write_them(spark, tmp_path):
+    table = str(tmp_path / "wide")
+    hashes = (F.xxhash64("id", F.lit(number)).alias(f"hash_{number}") for number in range(16))
+    spark.range(20_000, numPartitions=10).select(*hashes).write.parquet(table)
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100_000}):
+        (report,) = compact_table(spark, table, 1_000_000).collect()
+    assert shuffled_bytes(spark) - before < 1.5 * report.bytes_before
+    assert report.files_after == 3
+
+
+def test_compaction_of_more_files_than_are_broadcast(spark, scattered, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_BROADCAST_FILES", 5)
+    rows = rows_of(spark, scattered)
+    assert [row.files_after for row in compact_table(spark, scattered).collect()] == [1, 1, 1]
+    assert_rows(rows_of(spark, scattered), rows)
+
+
 @pytest.mark.parametrize("rename", [2, 3, 4, 8])
 def test_a_stopped_compaction_can_be_run_again(spark, scattered, rename):
     rows = rows_of(spark, scattered)
